@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from shelfmate.sources.tables import write_table
 
 BIAS_ITERATIONS = 3
 
+# How strongly rating factors are pulled towards zero.
+PENALTY_PER_RATING = 0.2
+
 
 @dataclass(frozen=True)
 class RatingFactors:
@@ -32,9 +35,7 @@ class RatingFactors:
     items: DataFrame
 
     @classmethod
-    def fit(
-        cls, ratings: DataFrame, rank: int = 8, iterations: int = 3, penalty: float = 0.2
-    ) -> RatingFactors:
+    def fit(cls, ratings: DataFrame, rank: int = 8, iterations: int = 3) -> RatingFactors:
         """Fit offsets to finite ratings, and then factors to what the offsets leave over."""
         tallies = tally(ratings)
         biases = fit_biases(tallies, BIAS_ITERATIONS)
@@ -42,7 +43,7 @@ class RatingFactors:
         baseline = mean + F.col("user_offset") + F.col("item_offset")
         residual = (F.col("rating_sum") / F.col("n_rows") - baseline).alias("residual")
         residuals = with_sides(tallies, biases.users, biases.items)
-        fitted = ridge_fit("factors", "residual", rank, penalty * F.count("*"))
+        fitted = ridge_fit("factors", "residual", rank, PENALTY_PER_RATING * F.count("*"))
         users, items = _alternate(
             scratch.save(residuals.select("user_id", "item_id", residual)),
             rank,
@@ -73,34 +74,53 @@ class RatingFactors:
         stars = clamp(self._estimate(), LOWEST_RATING, HIGHEST_RATING).alias("prediction")
         return self._with_parameters(rows).select(*rows.columns, stars)
 
-    def adjusted(self, ratings: DataFrame, side: str) -> DataFrame:
-        """New rows for each 'user' or each 'item' of some finite ratings, the other side held fixed.
+    def adjusted(self, ratings: DataFrame) -> RatingFactors:
+        """The model of just the users and items of some new, finite ratings, having learned them.
 
-        Offset and factors move to explain the new ratings' errors, and the more ratings they
-        already rest on, the less. For the offset alone, that is exactly a running mean.
+        As in training, offsets explain what they can and factors the rest. The more ratings a
+        parameter already rests on, the less it moves.
         """
-        other = "item" if side == "user" else "user"
-        seen = F.first(f"{side}_n_ratings")
-        steps = (
-            self._with_parameters(ratings)
-            .withColumn("features", F.array_append(f"{other}_factors", 1.0))
-            .withColumn("error", F.col("rating") - self._estimate())
-            .groupBy(f"{side}_id", f"{side}_offset", f"{side}_factors")
+        model = replace(self, items=self._moved_offsets(ratings, "item"))
+        model = replace(model, users=model._moved_offsets(ratings, "user"))
+        model = replace(model, users=model._moved_factors(ratings, "user", "item"))
+        return replace(model, items=model._moved_factors(ratings, "item", "user"))
+
+    def _moved_offsets(self, ratings: DataFrame, side: str) -> DataFrame:
+        """Count the ratings in, and carry each offset on as a running mean."""
+        n_ratings = F.first(f"{side}_n_ratings") + F.count("*")
+        offset = F.first(f"{side}_offset") + F.sum("error") / (n_ratings + PRIOR_RATINGS)
+        groups = self._errors(ratings).groupBy(f"{side}_id", f"{side}_factors")
+        moved = groups.agg(n_ratings, offset).toDF(f"{side}_id", "factors", "n_ratings", "offset")
+        return scratch.save(moved)
+
+    def _moved_factors(self, ratings: DataFrame, side: str, other: str) -> DataFrame:
+        """Fit a step to the errors, taking each earlier rating to weigh as much as a new one."""
+        n_ratings, features = F.first(f"{side}_n_ratings"), f"{other}_factors"
+        settled = (n_ratings - F.count("*")) * F.avg(dot(features, features, self.rank))
+        penalty = settled + PENALTY_PER_RATING * (n_ratings + PRIOR_RATINGS)
+        factors = F.zip_with(f"{side}_factors", "step", lambda old, step: old + step)
+        return scratch.save(
+            self._errors(ratings)
+            .groupBy(f"{side}_id", f"{side}_factors")
             .agg(
-                (seen + F.count("*")).alias("n_ratings"),
-                ridge_fit("features", "error", self.rank + 1, seen + PRIOR_RATINGS).alias("step"),
+                n_ratings.alias("n_ratings"),
+                F.first(f"{side}_offset").alias("offset"),
+                ridge_fit(features, "error", self.rank, penalty).alias("step"),
             )
+            .select(f"{side}_id", "n_ratings", "offset", factors.alias("factors"))
         )
-        factors = F.transform(f"{side}_factors", lambda value, place: value + F.get("step", place))
-        offset = F.col(f"{side}_offset") + F.col("step")[self.rank]
-        return steps.select(f"{side}_id", "n_ratings", offset.alias("offset"), factors.alias("factors"))
+
+    def _errors(self, ratings: DataFrame) -> DataFrame:
+        error = F.col("rating") - self._estimate()
+        return self._with_parameters(ratings).withColumn("error", error)
 
     def _with_parameters(self, rows: DataFrame) -> DataFrame:
         zeros = F.array_repeat(F.lit(0.0), self.rank)
         return (
             with_sides(rows, self.users, self.items)
             .fillna(0, ["user_n_ratings", "user_offset", "item_n_ratings", "item_offset"])
-            .withColumns({name: F.coalesce(name, zeros) for name in ("user_factors", "item_factors")})
+            .withColumn("user_factors", F.coalesce("user_factors", zeros))
+            .withColumn("item_factors", F.coalesce("item_factors", zeros))
         )
 
     def _estimate(self) -> Column:

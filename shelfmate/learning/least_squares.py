@@ -38,8 +38,8 @@ def ridge_fit(
     `background` is the `outer_sum` of further features, with target 0, that every group shares.
     """
 
-    @F.arrow_udf(ArrayType(DoubleType()), F.ArrowUDFType.SCALAR)
-    def solve(outer_sums, moments, penalties):
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def solve(outer_sums: pa.Array, moments: pa.Array, penalties: pa.Array) -> pa.Array:
         upper = np.triu_indices(size)
         triangles = outer_sums.flatten().to_numpy().reshape(-1, len(upper[0])) + background
         systems = np.empty((len(triangles), size, size))

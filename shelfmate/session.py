@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # Iterative and streaming jobs repeat their plans; cached classes stay compiled by the JIT.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

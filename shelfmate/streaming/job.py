@@ -34,6 +34,10 @@ class StreamingJob(ABC):
         self.spark = spark
         self.path = path
 
+    @abstractmethod
+    def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
+        """Begin or resume following the input."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The result of all batches so far."""

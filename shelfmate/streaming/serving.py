@@ -145,5 +145,5 @@ class FreshFactors(StreamingJob):
         before = replace(
             self.trained, users=touched("users", "user_id"), items=touched("items", "item_id")
         )
-        items = scratch.save(before.adjusted(batch, "item"))
-        return {"items": items, "users": replace(before, items=items).adjusted(batch, "user")}
+        after = before.adjusted(batch)
+        return {"users": after.users, "items": after.items}

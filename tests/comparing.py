@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import wraps
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Sums of doubles depend on the order of their terms.
 RELATIVE_TOLERANCE = 1e-9
@@ -22,8 +25,29 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    assert_same_table(result.toArrow(), database(data_dir).sql(sql).to_arrow_table())
+def matches_sql(job, sql: str):
+    """A check, named after the job, that it gives the same rows as the SQL."""
+
+    @wraps(job)
+    def check(spark, data_dir):
+        expected = database(data_dir).sql(sql).to_arrow_table()
+        assert_same_table(job(spark, data_dir).toArrow(), expected)
+
+    return check
+
+
+def query(data_dir: str, sql: str) -> list[tuple]:
+    return database(data_dir).sql(sql).fetchall()
+
+
+def frame(spark, schema: str, rows) -> DataFrame:
+    """A small DataFrame that needs no Python worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(_table(fields, rows))
+
+
+def _table(schema: pa.Schema, rows) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
 def assert_same(result: DataFrame, expected: DataFrame) -> None:
@@ -33,8 +57,7 @@ def assert_same(result: DataFrame, expected: DataFrame) -> None:
 def assert_rows(result: DataFrame, expected) -> None:
     """The result holds exactly these tuples, in any order."""
     actual = result.toArrow()
-    records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
-    assert_same_table(actual, pa.Table.from_pylist(records, actual.schema))
+    assert_same_table(actual, _table(actual.schema, expected))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
