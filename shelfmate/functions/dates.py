@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
 
 def microseconds(span: timedelta) -> int:
     """The length of a span in Spark's timestamp unit."""

@@ -68,11 +68,13 @@ def _item_records(shown: DataFrame, rated: DataFrame) -> DataFrame:
     stars = clamp(F.col("rating"), LOWEST_RATING, HIGHEST_RATING) - middle
     events = rated.select("item_id", utc_date("received_at").alias("day"), stars.alias("stars"))
     days = shown.select("item_id", "day", F.lit(True).alias("shown")).dropna()
-    earlier = Window.partitionBy("item_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("item_id").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     return (
         events.unionByName(days, allowMissingColumns=True)
         .groupBy("item_id", "day")
-        .agg(F.count("stars").alias("n"), F.sum("stars").alias("stars"), F.max("shown").alias("shown"))
+        .agg(F.count("stars"), F.sum("stars"), F.max("shown"))
+        .toDF("item_id", "day", "n", "stars", "shown")
         .withColumn("n_ratings", F.sum("n").over(earlier))
         .withColumn("stars_above_middle", F.sum("stars").over(earlier))
         .where("shown")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfmate.functions.numeric import clamp, dot
 from shelfmate.learning.biases import PRIOR_RATINGS, fit_biases
 from shelfmate.learning.least_squares import hashed_vector, ridge_fit, total_outer_sum
-from shelfmate.operators.joins import Salting, key_sizes, lookup
+from shelfmate.operators.joins import Lookup
 from shelfmate.operators.ratings import HIGHEST_RATING, LOWEST_RATING, tally
 from shelfmate.sources import scratch
 from shelfmate.sources.tables import write_table
@@ -150,12 +150,12 @@ def fit_implicit(
 
 
 def with_sides(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the columns of each row's user and item, prefixed `user_` and `item_`, null if unknown."""
+    """Add the columns of each row's user and item as `user_*` and `item_*`, null if unknown."""
     found = rows
     for side, table in (("user", users), ("item", items)):
         on = [f"{side}_id"]
         prefixed = table.toDF(*(name if name in on else f"{side}_{name}" for name in table.columns))
-        found = lookup(found, prefixed, on, "left", key_sizes(rows, on))
+        found = Lookup.of(rows, on).join(found, prefixed, "left")
     return found
 
 
@@ -163,13 +163,11 @@ def _alternate(
     rows: DataFrame, rank: int, iterations: int, fitted: Callable[[DataFrame], Column]
 ) -> tuple[DataFrame, DataFrame]:
     """Fit user and item factors in turn. `fitted` gives the aggregate, from the other side."""
-    by_user, by_item = (
-        Salting.for_lookup(key_sizes(rows, [key]), [key]) for key in ("user_id", "item_id")
-    )
+    by_user, by_item = Lookup.of(rows, ["user_id"]), Lookup.of(rows, ["item_id"])
 
-    def refit(side: Salting, other: Salting, other_factors: DataFrame) -> DataFrame:
+    def refit(side: Lookup, other: Lookup, other_factors: DataFrame) -> DataFrame:
         # Most keys have few rows, which are far smaller than their sums: gather them first.
-        gathered = side.spread(side.left(other.lookup(rows, other_factors)))
+        gathered = side.salting.spread(side.salting.left(other.join(rows, other_factors)))
         return gathered.groupBy(*side.on).agg(fitted(other_factors).alias("factors"))
 
     user_state, item_state = scratch.LoopState(), scratch.LoopState()

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.functions.columns import evaluated_once
 from shelfmate.functions.numeric import dot
-from shelfmate.functions.text import evaluated_once
 from shelfmate.learning.least_squares import hashed_vector, vector_sum
 from shelfmate.operators.joins import lookup
 from shelfmate.sources import scratch

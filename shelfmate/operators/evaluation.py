@@ -10,16 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmate.operators.catalog import UNKNOWN
-from shelfmate.operators.joins import key_sizes, lookup
+from shelfmate.operators.joins import Lookup, key_sizes, lookup
 from shelfmate.operators.model import cooccurrence, fit_tallies, normalize
 from shelfmate.operators.ranking import best_per_user, new_candidates, top_unseen, with_scores
-from shelfmate.operators.ratings import interactions, tally
+from shelfmate.operators.ratings import PAIR, interactions, tally
 from shelfmate.operators.scoring import score_sources, score_tallies
 from shelfmate.operators.variants import strongest_cells
 from shelfmate.sources import scratch
 
-PAIR = ["user_id", "item_id"]
-
 
 def ranking_quality(earlier: DataFrame, later: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
     """Precision, recall, hit rate and NDCG of lists of each length `k`.
@@ -112,7 +110,7 @@ def neighbour_predictions(earlier: DataFrame, later: DataFrame) -> DataFrame:
         .groupBy(*PAIR)
         .agg(mean(F.col("co_count")).alias("neighbour_mean"))
     )
-    from_item = history.groupBy("item_id").agg(mean(F.lit(1)).alias("item_mean"))
+    from_item = scratch.save(history.groupBy("item_id").agg(mean(F.lit(1)).alias("item_mean")))
     overall = history.agg(mean(F.lit(1))).scalar()
     basis = (
         F.when(F.isnotnull("neighbour_mean"), "neighbours")
@@ -120,7 +118,7 @@ def neighbour_predictions(earlier: DataFrame, later: DataFrame) -> DataFrame:
         .otherwise("global")
     )
     with_item_mean = lookup(later, from_item, ["item_id"], "left")
-    return lookup(with_item_mean, from_neighbours, PAIR, "left", sizes=wanted).select(
+    return Lookup(wanted, PAIR).join(with_item_mean, from_neighbours, "left").select(
         *later.columns,
         F.coalesce("neighbour_mean", "item_mean", overall).alias("prediction"),
         basis.alias("basis"),

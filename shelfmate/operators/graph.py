@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.joins import Salting, key_sizes, lookup, lookup_both, repeated_lookup
+from shelfmate.operators.joins import Lookup, key_sizes, lookup, lookup_both, repeated_lookup
 from shelfmate.operators.model import common_users, mirrored
 from shelfmate.operators.ratings import items_per_user, users_per_item
 from shelfmate.sources import scratch
@@ -86,9 +86,8 @@ def _roots(links: DataFrame, depth: int = 0) -> DataFrame:
         return links.toDF("item_id", "root")
     own_rank, other_rank = (F.xxhash64(F.lit(depth), side) for side in ("item_a", "item_b"))
     leader = F.when(F.min(other_rank) < own_rank, F.min_by("item_b", other_rank))
-    leaders = scratch.save(
-        mirrored(links).groupBy("item_a").agg(F.coalesce(leader, "item_a")).toDF("item_id", "leader")
-    )
+    chosen = mirrored(links).groupBy("item_a").agg(F.coalesce(leader, "item_a"))
+    leaders = scratch.save(chosen.toDF("item_id", "leader"))
     merged = _distinct_links(lookup_both(links, leaders, "item"), "leader_a", "leader_b")
     onward = _roots(merged, depth + 1).toDF("leader", "root")
     root = F.coalesce("root", "leader").alias("root")
@@ -105,19 +104,18 @@ def dense_core(holdings: DataFrame, min_degree: int) -> DataFrame:
 
     Thin users and items are peeled off until none is left, however many passes that takes.
     """
-    by_user = Salting.for_lookup(key_sizes(holdings, ["user_id"]), ["user_id"])
-    by_item = Salting.for_lookup(key_sizes(holdings, ["item_id"]), ["item_id"])
+    by_user, by_item = Lookup.of(holdings, ["user_id"]), Lookup.of(holdings, ["item_id"])
 
-    def peeled(rows: DataFrame, side: Salting) -> DataFrame:
+    def peeled(rows: DataFrame, side: Lookup) -> DataFrame:
         thin = key_sizes(rows, side.on).where(F.col("key_rows") < min_degree)
-        return side.lookup(rows, thin, "anti")
+        return side.join(rows, thin, "anti")
 
     state = scratch.LoopState()
     core, size_before, size = holdings, None, holdings.count()
     while size != size_before:
         core = state.save(peeled(peeled(core, by_user), by_item))
         size_before, size = size, core.count()
-    counted = by_item.lookup(by_user.lookup(core, items_per_user(core)), users_per_item(core))
+    counted = by_item.join(by_user.join(core, items_per_user(core)), users_per_item(core))
     return counted.select(
         "user_id",
         "item_id",

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.joins import key_sizes, lookup, self_join
+from shelfmate.operators.joins import Lookup, lookup, self_join
 from shelfmate.operators.ratings import count_users
 from shelfmate.sources import scratch
 
@@ -27,8 +27,8 @@ def frequent_sets(holdings: DataFrame, min_users: int, max_size: int) -> list[Da
         frequent = scratch.save(counts.where(F.col("n_users") >= min_users))
         levels.append(frequent)
         if size < max_size:
-            sizes = frequent.withColumnRenamed("n_users", "key_rows")
-            held = _extended(scratch.save(lookup(held, frequent, members, "semi", sizes)), size)
+            by_set = Lookup(frequent.withColumnRenamed("n_users", "key_rows"), members)
+            held = _extended(scratch.save(by_set.join(held, frequent, "semi")), size)
     return levels
 
 
@@ -57,11 +57,10 @@ def completion_rules(holdings: DataFrame, min_users: int, min_confidence: float)
         .withColumn("confidence", F.col("n_users") / F.col("n_with_both"))
         .where(F.col("confidence") >= min_confidence)
     )
-    on = ["suggested_item"]
-    share = F.col("n_with_suggested") / count_users(holdings)
-    return lookup(
-        confident, singles.toDF(*on, "n_with_suggested"), on, sizes=key_sizes(rules, on)
-    ).select(*names, "n_users", "confidence", (F.col("confidence") / share).alias("lift"))
+    popularity = singles.toDF("suggested_item", "n_with_suggested")
+    lift = F.col("confidence") / (F.col("n_with_suggested") / count_users(holdings))
+    found = Lookup.of(rules, ["suggested_item"]).join(confident, popularity)
+    return found.select(*names, "n_users", "confidence", lift.alias("lift"))
 
 
 def _extended(held: DataFrame, size: int) -> DataFrame:

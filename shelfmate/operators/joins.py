@@ -14,11 +14,12 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.functions.numeric import clamp
 from shelfmate.session import fits_broadcast, parallelism
 from shelfmate.sources import scratch
 
@@ -26,8 +27,9 @@ from shelfmate.sources import scratch
 # them holds at most 1/10,000 of the work and is joined as it is.
 MAX_SALTED_KEYS = 10_000
 
-# A lookup gives a key one salt for this many rows.
-ROWS_PER_SALT = 50_000
+# A key is salted beyond this many rows, in a lookup with one salt per ROWS_PER_SALT.
+CROWDED_KEY = 50_000
+ROWS_PER_SALT = 5_000
 
 # A many-to-many join cuts a key into tiles of about this many rows on each side.
 TILE_SIDE = 500
@@ -51,7 +53,7 @@ def key_sizes(rows: DataFrame, on: Sequence[str]) -> DataFrame:
 
 def crowded_keys(sizes: DataFrame, above: int) -> DataFrame | None:
     """The largest key sizes over `above`, few enough to broadcast, or None if there are none."""
-    largest = _largest(sizes, F.col("key_rows"), above).toArrow()
+    largest = _largest(sizes.where(F.col("key_rows") > above), F.col("key_rows")).toArrow()
     return F.broadcast(sizes.sparkSession.createDataFrame(largest)) if largest.num_rows else None
 
 
@@ -71,7 +73,7 @@ class Salting:
     def for_lookup(cls, sizes: DataFrame, on: Sequence[str]) -> Salting:
         """Salt a join in which only the left side repeats its keys, given its key sizes."""
         tasks = parallelism(sizes.sparkSession)
-        crowded = crowded_keys(sizes, ROWS_PER_SALT)
+        crowded = crowded_keys(sizes, CROWDED_KEY)
         if crowded is None:
             return cls(on, None, tasks)
         left_parts = _parts("key_rows", ROWS_PER_SALT, tasks).alias("_left_parts")
@@ -79,13 +81,13 @@ class Salting:
 
     @classmethod
     def for_pairs(cls, left: DataFrame, right: DataFrame, on: Sequence[str]) -> Salting:
-        """Measure a many-to-many join by the rows that each key will put out."""
+        """Measure a many-to-many join by the rows that each key takes in and puts out."""
         spark = left.sparkSession
         sizes = _side_sizes(left, right, on)
         pairs = F.col("_left_rows").cast("double") * F.col("_right_rows")
-        work = F.zeroifnull(F.sum(pairs + F.col("_left_rows") + F.col("_right_rows")))
-        total = sizes.agg(work.alias("_work"))
-        largest = _largest(sizes, pairs, TILE_SIDE**2)
+        rows = F.col("_left_rows") + F.col("_right_rows")
+        total = sizes.agg(F.zeroifnull(F.sum(pairs + rows)).alias("_work"))
+        largest = _largest(sizes.where((pairs > TILE_SIDE**2) | (rows > CROWDED_KEY)), pairs + rows)
         measured = total.unionByName(largest, allowMissingColumns=True).toArrow()
 
         tasks = _tasks_for(measured["_work"].drop_null()[0].as_py(), parallelism(spark))
@@ -117,14 +119,8 @@ class Salting:
         return salted.repartition(self.tasks, *self.keys)
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-        """Join two salted sides."""
-        return left.join(right, self.keys, how).drop("_salt")
-
-    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Salt both sides of a lookup and join them."""
-        if how not in ("inner", "left", "semi", "anti"):
-            raise ValueError(f"A lookup cannot be a {how!r} join.")
-        return self.join(self.left(rows), self.right(table), how)
+        """Join two salted sides by sorting, which spills safely whatever their sizes."""
+        return left.join(right.hint("merge"), self.keys, how).drop("_salt")
 
     def _salted(self, rows: DataFrame, own: str, other: str) -> DataFrame:
         if self.parts is None:
@@ -141,22 +137,39 @@ class Salting:
         )
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    sizes: DataFrame | None = None,
-) -> DataFrame:
-    """Inner, left, semi or anti join of rows to a table that has few rows per key.
+class Lookup:
+    """Joins rows to tables that have few rows per key. The rows' keys must not be null.
 
-    Spark broadcasts a small table, and then skew does no harm. Otherwise the rows' keys, which must
-    not be null, are counted; pass `sizes` where the counts are known or cheaper to find elsewhere.
+    A small table is broadcast, and then skew does no harm. For any other, the key sizes are
+    computed, once for all joins made with this object, and the large keys are salted.
     """
-    if fits_broadcast(table):
-        return rows.join(table, list(on), how)
-    salting = Salting.for_lookup(key_sizes(rows, on) if sizes is None else sizes, on)
-    return salting.lookup(rows, table, how)
+
+    def __init__(self, sizes: DataFrame, on: Sequence[str]) -> None:
+        self.sizes = sizes
+        self.on = on
+
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str]) -> Lookup:
+        """A lookup for these rows, or for any that are skewed like them."""
+        return cls(key_sizes(rows, on), on)
+
+    @cached_property
+    def salting(self) -> Salting:
+        """How the large keys are cut up."""
+        return Salting.for_lookup(self.sizes, self.on)
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Inner, left, semi or anti join."""
+        if how not in ("inner", "left", "semi", "anti"):
+            raise ValueError(f"A lookup cannot be a {how!r} join.")
+        if fits_broadcast(table):
+            return rows.join(F.broadcast(table), list(self.on), how)
+        return self.salting.join(self.salting.left(rows), self.salting.right(table), how)
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A single `Lookup` join."""
+    return Lookup.of(rows, on).join(rows, table, how)
 
 
 def lookup_optional(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -178,7 +191,7 @@ def repeated_lookup(
     pinned = salting.spread(salting.left(rows)).sortWithinPartitions(*salting.keys).persist()
     try:
         pinned.count()
-        yield lambda table: salting.join(pinned, salting.right(table).hint("merge"))
+        yield lambda table: salting.join(pinned, salting.right(table))
     finally:
         pinned.unpersist()
 
@@ -209,14 +222,13 @@ def lookup_both(pairs: DataFrame, table: DataFrame, stem: str) -> DataFrame:
     for side in "ab":
         names = [stem if name == f"{stem}_id" else name for name in table.columns]
         renamed = table.toDF(*(f"{name}_{side}" for name in names))
-        on = [f"{stem}_{side}"]
-        found = lookup(found, renamed, on, sizes=key_sizes(pairs, on))
+        found = Lookup.of(pairs, [f"{stem}_{side}"]).join(found, renamed)
     return found
 
 
 def _tiled_join(salting: Salting, left: DataFrame, right: DataFrame) -> DataFrame:
     left, right = salting.spread(salting.left(left)), salting.spread(salting.right(right))
-    return salting.join(left, right.hint("merge"))
+    return salting.join(left, right)
 
 
 def _side_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -231,8 +243,8 @@ def _side_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     )
 
 
-def _largest(sizes: DataFrame, size: Column, above: int) -> DataFrame:
-    return sizes.where(size > above).orderBy(size.desc()).limit(MAX_SALTED_KEYS)
+def _largest(sizes: DataFrame, size: Column) -> DataFrame:
+    return sizes.orderBy(size.desc()).limit(MAX_SALTED_KEYS)
 
 
 def _tasks_for(rows: float, cores: int) -> int:
@@ -242,4 +254,4 @@ def _tasks_for(rows: float, cores: int) -> int:
 
 def _parts(size: str, part_size: int, tasks: int) -> Column:
     """How many parts to cut a key into. A few per task are enough to level it out."""
-    return F.least(F.ceil(F.col(size) / part_size), F.lit(4 * tasks))
+    return clamp(F.ceil(F.col(size) / part_size), 1, 4 * tasks)

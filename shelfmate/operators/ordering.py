@@ -74,7 +74,8 @@ def running_total(
         .where(F.col("_offset") != 0)
     )
     return (
-        ranged.withColumn(name, so_far(piece))
+        _one_task_per_range(ranged)
+        .withColumn(name, so_far(piece))
         .join(offsets, piece, "left")
         .select(*rows.columns, (F.col(name) + F.zeroifnull("_offset")).alias(name))
     )
@@ -103,7 +104,7 @@ def with_previous(
         .withColumn("_lent_by", F.explode(F.sequence(F.lit(1), F.lit(depth))))
         .withColumn("_range", F.col("_range") + F.col("_lent_by"))
     )
-    stitched = paired(ranged.unionByName(lent.drop("rank")), [*per, "_range"])
+    stitched = paired(_one_task_per_range(ranged.unionByName(lent.drop("rank"))), [*per, "_range"])
     return stitched.where(F.col("_lent_by") == 0).drop("_range", "_lent_by")
 
 
@@ -125,3 +126,8 @@ def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """Cut rows into consecutive ranges of similar size. Saving pins each row to its `_range`."""
     cut = rows.repartitionByRange(parallelism(rows.sparkSession), *order)
     return scratch.save(cut.withColumn("_range", F.spark_partition_id()))
+
+
+def _one_task_per_range(ranged: DataFrame) -> DataFrame:
+    """Hashing would put several of the few ranges into one task and leave others idle."""
+    return ranged.repartitionById(parallelism(ranged.sparkSession), "_range")

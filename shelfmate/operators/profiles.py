@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmate.functions.dates import utc_month
 from shelfmate.functions.numeric import floor_power_of_two, is_finite, wide
 from shelfmate.operators.catalog import with_department
-from shelfmate.operators.joins import lookup
+from shelfmate.operators.joins import Lookup
 from shelfmate.operators.model import fit
 from shelfmate.operators.ordering import running_total
 from shelfmate.operators.ratings import HIGHEST_RATING, LOWEST_RATING, interactions, usable
@@ -68,6 +68,15 @@ def audit_model(model_lines: DataFrame) -> DataFrame:
     )
 
 
+def item_summary(ratings: DataFrame) -> DataFrame:
+    """Per item: its ratings, their different users and the mean of the finite ones."""
+    return ratings.groupBy("item_id").agg(
+        F.count("*").alias("n_ratings"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.avg(F.when(is_finite("rating"), F.col("rating"))).alias("mean_rating"),
+    )
+
+
 def item_profile(ratings: DataFrame, products: DataFrame) -> DataFrame:
     """Volume, faults and typical value of each item's ratings.
 
@@ -98,14 +107,13 @@ def item_profile(ratings: DataFrame, products: DataFrame) -> DataFrame:
 def _medians(values: DataFrame) -> DataFrame:
     """Exact medians per item, from histograms rather than from the sorted ratings."""
     histogram = scratch.save(values.groupBy("item_id", "value").agg(F.count("*").alias("n")))
-    totals = histogram.groupBy("item_id").agg(
-        F.sum("n").alias("total"), F.count("*").alias("key_rows")
-    )
+    totals = histogram.groupBy("item_id").agg(F.sum("n").alias("total"))
     counted = running_total(histogram, ["item_id"], ["value"], F.col("n"), "through")
     lower = F.min(F.when(2 * F.col("through") >= F.col("total"), F.col("value")))
     upper = F.min(F.when(2 * F.col("through") > F.col("total"), F.col("value")))
     return (
-        lookup(counted, totals, ["item_id"], sizes=totals)
+        Lookup.of(histogram, ["item_id"])
+        .join(counted, totals)
         .groupBy("item_id")
         .agg(((lower + upper) / 2).alias("median_rating"))
     )

@@ -92,7 +92,8 @@ def _terms_by_user(rated: DataFrame, cells: DataFrame, on: Sequence[str]) -> Dat
     """Join ratings with model cells so that all terms of a user come out in one partition.
 
     The terms outnumber everything else, so they cross the network packed into arrays and are
-    unpacked where they are summed. Summing and ranking then need no further shuffle.
+    unpacked where they are summed. Summing and ranking then need no further shuffle, and taking
+    one user at a time keeps the running sums in the processor's cache.
     """
     salting = Salting.for_pairs(rated, cells, on)
     fields = cells.drop(*on).columns
@@ -104,8 +105,9 @@ def _terms_by_user(rated: DataFrame, cells: DataFrame, on: Sequence[str]) -> Dat
         .agg(F.collect_list(F.struct(*fields)).alias("cells"))
     )
     return (
-        salting.join(salting.spread(salting.left(rated)), packets.hint("merge"))
+        salting.join(salting.spread(salting.left(rated)), packets)
         .repartition(salting.tasks, "user_id")
+        .sortWithinPartitions("user_id")
         .select(*rated.columns, F.inline("cells"))
     )
 
@@ -117,11 +119,9 @@ def score_sources(model: DataFrame, tallies: DataFrame, wanted: DataFrame) -> Da
     `source_id`, along with that item's tally and the cell's co_count and row_total.
     """
     history = tallies.withColumnRenamed("item_id", "source_id")
-    cells = model.select(
-        F.col("item_a").alias("item_id"), F.col("item_b").alias("source_id"), "co_count", "row_total"
-    )
-    possible = scratch.save(pair_join(wanted, history, ["user_id"]))
-    return lookup(possible, cells, ["item_id", "source_id"])
+    renamed = model.withColumnsRenamed({"item_a": "item_id", "item_b": "source_id"})
+    cells = scratch.save(renamed.select("item_id", "source_id", "co_count", "row_total"))
+    return lookup(pair_join(wanted, history, ["user_id"]), cells, ["item_id", "source_id"])
 
 
 def score_pairs(model: DataFrame, tallies: DataFrame, pairs: DataFrame) -> DataFrame:

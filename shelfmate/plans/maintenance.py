@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfmate.operators.model import fit_tallies
 from shelfmate.operators.ordering import value_ranges
 from shelfmate.operators.ranking import top_unseen
-from shelfmate.operators.ratings import split_at, tally
+from shelfmate.operators.ratings import last_arrival, split_at, tally
 from shelfmate.plans.periods import REFRESH_START
 from shelfmate.sources import scratch
 from shelfmate.sources.tables import output_folder, read_table
@@ -40,17 +40,17 @@ def update_model_incrementally(
 ) -> DataFrame:
     """Store the model of the earlier ratings, merge the later ones in, and show what they added."""
     store = ModelStore(spark, output_folder(spark, output, "model-store"))
-    earlier, later = split_at(read_table(spark, data_dir, "ratings"), cutoff)
-    batch = f"from-{cutoff.isoformat()}"
-    store.add(f"before-{cutoff.isoformat()}", earlier)
-    store.add(batch, later)
-    return store.model().join(store.added_by(batch), CELL, "left").fillna(0, ["added"])
+    log = read_table(spark, data_dir, "ratings")
+    earlier, _ = split_at(log, cutoff)
+    store.catch_up(earlier)
+    store.catch_up(log)
+    return store.model().join(store.added_since(cutoff), CELL, "left").fillna(0, ["added"])
 
 
 def erase_shoppers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the ratings and their model, honour erasure requests, and list the changed cells."""
     store = ModelStore(spark, output_folder(spark, output, "model-store"))
-    store.add("rating-log", read_table(spark, data_dir, "ratings"))
+    store.catch_up(read_table(spark, data_dir, "ratings"))
     asked = read_table(spark, data_dir, "shoppers").where(F.isnotnull("erase_requested_at"))
     return store.effect_of_last(store.erase(asked))
 
@@ -71,8 +71,10 @@ def publish_recommendation_changes(
             return served.publish(release, top_unseen(fit_tallies(history), history, k))
 
     log = read_table(spark, data_dir, "ratings")
-    publish(f"before-{cutoff.isoformat()}", split_at(log, cutoff)[0])
-    return publish(f"after-{cutoff.isoformat()}", log)
+    if not served.releases():
+        earlier, _ = split_at(log, cutoff)
+        publish("initial", earlier)
+    return publish(f"through-{last_arrival(log)}", log)
 
 
 def backfill_monthly_models(

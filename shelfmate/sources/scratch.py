@@ -88,7 +88,8 @@ def iterate(
 
 
 def _save_at(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    # Dictionaries would shrink millions of repeated ids enough to pass for a broadcastable table.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     made = _made_in_scope.get()
     if made is None:
         file_system, location = folders.resolve(spark, path)

@@ -13,15 +13,15 @@ storage's own retention rules. A path takes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmate.operators.joins import Salting, key_sizes
+from shelfmate.operators.joins import Lookup, lookup
 from shelfmate.operators.ordering import top_k
 from shelfmate.sources import folders, scratch
 
@@ -71,30 +71,35 @@ class BatchTables:
         `changes` gives the new rows of every table, and may read the tables as they stand.
         """
         applied = self._applied()
-        if _escaped(label) in applied:
+        if label in applied:
             return False
         number = len(applied)
         with scratch.scope(self.spark):
             rows = changes()
             for name in self.tables:
                 self._write(name, f"{number:08d}", rows[name], number)
-        folders.write_marker(self.spark, f"{self.path}/_applied/{number:08d}-{_escaped(label)}")
+        marker = f"{number:08d}-{quote(label, safe='')}"
+        folders.write_marker(self.spark, f"{self.path}/_applied/{marker}")
         if len(self._live_parts()) >= MERGE_EVERY:
             self._merge_through(number)
         return True
 
-    def read(self, name: str, narrow: Merge | None = None) -> DataFrame:
-        """A table's current rows. `narrow` picks out some keys before their rows are merged."""
+    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+        """A table's current rows. `only` picks out some distinct keys before rows are merged."""
         merge = self.tables[name].merge
         rows = self._scan(name, self._live_parts() if merge else self._batch_parts())
-        for step in filter(None, (narrow, merge)):
-            rows = step(rows)
-        return rows.select(*self._columns(name))
+        if only is not None:
+            rows = lookup(rows, only, only.columns, "semi")
+        return (merge(rows) if merge else rows).select(*self._columns(name))
 
-    def read_batch(self, name: str, label: str) -> DataFrame:
-        """The rows that one batch wrote to a table; none if there was no such batch."""
-        part = self._applied().get(_escaped(label))
-        return self._scan(name, [part] if part else []).drop("batch")
+    def labels(self) -> list[str]:
+        """The labels of all batches, oldest first."""
+        return list(self._applied())
+
+    def read_batches(self, name: str, labels: Collection[str]) -> DataFrame:
+        """The rows, unmerged, that the batches with these labels wrote to a table."""
+        parts = [part for label, part in self._applied().items() if label in labels]
+        return self._scan(name, parts).drop("batch")
 
     def purge(self, name: str, keys: DataFrame) -> None:
         """Rewrite every folder of a table, old ones too, that holds any of these distinct keys."""
@@ -103,11 +108,11 @@ class BatchTables:
             return
         schema = f"{self.tables[name].schema}, batch bigint, part string"
         stored = self.spark.read.schema(schema).parquet(root)
-        salting = Salting.for_lookup(key_sizes(stored, keys.columns), keys.columns)
-        affected = _parts_of(salting.lookup(stored, keys, "semi"))
+        by_key = Lookup.of(stored, keys.columns)
+        affected = _parts_of(by_key.join(stored, keys, "semi"))
         if not affected:
             return
-        kept = salting.lookup(stored.where(F.col("part").isin(*affected)), keys, "anti")
+        kept = by_key.join(stored.where(F.col("part").isin(*affected)), keys, "anti")
         emptied = affected - _parts_of(kept)
         # A dynamic overwrite swaps a folder only once its new files are complete, but it does not
         # touch a folder for which there are none.
@@ -123,8 +128,9 @@ class BatchTables:
         folders.write_marker(self.spark, f"{self.path}/_merged/{part}")
 
     def _applied(self) -> dict[str, str]:
+        """Each batch's label with its part, oldest first."""
         markers = folders.list_names(self.spark, f"{self.path}/_applied")
-        return {label: part for part, label in (marker.split("-", 1) for marker in markers)}
+        return {unquote(label): part for part, label in (name.split("-", 1) for name in markers)}
 
     def _batch_parts(self) -> list[str]:
         return list(self._applied().values())
@@ -151,9 +157,5 @@ class BatchTables:
         numbered.write.parquet(self._folder(name, part), "overwrite")
 
 
-def _escaped(label: str) -> str:
-    return quote(label, safe="")
-
-
 def _parts_of(rows: DataFrame) -> set[str]:
     return {row.part for row in rows.select("part").distinct().collect()}

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.operators.ratings import usable
+from shelfmate.operators.ratings import PAIR, usable
 from shelfmate.sources.tables import SCHEMAS
 from shelfmate.stores.batches import BatchTables, Table, newest
 
-PAIR = ["user_id", "item_id"]
-
 _latest_rating = newest(PAIR, ["rated_at", "rating_id"])
 _latest_change = newest(PAIR, ["changed_at", "change_id"])
 

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmate.functions.dates import EPOCH, microseconds
 from shelfmate.functions.numeric import whole_quotient
-from shelfmate.operators.joins import key_sizes, lookup, pair_join
+from shelfmate.operators.joins import Lookup, pair_join
 from shelfmate.operators.model import mirrored, row_totals, weigh
-from shelfmate.operators.ratings import usable
+from shelfmate.operators.ratings import last_arrival, usable
 from shelfmate.sources import scratch
 from shelfmate.stores.batches import BatchTables, Table, summed
 
 RATING = ["user_id", "item_id", "rating"]
 CELL = ["item_a", "item_b"]
 
+# A batch taken from a rating log is labelled with this and the time of its last arrival.
+LOG_LABEL = "received-through:"
+
 
 class ModelStore:
     """Users' ratings, with the co-occurrence counts and totals that they give.
@@ -41,6 +46,13 @@ class ModelStore:
         added = usable(ratings).groupBy(*RATING).agg(F.count("*").alias("n_rows"))
         return self._tables.apply(label, lambda: self._differences(scratch.save(added)))
 
+    def catch_up(self, log: DataFrame) -> bool:
+        """Merge in what a rating log has received since the last catch-up, if anything."""
+        if marks := self._log_marks():
+            log = log.where(F.col("received_at") > F.timestamp_micros(F.lit(max(marks.values()))))
+        newest = last_arrival(log)
+        return newest is not None and self.add(f"{LOG_LABEL}{newest}", log)
+
     def erase(self, users: DataFrame) -> str:
         """Take users out of the model and delete their ratings from every stored file.
 
@@ -50,7 +62,8 @@ class ModelStore:
         label = f"erasure-{uuid.uuid4().hex}"
         with scratch.scope(self.spark):
             users = scratch.save(users.select("user_id").dropna().distinct())
-            removed = scratch.save(self._ratings_of(users).withColumn("n_rows", -F.col("n_rows")))
+            theirs = self._tables.read("ratings", only=users)
+            removed = scratch.save(theirs.withColumn("n_rows", -F.col("n_rows")))
             if not removed.isEmpty():
                 self._tables.apply(label, lambda: self._differences(removed))
             self._tables.purge("ratings", users)
@@ -68,25 +81,31 @@ class ModelStore:
         """(item_a, item_b, co_count, row_total, weight)."""
         return weigh(scratch.save(self.counts()), self._tables.read("totals"))
 
-    def added_by(self, label: str) -> DataFrame:
-        """(item_a, item_b, added): what a change added to each count, negative for an erasure."""
-        return self._tables.read_batch("counts", label).withColumnRenamed("co_count", "added")
+    def added_since(self, instant: datetime) -> DataFrame:
+        """(item_a, item_b, added) by the catch-ups that reached this instant or went beyond it."""
+        since = microseconds(instant - EPOCH)
+        return self._added_by([label for label, mark in self._log_marks().items() if mark >= since])
 
     def effect_of_last(self, label: str) -> DataFrame:
         """The cells that the latest change altered: old_count, new_count and new_total."""
-        added = self.added_by(label)
+        added = self._added_by([label])
         cells = added.join(self.counts(), CELL, "left")
         totals = self._tables.read("totals")
         new_count = F.zeroifnull("co_count")
-        return lookup(cells, totals, ["item_a"], "left", key_sizes(added, ["item_a"])).select(
+        return Lookup.of(added, ["item_a"]).join(cells, totals, "left").select(
             *CELL,
             (new_count - F.col("added")).alias("old_count"),
             new_count.alias("new_count"),
             F.zeroifnull("row_total").alias("new_total"),
         )
 
-    def _ratings_of(self, users: DataFrame) -> DataFrame:
-        return self._tables.read("ratings", lambda rows: lookup(rows, users, ["user_id"], "semi"))
+    def _log_marks(self) -> dict[str, int]:
+        labels = (label for label in self._tables.labels() if label.startswith(LOG_LABEL))
+        return {label: int(label.removeprefix(LOG_LABEL)) for label in labels}
+
+    def _added_by(self, labels: list[str]) -> DataFrame:
+        differences = self._tables.read_batches("counts", labels)
+        return differences.groupBy(*CELL).agg(F.sum("co_count").alias("added"))
 
     def _differences(self, changed: DataFrame) -> dict[str, DataFrame]:
         """What saved rating changes, with signed `n_rows`, add to each table.
@@ -95,7 +114,7 @@ class ModelStore:
         That is the mean of change(a) (old(b) + new(b)) and of the same with a and b swapped, so
         one side of every pair is a changed item.
         """
-        history = self._ratings_of(changed.select("user_id").distinct())
+        history = self._tables.read("ratings", only=changed.select("user_id").distinct())
         rows = scratch.save(
             history.withColumnRenamed("n_rows", "old")
             .unionByName(changed.withColumnRenamed("n_rows", "change"), allowMissingColumns=True)

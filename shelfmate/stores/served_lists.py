@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmate.operators.ratings import PAIR
 from shelfmate.stores.batches import BatchTables, Table, newest
 
-ENTRY = ["user_id", "item_id"]
-
 TABLES = {
     "entries": Table(
         "user_id bigint, item_id bigint, action string, old_rank int, new_rank int",
-        lambda rows: newest(ENTRY)(rows).where(F.isnotnull("new_rank")),
+        lambda rows: newest(PAIR)(rows).where(F.isnotnull("new_rank")),
     )
 }
 
@@ -23,10 +22,10 @@ def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         F.when(F.isnull("old_rank"), "add").when(F.isnull("new_rank"), "remove").otherwise("move")
     )
     return (
-        old.select(*ENTRY, F.col("rank").alias("old_rank"))
-        .join(new.select(*ENTRY, F.col("rank").alias("new_rank")), ENTRY, "full")
+        old.select(*PAIR, F.col("rank").alias("old_rank"))
+        .join(new.select(*PAIR, F.col("rank").alias("new_rank")), PAIR, "full")
         .where(~F.equal_null("old_rank", "new_rank"))
-        .select(*ENTRY, action.alias("action"), "old_rank", "new_rank")
+        .select(*PAIR, action.alias("action"), "old_rank", "new_rank")
     )
 
 
@@ -39,12 +38,16 @@ class ServedLists:
     def publish(self, release: str, lists: DataFrame) -> DataFrame:
         """Make the table equal to these lists and return the changes that it took."""
         self.merge(release, list_changes(self.read(), lists))
-        return self._tables.read_batch("entries", release)
+        return self._tables.read_batches("entries", [release])
 
     def merge(self, release: str, changes: DataFrame) -> bool:
         """Apply changes, as a replica of the table would. Each release is applied once."""
         return self._tables.apply(release, lambda: {"entries": changes})
 
+    def releases(self) -> list[str]:
+        """The releases so far, oldest first."""
+        return self._tables.labels()
+
     def read(self) -> DataFrame:
         """The lists as they stand."""
         rank = F.col("new_rank").alias("rank")

@@ -13,6 +13,7 @@ from shelfmate.functions.dates import microseconds, period_number
 from shelfmate.functions.numeric import whole_quotient
 from shelfmate.operators.ratings import usable
 from shelfmate.stores.batches import BatchTables, Table
+from shelfmate.streaming.inbox import first_deliveries
 from shelfmate.streaming.job import StreamingJob
 
 SCHEMA = (
@@ -40,14 +41,14 @@ class Conversions(StreamingJob):
         shown = (
             impressions.select("impression_id", "user_id", "item_id", "shown_at")
             .dropna()
-            .dropDuplicates(["impression_id"])
+            .transform(first_deliveries, "impression_id")
             .withColumn("period", F.explode(F.array(shown_in, shown_in + 1)))
         )
         rated = (
             usable(ratings)
             .select("rating_id", "user_id", "item_id", "rated_at")
             .dropna()
-            .dropDuplicates(["rating_id"])
+            .transform(first_deliveries, "rating_id")
             .withColumn("period", period_number("rated_at", self.within))
         )
         delay = F.unix_micros("rated_at") - F.unix_micros("shown_at")

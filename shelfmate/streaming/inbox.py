@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmate.sources.rating_files import named_lines
@@ -24,3 +28,17 @@ def line_stream(
 ) -> DataFrame:
     """The (file_name, line) rows of arriving text files."""
     return named_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder))
+
+
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each non-null id's row once, however late its copies come.
+
+    Spark's streaming deduplication shuffles every copy of an id to one task, so a redelivery storm
+    is thinned out first, within each Arrow batch.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([id_column])

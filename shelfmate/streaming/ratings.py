@@ -8,16 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmate.functions.numeric import is_finite
 from shelfmate.operators.model import baskets_from_tallies
-from shelfmate.operators.ratings import interactions, usable
+from shelfmate.operators.ratings import PAIR, interactions, usable
 from shelfmate.sources import rating_files
 from shelfmate.stores.batches import BatchTables, Table, newest
 from shelfmate.stores.model_store import ModelStore
+from shelfmate.streaming.inbox import first_deliveries
 from shelfmate.streaming.job import StreamingJob
 
-PAIR = ["user_id", "item_id"]
-
 
 class RatingLanding(StreamingJob):
     """Lands rating text files in a typed table, and their rejected lines in a quarantine."""
@@ -49,33 +47,23 @@ class RatingLanding(StreamingJob):
         """(file_name, line, reason)."""
         return self._tables.read("quarantine")
 
-    def summary(self) -> DataFrame:
-        """Per item: the landed ratings, their different users and the mean of the finite ones."""
-        return (
-            self.read()
-            .groupBy("item_id")
-            .agg(
-                F.count("*").alias("n_ratings"),
-                F.count_distinct("user_id").alias("n_users"),
-                F.avg(F.when(is_finite("rating"), F.col("rating"))).alias("mean_rating"),
-            )
-        )
-
 
 class LatestRatings(StreamingJob):
     """Keeps each user's latest rating of each item, through redeliveries and late arrivals."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        schema = "user_id bigint, item_id bigint, rating_id bigint, rating double, n_versions bigint"
-        self._tables = BatchTables(spark, path, {"latest": Table(schema, newest(PAIR))})
+        latest = Table(
+            "user_id bigint, item_id bigint, rating_id bigint, rating double, n_versions bigint",
+            newest(PAIR),
+        )
+        self._tables = BatchTables(spark, path, {"latest": latest})
 
     def start(self, ratings: DataFrame, **trigger: Any) -> StreamingQuery:
         """Follow the rating log. Only the pairs that a batch touches are written."""
         latest = F.max(F.struct("rated_at", "rating_id", "rating"))
         changed = (
-            usable(ratings)
-            .dropDuplicates(["rating_id"])
+            first_deliveries(usable(ratings).drop("received_at"), "rating_id")
             .groupBy(*PAIR)
             .agg(latest.alias("latest"), F.count("*").alias("n_versions"))
             .select(*PAIR, "latest.rating_id", "latest.rating", "n_versions")

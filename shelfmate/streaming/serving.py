@@ -13,15 +13,14 @@ from shelfmate.functions.dates import utc_date
 from shelfmate.learning.biases import by_kind
 from shelfmate.learning.factors import RatingFactors
 from shelfmate.operators.catalog import with_department
-from shelfmate.operators.joins import lookup
 from shelfmate.operators.ordering import top_k
 from shelfmate.operators.ranking import top_unseen
-from shelfmate.operators.ratings import finite, usable
+from shelfmate.operators.ratings import PAIR, finite, usable
 from shelfmate.sources import scratch
 from shelfmate.stores.batches import BatchTables, Table, newest
+from shelfmate.streaming.inbox import first_deliveries
 from shelfmate.streaming.job import StreamingJob
 
-PAIR = ["user_id", "item_id"]
 CHART = ["window_start", "department"]
 
 
@@ -54,7 +53,7 @@ class VisitorLists(StreamingJob):
     def _new_lists(self, changed: DataFrame) -> DataFrame:
         """One row per visitor of the batch. A list that has become empty replaces the old too."""
         visitors = changed.select("user_id").distinct()
-        stored = self._tables.read("tallies", lambda rows: lookup(rows, visitors, ["user_id"], "semi"))
+        stored = self._tables.read("tallies", only=visitors)
         tallies = scratch.save(stored.join(changed, PAIR, "anti").unionByName(changed))
         entries = F.sort_array(F.collect_list(F.struct("rank", "item_id", "score")))
         lists = top_unseen(self.model, tallies, self.k).groupBy("user_id")
@@ -76,10 +75,9 @@ class TrendingItems(StreamingJob):
 
     def start(self, ratings: DataFrame, **trigger: Any) -> StreamingQuery:
         """Follow the rating log. There is no watermark, so a late row corrects its own windows."""
+        dated = usable(ratings).select("rating_id", "item_id", "rated_at").dropna()
         changed = (
-            usable(ratings)
-            .where(F.isnotnull("rated_at"))
-            .dropDuplicates(["rating_id"])
+            first_deliveries(dated, "rating_id")
             .groupBy(F.window("rated_at", f"{self.days} days", "1 day"), "item_id")
             .agg(F.count("*").alias("n_ratings"))
             .select(utc_date("window.start").alias("window_start"), "item_id", "n_ratings")
@@ -118,10 +116,10 @@ class FreshFactors(StreamingJob):
         self._tables = BatchTables(spark, path, tables)
 
     def start(self, ratings: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Follow the ratings that came after the training. Each training needs a path of its own."""
+        """Follow the ratings that came after the training. Each training needs its own path."""
         trained = {"users": self.trained.users, "items": self.trained.items}
         self._tables.apply("trained", lambda: trained)
-        fresh = finite(ratings).dropDuplicates(["rating_id"]).select("rating_id", *PAIR, "rating")
+        fresh = first_deliveries(finite(ratings).select("rating_id", *PAIR, "rating"), "rating_id")
         return self._run(fresh, "append", trigger)
 
     def store(self, label: str, batch: DataFrame) -> None:
@@ -139,8 +137,7 @@ class FreshFactors(StreamingJob):
 
     def _adjustments(self, batch: DataFrame) -> dict[str, DataFrame]:
         def touched(table: str, key: str) -> DataFrame:
-            ids = batch.select(key).distinct()
-            return scratch.save(self._tables.read(table, lambda rows: rows.join(ids, key, "semi")))
+            return scratch.save(self._tables.read(table, only=batch.select(key).distinct()))
 
         before = replace(
             self.trained, users=touched("users", "user_id"), items=touched("items", "item_id")

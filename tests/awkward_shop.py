@@ -58,7 +58,7 @@ def tables() -> dict[str, list[tuple]]:
         return chance.choice(odd) if chance.random() < 0.04 else chance.randint(1, 10) / 2
 
     def instant():
-        """Days include the first of July, November and December; gaps include exactly 30 minutes."""
+        """Some fall right on the dates that split the log, and some exactly 30 minutes apart."""
         day = chance.choice([0, 30, 31, 181, 182, 270, 304, 305, 306, 312, 334, 335, 350])
         return NEW_YEAR + timedelta(days=day, minutes=chance.choice([0, 0, 30, 61, 75, 1430]))
 
@@ -80,6 +80,7 @@ def tables() -> dict[str, list[tuple]]:
         for number, pair in enumerate(pairs + ring + chain + [(300, 300)])
     ]
     kinds = ["upsert"] * 5 + ["delete"] * 3 + ["UPSERT", None]
+    labels = [True, False, None]
     tags = ["red", "RED", "blue", "wool", "soft", "Été", "tall", None]
     return {
         "ratings": with_copies(ratings),
@@ -96,7 +97,7 @@ def tables() -> dict[str, list[tuple]]:
         ),
         "impressions": with_copies(
             [
-                (n, max(n // 4, 25), *pair, n % 3 + 1, instant(), chance.choice([True, False, None]))
+                (n, max(n // 4, 25), *pair, n % 3 + 1, instant(), chance.choice(labels))
                 for n, pair in enumerate([some_pair() for _ in range(200)] + pairs[::7])
             ]
         ),

@@ -60,6 +60,7 @@ def limits_of_a_large_run(spark):
     previous = {key: spark.conf.get(key) for key in settings}
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "MAX_SALTED_KEYS", 4)
+        patch.setattr(joins, "CROWDED_KEY", 5)
         patch.setattr(joins, "ROWS_PER_SALT", 5)
         patch.setattr(joins, "TILE_SIDE", 4)
         patch.setattr(joins, "LEAST_ROWS_PER_TASK", 1)

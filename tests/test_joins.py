@@ -1,5 +1,7 @@
 """Salted joins give what plain joins give, and spread a large key over the tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,20 @@ def test_one_large_group_is_paired_in_many_tasks(spark):
     assert largest_share(pairs) < 0.5
 
 
+def test_a_large_key_without_partners_is_spread_too(spark):
+    rows = skewed(spark, "x", {"lonely": 500})
+    salting = joins.Salting.for_pairs(rows, skewed(spark, "y", {"other": 1}), ["key"])
+    assert largest_share(salting.spread(salting.left(rows))) < 0.7
+
+
+def test_only_a_table_within_the_threshold_is_broadcast(spark, facts, capsys):
+    table = skewed(spark, "y", {"hot": 1})
+    for threshold, strategy in (("1", "SortMergeJoin"), ("1m", "BroadcastHashJoin")):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        joins.lookup(facts, table, ["key"]).explain()
+        assert re.search(r"\w+Join", capsys.readouterr().out)[0] == strategy
+
+
 def test_exact_copies_spread_once_told_apart(spark):
     copies = joins.told_apart(frame(spark, "key string", [("hot",)] * 500))
     assert largest_share(joins.pair_join(copies, skewed(spark, "y", {"hot": 1}), ["key"])) < 0.7

@@ -93,7 +93,8 @@ def segments(spark, data_dir):
         saved = spark.read.parquet(output).toPandas().set_index(["segment", "department"]).share
         np.testing.assert_allclose(saved.unstack(fill_value=0), centres)
         distances = ((profiles.values[:, None] - centres.values) ** 2).sum(axis=2)
-        own = ((profiles.values - centres.loc[found.segment[profiles.index]].values) ** 2).sum(axis=1)
+        own_centres = centres.loc[found.segment[profiles.index]]
+        own = ((profiles.values - own_centres.values) ** 2).sum(axis=1)
         assert (own <= distances.min(axis=1) + 1e-12).all()
         assert own.sum() <= 0.5 * ((profiles - profiles.mean()) ** 2).values.sum()
 
@@ -132,6 +133,6 @@ def test_ridge_fit_solves_the_normal_equations(spark):
 
 def test_click_features_ignore_ratings_that_arrived_later(spark, awkward):
     shown = read_table(spark, awkward, "impressions").where(F.col("shown_at") <= F.lit(MIDYEAR))
-    ratings, products = read_table(spark, awkward, "ratings"), read_table(spark, awkward, "products")
-    known_then = ratings.where(F.col("received_at") < F.lit(MIDYEAR))
-    assert_same(click_features(shown, ratings, products), click_features(shown, known_then, products))
+    log, products = read_table(spark, awkward, "ratings"), read_table(spark, awkward, "products")
+    known_then = log.where(F.col("received_at") < F.lit(MIDYEAR))
+    assert_same(click_features(shown, log, products), click_features(shown, known_then, products))

@@ -36,7 +36,8 @@ def counters(spark, tmp_path):
 
 
 def add(tables, label, *rows):
-    return tables.apply(label, lambda: dict.fromkeys(tables.tables, frame(tables.spark, COUNTED, rows)))
+    batch = frame(tables.spark, COUNTED, rows)
+    return tables.apply(label, lambda: {"sums": batch, "log": batch})
 
 
 def test_a_half_written_batch_is_invisible_and_is_overwritten(spark, counters):
@@ -80,7 +81,16 @@ def test_model_store_follows_additions_and_erasures(spark, tmp_path, monkeypatch
     assert files_under(tmp_path) == before
 
 
-def test_an_interrupted_erasure_is_completed_without_subtracting_twice(spark, tmp_path, monkeypatch):
+def test_catching_up_takes_each_row_of_a_growing_log_once(spark, tmp_path):
+    log = [(1, 1, 7, 1.0, None, day(1)), (2, 1, 7, 1.0, None, day(2))]
+    store = ModelStore(spark, str(tmp_path))
+    taken = [store.catch_up(frame(spark, SCHEMAS["ratings"], log[:n])) for n in (1, 2, 2, 1)]
+    assert taken == [True, True, False, False]
+    assert_rows(store.counts(), [(7, 7, 4)])
+    assert_rows(store.added_since(day(2)), [(7, 7, 3)])
+
+
+def test_an_interrupted_erasure_is_completed_and_subtracts_once(spark, tmp_path, monkeypatch):
     store = ModelStore(spark, str(tmp_path))
     store.add("all", frame(spark, SCHEMAS["visitor_ratings"], [(1, 7, 1.0), (2, 7, 1.0)]))
     leaving = frame(spark, "user_id bigint", [(1,)])
