@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmate import fit
 from shelfmate.learning.factors import RatingFactors
+from shelfmate.operators.profiles import item_summary
 from shelfmate.operators.ratings import delivered_once, finite, split_at
 from shelfmate.plans.periods import HOLDOUT_START, MIDYEAR
 from shelfmate.sources import scratch
@@ -70,7 +71,7 @@ def test_each_file_lands_once(spark, tmp_path, path):
     crash_after_storing(job, line_stream(spark, text_folder(inbox, {"a": ["u,k:1,2", "oops"]})))
     text_folder(inbox, {"b": ["u,k:1,NaN"], "c": ["v,k:1,4", "v,x,Infinity"]})
     catch_up(job, line_stream(spark, str(inbox), files_per_batch=1))
-    assert_rows(job.summary(), [("k:1", 3, 2, 3.0), ("x", 1, 1, None)])
+    assert_rows(item_summary(job.read()), [("k:1", 3, 2, 3.0), ("x", 1, 1, None)])
     assert_rows(job.quarantined(), [("a", "oops", "field_count")])
 
 
