@@ -25,6 +25,7 @@ from shelfmate.operators.joins import (
 )
 from shelfmate.operators.model import by_rated_item, fit_tallies
 from shelfmate.operators.ratings import tally, usable
+from shelfmate.session import fits_broadcast
 from shelfmate.sources import scratch
 
 # The most model cells that travel to a user in one row.
@@ -37,13 +38,22 @@ LONG_HISTORY = 500
 def recommend(ratings: DataFrame, for_ratings: DataFrame | None = None) -> DataFrame:
     """Fit on `ratings` and score `for_ratings`, by default the same: (user_id, item_id, score)."""
     history = tally(ratings)
-    scored = history if for_ratings is None else tally(for_ratings)
-    return score_tallies(fit_tallies(history), scored).drop("rated")
+    model = fit_tallies(history)
+    if for_ratings is not None:
+        return score(model, for_ratings)
+    return score_tallies(model, history).drop("rated")
 
 
 def score(model: DataFrame, ratings: DataFrame) -> DataFrame:
     """Score any ratings with a stored model. Items that the model lacks add nothing."""
-    return score_tallies(model, tally(ratings)).drop("rated")
+    tallies = tally(ratings)
+    return score_tallies(cells_reached(model, tallies), tallies).drop("rated")
+
+
+def cells_reached(model: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Narrow a model to the items of a few tallies, so that the rest of it is never shuffled."""
+    items = tallies.select(F.col("item_id").alias("item_b"))
+    return model.join(F.broadcast(items), "item_b", "semi") if fits_broadcast(items) else model
 
 
 def score_as_written(model_lines: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ def _overlaps_by_subset(products: DataFrame, k: int) -> DataFrame:
     subset = F.filter("tags", lambda _, place: F.bit_get("mask", place) == 1)
     subsets = products.withColumn("mask", F.explode(masks)).withColumn("subset", subset)
     fewest_tags = top_k(_rated_side(subsets, on), on, ["neighbour_tags", "neighbour_id"], k)
-    met = lookup(_cold_side(subsets, on), fewest_tags, on)
+    met = lookup(_cold_side(subsets, on), scratch.save(fewest_tags), on)
     return met.groupBy(*_OVERLAP_KEY).agg(F.max(F.size("subset")).alias("n_shared"))
 
 

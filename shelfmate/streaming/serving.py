@@ -16,6 +16,7 @@ from shelfmate.operators.catalog import with_department
 from shelfmate.operators.ordering import top_k
 from shelfmate.operators.ranking import top_unseen
 from shelfmate.operators.ratings import PAIR, finite, usable
+from shelfmate.operators.scoring import cells_reached
 from shelfmate.sources import scratch
 from shelfmate.stores.batches import BatchTables, Table, newest
 from shelfmate.streaming.inbox import first_deliveries
@@ -56,7 +57,7 @@ class VisitorLists(StreamingJob):
         stored = self._tables.read("tallies", only=visitors)
         tallies = scratch.save(stored.join(changed, PAIR, "anti").unionByName(changed))
         entries = F.sort_array(F.collect_list(F.struct("rank", "item_id", "score")))
-        lists = top_unseen(self.model, tallies, self.k).groupBy("user_id")
+        lists = top_unseen(cells_reached(self.model, tallies), tallies, self.k).groupBy("user_id")
         return visitors.join(lists.agg(entries.alias("entries")), "user_id", "left")
 
 

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 
 import pytest
 
@@ -10,7 +10,7 @@ from shelfmate.operators import joins, ordering, scoring, similar_items
 from shelfmate.session import build_session
 from tests import awkward_shop
 
-THREADS = 7
+THREADS = 8
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "2",
@@ -96,11 +96,12 @@ def outcomes(request, spark):
         for item in request.session.items
         if item.module is request.module and "outcomes" in item.fixturenames
     ]
-    finished = {}
-    for shop in dict.fromkeys(shop for _, shop in cases):
-        data_dir = request.getfixturevalue(shop)
-        limits = limits_of_a_large_run(spark) if shop == "awkward" else nullcontext()
-        with limits, ThreadPoolExecutor(THREADS) as pool:
-            for check in (check for check, its_shop in cases if its_shop == shop):
-                finished[check, shop] = pool.submit(check, spark, data_dir)
-    return finished
+
+    def run(chosen):
+        folders = {shop: request.getfixturevalue(shop) for _, shop in chosen}
+        with ThreadPoolExecutor(THREADS) as pool:
+            return {case: pool.submit(case[0], spark, folders[case[1]]) for case in chosen}
+
+    finished = run([case for case in cases if case[1] != "awkward"])
+    with limits_of_a_large_run(spark):
+        return finished | run([case for case in cases if case[1] == "awkward"])
