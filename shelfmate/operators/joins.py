@@ -2,8 +2,9 @@
 
 Adaptive execution splits a skewed join by the bytes that go in, and only when both sides come
 straight from a shuffle. Neither is enough here: a collector's basket is tiny going in and
-quadratic coming out, and most lookup tables are aggregates on the join key. So these joins count
-their keys first and salt the largest ones. Their results equal those of a plain join.
+quadratic coming out, and most lookup tables are aggregates on the join key. So unless one side is
+small enough to broadcast, these joins count their keys first and salt the largest ones. Their
+results equal those of a plain join.
 
 Counting reads the input a second time: pass saved tables, or cheap views of them.
 """
@@ -198,7 +199,7 @@ def repeated_lookup(
 
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Many-to-many inner join whose output, not its input, is spread evenly over tasks."""
-    return _tiled_join(Salting.for_pairs(left, right, on), left, right)
+    return _many_to_many(left, right, on, lambda: Salting.for_pairs(left, right, on))
 
 
 def self_join(
@@ -212,7 +213,7 @@ def self_join(
         rows.select(*on, *(F.col(name).alias(f"{stem}_{side}") for stem, name in stems.items()))
         for side in "ab"
     )
-    pairs = _tiled_join(Salting.for_pairs(rows, rows, on), left, right)
+    pairs = _many_to_many(left, right, on, lambda: Salting.for_pairs(rows, rows, on))
     return pairs if keep is None else pairs.where(keep)
 
 
@@ -226,9 +227,20 @@ def lookup_both(pairs: DataFrame, table: DataFrame, stem: str) -> DataFrame:
     return found
 
 
-def _tiled_join(salting: Salting, left: DataFrame, right: DataFrame) -> DataFrame:
-    left, right = salting.spread(salting.left(left)), salting.spread(salting.right(right))
-    return salting.join(left, right)
+def dealt_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Partition rows that are about to multiply. Even a few of them get a task on every core."""
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if fits_broadcast(rows) else parallelism(spark)
+    return rows.repartition(tasks, *by)
+
+
+def _many_to_many(
+    left: DataFrame, right: DataFrame, on: Sequence[str], measure: Callable[[], Salting]
+) -> DataFrame:
+    if fits_broadcast(right):
+        return dealt_out(left, left.columns).join(F.broadcast(right), list(on))
+    salting = measure()
+    return salting.join(salting.spread(salting.left(left)), salting.spread(salting.right(right)))
 
 
 def _side_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

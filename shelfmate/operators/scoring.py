@@ -18,6 +18,7 @@ from shelfmate.functions.numeric import whole_quotient
 from shelfmate.operators.joins import (
     Salting,
     crowded_keys,
+    dealt_out,
     key_sizes,
     lookup,
     pair_join,
@@ -90,6 +91,9 @@ def score_tallies(
         item = F.col("candidate_id").alias("item_id")
         return sums.select("user_id", item, value, "rated", *per, *carry)
 
+    # Spark can size the cells only without the join that adds their one total each.
+    if fits_broadcast(cells.drop("row_total")):
+        return summed(dealt_out(rated, ["user_id"]).join(F.broadcast(cells), on))
     collectors = crowded_keys(key_sizes(rated, ["user_id"]), LONG_HISTORY)
     if collectors is None:
         return summed(_terms_by_user(rated, cells, on))
