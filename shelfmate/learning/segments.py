@@ -39,7 +39,7 @@ def segment(profiles: DataFrame, n_segments: int) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     departments = F.lit(sorted(name for (name,) in listed))
     dense = F.transform(departments, lambda name: F.zeroifnull(F.try_element_at("shares", name)))
-    points = profiles.withColumn("features", array_to_vector(dense))
+    points = scratch.save(profiles.withColumn("features", array_to_vector(dense)))
     learner = KMeans(k=n_segments, tol=0.0, maxIter=MAX_ITERATIONS, predictionCol="segment")
     fits = [learner.setSeed(seed).fit(points) for seed in range(STARTS)]
     best = min(fits, key=lambda fitted: fitted.summary.trainingCost)

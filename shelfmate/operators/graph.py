@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.operators.joins import Lookup, key_sizes, lookup, lookup_both, repeated_lookup
 from shelfmate.operators.model import common_users, mirrored
 from shelfmate.operators.ratings import items_per_user, users_per_item
+from shelfmate.session import fits_broadcast
 from shelfmate.sources import scratch
 
 
@@ -62,36 +65,36 @@ def communities(holdings: DataFrame, iterations: int) -> DataFrame:
 def components(holdings: DataFrame) -> DataFrame:
     """(item_id, component_id, n_items) for the groups of items joined by chains of common users.
 
-    Linking each item to its user's lowest item connects the same items as linking all pairs.
+    Linking each item to its user's lowest item connects the same items as linking all pairs. Then,
+    in every pass, each item merges into a leader. That shrinks any graph by a constant factor on
+    average, so even a long chain takes logarithmically many passes (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
     """
     lowest = holdings.groupBy("user_id").agg(F.min("item_id").alias("lowest_id"))
-    roots = _roots(_distinct_links(lookup(holdings, lowest, ["user_id"]), "item_id", "lowest_id"))
-    items = holdings.select("item_id").distinct().join(roots, "item_id", "left")
-    members = scratch.save(items.select("item_id", F.coalesce("root", "item_id").alias("root")))
+    links = _distinct_links(lookup(holdings, lowest, ["user_id"]), "item_id", "lowest_id")
+    members = holdings.select("item_id", F.col("item_id").alias("root")).distinct()
+    seeds = itertools.count()
+    while not links.isEmpty():
+        leaders = _leaders(links, next(seeds))
+        links = _distinct_links(lookup_both(links, leaders, "item"), "leader_a", "leader_b")
+        led = lookup(members, leaders.toDF("root", "leader"), ["root"], "left")
+        members = led.select("item_id", F.coalesce("leader", "root").alias("root"))
+        # The small tables of the later passes are all applied in one scan.
+        if not fits_broadcast(leaders):
+            members = scratch.save(members)
+    members = scratch.save(members)
     groups = members.groupBy("root").agg(
         F.min("item_id").alias("component_id"), F.count("*").alias("n_items")
     )
     return lookup(members, groups, ["root"]).drop("root")
 
 
-def _roots(links: DataFrame, depth: int = 0) -> DataFrame:
-    """(item_id, root) for all linked items, where connected items share their root.
-
-    Each item merges into the one among itself and its neighbours that a fresh hash ranks first.
-    That shrinks any graph by a constant factor on average, so even a long chain takes
-    logarithmically many steps (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
-    """
-    if links.isEmpty():
-        return links.toDF("item_id", "root")
-    own_rank, other_rank = (F.xxhash64(F.lit(depth), side) for side in ("item_a", "item_b"))
-    leader = F.when(F.min(other_rank) < own_rank, F.min_by("item_b", other_rank))
-    chosen = mirrored(links).groupBy("item_a").agg(F.coalesce(leader, "item_a"))
-    leaders = scratch.save(chosen.toDF("item_id", "leader"))
-    merged = _distinct_links(lookup_both(links, leaders, "item"), "leader_a", "leader_b")
-    onward = _roots(merged, depth + 1).toDF("leader", "root")
-    root = F.coalesce("root", "leader").alias("root")
-    return scratch.save(lookup(leaders, onward, ["leader"], "left").select("item_id", root))
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Saved (item_id, leader): of each item and its neighbours, the one with the lowest hash."""
+    own_hash, other_hash = (F.xxhash64(F.lit(seed), side) for side in ("item_a", "item_b"))
+    neighbour = F.when(F.min(other_hash) < own_hash, F.min_by("item_b", other_hash))
+    chosen = mirrored(links).groupBy("item_a").agg(F.coalesce(neighbour, "item_a"))
+    return scratch.save(chosen.toDF("item_id", "leader"))
 
 
 def _distinct_links(rows: DataFrame, one: str, other: str) -> DataFrame:
