@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.joins import lookup, lookup_optional
+from shelfmate.operators.joins import key_sizes, lookup, lookup_optional
 from shelfmate.operators.model import cooccurrence
 from shelfmate.operators.ordering import numbered, running_total, top_k
 from shelfmate.operators.ratings import counted_once, items_per_user, users_per_item
@@ -39,18 +39,25 @@ def strongest_neighbours(model: DataFrame, k: int) -> DataFrame:
     return top_k(others, ["item_b"], [F.desc("weight"), "item_a"], k)
 
 
-def approx_top_unseen(
-    model: DataFrame, tallies: DataFrame, k: int, neighbours: int = 50, spare: int = 5
-) -> DataFrame:
-    """Nearly each user's k best unrated items, with exact scores, at a fixed cost per rating.
+def approx_top_unseen(model: DataFrame, tallies: DataFrame, k: int, neighbours: int) -> DataFrame:
+    """Nearly each user's k best unrated items, with exact scores, at a bounded cost per rating.
 
-    Each rated item nominates its strongest `neighbours`. The k + `spare` best nominees of a user
-    are then scored against the whole model and ranked again.
+    Each rated item nominates only its strongest `neighbours`. Where that leaves nothing out, a
+    user's list is exact. For the other users, the 2k best nominees are scored against the whole
+    model and ranked again.
     """
+    column_sizes = key_sizes(model, ["item_b"]).withColumnRenamed("item_b", "item_id")
+    cut_items = scratch.save(column_sizes.where(F.col("key_rows") > neighbours + 1))
+    if cut_items.isEmpty():
+        return top_unseen(model, tallies, k)
     own_cells = model.where(F.col("item_a") == F.col("item_b"))
     nominations = strongest_neighbours(model, neighbours).drop("rank").unionByName(own_cells)
-    nominees = top_unseen(scratch.save(nominations), tallies, k + spare)
-    return best_per_user(score_pairs(model, tallies, nominees).where(~F.isnan("score")), k)
+    nominees = scratch.save(top_unseen(scratch.save(nominations), tallies, 2 * k))
+    on_cut_items = lookup(tallies, cut_items, ["item_id"], "semi")
+    affected = scratch.save(on_cut_items.select("user_id").distinct())
+    exact = nominees.join(affected, "user_id", "anti").where(F.col("rank") <= k)
+    rescored = score_pairs(model, tallies, nominees.join(affected, "user_id", "semi"))
+    return exact.unionByName(best_per_user(rescored.where(~F.isnan("score")), k))
 
 
 def audiences(model: DataFrame, tallies: DataFrame, k: int) -> DataFrame:

@@ -11,62 +11,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.numeric import whole_quotient
-from shelfmate.operators.joins import (
-    Salting,
-    crowded_keys,
-    dealt_out,
-    key_sizes,
-    lookup,
-    pair_join,
-    told_apart,
-)
+from shelfmate.operators.gathering import gather
+from shelfmate.operators.joins import lookup, pair_join, told_apart
 from shelfmate.operators.model import by_rated_item, fit_tallies
 from shelfmate.operators.ratings import tally, usable
-from shelfmate.session import fits_broadcast
 from shelfmate.sources import scratch
 
-# The most model cells that travel to a user in one row.
-CELLS_PER_PACKET = 1_000
-
-# A user with more distinct items than this is summed over many tasks instead of in one.
-LONG_HISTORY = 500
-
 
 def recommend(ratings: DataFrame, for_ratings: DataFrame | None = None) -> DataFrame:
     """Fit on `ratings` and score `for_ratings`, by default the same: (user_id, item_id, score)."""
     history = tally(ratings)
-    model = fit_tallies(history)
-    if for_ratings is not None:
-        return score(model, for_ratings)
-    return score_tallies(model, history).drop("rated")
+    scored = history if for_ratings is None else tally(for_ratings)
+    return score_tallies(fit_tallies(history), scored).drop("rated")
 
 
 def score(model: DataFrame, ratings: DataFrame) -> DataFrame:
     """Score any ratings with a stored model. Items that the model lacks add nothing."""
-    tallies = tally(ratings)
-    return score_tallies(cells_reached(model, tallies), tallies).drop("rated")
-
-
-def cells_reached(model: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Narrow a model to the items of a few tallies, so that the rest of it is never shuffled."""
-    items = tallies.select(F.col("item_id").alias("item_b"))
-    return model.join(F.broadcast(items), "item_b", "semi") if fits_broadcast(items) else model
+    return score_tallies(model, tally(ratings)).drop("rated")
 
 
 def score_as_written(model_lines: DataFrame, ratings: DataFrame) -> DataFrame:
     """Score with a model whose cells may repeat or disagree on totals: every weight counts."""
     copies = model_lines.groupBy("item_a", "item_b", "weight").count()
-    cells = copies.select(
-        "item_a",
-        "item_b",
-        (F.col("weight") * F.col("count")).alias("co_count"),
-        F.lit(1).alias("row_total"),
-    )
-    return score(scratch.save(cells), ratings)
+    cells = by_rated_item(copies.withColumn("weight", F.col("weight") * F.col("count")))
+
+    def summed(terms: DataFrame) -> DataFrame:
+        sums = terms.groupBy("user_id", F.col("candidate_id").alias("item_id"))
+        return sums.agg(F.sum(F.col("weight") * F.col("rating_sum")).alias("score"))
+
+    return gather(tally(ratings), scratch.save(cells.drop("count")), ["item_id"], "user_id", summed)
 
 
 def score_tallies(
@@ -92,38 +68,7 @@ def score_tallies(
         return sums.select("user_id", item, value, "rated", *per, *carry)
 
     # Spark can size the cells only without the join that adds their one total each.
-    if fits_broadcast(cells.drop("row_total")):
-        return summed(dealt_out(rated, ["user_id"]).join(F.broadcast(cells), on))
-    collectors = crowded_keys(key_sizes(rated, ["user_id"]), LONG_HISTORY)
-    if collectors is None:
-        return summed(_terms_by_user(rated, cells, on))
-    ordinary = _terms_by_user(rated.join(collectors, "user_id", "anti"), cells, on)
-    scattered = pair_join(rated.join(collectors, "user_id", "semi"), cells, on)
-    return summed(ordinary).unionByName(summed(scattered))
-
-
-def _terms_by_user(rated: DataFrame, cells: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Join ratings with model cells so that all terms of a user come out in one partition.
-
-    The terms outnumber everything else, so they cross the network packed into arrays and are
-    unpacked where they are summed. Summing and ranking then need no further shuffle, and taking
-    one user at a time keeps the running sums in the processor's cache.
-    """
-    salting = Salting.for_pairs(rated, cells, on)
-    fields = cells.drop(*on).columns
-    place = F.row_number().over(Window.partitionBy(*salting.keys).orderBy(*fields))
-    packets = (
-        salting.spread(salting.right(cells))
-        .withColumn("packet", whole_quotient(place - 1, CELLS_PER_PACKET))
-        .groupBy(*salting.keys, "packet")
-        .agg(F.collect_list(F.struct(*fields)).alias("cells"))
-    )
-    return (
-        salting.join(salting.spread(salting.left(rated)), packets)
-        .repartition(salting.tasks, "user_id")
-        .sortWithinPartitions("user_id")
-        .select(*rated.columns, F.inline("cells"))
-    )
+    return gather(rated, cells, on, "user_id", summed, sized_like=cells.drop("row_total"))
 
 
 def score_sources(model: DataFrame, tallies: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.joins import lookup, pair_join
+from shelfmate.operators.gathering import gather
+from shelfmate.operators.joins import lookup
 from shelfmate.operators.ratings import items_per_user
-from shelfmate.operators.scoring import score_tallies
 from shelfmate.sources import scratch
 
 
@@ -40,10 +40,7 @@ def item_walks(model: DataFrame, restart: float, tolerance: float) -> DataFrame:
     due = F.col("pending") >= negligible / 2
     while not mass.where(F.col("pending") >= negligible).isEmpty():
         pushed = mass.where(due).select(F.col("seed_id").alias("via_id"), "item_id", "pending")
-        amount = F.col("step") * F.col("pending")
-        received = pair_join(steps, pushed, ["via_id"]).select(
-            "seed_id", "item_id", amount.alias("arrived"), amount.alias("pending")
-        )
+        received = gather(steps, scratch.save(pushed), ["via_id"], "seed_id", _received)
         mass = state.save(
             mass.withColumn("pending", F.when(due, 0.0).otherwise(F.col("pending")))
             .unionByName(received)
@@ -53,6 +50,12 @@ def item_walks(model: DataFrame, restart: float, tolerance: float) -> DataFrame:
     return mass.select("seed_id", "item_id", (F.col("arrived") * restart).alias("probability"))
 
 
+def _received(pushes: DataFrame) -> DataFrame:
+    amount = F.sum(F.col("step") * F.col("pending"))
+    groups = pushes.groupBy("seed_id", "item_id")
+    return groups.agg(amount.alias("arrived"), amount.alias("pending"))
+
+
 def user_walks(
     model: DataFrame, holdings: DataFrame, restart: float, tolerance: float
 ) -> DataFrame:
@@ -64,10 +67,15 @@ def user_walks(
     known = model.where(F.col("item_a") == F.col("item_b")).select(F.col("item_a").alias("item_id"))
     seeds = scratch.save(lookup(holdings, known, ["item_id"], "semi"))
     shares = lookup(seeds, items_per_user(seeds), ["user_id"]).select(
-        "user_id", "item_id", (1 / F.col("n_items")).alias("rating_sum")
-    )
-    walks = item_walks(model, restart, tolerance).toDF("item_b", "item_a", "co_count")
-    means = score_tallies(walks.withColumn("row_total", F.lit(1)), scratch.save(shares))
-    return means.where(~F.col("rated")).select(
-        "user_id", "item_id", F.col("score").alias("probability")
+        "user_id", F.col("item_id").alias("seed_id"), (1 / F.col("n_items")).alias("share")
     )
+
+    def averaged(terms: DataFrame) -> DataFrame:
+        return terms.groupBy("user_id", "item_id").agg(
+            F.sum(F.col("share") * F.col("probability")).alias("probability"),
+            F.bool_or(F.col("item_id") == F.col("seed_id")).alias("is_seed"),
+        )
+
+    walks = item_walks(model, restart, tolerance)
+    means = gather(scratch.save(shares), walks, ["seed_id"], "user_id", averaged)
+    return means.where(~F.col("is_seed")).drop("is_seed")

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from shelfmate.operators import joins, ordering, scoring, similar_items
+from shelfmate.operators import gathering, joins, ordering, similar_items
 from shelfmate.session import build_session
 from tests import awkward_shop
 
@@ -65,8 +65,8 @@ def limits_of_a_large_run(spark):
         patch.setattr(joins, "TILE_SIDE", 4)
         patch.setattr(joins, "LEAST_ROWS_PER_TASK", 1)
         patch.setattr(ordering, "MAX_WINDOW_ROWS", 3)
-        patch.setattr(scoring, "CELLS_PER_PACKET", 3)
-        patch.setattr(scoring, "LONG_HISTORY", 10)
+        patch.setattr(gathering, "ROWS_PER_PACKET", 3)
+        patch.setattr(gathering, "LARGE_OWNER", 10)
         patch.setattr(similar_items, "CROWDED_CATEGORY", 20)
         patch.setattr(similar_items, "MAX_SUBSET_TAGS", 3)
         try:

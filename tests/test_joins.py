@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmate.operators import joins
+from shelfmate.operators.gathering import gather
 from tests.comparing import assert_same, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -48,6 +49,17 @@ def test_pair_join(spark, facts):
     assert_same(joins.pair_join(facts, others, ["key"]), facts.join(others, "key"))
 
 
+@pytest.mark.parametrize("threshold", ["-1", "5k", "1m"], ids=["neither", "left", "both"])
+def test_gather_whichever_sides_are_small(spark, facts, threshold):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    owned = skewed(spark, "owner", {"hot": 17, **dict.fromkeys("abcdefghijkl", 2)})
+
+    def summed(terms):
+        return terms.groupBy("owner", "x").count()
+
+    assert_same(gather(owned, facts, ["key"], "owner", summed), summed(owned.join(facts, "key")))
+
+
 def test_one_large_group_is_paired_in_many_tasks(spark):
     pairs = joins.self_join(skewed(spark, "x", {"hot": 200}), ["key"], x="x")
     assert pairs.distinct().count() == pairs.count() == 200**2
