@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmate.functions.numeric import whole_quotient
-from shelfmate.operators.joins import Salting, crowded_keys, dealt_out, key_sizes, pair_join
+from shelfmate.operators.joins import (
+    Salting,
+    broadcast_join,
+    crowded_keys,
+    key_sizes,
+    narrowed,
+    pair_join,
+)
 from shelfmate.session import fits_broadcast
 
 # The most right rows that travel in one array.
@@ -35,9 +42,8 @@ def gather(
     `sized_like` stands in for `right` in the broadcast check, if Spark cannot estimate that well.
     """
     if fits_broadcast(right if sized_like is None else sized_like):
-        return aggregate(dealt_out(left, [owner]).join(F.broadcast(right), list(on)))
-    if fits_broadcast(left):
-        right = right.join(F.broadcast(left.select(*on).distinct()), list(on), "semi")
+        return aggregate(broadcast_join(left, right, on, [owner]))
+    right = narrowed(right, left, on)
     large = crowded_keys(key_sizes(left, [owner]), LARGE_OWNER)
     if large is None:
         return aggregate(_join_in_packets(left, right, on, owner))

@@ -199,13 +199,16 @@ def repeated_lookup(
 
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Many-to-many inner join whose output, not its input, is spread evenly over tasks."""
-    return _many_to_many(left, right, on, lambda: Salting.for_pairs(left, right, on))
+    if fits_broadcast(right):
+        return broadcast_join(left, right, on, left.columns)
+    right = narrowed(right, left, on)
+    return _tiled_join(Salting.for_pairs(left, right, on), left, right)
 
 
 def self_join(
     rows: DataFrame, on: Sequence[str], keep: Column | None = None, **stems: str
 ) -> DataFrame:
-    """Join rows with those that share their key, tile by tile.
+    """A `pair_join` of rows with those that share their key, keeping the pairs that pass `keep`.
 
     Each keyword names two output columns: `item="item_id"` gives `item_a` and `item_b`.
     """
@@ -213,7 +216,10 @@ def self_join(
         rows.select(*on, *(F.col(name).alias(f"{stem}_{side}") for stem, name in stems.items()))
         for side in "ab"
     )
-    pairs = _many_to_many(left, right, on, lambda: Salting.for_pairs(rows, rows, on))
+    if fits_broadcast(right):
+        pairs = broadcast_join(left, right, on, left.columns)
+    else:
+        pairs = _tiled_join(Salting.for_pairs(rows, rows, on), left, right)
     return pairs if keep is None else pairs.where(keep)
 
 
@@ -227,19 +233,26 @@ def lookup_both(pairs: DataFrame, table: DataFrame, stem: str) -> DataFrame:
     return found
 
 
-def dealt_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Partition rows that are about to multiply. Even a few of them get a task on every core."""
-    spark = rows.sparkSession
-    tasks = spark.sparkContext.defaultParallelism if fits_broadcast(rows) else parallelism(spark)
-    return rows.repartition(tasks, *by)
+def broadcast_join(
+    left: DataFrame, small: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Join with a side that has passed `fits_broadcast`.
 
+    The left rows are about to multiply, so even a few of them are spread over all cores first.
+    """
+    spark = left.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if fits_broadcast(left) else parallelism(spark)
+    return left.repartition(tasks, *spread_by).join(F.broadcast(small), list(on))
 
-def _many_to_many(
-    left: DataFrame, right: DataFrame, on: Sequence[str], measure: Callable[[], Salting]
-) -> DataFrame:
-    if fits_broadcast(right):
-        return dealt_out(left, left.columns).join(F.broadcast(right), list(on))
-    salting = measure()
+
+def narrowed(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """If the other side of an inner join is small, spare the shuffle the rows it cannot match."""
+    if not fits_broadcast(other):
+        return rows
+    return rows.join(F.broadcast(other.select(*on).distinct()), list(on), "semi")
+
+
+def _tiled_join(salting: Salting, left: DataFrame, right: DataFrame) -> DataFrame:
     return salting.join(salting.spread(salting.left(left)), salting.spread(salting.right(right)))
 
 

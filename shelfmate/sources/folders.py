@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` for a path."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, location = resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(status.getPath().getName() for status in _entries(spark, folder))
+
+
+def count_names(spark: SparkSession, folder: str) -> int:
+    """How many names a folder has. This is far quicker than fetching each from the JVM."""
+    return len(_entries(spark, folder))
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
@@ -40,3 +44,8 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
         return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
     return qualified(path).startswith(qualified(folder))
+
+
+def _entries(spark: SparkSession, folder: str) -> Sequence[JavaObject]:
+    file_system, location = resolve(spark, folder)
+    return file_system.listStatus(location) if file_system.exists(location) else []

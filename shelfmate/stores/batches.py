@@ -7,8 +7,8 @@ A batch writes only the rows it changes, into folders of its own, and then a mar
     <path>/_applied/00000007-<label>       batch 7 is complete
 
 Readers see marked batches only and merge their rows, so a stop at any point leaves the tables as
-they were. Folders older than the newest merged one are no longer read and may be expired by the
-storage's own retention rules. A path takes one writer at a time.
+they were. In a table that has a merged folder, the older folders are needed only to look up what
+a batch changed; expiring them is left to the operator. A path takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -64,6 +64,7 @@ class BatchTables:
         self.spark = spark
         self.path = path
         self.tables = tables
+        self._known: dict[str, str] = {}
 
     def apply(self, label: str, changes: Callable[[], Mapping[str, DataFrame]]) -> bool:
         """Add a batch, unless one with this label is there already. Returns whether it was added.
@@ -74,12 +75,13 @@ class BatchTables:
         if label in applied:
             return False
         number = len(applied)
+        part = f"{number:08d}"
         with scratch.scope(self.spark):
             rows = changes()
             for name in self.tables:
-                self._write(name, f"{number:08d}", rows[name], number)
-        marker = f"{number:08d}-{quote(label, safe='')}"
-        folders.write_marker(self.spark, f"{self.path}/_applied/{marker}")
+                self._write(name, part, rows[name], number)
+        folders.write_marker(self.spark, f"{self.path}/_applied/{part}-{quote(label, safe='')}")
+        applied[label] = part
         if len(self._live_parts()) >= MERGE_EVERY:
             self._merge_through(number)
         return True
@@ -128,9 +130,12 @@ class BatchTables:
         folders.write_marker(self.spark, f"{self.path}/_merged/{part}")
 
     def _applied(self) -> dict[str, str]:
-        """Each batch's label with its part, oldest first."""
-        markers = folders.list_names(self.spark, f"{self.path}/_applied")
-        return {unquote(label): part for part, label in (name.split("-", 1) for name in markers)}
+        """Each batch's label with its part, oldest first. Markers are only ever added."""
+        folder = f"{self.path}/_applied"
+        if folders.count_names(self.spark, folder) != len(self._known):
+            markers = (name.split("-", 1) for name in folders.list_names(self.spark, folder))
+            self._known = {unquote(label): part for part, label in markers}
+        return self._known
 
     def _batch_parts(self) -> list[str]:
         return list(self._applied().values())

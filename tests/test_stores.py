@@ -51,6 +51,14 @@ def test_a_half_written_batch_is_invisible_and_is_overwritten(spark, counters):
     assert_rows(counters.read("sums"), [("a", 3)])
 
 
+def test_a_reader_sees_batches_that_another_object_adds(spark, counters):
+    reader = BatchTables(spark, counters.path, counters.tables)
+    assert reader.read("sums").isEmpty()
+    add(counters, "first", ("a", 1))
+    assert_rows(reader.read("sums"), [("a", 1)])
+    assert not add(reader, "first", ("a", 1))
+
+
 def test_merging_keeps_rows_and_labels_and_shortens_reads(counters, monkeypatch):
     monkeypatch.setattr(batches, "MERGE_EVERY", 3)
     for number in range(6):
