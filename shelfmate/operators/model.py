@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.joins import lookup, self_join
+from shelfmate.operators.joins import lookup, pair_join, self_join
 from shelfmate.operators.ratings import interactions, tally
 from shelfmate.sources import scratch
 
@@ -42,7 +42,10 @@ def baskets_from_tallies(tallies: DataFrame) -> DataFrame:
 
 
 def tally_baskets(baskets: DataFrame) -> DataFrame:
-    """Saved tallies of baskets read from files. Each row stands for a user of its own."""
+    """Saved tallies in which each basket row stands for a user of its own.
+
+    The baskets must be a scan of files, so that a retried task numbers its rows the same way.
+    """
     labelled = baskets.select(F.monotonically_increasing_id().alias("user_id"), "items")
     entries = labelled.select("user_id", F.explode("items").alias("item_id"))
     return scratch.save(entries.groupBy("user_id", "item_id").agg(F.count("*").alias("n_rows")))
@@ -154,6 +157,20 @@ def fit_tallies(tallies: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return normalize(cooccurrence(tallies, per), per)
 
 
+def fit_for_items(tallies: DataFrame, items: DataFrame) -> DataFrame:
+    """The cells of the whole model whose rated item is one of some distinct `item_id`s.
+
+    Only those items' pairs are formed. The totals still cover all pairs.
+    """
+    raters = scratch.save(lookup(tallies, items, ["item_id"], "semi"))
+    rated = raters.select("user_id", "item_id", "n_rows").toDF("user_id", "item_b", "n_b")
+    candidates = tallies.select("user_id", "item_id", "n_rows").toDF("user_id", "item_a", "n_a")
+    cells = pair_join(rated, candidates, ["user_id"]).groupBy("item_a", "item_b")
+    counts = scratch.save(cells.agg(F.sum(_pairs_of_rows()).alias("co_count")))
+    totals = item_totals(tallies).select(F.col("item_id").alias("item_a"), "row_total")
+    return scratch.save(weigh(counts, totals))
+
+
 def fit(ratings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Fit the model on ratings: (item_a, item_b, co_count, row_total, weight)."""
     return fit_tallies(tally(ratings, per), per)

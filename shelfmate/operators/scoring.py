@@ -16,20 +16,30 @@ from pyspark.sql import functions as F
 
 from shelfmate.operators.gathering import gather
 from shelfmate.operators.joins import lookup, pair_join, told_apart
-from shelfmate.operators.model import by_rated_item, fit_tallies
+from shelfmate.operators.model import by_rated_item, fit_for_items, fit_tallies
 from shelfmate.operators.ratings import tally, usable
 from shelfmate.sources import scratch
 
+# With fewer ratings to score than this share of the history, only the cells they reach are fitted.
+FEW_TO_SCORE = 0.01
+
 
 def recommend(ratings: DataFrame, for_ratings: DataFrame | None = None) -> DataFrame:
     """Fit on `ratings` and score `for_ratings`, by default the same: (user_id, item_id, score)."""
     history = tally(ratings)
     scored = history if for_ratings is None else tally(for_ratings)
-    return score_tallies(fit_tallies(history), scored).drop("rated")
+    if scored is not history and scored.count() < FEW_TO_SCORE * history.count():
+        model = fit_for_items(history, scored.select("item_id").distinct())
+    else:
+        model = fit_tallies(history)
+    return score_tallies(model, scored).drop("rated")
 
 
 def score(model: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Score any ratings with a stored model. Items that the model lacks add nothing."""
+    """Score any ratings with a model. Items that the model lacks add nothing.
+
+    Each candidate must have one total. For files of unknown soundness, use `score_as_written`.
+    """
     return score_tallies(model, tally(ratings)).drop("rated")
 
 

@@ -92,7 +92,8 @@ class ModelStore:
         cells = added.join(self.counts(), CELL, "left")
         totals = self._tables.read("totals")
         new_count = F.zeroifnull("co_count")
-        return Lookup.of(added, ["item_a"]).join(cells, totals, "left").select(
+        with_totals = Lookup.of(added, ["item_a"]).join(cells, totals, "left")
+        return with_totals.select(
             *CELL,
             (new_count - F.col("added")).alias("old_count"),
             new_count.alias("new_count"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmate import as_ratings, fit, recommend, score
 from shelfmate.operators import model, scoring
 from shelfmate.operators.ratings import finite, tally
-from shelfmate.sources.tables import read_table
+from shelfmate.sources.tables import SCHEMAS, read_table
 from tests import worked_example
 from tests.comparing import assert_rows, assert_same, frame
 
@@ -46,6 +46,16 @@ def test_new_user_is_scored_by_the_candidates_totals_and_unknown_items_add_nothi
     assert_rows(scores, [("9", *entry) for entry in expected.items()])
 
 
+def test_a_few_visitors_get_the_same_scores_from_just_the_cells_they_reach(
+    spark, awkward, as_if_large, monkeypatch
+):
+    history = read_table(spark, awkward, "ratings")
+    visitors = frame(spark, SCHEMAS["visitor_ratings"], [(1, 2, 4.0), (1, 205, 1.5), (2, 999, 1.0)])
+    expected = score(fit(history), visitors)
+    monkeypatch.delattr(scoring, "fit_tallies")
+    assert_same(recommend(history, for_ratings=visitors), expected)
+
+
 def test_repeated_ratings_all_count(spark):
     rows = ratings(spark, ("u", "B", 1.0), ("u", "A", 4.0), ("u", "A", 2.0), ("v", "B", 5.0))
     assert_rows(model.user_baskets(rows), [("u", ["A", "A", "B"]), ("v", ["B"])])

@@ -94,6 +94,7 @@ def test_catching_up_takes_each_row_of_a_growing_log_once(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     taken = [store.catch_up(frame(spark, SCHEMAS["ratings"], log[:n])) for n in (1, 2, 2, 1)]
     assert taken == [True, True, False, False]
+    assert_rows(store.ratings(), [(1, 7, 1.0, 2)])
     assert_rows(store.counts(), [(7, 7, 4)])
     assert_rows(store.added_since(day(2)), [(7, 7, 3)])
 
