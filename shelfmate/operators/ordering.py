@@ -76,7 +76,7 @@ def running_total(
     return (
         _one_task_per_range(ranged)
         .withColumn(name, so_far(piece))
-        .join(offsets, piece, "left")
+        .join(F.broadcast(offsets), piece, "left")
         .select(*rows.columns, (F.col(name) + F.zeroifnull("_offset")).alias(name))
     )
 

@@ -74,18 +74,33 @@ class TrendingItems(StreamingJob):
         self._tables = BatchTables(spark, path, {"charts": Table(schema, self._leaders)})
 
     def start(self, ratings: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Follow the rating log. There is no watermark, so a late row corrects its own windows."""
+        """Follow the rating log. There is no watermark, so a late row corrects its own windows.
+
+        One state row counts a block of `days` consecutive windows. A rating then updates two rows
+        at most, where Spark's sliding window would update one for every day.
+        """
+        day, first_start = F.col("day"), F.col("block") * self.days
+        blocks = F.sequence(F.floor((day + 1) / self.days) - 1, F.floor(day / self.days))
+        counts = [
+            F.count_if((day - first_start).between(place, place + self.days - 1))
+            for place in range(self.days)
+        ]
+        start = F.date_from_unix_date((first_start + F.col("place")).cast("int"))
         dated = usable(ratings).select("rating_id", "item_id", "rated_at").dropna()
         changed = (
             first_deliveries(dated, "rating_id")
-            .groupBy(F.window("rated_at", f"{self.days} days", "1 day"), "item_id")
-            .agg(F.count("*").alias("n_ratings"))
-            .select(utc_date("window.start").alias("window_start"), "item_id", "n_ratings")
+            .withColumn("day", F.unix_date(utc_date("rated_at")))
+            .withColumn("block", F.explode(blocks))
+            .groupBy("item_id", "block")
+            .agg(F.array(*counts).alias("counts"))
+            .select("item_id", "block", F.posexplode("counts").alias("place", "n_ratings"))
+            .where(F.col("n_ratings") > 0)
+            .select(start.alias("window_start"), "item_id", "n_ratings")
         )
         return self._run(changed, "update", trigger)
 
     def store(self, label: str, batch: DataFrame) -> None:
-        challengers = self._leaders(with_department(batch, self.products))
+        challengers = self._ranked(with_department(batch, self.products))
         self._tables.apply(label, lambda: {"charts": challengers})
 
     def read(self) -> DataFrame:
@@ -93,13 +108,16 @@ class TrendingItems(StreamingJob):
         return self._tables.read("charts")
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
-        """The top k by each item's highest count.
+        """The top k of all batches, by each item's highest count.
 
-        Counts only grow, so a leader was among the top k of the last batch that changed it. That
-        is why a batch stores no more than those, and why the same step merges the batches.
+        Counts only grow, so a leader was among the top k of the last batch that reported it. That
+        is why a batch stores no more than those.
         """
         highest = counts.groupBy(*CHART, "item_id").agg(F.max("n_ratings").alias("n_ratings"))
-        return top_k(highest, CHART, [F.desc("n_ratings"), "item_id"], self.k)
+        return self._ranked(highest)
+
+    def _ranked(self, counts: DataFrame) -> DataFrame:
+        return top_k(counts, CHART, [F.desc("n_ratings"), "item_id"], self.k)
 
 
 class FreshFactors(StreamingJob):
