@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfmate.functions.numeric import clamp, dot
 from shelfmate.learning.biases import PRIOR_RATINGS, fit_biases
 from shelfmate.learning.least_squares import hashed_vector, ridge_fit, total_outer_sum
-from shelfmate.operators.joins import Lookup
+from shelfmate.operators.joins import Lookup, lookup
 from shelfmate.operators.ratings import HIGHEST_RATING, LOWEST_RATING, tally
 from shelfmate.sources import scratch
 from shelfmate.sources.tables import write_table
@@ -21,18 +21,22 @@ BIAS_ITERATIONS = 3
 # How strongly rating factors are pulled towards zero.
 PENALTY_PER_RATING = 0.2
 
+MODEL_TABLES = ("users", "items", "tallies")
+
 
 @dataclass(frozen=True)
 class RatingFactors:
     """A rating is about mean + user's offset + item's offset + user's factors . item's factors.
 
-    `users` and `items` hold an id, n_ratings, offset and `rank` factors.
+    `users` and `items` hold an id, n_ratings, offset and `rank` factors. `tallies` are the ratings
+    that they were fitted to.
     """
 
     mean: float
     rank: int
     users: DataFrame
     items: DataFrame
+    tallies: DataFrame
 
     @classmethod
     def fit(cls, ratings: DataFrame, rank: int = 8, iterations: int = 3) -> RatingFactors:
@@ -50,14 +54,13 @@ class RatingFactors:
             iterations,
             lambda _: fitted,
         )
-        return cls(
-            mean, rank, biases.users.join(users, "user_id"), biases.items.join(items, "item_id")
-        )
+        users, items = biases.users.join(users, "user_id"), biases.items.join(items, "item_id")
+        return cls(mean, rank, users, items, tallies)
 
     def save(self, path: str) -> None:
         """Write the model in place of any earlier one."""
-        write_table(self.users, f"{path}/users")
-        write_table(self.items, f"{path}/items")
+        for name in MODEL_TABLES:
+            write_table(getattr(self, name), f"{path}/{name}")
         settings = F.lit(self.mean).alias("mean"), F.lit(self.rank).alias("rank")
         one_row = self.users.sparkSession.range(1, numPartitions=1)
         write_table(one_row.select(*settings), f"{path}/settings")
@@ -66,67 +69,40 @@ class RatingFactors:
     def load(cls, spark: SparkSession, path: str) -> RatingFactors:
         """Read a saved model."""
         mean, rank = spark.read.parquet(f"{path}/settings").first()
-        users, items = spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items")
-        return cls(mean, rank, users, items)
+        return cls(mean, rank, *(spark.read.parquet(f"{path}/{name}") for name in MODEL_TABLES))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a `prediction` on the star scale. An unknown user or item counts as average."""
-        stars = clamp(self._estimate(), LOWEST_RATING, HIGHEST_RATING).alias("prediction")
-        return self._with_parameters(rows).select(*rows.columns, stars)
+        terms = "user_offset", "item_offset", dot("user_factors", "item_factors", self.rank)
+        estimate = sum(map(F.zeroifnull, terms), F.lit(self.mean))
+        stars = clamp(estimate, LOWEST_RATING, HIGHEST_RATING).alias("prediction")
+        return with_sides(rows, self.users, self.items).select(*rows.columns, stars)
 
-    def adjusted(self, ratings: DataFrame) -> RatingFactors:
-        """The model of just the users and items of some new, finite ratings, having learned them.
+    def fold_in(self, histories: DataFrame, key: str, others: DataFrame) -> DataFrame:
+        """Fit each `key`, user_id or item_id, to all its saved tallies, the `others` held fixed.
 
-        As in training, offsets explain what they can and factors the rest. The more ratings a
-        parameter already rests on, the less it moves.
+        As in training, the offset explains what it can and the factors the rest.
         """
-        model = replace(self, items=self._moved_offsets(ratings, "item"))
-        model = replace(model, users=model._moved_offsets(ratings, "user"))
-        model = replace(model, users=model._moved_factors(ratings, "user", "item"))
-        return replace(model, items=model._moved_factors(ratings, "item", "user"))
-
-    def _moved_offsets(self, ratings: DataFrame, side: str) -> DataFrame:
-        """Count the ratings in, and carry each offset on as a running mean."""
-        n_ratings = F.first(f"{side}_n_ratings") + F.count("*")
-        offset = F.first(f"{side}_offset") + F.sum("error") / (n_ratings + PRIOR_RATINGS)
-        groups = self._errors(ratings).groupBy(f"{side}_id", f"{side}_factors")
-        moved = groups.agg(n_ratings, offset).toDF(f"{side}_id", "factors", "n_ratings", "offset")
-        return scratch.save(moved)
-
-    def _moved_factors(self, ratings: DataFrame, side: str, other: str) -> DataFrame:
-        """Fit a step to the errors, taking each earlier rating to weigh as much as a new one."""
-        n_ratings, features = F.first(f"{side}_n_ratings"), f"{other}_factors"
-        settled = (n_ratings - F.count("*")) * F.avg(dot(features, features, self.rank))
-        penalty = settled + PENALTY_PER_RATING * (n_ratings + PRIOR_RATINGS)
-        factors = F.zip_with(f"{side}_factors", "step", lambda old, step: old + step)
-        return scratch.save(
-            self._errors(ratings)
-            .groupBy(f"{side}_id", f"{side}_factors")
-            .agg(
-                n_ratings.alias("n_ratings"),
-                F.first(f"{side}_offset").alias("offset"),
-                ridge_fit(features, "error", self.rank, penalty).alias("step"),
+        other_key = "item_id" if key == "user_id" else "user_id"
+        unexplained = F.col("rating_sum") / F.col("n_rows") - self.mean - F.zeroifnull("offset")
+        features = F.coalesce("factors", F.array_repeat(F.lit(0.0), self.rank))
+        rows = scratch.save(
+            lookup(histories, others, [other_key], "left").select(
+                key, other_key, "n_rows", unexplained.alias("gap"), features.alias("features")
             )
-            .select(f"{side}_id", "n_ratings", "offset", factors.alias("factors"))
         )
-
-    def _errors(self, ratings: DataFrame) -> DataFrame:
-        error = F.col("rating") - self._estimate()
-        return self._with_parameters(ratings).withColumn("error", error)
-
-    def _with_parameters(self, rows: DataFrame) -> DataFrame:
-        zeros = F.array_repeat(F.lit(0.0), self.rank)
+        offset = F.sum(F.col("n_rows") * F.col("gap")) / (F.sum("n_rows") + PRIOR_RATINGS)
+        penalty = PENALTY_PER_RATING * F.count("*")
         return (
-            with_sides(rows, self.users, self.items)
-            .fillna(0, ["user_n_ratings", "user_offset", "item_n_ratings", "item_offset"])
-            .withColumn("user_factors", F.coalesce("user_factors", zeros))
-            .withColumn("item_factors", F.coalesce("item_factors", zeros))
+            lookup(rows, rows.groupBy(key).agg(offset.alias("own_offset")), [key])
+            .groupBy(key)
+            .agg(
+                F.sum("n_rows").alias("n_ratings"),
+                F.max("own_offset").alias("offset"),
+                ridge_fit("features", "gap - own_offset", self.rank, penalty).alias("factors"),
+            )
         )
 
-    def _estimate(self) -> Column:
-        offsets = F.col("user_offset") + F.col("item_offset")
-        return self.mean + offsets + dot("user_factors", "item_factors", self.rank)
-
 
 def fit_implicit(
     holdings: DataFrame,

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.operators.joins import lookup
+from shelfmate.operators.ratings import merged_tallies
 from shelfmate.sources import scratch
 
 UNKNOWN = "unknown"
@@ -69,7 +70,4 @@ def final_successors(products: DataFrame) -> DataFrame:
 
 
 def _retally(tallies: DataFrame, item: Column) -> DataFrame:
-    groups = tallies.groupBy("user_id", item.alias("item_id"))
-    return scratch.save(
-        groups.agg(F.sum("n_rows").alias("n_rows"), F.sum("rating_sum").alias("rating_sum"))
-    )
+    return scratch.save(merged_tallies(tallies.withColumn("item_id", item)))

@@ -88,6 +88,13 @@ def tally(ratings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def merged_tallies(tallies: DataFrame) -> DataFrame:
+    """Add up tallies in which a user and item may repeat."""
+    return tallies.groupBy(*PAIR).agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("rating_sum").alias("rating_sum")
+    )
+
+
 def holdings_of(ratings: DataFrame) -> DataFrame:
     """Collapse ratings to saved holdings, in which repeats count once."""
     return scratch.save(interactions(ratings).distinct())

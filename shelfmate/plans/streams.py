@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmate.learning.factors import RatingFactors
 from shelfmate.sources.tables import read_table
 from shelfmate.streaming.conversions import Conversions
+from shelfmate.streaming.factors import FreshFactors
 from shelfmate.streaming.inbox import line_stream, table_stream
 from shelfmate.streaming.job import StreamingJob
 from shelfmate.streaming.ratings import LatestRatings, LiveBaskets, LiveCounts, RatingLanding
-from shelfmate.streaming.serving import FreshFactors, TrendingItems, VisitorLists
+from shelfmate.streaming.serving import TrendingItems, VisitorLists
 
 
 def follow_rating_files(

@@ -1,8 +1,7 @@
-"""Streaming jobs that keep served lists and learned factors fresh."""
+"""Streaming jobs that keep served lists fresh."""
 
 from __future__ import annotations
 
-from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmate.functions.dates import utc_date
-from shelfmate.learning.biases import by_kind
-from shelfmate.learning.factors import RatingFactors
 from shelfmate.operators.catalog import with_department
 from shelfmate.operators.ordering import top_k
 from shelfmate.operators.ranking import top_unseen
-from shelfmate.operators.ratings import PAIR, finite, usable
+from shelfmate.operators.ratings import PAIR, usable
 from shelfmate.sources import scratch
 from shelfmate.stores.batches import BatchTables, Table, newest
 from shelfmate.streaming.inbox import first_deliveries
@@ -118,47 +115,3 @@ class TrendingItems(StreamingJob):
 
     def _ranked(self, counts: DataFrame) -> DataFrame:
         return top_k(counts, CHART, [F.desc("n_ratings"), "item_id"], self.k)
-
-
-class FreshFactors(StreamingJob):
-    """Adjusts a trained factor model as ratings arrive. New users and items are learned as well."""
-
-    def __init__(self, spark: SparkSession, path: str, trained: RatingFactors) -> None:
-        super().__init__(spark, path)
-        self.trained = trained
-        parameters = "n_ratings bigint, offset double, factors array<double>"
-        tables = {
-            "users": Table(f"user_id bigint, {parameters}", newest(["user_id"])),
-            "items": Table(f"item_id bigint, {parameters}", newest(["item_id"])),
-        }
-        self._tables = BatchTables(spark, path, tables)
-
-    def start(self, ratings: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Follow the ratings that came after the training. Each training needs its own path."""
-        trained = {"users": self.trained.users, "items": self.trained.items}
-        self._tables.apply("trained", lambda: trained)
-        fresh = first_deliveries(finite(ratings).select("rating_id", *PAIR, "rating"), "rating_id")
-        return self._run(fresh, "append", trigger)
-
-    def store(self, label: str, batch: DataFrame) -> None:
-        self._tables.apply(label, lambda: self._adjustments(batch))
-
-    def model(self) -> RatingFactors:
-        """The model as it stands, ready to predict."""
-        users, items = self._tables.read("users"), self._tables.read("items")
-        return replace(self.trained, users=users, items=items)
-
-    def read(self) -> DataFrame:
-        """(kind, entity_id, n_ratings, offset, factors)."""
-        model = self.model()
-        return by_kind(model.users, model.items)
-
-    def _adjustments(self, batch: DataFrame) -> dict[str, DataFrame]:
-        def touched(table: str, key: str) -> DataFrame:
-            return scratch.save(self._tables.read(table, only=batch.select(key).distinct()))
-
-        before = replace(
-            self.trained, users=touched("users", "user_id"), items=touched("items", "item_id")
-        )
-        after = before.adjusted(batch)
-        return {"users": after.users, "items": after.items}

@@ -15,9 +15,10 @@ from shelfmate.plans.periods import HOLDOUT_START, MIDYEAR
 from shelfmate.sources import scratch
 from shelfmate.sources.tables import SCHEMAS, read_table
 from shelfmate.streaming.conversions import Conversions
+from shelfmate.streaming.factors import FreshFactors
 from shelfmate.streaming.inbox import line_stream, table_stream
 from shelfmate.streaming.ratings import LatestRatings, LiveBaskets, LiveCounts, RatingLanding
-from shelfmate.streaming.serving import FreshFactors, TrendingItems, VisitorLists
+from shelfmate.streaming.serving import TrendingItems, VisitorLists
 from tests.awkward_shop import NEW_YEAR, write_rows
 from tests.comparing import assert_rows, frame
 from tests.text_folders import text_folder
