@@ -65,34 +65,50 @@ def communities(holdings: DataFrame, iterations: int) -> DataFrame:
 def components(holdings: DataFrame) -> DataFrame:
     """(item_id, component_id, n_items) for the groups of items joined by chains of common users.
 
-    Linking each item to its user's lowest item connects the same items as linking all pairs. Then,
-    in every pass, each item merges into a leader. That shrinks any graph by a constant factor on
+    Linking each item to its user's lowest item connects the same items as linking all pairs.
+    """
+    lowest = holdings.groupBy("user_id").agg(F.min("item_id").alias("lowest_id"))
+    links = scratch.save(
+        lookup(holdings, lowest, ["user_id"]).select("item_id", "lowest_id").distinct()
+    )
+    members = connected(links).toDF("item_id", "root")
+    groups = members.groupBy("root").agg(
+        F.min("item_id").alias("component_id"), F.count("*").alias("n_items")
+    )
+    return lookup(members, groups, ["root"]).drop("root")
+
+
+def connected(pairs: DataFrame) -> DataFrame:
+    """Saved (node, root) for the nodes in saved pairs. Linked nodes share one of them as root.
+
+    In every pass, each node merges into a leader. That shrinks any graph by a constant factor on
     average, so even a long chain takes logarithmically many passes (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020).
     """
-    lowest = holdings.groupBy("user_id").agg(F.min("item_id").alias("lowest_id"))
-    links = _distinct_links(lookup(holdings, lowest, ["user_id"]), "item_id", "lowest_id")
-    members = holdings.select("item_id", F.col("item_id").alias("root")).distinct()
+    links = _distinct_links(pairs, *pairs.columns)
+    nodes = pairs.select(F.explode(F.array(*pairs.columns)).alias("node")).distinct()
+    members = nodes.withColumn("root", F.col("node"))
     seeds = itertools.count()
     while not links.isEmpty():
         leaders = _leaders(links, next(seeds))
         links = _distinct_links(lookup_both(links, leaders, "item"), "leader_a", "leader_b")
         led = lookup(members, leaders.toDF("root", "leader"), ["root"], "left")
-        members = led.select("item_id", F.coalesce("leader", "root").alias("root"))
+        members = led.select("node", F.coalesce("leader", "root").alias("root"))
         # The small tables of the later passes are all applied in one scan.
         if not fits_broadcast(leaders):
             members = scratch.save(members)
-    members = scratch.save(members)
-    groups = members.groupBy("root").agg(
-        F.min("item_id").alias("component_id"), F.count("*").alias("n_items")
-    )
-    return lookup(members, groups, ["root"]).drop("root")
+    return scratch.save(members)
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Saved (item_id, leader): of each item and its neighbours, the one with the lowest hash."""
-    own_hash, other_hash = (F.xxhash64(F.lit(seed), side) for side in ("item_a", "item_b"))
-    neighbour = F.when(F.min(other_hash) < own_hash, F.min_by("item_b", other_hash))
+    """Saved (item_id, leader): of each item and its neighbours, the one with the lowest draw.
+
+    The first pass draws the ids themselves, which ends a star around its lowest id at once.
+    """
+    own_draw, other_draw = (
+        F.xxhash64(F.lit(seed), side) if seed else F.col(side) for side in ("item_a", "item_b")
+    )
+    neighbour = F.when(F.min(other_draw) < own_draw, F.min_by("item_b", other_draw))
     chosen = mirrored(links).groupBy("item_a").agg(F.coalesce(neighbour, "item_a"))
     return scratch.save(chosen.toDF("item_id", "leader"))
 

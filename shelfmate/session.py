@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,10 +27,23 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use these settings for the length of the block."""
+    previous = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The least number of tasks for a heavy stage: one per core, or more if configured."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(int(configured or 0), spark.sparkContext.defaultParallelism)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(int(partitions or 0), spark.sparkContext.defaultParallelism)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -14,9 +14,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmate.session import configured
 from shelfmate.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -37,6 +39,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/shelfmate/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession, label: str) -> str:
+    """An unused path in a new folder that is removed when the scope or application ends."""
+    folder = new_folder(spark, label)
+    file_system, location = folders.resolve(spark, folder)
+    file_system.mkdirs(location)
+    _expire(spark, folder)
+    return f"{folder}/{label}"
+
+
 def save(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows now and return a scan of them, valid until the scope or application ends.
 
@@ -59,6 +70,15 @@ def scope(spark: SparkSession) -> Iterator[None]:
             _remove(spark, path)
 
 
+def save_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Save the rows that `compute` returns, and free the tables and shuffles that led to them."""
+    path = new_folder(spark, "scratch")
+    with scope(spark), configured(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        rows = compute()
+        _write(rows, path)
+    return _adopt(spark, rows, path)
+
+
 class LoopState:
     """Saves the successive states of an iteration, keeping only the newest on disk."""
 
@@ -88,15 +108,28 @@ def iterate(
 
 
 def _save_at(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    _write(rows, path)
+    return _adopt(spark, rows, path)
+
+
+def _write(rows: DataFrame, path: str) -> None:
     # Dictionaries would shrink millions of repeated ids enough to pass for a broadcastable table.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+
+
+def _adopt(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    _expire(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _expire(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that was made here removed when the scope or application ends."""
     made = _made_in_scope.get()
     if made is None:
-        file_system, location = folders.resolve(spark, path)
+        file_system, location = folders.resolve(spark, own_folder)
         file_system.deleteOnExit(location)
     else:
-        made.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        made.append(own_folder)
 
 
 def _remove(spark: SparkSession, own_folder: str) -> None:
