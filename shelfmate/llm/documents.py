@@ -36,8 +36,7 @@ def with_repeats(counted: DataFrame) -> DataFrame:
 
 def one_row_each(docs: DataFrame, keys: list[Column], listed: DataFrame, how: str) -> DataFrame:
     """One whole row of `docs` for each key that is `listed` ("semi") or that is not ("anti")."""
-    others = [docs[place] for place, name in enumerate(docs.columns) if name != "text"]
-    tie_break = F.xxhash64(F.to_json(F.struct(*others))).alias("tie_break")
+    tie_break = F.xxhash64(F.struct("*").dropFields("text").cast("string")).alias("tie_break")
     keyed = docs.select(*keys, tie_break, F.struct("*").alias("document"))
     single = top_k(keyed, listed.columns, ["tie_break"], 1)
     return single.join(listed, listed.columns, how).select("document.*")

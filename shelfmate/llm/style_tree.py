@@ -41,8 +41,8 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     """Replace `html` by `text`, the article's blocks joined by blank lines, and add `n_chars`.
 
     What a page itself marks as navigation, advert, comment or the like is left out at once, since
-    such parts may vary as much as articles. Then branches of less importance than `threshold` go,
-    and so does all that lies outside the article around the page's weightiest text.
+    such parts may vary as much as articles. Then the branches go that have at most `threshold`
+    times the importance of the page's weightiest text, and all outside the article around that.
 
     Null or empty HTML gives an empty text, and broken markup is read as far as it goes. Pages
     without a URL count as one host. A host's only page is judged by its markup and links alone, and
@@ -151,12 +151,12 @@ def _removed_places(tree: list[dict], threshold: float) -> list[int]:
         trunk.append(tree[trunk[-1]]["parent"])
     marked = [place for mark in ("is_article", "has_title") for place in trunk if tree[place][mark]]
     standing = set(trunk[: trunk.index(marked[0]) + 1] if marked else trunk)
+    least = threshold * composite(tree[heart], tree[heart]["content"])
     for place, node in enumerate(tree):
-        if node["parent"] in standing and branches[place] >= threshold:
+        if node["parent"] in standing and branches[place] > least:
             standing.add(place)
 
     def stays(place: int, node: dict) -> bool:
-        important = composite(node, node["content"]) >= threshold
-        return place in standing and (important or place == heart and node["content"] > 0)
+        return place in standing and composite(node, node["content"]) > least
 
     return [place for place, node in enumerate(tree) if node["has_text"] and not stays(place, node)]

@@ -6,6 +6,8 @@ scan over the blocks' summaries then stitches the documents that cross a cut.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -48,9 +50,7 @@ def count_tokens(
     def scan(batches: Batches) -> Batches:
         for block in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
             file, start, end, _ = block.to_pylist()[0].values()
-            store, location = FileSystem.from_uri(file.replace("s3a://", "s3://", 1))
-            with store.open_input_file(location) as opened:
-                data = opened.read_at((end - start) * id_bytes, start * id_bytes)
+            data = _read_range(file, start * id_bytes, end * id_bytes)
             ends = start + np.flatnonzero(np.frombuffer(data, f"<u{id_bytes}") == end_id)
             yield block.append_column("ends", pa.array([ends], pa.list_(pa.int64())))
 
@@ -62,6 +62,12 @@ def count_tokens(
     return _stitched(scratch.save(scanned))
 
 
+def _read_range(file: str, start: int, end: int) -> bytes:
+    store, location = FileSystem.from_uri(quote(file, safe="/:@").replace("s3a://", "s3://", 1))
+    with store.open_input_file(location) as opened:
+        return opened.read_at(end - start, start)
+
+
 def _blocks(spark: SparkSession, path: str, id_bytes: int, block_tokens: int) -> DataFrame:
     """Token ranges that cover the files. Only names and sizes are read here."""
     files = spark.read.format("binaryFile").load(path)
