@@ -1,14 +1,15 @@
-"""Telling document rows apart, even where ids are null or repeated."""
+"""Telling documents and their texts apart, even where ids are null or rows are repeated."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.llm.tasks import whole_text
+from shelfmate.llm.tasks import Batches, map_batches
 from shelfmate.operators.ordering import top_k
-
-ROW_KEY = ["row_id", "text_hash"]
+from shelfmate.sources import scratch
 
 # Stands for a null doc_id in `row_id`.
 NO_ID = -(2**63)
@@ -19,24 +20,62 @@ def row_id(column: str = "doc_id") -> Column:
     return F.coalesce(F.col(column).cast("long"), F.lit(NO_ID)).alias("row_id")
 
 
-def row_key() -> list[Column]:
-    """The columns of `ROW_KEY`. Rows that agree in them are repeats of one document."""
-    return [row_id(), F.xxhash64(whole_text()).alias("text_hash")]
+def content() -> Column:
+    """The bytes of `text`, none for null."""
+    return F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("content")
+
+
+def digest() -> Column:
+    """The SHA-256 of the `content`."""
+    return F.unhex(F.sha2(content(), 256)).alias("digest")
+
+
+def inventory(docs: DataFrame) -> DataFrame:
+    """Saved (doc_id, digest, n_bytes, repeats): the documents without their texts."""
+    alike = docs.groupBy("doc_id", digest(), F.octet_length(content()).alias("n_bytes"))
+    return scratch.save(alike.agg(F.count("*").alias("repeats")))
 
 
-def corpus_size(docs: DataFrame) -> tuple[int, int]:
-    """The number of rows, and the bytes of all their texts."""
-    return tuple(docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first())
+def distinct_size(listed: DataFrame) -> tuple[int, int]:
+    """How many different texts an inventory has, and their bytes in all."""
+    texts = listed.select("digest", "n_bytes").distinct()
+    return tuple(texts.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first())
 
 
-def with_repeats(counted: DataFrame) -> DataFrame:
+def with_repeats(listed: DataFrame) -> DataFrame:
     """Each row `repeats` times, numbered from 1 in `repeat`."""
-    return counted.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+    return listed.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+
+
+def sharded_texts(docs: DataFrame, shards: int) -> DataFrame:
+    """(digest, content, keep_id, copies, shard), `keep_id` being the largest id of the copies.
+
+    A batch sends each of its texts once, so copies cannot flood the shard that their digest names.
+    """
+
+    def collapse(batches: Batches) -> Batches:
+        for batch in batches:
+            keys = pa.table(batch.drop_columns("content"))
+            keys = keys.append_column("row", pa.array(np.arange(batch.num_rows)))
+            texts = keys.group_by("digest", use_threads=False).aggregate(
+                [("row", "min"), ("row_id", "max"), ("row", "count")]
+            )
+            first = batch.take(texts["row_min"].to_numpy())
+            totals = [texts[name].combine_chunks() for name in ("row_id_max", "row_count")]
+            yield pa.record_batch(
+                [first["digest"], first["content"], *totals],
+                ["digest", "content", "keep_id", "copies"],
+            )
+
+    rows = docs.select(row_id(), digest(), content())
+    schema = "digest binary, content binary, keep_id long, copies long"
+    leading = F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("long")
+    return map_batches(rows, collapse, schema).withColumn("shard", (leading % shards).cast("int"))
 
 
-def one_row_each(docs: DataFrame, keys: list[Column], listed: DataFrame, how: str) -> DataFrame:
-    """One whole row of `docs` for each key that is `listed` ("semi") or that is not ("anti")."""
+def one_row_each(docs: DataFrame, keepers: DataFrame) -> DataFrame:
+    """One whole row of `docs` for each (row_id, digest) of `keepers`."""
+    key = ["row_id", "digest"]
     tie_break = F.xxhash64(F.struct("*").dropFields("text").cast("string")).alias("tie_break")
-    keyed = docs.select(*keys, tie_break, F.struct("*").alias("document"))
-    single = top_k(keyed, listed.columns, ["tie_break"], 1)
-    return single.join(listed, listed.columns, how).select("document.*")
+    keyed = docs.select(row_id(), digest(), tie_break, F.struct("*").alias("document"))
+    return top_k(keyed, key, ["tie_break"], 1).join(keepers, key, "semi").select("document.*")

@@ -9,14 +9,21 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.llm.cuckoo import CuckooFilter
-from shelfmate.llm.documents import NO_ID, corpus_size, one_row_each, row_id, with_repeats
-from shelfmate.llm.tasks import Batches, dealt, group_count, map_batches, map_groups
+from shelfmate.llm.documents import (
+    NO_ID,
+    distinct_size,
+    inventory,
+    one_row_each,
+    row_id,
+    sharded_texts,
+    with_repeats,
+)
+from shelfmate.llm.tasks import Batches, dealt, group_count, map_groups
 from shelfmate.operators.joins import lookup
 from shelfmate.sources import scratch
 
@@ -88,11 +95,8 @@ class DigestIndex:
     @classmethod
     def of(cls, docs: DataFrame, shards: int | None = None) -> DigestIndex:
         """Index documents. Name more shards than they need if the index is going to grow."""
-        spark = docs.sparkSession
-        if shards is None:
-            count, text_bytes = corpus_size(docs)
-            shards = group_count(spark, text_bytes + ENTRY_BYTES * count, SHARD_BYTES)
-        filters = spark.range(shards, numPartitions=1).select(
+        shards = shards or _shards_for(inventory(docs))
+        filters = docs.sparkSession.range(shards, numPartitions=1).select(
             F.col("id").cast("int").alias("shard"),
             F.lit(bytes(CuckooFilter.of([]))).alias("filter"),
         )
@@ -135,7 +139,7 @@ class DigestIndex:
                 yield pa.RecordBatch.from_pylist(rows[start : start + ROWS_PER_BATCH], INDEX_TYPES)
 
         stored = self.rows.withColumn("stored", F.lit(True))
-        both = stored.unionByName(_arrivals(docs, self.shards), allowMissingColumns=True)
+        both = stored.unionByName(sharded_texts(docs, self.shards), allowMissingColumns=True)
         placed = dealt(both, "shard", self.shards)
         rows = map_groups(placed, "shard", apply, INDEX_SCHEMA, [F.desc_nulls_last("stored")])
         return DigestIndex(rows, self.shards)
@@ -148,9 +152,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     the largest doc_id is kept, a null id counting as the smallest. Repeated rows all count, and
     just one of them is kept. Other columns are ignored, and no rows give no rows.
     """
-    groups = _groups(docs)
-    members = scratch.save(docs.groupBy("doc_id", _digest()).agg(F.count("*").alias("repeats")))
-    return with_repeats(lookup(members, groups, ["digest"])).select(
+    listed = inventory(docs)
+    index = DigestIndex.of(docs, _shards_for(listed))
+    groups = scratch.save_result(docs.sparkSession, index.groups)
+    return with_repeats(lookup(listed, groups, ["digest"])).select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -161,40 +166,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns unchanged."""
-    keepers = _groups(docs).select(row_id("keep_id"), "digest")
-    return one_row_each(docs, [row_id(), _digest()], keepers, "semi")
-
-
-def _groups(docs: DataFrame) -> DataFrame:
-    return scratch.save_result(docs.sparkSession, DigestIndex.of(docs).groups)
-
-
-def _content() -> Column:
-    return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-
-
-def _digest() -> Column:
-    return F.unhex(F.sha2(_content(), 256)).alias("digest")
-
-
-def _arrivals(docs: DataFrame, shards: int) -> DataFrame:
-    """Index rows for documents. A batch sends each text once, so copies cannot flood a shard."""
+    groups = scratch.save_result(docs.sparkSession, lambda: DigestIndex.of(docs).groups())
+    return one_row_each(docs, groups.select(row_id("keep_id"), "digest"))
 
-    def collapse(batches: Batches) -> Batches:
-        for batch in batches:
-            keys = pa.table(batch.drop_columns("content"))
-            keys = keys.append_column("row", pa.array(np.arange(batch.num_rows)))
-            texts = keys.group_by("digest", use_threads=False).aggregate(
-                [("row", "min"), ("row_id", "max"), ("row", "count")]
-            )
-            first = batch.take(texts["row_min"].to_numpy())
-            totals = [texts[name].combine_chunks() for name in ("row_id_max", "row_count")]
-            yield pa.record_batch(
-                [first["digest"], first["content"], *totals],
-                ["digest", "content", "keep_id", "copies"],
-            )
 
-    rows = docs.select(row_id(), _digest(), _content().alias("content"))
-    schema = "digest binary, content binary, keep_id long, copies long"
-    leading = F.conv(F.hex(F.substring("digest", 1, 7)), 16, 10).cast("long")
-    return map_batches(rows, collapse, schema).withColumn("shard", (leading % shards).cast("int"))
+def _shards_for(listed: DataFrame) -> int:
+    count, text_bytes = distinct_size(listed)
+    return group_count(listed.sparkSession, text_bytes + ENTRY_BYTES * count, SHARD_BYTES)

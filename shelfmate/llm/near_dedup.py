@@ -4,7 +4,7 @@ Two documents are linked if they share a band of consistent weighted samples and
 Jaccard similarity reaches the threshold. A class is a connected component of these links.
 
 Three steps save work without losing a link. A document whose own shingles outweigh what the
-threshold allows is not sampled. Equal vectors become one node. And a bucket is first compared with
+threshold allows is not sampled. Equal texts become one node. And a bucket is first compared with
 one pivot, which settles a group of copies in as many comparisons as it has members; after that,
 only pairs from different classes are left to verify.
 """
@@ -19,17 +19,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.llm.arrays import from_binary
-from shelfmate.llm.documents import NO_ID, ROW_KEY, one_row_each, row_key, with_repeats
-from shelfmate.llm.shingle_weights import TOLERANCE, weighted_vectors
-from shelfmate.llm.tasks import with_computed
+from shelfmate.llm.documents import (
+    NO_ID,
+    distinct_size,
+    inventory,
+    one_row_each,
+    row_id,
+    sharded_texts,
+    with_repeats,
+)
+from shelfmate.llm.shingle_weights import SHARD_BYTES, TOLERANCE, weighted_vectors
+from shelfmate.llm.tasks import group_count, with_computed
 from shelfmate.llm.weighted_minhash import band_keys, consistent_samples, weighted_jaccard
 from shelfmate.operators.graph import connected
 from shelfmate.operators.joins import Lookup, lookup, lookup_both, pair_join
 from shelfmate.sources import scratch
 
-# A node's id has its share of private weight in the bits above its row number.
+# What a task holds for a text besides its shingles, in bytes of text.
+TEXT_OVERHEAD = 100
+
+# A node's id has its oddness in the bits above its row number.
 ROW_NUMBER_BITS = 56
-PRIVATE_LEVELS = 127
+ODDNESS_LEVELS = 127
 
 
 @dataclass(frozen=True)
@@ -58,12 +69,13 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     """
 
     def classify() -> DataFrame:
-        counted = docs.groupBy("doc_id", *row_key()).agg(F.count("*").alias("repeats"))
-        rows = with_repeats(counted.join(_displaced(docs, likeness), ROW_KEY, "left"))
+        listed = inventory(docs)
+        rows = with_repeats(lookup(listed, _keepers(docs, listed, likeness), ["digest"]))
+        is_keeper = F.col("keeper") == F.struct(row_id(), "digest")
         return rows.select(
             "doc_id",
-            F.nullif(F.coalesce("keeper_id", "row_id"), F.lit(NO_ID)).alias("class_id"),
-            (F.isnull("keeper_id") & (F.col("repeat") == 1)).alias("kept"),
+            F.nullif("keeper.row_id", F.lit(NO_ID)).alias("class_id"),
+            (is_keeper & (F.col("repeat") == 1)).alias("kept"),
         )
 
     return scratch.save_result(docs.sparkSession, classify)
@@ -71,24 +83,39 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows that `near_duplicates` keeps, with all their columns unchanged."""
-    displaced = scratch.save_result(docs.sparkSession, lambda: _displaced(docs, likeness))
-    return one_row_each(docs, row_key(), displaced.select(*ROW_KEY), "anti")
-
-
-def _displaced(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """The row key of each document that its class does not keep, with the `keeper_id` it keeps."""
-    vectors = weighted_vectors(docs, likeness.shingle_words, likeness.idf_power, likeness.threshold)
-    digest = F.unhex(F.sha2(F.concat("shingles", "weights"), 256))
-    vectors = scratch.save(vectors.withColumn("digest", digest))
-    nodes = scratch.save(_nodes(vectors, likeness))
-    classes = _classed(nodes.select("node_id", "digest"), _roots(nodes, likeness))
-    members = scratch.save(lookup(vectors.select(*ROW_KEY, "digest"), classes, ["digest"]))
-    keepers = members.groupBy("root").agg(F.min(F.struct(*ROW_KEY)).alias("keeper"))
-    return (
-        lookup(members, keepers, ["root"])
-        .where(F.col("keeper") != F.struct(*ROW_KEY))
-        .select(*ROW_KEY, F.col("keeper.row_id").alias("keeper_id"))
+
+    def staying() -> DataFrame:
+        keepers = _keepers(docs, inventory(docs), likeness)
+        return keepers.where("keeper.digest = digest").select("keeper.*")
+
+    return one_row_each(docs, scratch.save_result(docs.sparkSession, staying))
+
+
+def _keepers(docs: DataFrame, listed: DataFrame, likeness: Likeness) -> DataFrame:
+    """(digest, keeper) of each distinct text, `keeper` being the row_id and digest that stay."""
+    nodes = scratch.save(_nodes(_vectors(docs, listed, likeness), likeness))
+    texts = listed.groupBy("digest").agg(F.min(row_id()).alias("row_id"))
+    own = F.struct("row_id", "digest")
+    linked = scratch.save(
+        nodes.join(_roots(nodes, likeness).toDF("node_id", "root"), "node_id")
+        .join(texts, "digest")
+        .select("root", "row_id", "digest")
     )
+    led = lookup(linked, linked.groupBy("root").agg(F.min(own).alias("keeper")), ["root"])
+    every_text = texts.join(led.select("digest", "keeper"), "digest", "left")
+    return every_text.select("digest", F.coalesce("keeper", own).alias("keeper"))
+
+
+def _vectors(docs: DataFrame, listed: DataFrame, likeness: Likeness) -> DataFrame:
+    n_texts, text_bytes = distinct_size(listed)
+    shards = group_count(docs.sparkSession, text_bytes + TEXT_OVERHEAD * n_texts, SHARD_BYTES)
+    power = likeness.idf_power
+
+    def tf_idf(occurrences: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        return occurrences * (1 + np.log(n_texts / frequencies)) ** power
+
+    texts = sharded_texts(docs, shards).select("shard", "digest", "content")
+    return weighted_vectors(texts, shards, likeness.shingle_words, tf_idf, likeness.threshold)
 
 
 def _arrays(column: pa.Array, dtype: type) -> list[np.ndarray]:
@@ -97,19 +124,18 @@ def _arrays(column: pa.Array, dtype: type) -> list[np.ndarray]:
 
 
 def _nodes(vectors: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each distinct vector with its `buckets` and a `node_id` that is lower the more it shares."""
+    """Each vector with its `buckets` and a `node_id` that is lower the less odd it is."""
     bands, count = likeness.bands, likeness.bands * likeness.samples_per_band
 
-    def sign(shingles: pa.Array, weights: pa.Array) -> list[pa.Array]:
-        each = zip(_arrays(shingles, np.uint64), _arrays(weights, np.float32))
-        return [pa.array([band_keys(consistent_samples(*one, count), bands) for one in each])]
+    def sign(shingles: pa.Array, weights: pa.Array) -> list[list]:
+        each = list(zip(_arrays(shingles, np.uint64), _arrays(weights, np.float32)))
+        keys = [band_keys(consistent_samples(*vector, count), bands) for vector in each]
+        return [keys, [own.sum(dtype=float) for _, own in each]]
 
-    private_share = F.col("private") / (F.col("shared") + F.col("private"))
-    level = F.floor(F.sqrt(private_share) * PRIVATE_LEVELS)
+    level = F.floor(F.sqrt("oddness") * ODDNESS_LEVELS)
     node_id = F.shiftleft(level, ROW_NUMBER_BITS) + F.monotonically_increasing_id()
-    distinct = vectors.drop(*ROW_KEY).dropDuplicates(["digest"])
     inputs = [F.col("shingles"), F.col("weights")]
-    signed = with_computed(distinct, inputs, sign, "buckets array<long>")
+    signed = with_computed(vectors, inputs, sign, "buckets array<long>, total double")
     return signed.withColumn("node_id", node_id)
 
 
@@ -126,7 +152,7 @@ def _roots(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     tried = scratch.save(with_pivot.where(F.col("node_a") < F.col("node_b")).distinct())
     roots = connected(_links(tried, nodes, likeness.threshold))
 
-    classed = _classed(nodes.select("node_id", "buckets", "shared", "private"), roots)
+    classed = _classed(nodes.select("node_id", "buckets", "total"), roots)
     across = _pairs_across_classes(scratch.save(classed), by_bucket, likeness.threshold)
     untried = scratch.save(across.join(tried, ["node_a", "node_b"], "anti"))
     links = _links(untried, nodes, likeness.threshold)
@@ -143,7 +169,7 @@ def _pairs_across_classes(classed: DataFrame, by_bucket: Lookup, threshold: floa
 
     One of the two is outside the bucket's largest class, so that class is not paired with itself.
     """
-    member = F.struct("node_id", "root", "shared", "private")
+    member = F.struct("node_id", "root", "total")
     members = classed.select(F.explode("buckets").alias("bucket"), member.alias("member"))
     contested = (
         members.groupBy("bucket", "member.root")
@@ -159,9 +185,7 @@ def _pairs_across_classes(classed: DataFrame, by_bucket: Lookup, threshold: floa
         mixed.select("bucket", F.col("member").alias("b")),
         ["bucket"],
     )
-    at_most = F.expr(
-        "least(a.shared, b.shared) / (greatest(a.shared, b.shared) + a.private + b.private)"
-    )
+    at_most = F.least("a.total", "b.total") / F.greatest("a.total", "b.total")
     ends = "a.node_id", "b.node_id"
     return (
         pairs.where((F.col("a.root") != F.col("b.root")) & (at_most >= threshold - TOLERANCE))

@@ -1,13 +1,14 @@
-"""TF-IDF vectors over word shingles, with document frequencies from the whole corpus.
+"""TF-IDF vectors over word shingles, with frequencies from all distinct texts of a corpus.
 
 A corpus has nearly as many distinct shingles as words, so their frequencies are never broadcast.
-Shingle hashes travel to buckets as packed arrays: once to be counted, and once with their
-documents, to bring back the counts of those that occur in more than one.
+Texts are dealt to shards. Each shard sends the counts of its shingles to buckets, as packed arrays,
+and each bucket answers with the totals of those that occur in more than one text. However common a
+shingle is, it makes one entry per shard.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -15,37 +16,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfmate.llm.arrays import pack, run_bounds, scramble, split_words, unpack
-from shelfmate.llm.documents import corpus_size, row_key
-from shelfmate.llm.tasks import (
-    Batches,
-    dealt,
-    group_count,
-    map_batches,
-    map_groups,
-    task_count,
-    whole_text,
-)
-from shelfmate.operators.joins import MAX_SALTED_KEYS
+from shelfmate.llm.tasks import Batches, dealt, map_groups
 from shelfmate.sources import scratch
 
-# There is a bucket for the shingles of about this much text, and a task holds one at a time.
-TEXT_BYTES_PER_BUCKET = 12 << 20
-VECTORS_PER_BATCH = 256
+# A task holds a shard with about this much text at a time, or a bucket with as many shingles.
+SHARD_BYTES = 12 << 20
 
 # Weights are kept in single precision, so a share this close below a threshold reaches it.
 TOLERANCE = 1e-6
 
-# A shingle in a document: how often it occurs there, and how many shingles the document has.
-POSTING = {"row_id": "i8", "text_hash": "i8", "size": "i4", "shingle": "u8", "occurrences": "i4"}
-VECTOR_SCHEMA = (
-    "row_id long, text_hash long, shingles binary, weights binary, shared double, private double"
-)
+COUNTS = {"shingle": "u8", "frequency": "i8"}
+COUNTS_SCHEMA = "bucket int, shingle binary, frequency binary"
+VECTOR_SCHEMA = "digest binary, shingles binary, weights binary, oddness double"
 
+Shingles = tuple[np.ndarray, np.ndarray]
 
-def shingle_counts(texts: pa.Array, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
+# The weights of shingles, from their occurrences in a text and the number of texts that have them.
+Weigh = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def shingle_counts(texts: pa.Array, width: int) -> list[Shingles]:
     """Each text's distinct hashes of `width` lower-cased words in a row, and their counts.
 
     A text with fewer words is a single shingle.
@@ -65,157 +57,90 @@ def shingle_counts(texts: pa.Array, width: int) -> list[tuple[np.ndarray, np.nda
     ]
 
 
-def weighted_vectors(docs: DataFrame, width: int, idf_power: float, min_shared: float) -> DataFrame:
-    """A row of `VECTOR_SCHEMA` for each document that shares `min_shared` of its weight.
+def weighted_vectors(
+    texts: DataFrame, shards: int, width: int, weigh: Weigh, min_shared: float
+) -> DataFrame:
+    """A row of `VECTOR_SCHEMA` for each of `sharded_texts` that shares `min_shared` of its weight.
 
-    A shingle weighs its occurrences times (1 + ln(documents / documents with it)) ** idf_power.
-    `shared` and `private` are the weights of the shingles that other documents have, and have not.
-    The private ones are folded into one element, which changes no weighted Jaccard similarity.
+    Shingles come from rare to common. Those that no other text has are folded into one element,
+    which changes no weighted Jaccard similarity. `oddness` is the share of shingles that are much
+    rarer than is typical of the text, as edits are; an original has little of it.
     """
-    n_docs, text_bytes = corpus_size(docs)
-    buckets = group_count(docs.sparkSession, text_bytes + 8 * n_docs, TEXT_BYTES_PER_BUCKET)
-    keyed = docs.select(*row_key(), whole_text().alias("text"))
-    frequencies = scratch.save(_shared_frequencies(keyed.select("text"), width, buckets))
-    found = _with_frequencies(_postings(keyed, width, buckets), frequencies, buckets)
-
-    def idf(frequency: np.ndarray | int) -> np.ndarray:
-        return (1 + np.log(n_docs / frequency)) ** idf_power
-
-    def assemble(_: int, batches: Batches) -> Batches:
-        return _assemble(list(batches), idf, min_shared)
-
-    return map_groups(dealt(found, "bucket", buckets), "bucket", assemble, VECTOR_SCHEMA)
-
-
-def _packed_schema(*names: str) -> str:
-    return ", ".join(["bucket int", *(f"{name} binary" for name in names)])
-
-
-def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-
-
-def _row_hash(row_ids: np.ndarray, text_hashes: np.ndarray) -> np.ndarray:
-    return scramble(row_ids.view(np.uint64)) ^ text_hashes.view(np.uint64)
-
-
-def _shared_frequencies(texts: DataFrame, width: int, buckets: int) -> DataFrame:
-    """A row per bucket: its sorted shingles that several documents have, and all its `postings`."""
 
-    def count(batches: Batches) -> Batches:
-        for batch in batches:
-            present = [shingles for shingles, _ in shingle_counts(batch["text"], width)]
-            shingles, frequencies = np.unique_counts(np.concatenate(present))
-            yield pack(_bucket_of(shingles, buckets), shingle=shingles, frequency=frequencies)
-
-    def total(bucket: int, batches: Batches) -> Batches:
-        shingles, partial = unpack(list(batches), shingle="u8", frequency="i8")
+    def vectors(_: int, batches: Batches) -> Batches:
+        answers: list[pa.RecordBatch] = []
+        shingled = list(_each_text(_set_answers_aside(batches, answers), width))
+        if not answers:
+            return
+        shared, totals = unpack(answers, **COUNTS)
+        order = np.argsort(shared)
+        shared, totals = shared[order], totals[order]
+        rows = []
+        for digest, (shingles, occurrences) in shingled:
+            places = np.searchsorted(shared, shingles) % len(shared)
+            frequencies = np.where(shared[places] == shingles, totals[places], 1)
+            weights = weigh(occurrences, frequencies)
+            if weights @ (frequencies > 1) >= (min_shared - TOLERANCE) * weights.sum():
+                rows.append({"digest": digest} | _vector(shingles, frequencies, weights))
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    spark = texts.sparkSession
+    answered = scratch.save_result(spark, lambda: _shared_frequencies(texts, shards, width))
+    both = texts.unionByName(answered, allowMissingColumns=True)
+    return map_groups(dealt(both, "shard", shards), "shard", vectors, VECTOR_SCHEMA)
+
+
+def _each_text(batches: Batches, width: int) -> Iterator[tuple[bytes, Shingles]]:
+    """The digest and shingles of each text of a shard, once however often it arrives."""
+    seen: set[bytes] = set()
+    for batch in batches:
+        rows = {d: row for row, d in enumerate(batch["digest"].to_pylist()) if d not in seen}
+        seen.update(rows)
+        if rows:
+            contents = batch["content"].take(list(rows.values())).to_pylist()
+            texts = pa.array([content.decode(errors="replace") for content in contents])
+            yield from zip(rows, shingle_counts(texts, width))
+
+
+def _set_answers_aside(batches: Batches, answers: list[pa.RecordBatch]) -> Batches:
+    for batch in batches:
+        if batch["digest"].null_count:
+            answers.append(batch.filter(batch["digest"].is_null()))
+        yield batch.filter(batch["digest"].is_valid())
+
+
+def _shared_frequencies(texts: DataFrame, shards: int, width: int) -> DataFrame:
+    """Packed for each `shard`: those of its shingles that several texts have, and how many do."""
+
+    def ask(shard: int, batches: Batches) -> Batches:
+        present = [shingles for _, (shingles, _) in _each_text(batches, width)]
+        shingles, frequencies = np.unique_counts(np.concatenate(present))
+        buckets = (shingles >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+        packed = pack(buckets, shingle=shingles, frequency=frequencies)
+        yield packed.append_column("shard", pa.array([shard] * packed.num_rows))
+
+    def answer(_: int, batches: Batches) -> Batches:
+        asked = pa.concat_batches(list(batches))
+        shingles, partial = unpack([asked], **COUNTS)
+        lengths = pc.binary_length(asked["shingle"]).to_numpy() // shingles.itemsize
+        senders = np.repeat(asked["shard"].to_numpy(), lengths)
         order = np.argsort(shingles)
-        starts = run_bounds(shingles[order])[:-1]
-        frequencies = np.add.reduceat(partial[order], starts)
-        yield pa.record_batch(
-            {
-                "bucket": pa.array([bucket], pa.int32()),
-                "shingle": [shingles[order[starts[frequencies > 1]]].tobytes()],
-                "frequency": [frequencies[frequencies > 1].tobytes()],
-                "postings": [frequencies.sum()],
-            }
-        )
-
-    schema = _packed_schema("shingle", "frequency")
-    counted = dealt(map_batches(texts, count, schema), "bucket", buckets)
-    return map_groups(counted, "bucket", total, f"{schema}, postings long")
-
-
-def _postings(keyed: DataFrame, width: int, buckets: int) -> DataFrame:
-    def post(batches: Batches) -> Batches:
-        for batch in batches:
-            keys = np.column_stack([batch["row_id"], batch["text_hash"]])
-            keys, first_rows = np.unique(keys, axis=0, return_index=True)
-            per_text, counts = zip(*shingle_counts(batch["text"].take(first_rows), width))
-            shingles, lengths = np.concatenate(per_text), list(map(len, per_text))
-            yield pack(
-                _bucket_of(shingles, buckets),
-                row_id=np.repeat(keys[:, 0], lengths),
-                text_hash=np.repeat(keys[:, 1], lengths),
-                size=np.repeat(np.array([c.sum() for c in counts], np.int32), lengths),
-                shingle=shingles,
-                occurrences=np.concatenate(counts).astype(np.int32),
-            )
-
-    return map_batches(keyed, post, _packed_schema(*POSTING))
-
-
-def _with_frequencies(postings: DataFrame, frequencies: DataFrame, buckets: int) -> DataFrame:
-    """The postings of shared shingles with their `frequency`, packed by document.
-
-    A bucket that a very common shingle has swollen is dealt to several tasks.
-    """
-
-    def look_up(_: int, batches: Batches) -> Batches:
-        for batch in batches:
-            if batch["frequency"][0].is_valid:
-                shared, counts = unpack([batch.slice(0, 1)], shingle="u8", frequency="i8")
-                batch = batch.slice(1)
-            if not len(shared):
-                continue
-            columns = dict(zip(POSTING, unpack([batch], **POSTING)))
-            places = np.searchsorted(shared, columns["shingle"]) % len(shared)
-            hits = np.flatnonzero(shared[places] == columns["shingle"])
-            found = {name: values[hits] for name, values in columns.items()}
-            homes = _bucket_of(_row_hash(found["row_id"], found["text_hash"]), buckets)
-            yield pack(homes, **found, frequency=counts[places[hits]])
-
-    usual = frequencies.agg(F.avg("postings")).first()[0] or 1
-    tasks = task_count(postings.sparkSession, buckets)
-    swollen = (
-        frequencies.where(F.col("postings") > 2 * usual)
-        .select("bucket", F.least(F.ceil(F.col("postings") / usual), F.lit(tasks)).alias("salts"))
-        .orderBy(F.desc("salts"), "bucket")
-        .limit(MAX_SALTED_KEYS)
-    )
-    salts = F.coalesce("salts", F.lit(1))
-    one_salt = F.array(F.pmod(F.xxhash64("row_id", "text_hash"), salts))
-    all_salts = F.sequence(F.lit(0), salts - 1)
-    salted = (
-        postings.unionByName(frequencies.drop("postings"), allowMissingColumns=True)
-        .join(F.broadcast(swollen), "bucket", "left")
-        .withColumn("salt", F.explode(F.when(F.isnull("frequency"), one_salt).otherwise(all_salts)))
-    )
-    placed = dealt(salted, (F.col("bucket") + F.col("salt")).cast("int"), buckets)
-    schema = _packed_schema(*POSTING, "frequency")
-    return map_groups(placed, "bucket", look_up, schema, [F.isnull("frequency")])
-
-
-def _assemble(
-    batches: list[pa.RecordBatch], idf: Callable[[np.ndarray | int], np.ndarray], min_shared: float
-) -> Batches:
-    """Turn the shared postings of a bucket's documents into vectors."""
-    columns = unpack(batches, **POSTING, frequency="i8")
-    batches.clear()
-    row_ids, text_hashes, sizes, shingles, occurrences, frequencies = columns
-    order = np.lexsort((text_hashes, row_ids))
-    vectors = []
-    for own in np.split(order, run_bounds(row_ids[order], text_hashes[order])[1:-1]):
-        # Repeated rows have sent their postings more than once.
-        elements, firsts = np.unique(shingles[own], return_index=True)
-        own = own[firsts]
-        weights = occurrences[own] * idf(frequencies[own])
-        shared, private = weights.sum(), (sizes[own[0]] - occurrences[own].sum()) * idf(1)
-        if shared < (min_shared - TOLERANCE) * (shared + private):
-            continue
-        if private:
-            elements = np.append(elements, _row_hash(row_ids[own[:1]], text_hashes[own[:1]]))
-            weights = np.append(weights, private)
-        vectors.append(
-            {
-                "row_id": row_ids[own[0]],
-                "text_hash": text_hashes[own[0]],
-                "shingles": elements.tobytes(),
-                "weights": weights.astype(np.float32).tobytes(),
-                "shared": shared,
-                "private": private,
-            }
-        )
-    for start in range(0, len(vectors), VECTORS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(vectors[start : start + VECTORS_PER_BATCH])
+        bounds = run_bounds(shingles[order])
+        totals = np.repeat(np.add.reduceat(partial[order], bounds[:-1]), np.diff(bounds))
+        shared = order[totals > 1]
+        yield pack(senders[shared], shingle=shingles[shared], frequency=totals[totals > 1])
+
+    asking = map_groups(dealt(texts, "shard", shards), "shard", ask, f"{COUNTS_SCHEMA}, shard long")
+    answers = map_groups(dealt(asking, "bucket", shards), "bucket", answer, COUNTS_SCHEMA)
+    return answers.withColumnRenamed("bucket", "shard")
+
+
+def _vector(shingles: np.ndarray, frequencies: np.ndarray, weights: np.ndarray) -> dict:
+    order = np.lexsort((shingles, frequencies))
+    starts = np.append(0, np.flatnonzero(frequencies[order][1:] > 1) + 1)
+    return {
+        "shingles": shingles[order[starts]].tobytes(),
+        "weights": np.add.reduceat(weights[order], starts).astype(np.float32).tobytes(),
+        "oddness": np.mean(2 * frequencies <= frequencies[order[len(order) // 2]]),
+    }

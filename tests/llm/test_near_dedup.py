@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from shelfmate.llm import near_dedup, queries, shingle_weights
+from shelfmate.llm.documents import sharded_texts
 from shelfmate.llm.near_dedup import drop_near_duplicates, near_duplicates
 from shelfmate.llm.weighted_minhash import consistent_samples, weighted_jaccard
 from tests.comparing import assert_rows, query
@@ -57,7 +58,7 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says(factor):
 
 
 def test_classes_equal_those_of_all_pairs(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(shingle_weights, "TEXT_BYTES_PER_BUCKET", 20_000)
+    monkeypatch.setattr(near_dedup, "SHARD_BYTES", 20_000)
     long_words = prose(0, 400).split()
     chain = [" ".join(long_words[start : start + 200]) for start in range(0, 200, 15)]
     family = [edited(prose(1, 200), seed % 7, seed) for seed in range(60)]
@@ -75,12 +76,12 @@ def test_a_link_is_found_when_the_pivot_of_its_only_bucket_is_a_stranger(spark,
     assert_rows(near_duplicates(documents(spark, texts)), expected)
 
 
-def test_a_shingle_in_every_document_keeps_its_exact_frequency(spark, monkeypatch):
-    monkeypatch.setattr(shingle_weights, "TEXT_BYTES_PER_BUCKET", 500)
-    docs = documents(spark, [f"a b c d e word{n}" for n in range(300)]).repartition(6)
-    vectors = shingle_weights.weighted_vectors(docs, 5, idf_power=1, min_shared=0)
-    expected = [(n, 1.0, 1 + math.log(300)) for n in range(300)]
-    assert_rows(vectors.select("row_id", "shared", "private"), expected)
+def test_a_shingle_in_every_text_keeps_its_exact_frequency(spark):
+    docs = documents(spark, [f"a b c d e word{n % 300}" for n in range(400)]).repartition(6)
+    vectors = shingle_weights.weighted_vectors(
+        sharded_texts(docs, 7), 7, 5, lambda _, frequencies: frequencies * 1.0, min_shared=0
+    )
+    assert_rows(vectors.select("weights"), [(np.float32([1, 300]).tobytes(),)] * 300)
 
 
 def test_odd_rows(spark):
