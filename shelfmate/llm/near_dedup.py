@@ -1,12 +1,12 @@
 """Near-duplicate classes by weighted MinHash over TF-IDF shingles.
 
-Two documents are linked if they share a band of consistent weighted samples and their weighted
-Jaccard similarity reaches the threshold. A class is a connected component of these links.
+Texts that share a band of consistent weighted samples meet in a bucket, and are linked if their
+weighted Jaccard similarity reaches the threshold. A class is a connected component of the links.
 
-Three steps save work without losing a link. A document whose own shingles outweigh what the
-threshold allows is not sampled. Equal texts become one node. And a bucket is first compared with
-one pivot, which settles a group of copies in as many comparisons as it has members; after that,
-only pairs from different classes are left to verify.
+Three steps save work without losing a link. A text whose own shingles outweigh what the threshold
+allows is not sampled. A bucket is first compared with one pivot, which settles a group of copies in
+as many comparisons as it has members. And where a bucket still holds several classes, its members
+are paired only through their rarest shingles, of which similar texts must share one.
 """
 
 from __future__ import annotations
@@ -152,43 +152,55 @@ def _roots(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     tried = scratch.save(with_pivot.where(F.col("node_a") < F.col("node_b")).distinct())
     roots = connected(_links(tried, nodes, likeness.threshold))
 
-    classed = _classed(nodes.select("node_id", "buckets", "total"), roots)
-    across = _pairs_across_classes(scratch.save(classed), by_bucket, likeness.threshold)
+    rooted = nodes.join(roots.toDF("node_id", "root"), "node_id", "left")
+    classed = rooted.withColumn("root", F.coalesce("root", "node_id"))
+    members = classed.select("node_id", "root", F.explode("buckets").alias("bucket"))
+    unsettled = by_bucket.join(members, _contested(members, "bucket"), "semi")
+    chosen = scratch.save(unsettled.select("node_id", "root").distinct())
+    across = _pairs_across_classes(nodes.join(chosen, "node_id"), likeness.threshold)
     untried = scratch.save(across.join(tried, ["node_a", "node_b"], "anti"))
     links = _links(untried, nodes, likeness.threshold)
     return roots if links.isEmpty() else connected(roots.union(links))
 
 
-def _classed(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = nodes.join(roots.toDF("node_id", "root"), "node_id", "left")
-    return rooted.withColumn("root", F.coalesce("root", "node_id"))
+def _contested(members: DataFrame, key: str) -> DataFrame:
+    """The keys whose members have several roots, each with the root of the `largest` class."""
+    classes = members.groupBy(key, "root").count().groupBy(key)
+    found = classes.agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("classes"))
+    return found.where(F.col("classes") > 1).drop("classes")
 
 
-def _pairs_across_classes(classed: DataFrame, by_bucket: Lookup, threshold: float) -> DataFrame:
-    """The pairs that share a bucket but no class yet, unless their weights alone rule a link out.
+def _pairs_across_classes(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Candidates that include every similar pair of these nodes whose roots differ.
 
-    One of the two is outside the bucket's largest class, so that class is not paired with itself.
+    Two texts have no more in common than the `rest` of either from their rarest common shingle on,
+    and that must be enough for the threshold. One of the two is outside the largest class that has
+    the shingle, so a group of copies is never paired with itself.
     """
-    member = F.struct("node_id", "root", "total")
-    members = classed.select(F.explode("buckets").alias("bucket"), member.alias("member"))
-    contested = (
-        members.groupBy("bucket", "member.root")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("classes"))
-        .where(F.col("classes") > 1)
-    )
-    mixed = scratch.save(by_bucket.join(members, contested))
-    outsiders = mixed.where(F.col("member.root") != F.col("largest"))
-    pairs = pair_join(
-        outsiders.select("bucket", F.col("member").alias("a")),
-        mixed.select("bucket", F.col("member").alias("b")),
-        ["bucket"],
-    )
-    at_most = F.least("a.total", "b.total") / F.greatest("a.total", "b.total")
+    needed = (threshold - TOLERANCE) / (1 + threshold)
+
+    def rarest(shingles: pa.Array, weights: pa.Array) -> list[list]:
+        rests = [own[::-1].cumsum(dtype=float)[::-1] for own in _arrays(weights, np.float32)]
+        rests = [rest[rest >= (threshold - TOLERANCE) * rest[0]] for rest in rests]
+        return [[own[: len(rest)] for own, rest in zip(_arrays(shingles, np.int64), rests)], rests]
+
+    inputs = [F.col("shingles"), F.col("weights")]
+    prefixes = with_computed(nodes, inputs, rarest, "shingle array<long>, rest array<double>")
+    entries = scratch.save(prefixes.select("node_id", "root", "total", "shingle", "rest"))
+    entries = entries.select("node_id", "root", "total", F.inline(F.arrays_zip("shingle", "rest")))
+    by_shingle = Lookup.of(entries, ["shingle"])
+    partners = entries.groupBy("shingle").agg(F.min("total").alias("lightest"))
+    promising = F.col("rest") >= needed * (F.col("total") + F.col("lightest"))
+    hopeful = scratch.save(by_shingle.join(entries, partners).where(promising))
+    mixed = scratch.save(by_shingle.join(hopeful, _contested(hopeful, "shingle")))
+
+    entry = F.struct("node_id", "root", "total", "rest")
+    outsiders = mixed.where(F.col("root") != F.col("largest")).select("shingle", entry.alias("a"))
+    enough = F.least("a.rest", "b.rest") >= needed * (F.col("a.total") + F.col("b.total"))
     ends = "a.node_id", "b.node_id"
     return (
-        pairs.where((F.col("a.root") != F.col("b.root")) & (at_most >= threshold - TOLERANCE))
+        pair_join(outsiders, mixed.select("shingle", entry.alias("b")), ["shingle"])
+        .where((F.col("a.root") != F.col("b.root")) & enough)
         .select(F.least(*ends).alias("node_a"), F.greatest(*ends).alias("node_b"))
         .distinct()
     )

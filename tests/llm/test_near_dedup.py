@@ -71,7 +71,7 @@ def test_classes_equal_those_of_all_pairs(spark, as_if_large, monkeypatch):
 
 def test_a_link_is_found_when_the_pivot_of_its_only_bucket_is_a_stranger(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "band_keys", lambda *_: np.zeros(1, np.int64))
-    texts = [prose(0), prose(0), f"{prose(1)} one", f"{prose(1)} other"]
+    texts = [prose(0), prose(0).upper(), f"{prose(1)} one", f"{prose(1)} other"]
     expected = [(0, 0, True), (1, 0, False), (2, 2, True), (3, 2, False)]
     assert_rows(near_duplicates(documents(spark, texts)), expected)
 
