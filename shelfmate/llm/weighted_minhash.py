@@ -47,13 +47,12 @@ def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
 
 
 def _variates(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Two Gamma(2, 1) numbers and a uniform one, independent and decided by each key alone."""
-    first = scramble(keys)
-    second = scramble(first)
+    """Two Gamma(2, 1) numbers and a uniform one per key, decided by its row of keys alone.
 
-    def uniform(bits: np.ndarray, third: int) -> np.ndarray:
-        field = (bits >> np.uint64(21 * third)).astype(np.int32) & (2**21 - 1)
-        return (field.astype(np.float32) + 0.5) * 2.0**-21
-
-    step, scale = (-np.log(uniform(bits, 0) * uniform(bits, 1)) for bits in (first, second))
-    return step, scale, uniform(first, 2)
+    A sum of two exponentials is such a Gamma, and their ratio is uniform and independent of it.
+    """
+    quarters = scramble(keys).view(np.uint16).reshape(len(keys), 4, -1)
+    uniforms = (quarters.swapaxes(0, 1).astype(np.float32, order="C") + 0.5) * 2.0**-16
+    logs = np.log(uniforms[:2])
+    both = logs[0] + logs[1]
+    return -both, -np.log(uniforms[2] * uniforms[3]), logs[0] / both
