@@ -47,14 +47,14 @@ ODDNESS_LEVELS = 127
 class Likeness:
     """What makes near duplicates, and how they are looked for.
 
-    The default bands miss a pair at the threshold once in 2,800 times. The IDF is damped by its
-    square root because a much-copied text makes its own shingles common, so that at full strength
-    the few edited shingles of each copy would outweigh them.
+    A shingle weighs (1 + ln occurrences) * ln(1 + 1 / (its share of the texts + idf_smoothing)).
+    Without the smoothing, a much-copied text would make its own shingles so light that the few
+    edits in each copy outweigh them. The default bands miss one pair in 2,800 at the threshold.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    idf_power: float = 0.5
+    idf_smoothing: float = 0.02
     bands: int = 20
     samples_per_band: int = 5
 
@@ -109,10 +109,10 @@ def _keepers(docs: DataFrame, listed: DataFrame, likeness: Likeness) -> DataFram
 def _vectors(docs: DataFrame, listed: DataFrame, likeness: Likeness) -> DataFrame:
     n_texts, text_bytes = distinct_size(listed)
     shards = group_count(docs.sparkSession, text_bytes + TEXT_OVERHEAD * n_texts, SHARD_BYTES)
-    power = likeness.idf_power
+    smoothing = likeness.idf_smoothing
 
     def tf_idf(occurrences: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-        return occurrences * (1 + np.log(n_texts / frequencies)) ** power
+        return (1 + np.log(occurrences)) * np.log1p(1 / (frequencies / n_texts + smoothing))
 
     texts = sharded_texts(docs, shards).select("shard", "digest", "content")
     return weighted_vectors(texts, shards, likeness.shingle_words, tf_idf, likeness.threshold)

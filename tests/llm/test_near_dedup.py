@@ -30,8 +30,11 @@ def expected_classes(texts: dict):
 
     counts = {doc: shingles(text) for doc, text in texts.items()}
     frequency = Counter(shingle for own in counts.values() for shingle in own)
-    idf = {shingle: (1 + math.log(len(texts) / n)) ** 0.5 for shingle, n in frequency.items()}
-    vectors = {doc: Counter({s: n * idf[s] for s, n in own.items()}) for doc, own in counts.items()}
+    idf = {shingle: math.log(1 + 1 / (n / len(texts) + 0.02)) for shingle, n in frequency.items()}
+    vectors = {
+        doc: Counter({shingle: (1 + math.log(n)) * idf[shingle] for shingle, n in own.items()})
+        for doc, own in counts.items()
+    }
     classes = {doc: doc for doc in texts}
     for (a, one), (b, other) in combinations(vectors.items(), 2):
         if one.keys() & other.keys() and (one & other).total() >= 0.8 * (one | other).total():
@@ -69,6 +72,14 @@ def test_classes_equal_those_of_all_pairs(spark, as_if_large, monkeypatch):
     assert_rows(near_duplicates(documents(spark, texts)), expected)
 
 
+def test_a_much_copied_text_keeps_its_copies_and_a_stutter_makes_none(spark):
+    copies = [edited(prose(1, 150), 2 * bool(seed), seed) for seed in range(30)]
+    stutters = [f"{'the ' * 3_000}{prose(seed)}" for seed in (2, 3)]
+    texts = [*copies, *stutters, *(prose(seed, 6) for seed in range(4, 1_000))]
+    displaced = near_duplicates(documents(spark, texts)).where("NOT kept")
+    assert_rows(displaced, [(n, 0, False) for n in range(1, 30)])
+
+
 def test_a_link_is_found_when_the_pivot_of_its_only_bucket_is_a_stranger(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "band_keys", lambda *_: np.zeros(1, np.int64))
     texts = [prose(0), prose(0).upper(), f"{prose(1)} one", f"{prose(1)} other"]
