@@ -1,8 +1,8 @@
 """A page as a tree of containers, and the blocks of text that lie in them.
 
-Containers are the nodes that a style tree merges. One is keyed by the tags and presentation
-attributes on its path, so it has the same key on every page with that layout. Plain paragraphs,
-headings, lists and tables are not nodes but the content of their container.
+Containers are the nodes that a style tree merges. One is keyed by the tags, classes and places
+among like siblings on its path, so it has the same key on every page with that layout. Plain
+paragraphs, headings, lists and tables are not nodes but the content of their container.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ SIDE_WORDS = set(
 WRAPPER_WORDS = set("category has layout no tag with".split())
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-DIGITS = re.compile(r"[0-9]+")
+SERIAL_NUMBER = re.compile(r"[-_][0-9]{3,}\b")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Whether the text in an element is shown, only its headings, or none of it.
@@ -87,6 +87,7 @@ class Outline(HTMLParser):
         self.nodes = [Node(fingerprint(site), -1, False)]
         self.blocks: list[Block] = []
         self._places: dict[tuple[int, str], int] = {}
+        self._siblings: Counter[tuple[int, str]] = Counter()
         self._open = [_Element("", 0, SHOWN)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -114,10 +115,13 @@ class Outline(HTMLParser):
         elif visibility != LEFT_OUT:
             visibility = max(visibility, self._visibility(tag, attributes))
         if tag in BLOCKS and visibility != LEFT_OUT:
-            names = DIGITS.sub("", attributes.get("class") or attributes.get("id", ""))
-            self.nodes[node].style.append(f"{tag} {names}")
+            names = SERIAL_NUMBER.sub("", attributes.get("class") or attributes.get("id", ""))
+            label = f"{tag} {names}"
+            self.nodes[node].style.append(label)
             if names or tag in CONTAINERS:
-                node = self._child(node, f"{tag} {names}", role in ("article", "main"))
+                self._siblings[node, label] += tag in CONTAINERS
+                label = f"{label} {self._siblings[node, label]}"
+                node = self._child(node, label, role in ("article", "main"))
             self.nodes[node].has_title |= tag == "h1"
         self._open.append(_Element(tag, node, visibility))
         self._open_tags[tag] += 1

@@ -13,17 +13,20 @@ Entropies are to the base m + 1, so that a few pages are weaker evidence than ma
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.llm.html_outline import DIGITS, Outline, fingerprint
+from shelfmate.llm.html_outline import Outline, fingerprint
 from shelfmate.llm.tasks import whole_text, with_computed
 from shelfmate.operators.joins import lookup
 from shelfmate.sources import scratch
 
 THRESHOLD = 0.35
 ATTENUATION = 0.9
+DIGITS = re.compile("[0-9]+")
 
 # The host of a URL, with or without a scheme, user and port.
 HOST_PATTERN = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"

@@ -17,9 +17,9 @@ PAGES = "page_id bigint, url string, html string"
 def unlabelled_page(n):
     """Nothing in this markup says which part is the article."""
     return f"""
-    <body><div class="x1"><p>The Daily Example, since 1901</p></div>
+    <body><div><p>The Daily Example, since 1901</p></div>
     <div class="x2"><a href="/">{prose(n, 2)}</a> <a href="/">{prose(-n, 2)}</a></div>
-    <div class="x3"><p>{prose(n)}</p><p>{prose(n + 100)}</p><p>The end.</p>
+    <div><p>{prose(n)}</p><p>{prose(n + 100)}</p><p>The end.</p>
       <div class="x4"><p>Read {n} times. Tell your friends about us.</p></div></div>
     <div class="x5"><p>All rights of all kinds are reserved by the example company and its heirs.
       <div class="x6">{prose(n, 1)}</div></div></body>
