@@ -141,7 +141,8 @@ def _chance_of_data(scores: np.ndarray) -> np.ndarray:
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     cells = rows.reshape(-1, 1) * DIMENSIONS + np.arange(DIMENSIONS)
-    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
+    # `add.at` is many times slower on a dtype that went through pickling; the views undo that.
+    np.add.at(table.reshape(-1).view(np.float32), cells.ravel(), values.ravel().view(np.float32))
 
 
 def _contexts(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
