@@ -137,13 +137,15 @@ def _token_counts(texts: DataFrame) -> DataFrame:
 
 
 def _vocabulary(counts: DataFrame, embedded: int) -> Vocabulary:
+    """The least count to carry is read off a histogram, so that no task sorts the whole table."""
     ends = counts.where(F.col("token") == END_TOKEN).first()
-    frequent = (
-        counts.where(F.octet_length("token").between(1, LONGEST_CARRIED_TOKEN))
-        .orderBy(F.desc("count"), "token")
-        .limit(max(CARRIED_TOKENS, embedded))
-        .toArrow()
-    )
+    words = counts.where(F.octet_length("token").between(1, LONGEST_CARRIED_TOKEN))
+    room = max(CARRIED_TOKENS, embedded)
+    by_count = words.groupBy("count").agg(F.count("*").alias("words"))
+    histogram = by_count.orderBy(F.desc("count")).limit(room + 1).toArrow()
+    left_out = histogram["count"].to_numpy()[histogram["words"].to_numpy().cumsum() > room]
+    frequent = words.where(F.col("count") > int(left_out.max(initial=0))).toArrow()
+    frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
     tokens = pa.concat_arrays([pa.array([END_TOKEN, RARE_TOKEN]), *frequent["token"].chunks])
     carried = np.append([ends["count"] if ends else 0, 0], frequent["count"].to_numpy())
     return Vocabulary(tokens, carried, embedded)
