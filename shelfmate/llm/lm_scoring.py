@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from shelfmate.llm.arrays import from_binary, offsets_of, split_words, to_binary
 from shelfmate.llm.log_bilinear import END, LogBilinear
 from shelfmate.llm.tasks import Batches, dealt, map_batches, map_groups, whole_text, with_computed
-from shelfmate.operators.joins import lookup
 from shelfmate.sources import scratch
 
 SMOOTHING = 0.1
@@ -104,8 +103,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     partial = scratch.save(_scored_in_place(docs, model))
     rare = partial.select("row", F.explode("rare_tokens").alias("token"))
+    # No rare token was frequent in training. If one is here, adaptive execution splits its join.
     counted = (
-        lookup(rare, model.counts, ["token"])
+        rare.join(model.counts, "token")
         .groupBy("row")
         .agg(
             F.count("*").alias("rare_known"),
