@@ -58,7 +58,8 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of each text's ids."""
-        split = [pa.array(self._pattern.findall(text), pa.string()) for text in texts.to_pylist()]
+        matches = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
+        split = [pa.array(own, pa.string()) for own in matches]
         pieces = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
         encoded = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         ids, piece_offsets = from_binary(encoded, np.int32)

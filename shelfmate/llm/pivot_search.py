@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from shelfmate.llm.annuli import NO_THRESHOLD, score_bounds, search_annuli
 from shelfmate.llm.arrays import from_binary, run_bounds, to_binary, unpack
-from shelfmate.llm.tasks import Batches, group_count, map_batches, map_groups, with_computed
+from shelfmate.llm.tasks import (
+    Batches,
+    group_count,
+    hash_sample,
+    map_batches,
+    map_groups,
+    with_computed,
+)
 from shelfmate.operators.ordering import top_k
 from shelfmate.sources import scratch
 
@@ -64,7 +71,7 @@ class PivotIndex:
         """Index all rows of `quantize`. Only the pivots are fitted on a sample, chosen by hash."""
         count, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         dimensions = max(longest or 0, 1)
-        sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"]
+        sample = hash_sample(vectors, "vec_id", sample_rows, count).toArrow()["vector"]
         centres = _k_means(_matrix(sample.combine_chunks(), dimensions), pivots)
         total_bytes = count * (8 + 4 * dimensions)
         ranges = min(group_count(vectors.sparkSession, total_bytes, RANGE_BYTES), MAX_RANGES)

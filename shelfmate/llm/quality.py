@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfmate.llm.additive_model import AdditiveModel, fit_additive_model
 from shelfmate.llm.arrays import from_binary, split_words, to_binary
-from shelfmate.llm.tasks import whole_text, with_computed
+from shelfmate.llm.tasks import hash_sample, whole_text, with_computed
+from shelfmate.sources import scratch
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 30_000
@@ -87,15 +88,14 @@ def fit_quality_model(
     Only their features reach the fit. Labels that are null, lack a document or contradict each
     other are left out, and repeated rows count once. With no label left, every text scores 0.5.
     """
-    chosen = (
+    usable = scratch.save(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .where(F.col("label").isin(0, 1))
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_training_rows)
     )
+    chosen = hash_sample(usable, "doc_id", max_training_rows, usable.count())
 
     def describe(texts: pa.Array) -> list[pa.Array]:
         values = text_features(texts).ravel()

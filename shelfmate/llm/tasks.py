@@ -82,14 +82,9 @@ def map_groups(
     return map_batches(rows.sortWithinPartitions(key, *order), each_group, schema)
 
 
-def dealt(rows: DataFrame, group: Column | str, groups: int) -> DataFrame:
+def dealt(rows: DataFrame, group: str, groups: int) -> DataFrame:
     """Deal numbered groups to tasks in turn, which is more even than hashing so few keys."""
-    return rows.repartitionById(task_count(rows.sparkSession, groups), group)
-
-
-def task_count(spark: SparkSession, groups: int) -> int:
-    """How many tasks `dealt` uses for so many groups."""
-    return min(groups, MAX_WAVES * parallelism(spark))
+    return rows.repartitionById(min(groups, MAX_WAVES * parallelism(rows.sparkSession)), group)
 
 
 def group_count(spark: SparkSession, total_bytes: int, bytes_per_group: int) -> int:
@@ -98,6 +93,12 @@ def group_count(spark: SparkSession, total_bytes: int, bytes_per_group: int) ->
     return max(1, busy, math.ceil(total_bytes / bytes_per_group))
 
 
+def hash_sample(rows: DataFrame, key: str, size: int, count: int) -> DataFrame:
+    """At most `size` of `count` rows, by the hash of a key. Few more than that meet in one task."""
+    draw = F.pmod(F.xxhash64(key), max(count, 1))
+    return rows.where(draw < 2 * size + 30).orderBy(draw, key).limit(size)
+
+
 def _limit_batches(spark: SparkSession) -> None:
     """Spark reads this setting when a plan runs, so it has to stay lowered in the session."""
     if spark._jconf.arrowMaxBytesPerBatch() > BATCH_BYTES:
