@@ -5,6 +5,7 @@ from shelfmate.operators.ratings import as_ratings
 from shelfmate.operators.scoring import recommend, score
 from shelfmate.session import build_session
 from shelfmate.sources.rating_files import read_ratings
+from shelfmate.sources.scratch import save_result, scope
 from shelfmate.sources.stage_files import read_weights, write_scores, write_weights
 
 __all__ = [
@@ -14,6 +15,8 @@ __all__ = [
     "read_ratings",
     "read_weights",
     "recommend",
+    "save_result",
+    "scope",
     "score",
     "write_scores",
     "write_weights",

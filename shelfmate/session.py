@@ -6,6 +6,17 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+
+FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+
+# A table that is broadcast may take this many times the threshold once it is unpacked.
+UNPACKED_ALLOWANCE = 4
+
+# Intermediate tables, known by their paths, are packed by Snappy alone, at best to this ratio.
+SAVED_TABLE = "/shelfmate/scratch-"
+SNAPPY_RATIO = 22
 
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -47,6 +58,21 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within the session's broadcast threshold."""
+    """Whether the table is within the session's broadcast threshold, and not far over it unpacked.
+
+    Spark estimates from compressed bytes. Where those leave a doubt, the rows are measured.
+    """
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate > threshold:
+        return False
+    limit = UNPACKED_ALLOWANCE * threshold
+    if estimate * SNAPPY_RATIO <= limit and all(SAVED_TABLE in f for f in table.inputFiles()):
+        return True
+    return _unpacked_bytes(table) <= limit
+
+
+def _unpacked_bytes(table: DataFrame) -> int:
+    varying = (f.name for f in table.schema if not isinstance(f.dataType, FIXED_WIDTH))
+    lengths = (F.zeroifnull(F.octet_length(F.col(f"`{name}`").cast("string"))) for name in varying)
+    return table.agg(F.sum(sum(lengths, F.lit(8 * len(table.columns))))).first()[0] or 0

@@ -114,7 +114,7 @@ def _save_at(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
 
 def _write(rows: DataFrame, path: str) -> None:
     # Dictionaries would shrink millions of repeated ids enough to pass for a broadcastable table.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="snappy")
 
 
 def _adopt(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:

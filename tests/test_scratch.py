@@ -33,6 +33,17 @@ def test_a_scope_removes_its_own_tables_even_after_a_failure(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_saved_result_outlives_the_tables_behind_it(spark):
+    behind = []
+
+    def compute():
+        step = scratch.save(spark.range(1))
+        behind.append(folder_of(step))
+        return step.selectExpr("id + 1 AS id")
+
+    assert scratch.save_result(spark, compute).first().id == 1 and not behind[0].exists()
+
+
 def test_a_loop_keeps_only_its_newest_state(spark):
     state = scratch.LoopState()
     first = state.save(spark.range(1))
