@@ -1,8 +1,8 @@
-"""Folder listings and small marker files, through the session's Hadoop file systems."""
+"""Folder listings, small marker files and swaps, through the session's Hadoop file systems."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -36,6 +36,39 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob."""
+    file_system, location = resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def fixed_number(spark: SparkSession, folder: str, proposed: int) -> int:
+    """The number recorded in a folder. If there is none yet, `proposed` is recorded for good."""
+    if not (recorded := list_names(spark, folder)):
+        write_marker(spark, f"{folder}/{proposed}")
+    return int(recorded[0]) if recorded else proposed
+
+
+def replace(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Have `write` fill `<folder>_incoming`, and only then rename that to `folder`.
+
+    What was there stays as the next numbered version under `<folder>_previous`.
+    """
+    write(f"{folder}_incoming")
+    write_marker(spark, f"{folder}_incoming/_ready")
+    finish_replacing(spark, folder)
+
+
+def finish_replacing(spark: SparkSession, folder: str) -> None:
+    """Do the renames of a `replace` that was stopped after writing, if there was one."""
+    if not exists(spark, f"{folder}_incoming/_ready"):
+        return
+    if exists(spark, folder):
+        versions = [int(name) for name in list_names(spark, f"{folder}_previous") if name.isdigit()]
+        _rename(spark, folder, f"{folder}_previous/{max(versions, default=0) + 1}")
+    _rename(spark, f"{folder}_incoming", folder)
+
+
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether the path is the folder itself or lies anywhere below it."""
 
@@ -46,6 +79,13 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     return qualified(path).startswith(qualified(folder))
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(resolve(spark, source)[1], location):
+        raise OSError(f"Could not rename {source} to {target}.")
+
+
 def _entries(spark: SparkSession, folder: str) -> Sequence[JavaObject]:
     file_system, location = resolve(spark, folder)
     return file_system.listStatus(location) if file_system.exists(location) else []

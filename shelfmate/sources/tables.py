@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmate.sources import scratch
 
@@ -42,6 +43,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A short name for these rows, repeats included, that does not depend on their order."""
+    # Hashing skips nulls, which would let a value move between two columns unnoticed.
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(38,0)")
+    count, total = rows.agg(F.count("*"), F.sum(hashed)).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
 def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
     """Where a job writes: the caller's path, or else a new folder in the shared folder."""
     return output or scratch.new_folder(spark, label)
