@@ -66,11 +66,6 @@ def split_at(ratings: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame
     return ratings.where(earlier), ratings.where(~earlier)
 
 
-def last_arrival(ratings: DataFrame) -> int | None:
-    """When the newest row was received, in microseconds since 1970; None without rows."""
-    return ratings.agg(F.max(F.unix_micros("received_at"))).first()[0]
-
-
 def interactions(ratings: DataFrame) -> DataFrame:
     """Who rated what, repeats kept: all that the model learns from."""
     return usable(ratings).select("user_id", "item_id")

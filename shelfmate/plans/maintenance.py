@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfmate.operators.model import fit_tallies
 from shelfmate.operators.ordering import value_ranges
 from shelfmate.operators.ranking import top_unseen
-from shelfmate.operators.ratings import last_arrival, split_at, tally
+from shelfmate.operators.ratings import split_at, tally
 from shelfmate.plans.periods import REFRESH_START
 from shelfmate.sources import scratch
 from shelfmate.sources.tables import output_folder, read_table
@@ -74,7 +74,7 @@ def publish_recommendation_changes(
     if not served.releases():
         earlier, _ = split_at(log, cutoff)
         publish("initial", earlier)
-    return publish(f"through-{last_arrival(log)}", log)
+    return publish("refresh", log)
 
 
 def backfill_monthly_models(

@@ -2,32 +2,41 @@
 
 A batch writes only the rows it changes, into folders of its own, and then a marker:
 
-    <path>/<table>/part=00000007/          the rows of batch 7
-    <path>/<table>/part=00000015-merged/   the whole table up to batch 15
-    <path>/_applied/00000007-<label>       batch 7 is complete
+    <path>/<table>/part=00000007/bucket=3/            the rows of batch 7 with keys in bucket 3
+    <path>/<table>/part=00000000-00000015/bucket=3/   those of batches 0 to 15, merged
+    <path>/_applied/00000007-<label>                  batch 7 is complete
 
 Readers see marked batches only and merge their rows, so a stop at any point leaves the tables as
-they were. In a table that has a merged folder, the older folders are needed only to look up what
-a batch changed; expiring them is left to the operator. A path takes one writer at a time.
+they were. Files are sorted by key, so finding or erasing a few keys touches only their buckets,
+and only some pages of those. A path takes one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmate.operators.joins import Lookup, lookup
 from shelfmate.operators.ordering import top_k
+from shelfmate.session import parallelism
 from shelfmate.sources import folders, scratch
 
-# Tables are rewritten in merged form after this many batches, which bounds the cost of reading.
+# This many parts of equal length are merged into one. So the parts to read, and the times that a
+# row is written again, both grow only with the logarithm of the number of batches.
 MERGE_EVERY = 16
 
+# New tables get a bucket per shuffle partition, but at least this many.
+LEAST_BUCKETS = 16
+
+# Up to this many keys are handed to the Parquet reader as a filter. More are looked up by a join.
+MAX_PUSHED_KEYS = 500
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -35,16 +44,20 @@ Merge = Callable[[DataFrame], DataFrame]
 class Table:
     """A table's columns, and how rows from several batches become its current rows.
 
-    `merge` also sees each row's `batch` number. Without it, the table only ever grows.
+    `merge` also sees each row's `batch` number, and is applied again to its own results. Without
+    it, the table only ever grows. Merged rows that fail the condition `live` stand for deletions.
+    A table can be searched and purged by its `key` column.
     """
 
     schema: str
     merge: Merge | None = None
+    key: str | None = None
+    live: str = "true"
 
 
 def summed(keys: Sequence[str], count: str) -> Merge:
     """Batches hold differences of a count. Keys that come to zero disappear."""
-    return lambda rows: rows.groupBy(*keys).agg(F.sum(count).alias(count)).where(F.col(count) > 0)
+    return lambda rows: rows.groupBy(*keys).agg(F.sum(count).alias(count)).where(F.col(count) != 0)
 
 
 def newest(keys: Sequence[str], version: Sequence[str] = ("batch",)) -> Merge:
@@ -69,7 +82,7 @@ class BatchTables:
     def apply(self, label: str, changes: Callable[[], Mapping[str, DataFrame]]) -> bool:
         """Add a batch, unless one with this label is there already. Returns whether it was added.
 
-        `changes` gives the new rows of every table, and may read the tables as they stand.
+        `changes` gives the new rows of the tables that have any, and may read them as they stand.
         """
         applied = self._applied()
         if label in applied:
@@ -79,20 +92,27 @@ class BatchTables:
         with scratch.scope(self.spark):
             rows = changes()
             for name in self.tables:
-                self._write(name, part, rows[name], number)
+                self._write(name, part, rows.get(name) or self._scan(name, []), number)
         folders.write_marker(self.spark, f"{self.path}/_applied/{part}-{quote(label, safe='')}")
         applied[label] = part
-        if len(self._live_parts()) >= MERGE_EVERY:
-            self._merge_through(number)
+        self._merge_through(number)
         return True
 
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
-        """A table's current rows. `only` picks out some distinct keys before rows are merged."""
-        merge = self.tables[name].merge
-        rows = self._scan(name, self._live_parts() if merge else self._batch_parts())
-        if only is not None:
-            rows = lookup(rows, only, only.columns, "semi")
-        return (merge(rows) if merge else rows).select(*self._columns(name))
+        """A table's current rows, or those whose key is in the one distinct column of `only`."""
+        table = self.tables[name]
+        if only is None:
+            rows = self._scan(name, self._live_parts(name))
+        else:
+            keys = scratch.save(only.withColumn("bucket", self._bucket(name)))
+            few = keys.take(MAX_PUSHED_KEYS + 1)
+            rows = self._scan(name, self._live_parts(name), _distinct(keys, "bucket"))
+            if len(few) <= MAX_PUSHED_KEYS:
+                rows = rows.where(F.col(table.key).isin([key for key, _ in few]))
+            else:
+                rows = lookup(rows, keys.drop("bucket"), [table.key], "semi")
+        merged = table.merge(rows) if table.merge else rows
+        return merged.where(table.live).select(*self._fields(name).names)
 
     def labels(self) -> list[str]:
         """The labels of all batches, oldest first."""
@@ -101,33 +121,66 @@ class BatchTables:
     def read_batches(self, name: str, labels: Collection[str]) -> DataFrame:
         """The rows, unmerged, that the batches with these labels wrote to a table."""
         parts = [part for label, part in self._applied().items() if label in labels]
-        return self._scan(name, parts).drop("batch")
+        return self._scan(name, parts).select(*self._fields(name).names)
+
+    def superseded(self) -> list[str]:
+        """The folders whose rows have been merged into others, and that can be expired.
+
+        Only `read_batches` still needs them, to show what those batches changed.
+        """
+        return [
+            self._folder(name, part)
+            for name in self.tables
+            for part in sorted(self._stored_parts(name) - set(self._live_parts(name)))
+            if int(part[-8:]) < len(self._applied())
+        ]
 
     def purge(self, name: str, keys: DataFrame) -> None:
-        """Rewrite every folder of a table, old ones too, that holds any of these distinct keys."""
-        root = f"{self.path}/{name}"
-        if not folders.exists(self.spark, root):
-            return
-        schema = f"{self.tables[name].schema}, batch bigint, part string"
-        stored = self.spark.read.schema(schema).parquet(root)
+        """Rewrite every bucket of a table, old ones too, that holds any of these saved keys."""
+        buckets = _distinct(keys, self._bucket(name))
+        stored = self._scan(name, self._stored_parts(name), buckets)
         by_key = Lookup.of(stored, keys.columns)
-        affected = _parts_of(by_key.join(stored, keys, "semi"))
-        if not affected:
+        marked = by_key.join(stored, keys.withColumn("erased", F.lit(True)), "left")
+        affected = scratch.save(
+            marked.groupBy("part", "bucket")
+            .agg(F.count("erased").alias("n_erased"), F.count("*").alias("n_rows"))
+            .where(F.col("n_erased") > 0)
+        )
+        if affected.isEmpty():
             return
-        kept = by_key.join(stored.where(F.col("part").isin(*affected)), keys, "anti")
-        emptied = affected - _parts_of(kept)
         # A dynamic overwrite swaps a folder only once its new files are complete, but it does not
         # touch a folder for which there are none.
-        kept.write.option("partitionOverwriteMode", "dynamic").parquet(root, "overwrite", "part")
-        for part in sorted(emptied):
-            self._scan(name, []).write.parquet(self._folder(name, part), "overwrite")
+        kept = marked.where(F.isnull("erased")).join(affected, ["part", "bucket"], "semi")
+        writer = self._sorted(name, kept.drop("erased"), "part", "bucket").write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            f"{self.path}/{name}", "overwrite", ["part", "bucket"]
+        )
+        emptied = affected.where("n_erased = n_rows").groupBy("part").agg(F.collect_list("bucket"))
+        for part, part_buckets in sorted(emptied.collect()):
+            self._empty(name, part, part_buckets)
+
+    def _empty(self, name: str, part: str, buckets: Sequence[int]) -> None:
+        folder, nothing = self._folder(name, part), self._scan(name, [])
+        if sum("=" in entry for entry in folders.list_names(self.spark, folder)) == len(buckets):
+            self._write(name, part, nothing, 0)
+            return
+        for bucket in buckets:
+            nothing.drop("part", "bucket").write.parquet(f"{folder}/bucket={bucket}", "overwrite")
 
     def _merge_through(self, number: int) -> None:
-        part = f"{number:08d}-merged"
+        """Merge the last batches, as many as the largest power of MERGE_EVERY that ends here."""
+        length = 1
+        while (number + 1) % (length * MERGE_EVERY) == 0:
+            length *= MERGE_EVERY
+        if length == 1:
+            return
+        first = f"{number + 1 - length:08d}"
+        merged = f"{first}-{number:08d}"
         for name, table in self.tables.items():
             if table.merge:
-                self._write(name, part, self.read(name), number)
-        folders.write_marker(self.spark, f"{self.path}/_merged/{part}")
+                parts = [part for part in self._live_parts(name) if part >= first]
+                self._write(name, merged, table.merge(self._scan(name, parts)), number)
+        folders.write_marker(self.spark, f"{self.path}/_merged/{merged}")
 
     def _applied(self) -> dict[str, str]:
         """Each batch's label with its part, oldest first. Markers are only ever added."""
@@ -137,30 +190,64 @@ class BatchTables:
             self._known = {unquote(label): part for part, label in markers}
         return self._known
 
-    def _batch_parts(self) -> list[str]:
-        return list(self._applied().values())
-
-    def _live_parts(self) -> list[str]:
-        merged = folders.list_names(self.spark, f"{self.path}/_merged")[-1:]
-        return merged + [part for part in self._batch_parts() if not merged or part > merged[0]]
-
-    def _columns(self, name: str) -> list[str]:
-        return StructType.fromDDL(self.tables[name].schema).names
+    def _live_parts(self, name: str) -> list[str]:
+        """The fewest parts that cover every batch once."""
+        if not self.tables[name].merge:
+            return list(self._applied().values())
+        merged = folders.list_names(self.spark, f"{self.path}/_merged")
+        longest_from = {int(part[:8]): part for part in merged}
+        parts, number, n_batches = [], 0, len(self._applied())
+        while number < n_batches:
+            parts.append(longest_from.get(number, f"{number:08d}"))
+            number = int(parts[-1][-8:]) + 1
+        return parts
+
+    def _stored_parts(self, name: str) -> set[str]:
+        entries = folders.list_names(self.spark, f"{self.path}/{name}")
+        return {entry.removeprefix("part=") for entry in entries if entry.startswith("part=")}
+
+    @cached_property
+    def _n_buckets(self) -> int:
+        proposed = max(LEAST_BUCKETS, parallelism(self.spark))
+        return folders.fixed_number(self.spark, f"{self.path}/_buckets", proposed)
+
+    def _bucket(self, name: str) -> Column:
+        key = self._fields(name)[self.tables[name].key]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), self._n_buckets)
+
+    def _fields(self, name: str) -> StructType:
+        return StructType.fromDDL(self.tables[name].schema)
 
     def _folder(self, name: str, part: str) -> str:
         return f"{self.path}/{name}/part={part}"
 
-    def _scan(self, name: str, parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromDDL(f"{self.tables[name].schema}, batch bigint")
-        if not parts:
+    def _scan(
+        self, name: str, parts: Iterable[str], buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows of some parts. Given few enough `buckets`, the others are not even listed."""
+        paths = [self._folder(name, part) for part in parts]
+        if buckets is not None and 2 * len(buckets) <= self._n_buckets:
+            chosen = (f"{path}/bucket={{{','.join(map(str, buckets))}}}" for path in paths)
+            paths = [pattern for pattern in chosen if folders.any_match(self.spark, pattern)]
+        schema = f"{self.tables[name].schema}, batch bigint, part string, bucket bigint"
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(self._folder(name, p) for p in parts))
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{name}")
+        return reader.parquet(*paths)
+
+    def _sorted(self, name: str, rows: DataFrame, *folder: str) -> DataFrame:
+        """Few, sorted files per folder. Rebalancing still splits the bucket of a very large key."""
+        return rows.hint("rebalance", *folder).sortWithinPartitions(*folder, self.tables[name].key)
 
     def _write(self, name: str, part: str, rows: DataFrame, number: int) -> None:
-        typed = rows.select(*self._columns(name)).to(StructType.fromDDL(self.tables[name].schema))
-        numbered = typed.withColumn("batch", F.lit(number).cast("long"))
-        numbered.write.parquet(self._folder(name, part), "overwrite")
+        fields, batch = self._fields(name), F.lit(number).cast("long")
+        typed = rows.select(*fields.names).to(fields).withColumn("batch", batch)
+        writer = typed.write
+        if self.tables[name].key:
+            placed = self._sorted(name, typed.withColumn("bucket", self._bucket(name)), "bucket")
+            writer = placed.write.partitionBy("bucket").option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(name, part), "overwrite")
 
 
-def _parts_of(rows: DataFrame) -> set[str]:
-    return {row.part for row in rows.select("part").distinct().collect()}
+def _distinct(rows: DataFrame, column: Column | str) -> list:
+    return [value for (value,) in rows.select(column).distinct().collect()]

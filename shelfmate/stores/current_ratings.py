@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.operators.ratings import PAIR, usable
-from shelfmate.sources.tables import SCHEMAS
+from shelfmate.sources.tables import SCHEMAS, content_digest
 from shelfmate.stores.batches import BatchTables, Table, newest
 
+# Any change is later than any row of the rating log, whose own times only compare with each other.
 _latest_rating = newest(PAIR, ["rated_at", "rating_id"])
 _latest_change = newest(PAIR, ["changed_at", "change_id"])
 
 TABLES = {
     "ratings": Table(
-        "user_id bigint, item_id bigint, rating double, change_id bigint, changed_at timestamp",
-        _latest_change,
+        "user_id bigint, item_id bigint, rating double, change_id bigint, changed_at timestamp,"
+        " rating_id bigint, rated_at timestamp",
+        newest(PAIR, ["changed_at", "change_id", "rated_at", "rating_id"]),
     ),
     "quarantine": Table(f"{SCHEMAS['rating_changes']}, reason string", newest(["change_id"])),
 }
@@ -32,16 +34,13 @@ class CurrentRatings:
         self._tables = BatchTables(spark, path, TABLES)
 
     def start_from(self, ratings: DataFrame) -> bool:
-        """Store each pair's latest rating from a rating log, once. Any change overrides these."""
-        start = _latest_rating(usable(ratings).select(*PAIR, "rating", "rated_at", "rating_id"))
-        rows = {
-            "ratings": start.withColumns({"change_id": F.lit(None), "changed_at": F.lit(None)}),
-            "quarantine": self.quarantined().limit(0),
-        }
-        return self._tables.apply("start", lambda: rows)
+        """Store each pair's latest rating from a log, unless this very log was stored before."""
+        log = usable(ratings).select(*PAIR, "rating", "rated_at", "rating_id")
+        rows = {"ratings": _without(_latest_rating(log), "change_id", "changed_at")}
+        return self._tables.apply(f"log-{content_digest(log)}", lambda: rows)
 
     def merge(self, label: str, changes: DataFrame) -> bool:
-        """Apply a batch of changes and set the invalid ones aside."""
+        """Apply changes and set the invalid ones aside, unless both they and the label repeat."""
         kind = F.col("change_kind")
         reason = (
             F.when(F.isnull("user_id") | F.isnull("item_id"), "missing_id")
@@ -52,16 +51,23 @@ class CurrentRatings:
         judged = changes.withColumn("reason", reason)
         valid = judged.where(F.isnull("reason"))
         new_rating = F.when(kind == "upsert", F.col("rating"))
+        winners = _latest_change(valid.withColumn("rating", new_rating))
         rows = {
-            "ratings": _latest_change(valid.withColumn("rating", new_rating)),
+            "ratings": _without(winners, "rating_id", "rated_at"),
             "quarantine": judged.where(F.isnotnull("reason")),
         }
-        return self._tables.apply(f"changes-{label}", lambda: rows)
+        return self._tables.apply(f"changes-{label}-{content_digest(changes)}", lambda: rows)
 
     def read(self) -> DataFrame:
         """(user_id, item_id, rating, change_id), with no change_id for an untouched pair."""
-        return self._tables.read("ratings").where(F.isnotnull("rating")).drop("changed_at")
+        present = self._tables.read("ratings").where(F.isnotnull("rating"))
+        return present.select(*PAIR, "rating", "change_id")
 
     def quarantined(self) -> DataFrame:
         """The invalid changes, each once, with the `reason`."""
         return self._tables.read("quarantine")
+
+
+def _without(rows: DataFrame, *names: str) -> DataFrame:
+    """Add these columns as nulls."""
+    return rows.withColumns(dict.fromkeys(names, F.lit(None)))

@@ -5,21 +5,22 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.functions.dates import EPOCH, microseconds
 from shelfmate.functions.numeric import whole_quotient
 from shelfmate.operators.joins import Lookup, pair_join
 from shelfmate.operators.model import mirrored, row_totals, weigh
-from shelfmate.operators.ratings import last_arrival, usable
+from shelfmate.operators.ratings import usable
 from shelfmate.sources import scratch
 from shelfmate.stores.batches import BatchTables, Table, summed
 
 RATING = ["user_id", "item_id", "rating"]
 CELL = ["item_a", "item_b"]
 
-# A batch taken from a rating log is labelled with this and the time of its last arrival.
+# A batch taken from a rating log is labelled with this, the time of the last arrival so far and
+# the number of rows taken so far.
 LOG_LABEL = "received-through:"
 
 
@@ -33,25 +34,36 @@ class ModelStore:
     def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint") -> None:
         rating_schema = f"user_id {id_type}, item_id {id_type}, rating double, n_rows bigint"
         count_schema = f"item_a {id_type}, item_b {id_type}, co_count bigint"
+        total_schema = f"item_a {id_type}, row_total bigint"
         tables = {
-            "ratings": Table(rating_schema, summed(RATING, "n_rows")),
-            "counts": Table(count_schema, summed(CELL, "co_count")),
-            "totals": Table(f"item_a {id_type}, row_total bigint", summed(["item_a"], "row_total")),
+            "ratings": Table(rating_schema, summed(RATING, "n_rows"), "user_id", "n_rows > 0"),
+            "counts": Table(count_schema, summed(CELL, "co_count"), "item_a"),
+            "totals": Table(total_schema, summed(["item_a"], "row_total"), "item_a"),
+            "taken": Table("rating_id bigint, received_at timestamp, n_rows bigint"),
         }
         self.spark = spark
         self._tables = BatchTables(spark, path, tables)
 
     def add(self, label: str, ratings: DataFrame) -> bool:
         """Merge a batch of ratings in. A label that was used before changes nothing."""
-        added = usable(ratings).groupBy(*RATING).agg(F.count("*").alias("n_rows"))
-        return self._tables.apply(label, lambda: self._differences(scratch.save(added)))
+        counted = ratings.withColumn("n_rows", F.lit(1))
+        return self._tables.apply(label, lambda: self._additions(counted))
 
     def catch_up(self, log: DataFrame) -> bool:
-        """Merge in what a rating log has received since the last catch-up, if anything."""
-        if marks := self._log_marks():
-            log = log.where(F.col("received_at") > F.timestamp_micros(F.lit(max(marks.values()))))
-        newest = last_arrival(log)
-        return newest is not None and self.add(f"{LOG_LABEL}{newest}", log)
+        """Merge in the rows of a rating log that no catch-up has taken yet, if there are any.
+
+        Usually they arrived no earlier than the last row taken, and only that end of the log is
+        read. If the log has grown by more, all of it is compared with the record of taken rows.
+        """
+        mark, n_taken = max(self._log_marks().values(), default=(None, 0))
+        since = F.col("received_at") >= F.timestamp_micros(F.lit(mark)) if n_taken else F.lit(True)
+        fresh, n_fresh, newest = self._not_taken(log, since)
+        if n_taken and n_taken + n_fresh < log.count():
+            fresh, n_fresh, newest = self._not_taken(log, F.lit(True))
+        if not n_fresh:
+            return False
+        label = f"{LOG_LABEL}{max(mark, newest) if n_taken else newest}:{n_taken + n_fresh}"
+        return self._tables.apply(label, lambda: self._additions(fresh) | {"taken": fresh})
 
     def erase(self, users: DataFrame) -> str:
         """Take users out of the model and delete their ratings from every stored file.
@@ -84,13 +96,19 @@ class ModelStore:
     def added_since(self, instant: datetime) -> DataFrame:
         """(item_a, item_b, added) by the catch-ups that reached this instant or went beyond it."""
         since = microseconds(instant - EPOCH)
-        return self._added_by([label for label, mark in self._log_marks().items() if mark >= since])
+        marks = self._log_marks()
+        return self._added_by([label for label, (mark, _) in marks.items() if mark >= since])
+
+    def superseded(self) -> list[str]:
+        """The folders that the model no longer needs, which can be expired."""
+        return self._tables.superseded()
 
     def effect_of_last(self, label: str) -> DataFrame:
         """The cells that the latest change altered: old_count, new_count and new_total."""
         added = self._added_by([label])
-        cells = added.join(self.counts(), CELL, "left")
-        totals = self._tables.read("totals")
+        candidates = added.select("item_a").distinct()
+        cells = added.join(self._tables.read("counts", only=candidates), CELL, "left")
+        totals = self._tables.read("totals", only=candidates)
         new_count = F.zeroifnull("co_count")
         with_totals = Lookup.of(added, ["item_a"]).join(cells, totals, "left")
         return with_totals.select(
@@ -100,9 +118,25 @@ class ModelStore:
             F.zeroifnull("row_total").alias("new_total"),
         )
 
-    def _log_marks(self) -> dict[str, int]:
+    def _log_marks(self) -> dict[str, tuple[int, ...]]:
         labels = (label for label in self._tables.labels() if label.startswith(LOG_LABEL))
-        return {label: int(label.removeprefix(LOG_LABEL)) for label in labels}
+        return {label: tuple(map(int, label.split(":")[1:])) for label in labels}
+
+    def _not_taken(self, log: DataFrame, among: Column) -> tuple[DataFrame, int, int | None]:
+        """Saved log rows with the `n_rows` copies still to take, their sum and the last arrival."""
+        copies = log.where(among).groupBy("rating_id", "received_at", *RATING).count()
+        taken = self._tables.read("taken").where(among).groupBy("rating_id")
+        fresh = scratch.save(
+            copies.join(taken.agg(F.sum("n_rows").alias("n_taken")), "rating_id", "left")
+            .withColumn("n_rows", F.col("count") - F.zeroifnull("n_taken"))
+            .where(F.col("n_rows") > 0)
+        )
+        extent = fresh.agg(F.zeroifnull(F.sum("n_rows")), F.max(F.unix_micros("received_at")))
+        return fresh, *extent.first()
+
+    def _additions(self, counted: DataFrame) -> dict[str, DataFrame]:
+        added = usable(counted).groupBy(*RATING).agg(F.sum("n_rows").alias("n_rows"))
+        return self._differences(scratch.save(added))
 
     def _added_by(self, labels: list[str]) -> DataFrame:
         differences = self._tables.read_batches("counts", labels)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ class MonthlyModels:
         self.path = path
         self.months_covered = months_covered
 
-    def backfill(self, ratings: DataFrame, months_at_once: int = 12) -> list[date]:
+    def backfill(self, ratings: DataFrame, months_at_once: int = 3) -> list[date]:
         """Build the months that have ratings but no finished model, and return them.
 
         Months built together share one scan of the ratings; a stop loses at most one such group.
@@ -41,8 +41,11 @@ class MonthlyModels:
     def build(self, ratings: DataFrame, months: Sequence[date]) -> None:
         """Fit the models of these months, given by their first days, and replace only those."""
         months_later = F.explode(F.sequence(F.lit(0), F.lit(self.months_covered - 1)))
+        start = _month_start(min(months), 1 - self.months_covered)
+        end = _month_start(max(months), 1)
         covered = (
-            ratings.withColumn("months_later", months_later)
+            ratings.where((F.col("rated_at") >= F.lit(start)) & (F.col("rated_at") < F.lit(end)))
+            .withColumn("months_later", months_later)
             .withColumn("model_month", F.add_months(utc_month("rated_at"), "months_later"))
             .where(F.col("model_month").isin(*months))
         )
@@ -64,3 +67,8 @@ class MonthlyModels:
             return self.spark.createDataFrame([], SCHEMA)
         table = self.spark.read.schema(SCHEMA).parquet(self.path)
         return table.where(F.col("model_month").isin(*months)).select("model_month", *MODEL_COLUMNS)
+
+
+def _month_start(month: date, months_later: int) -> datetime:
+    years, place = divmod(month.month - 1 + months_later, 12)
+    return datetime(month.year + years, place + 1, 1, tzinfo=timezone.utc)

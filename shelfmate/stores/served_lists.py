@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.operators.ratings import PAIR
+from shelfmate.sources import scratch
 from shelfmate.stores.batches import BatchTables, Table, newest
 
 TABLES = {
     "entries": Table(
         "user_id bigint, item_id bigint, action string, old_rank int, new_rank int",
-        lambda rows: newest(PAIR)(rows).where(F.isnotnull("new_rank")),
+        newest(PAIR),
+        live="new_rank IS NOT NULL",
     )
 }
 
@@ -35,9 +37,16 @@ class ServedLists:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._tables = BatchTables(spark, path, TABLES)
 
-    def publish(self, release: str, lists: DataFrame) -> DataFrame:
-        """Make the table equal to these lists and return the changes that it took."""
-        self.merge(release, list_changes(self.read(), lists))
+    def publish(self, name: str, lists: DataFrame) -> DataFrame:
+        """Make the table equal to these lists and return the changes that it took.
+
+        If there are any, they become a release, which is called by the name and its own number.
+        """
+        release = f"{name}-{len(self.releases())}"
+        with scratch.scope(lists.sparkSession):
+            changes = scratch.save(list_changes(self.read(), lists))
+            if not changes.isEmpty():
+                self.merge(release, changes)
         return self._tables.read_batches("entries", [release])
 
     def merge(self, release: str, changes: DataFrame) -> bool:

@@ -29,8 +29,9 @@ class VisitorLists(StreamingJob):
         self.model = model
         self.k = k
         entries = "array<struct<rank: int, item_id: bigint, score: double>>"
+        tally = "user_id bigint, item_id bigint, rating_sum double"
         tables = {
-            "tallies": Table("user_id bigint, item_id bigint, rating_sum double", newest(PAIR)),
+            "tallies": Table(tally, newest(PAIR), key="user_id"),
             "lists": Table(f"user_id bigint, entries {entries}", newest(["user_id"])),
         }
         self._tables = BatchTables(spark, path, tables)

@@ -1,12 +1,17 @@
 """Stored tables under replays, stops and late changes."""
 
+import shutil
 from datetime import date, timedelta
+from functools import wraps
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmate import fit
+from shelfmate.plans import maintenance
+from shelfmate.sources.scratch import new_folder
 from shelfmate.sources.tables import SCHEMAS
 from shelfmate.stores import batches
 from shelfmate.stores.batches import BatchTables, Table, summed
@@ -14,7 +19,7 @@ from shelfmate.stores.current_ratings import CurrentRatings
 from shelfmate.stores.model_store import ModelStore
 from shelfmate.stores.monthly_models import MonthlyModels
 from shelfmate.stores.served_lists import ServedLists
-from tests import worked_example
+from tests import awkward_shop, worked_example
 from tests.awkward_shop import NEW_YEAR
 from tests.comparing import assert_rows, assert_same, frame
 
@@ -153,3 +158,77 @@ def test_months_are_built_once_and_rebuilt_one_at_a_time(spark, tmp_path):
     models.build(ratings.union(ratings), [april])
     assert files_under(tmp_path / f"model_month={january}") == first_files
     assert_rows(models.read(), [(january, 7, 7, 1, 1, 1.0), (april, 8, 8, 4, 4, 1.0)])
+
+
+def test_a_row_that_lands_late_with_an_early_arrival_time_is_still_taken(spark, tmp_path):
+    log = [(1, 1, 7, 1.0, None, day(5)), (2, 1, 8, 1.0, None, day(1))]
+    store = ModelStore(spark, str(tmp_path))
+    assert all(store.catch_up(frame(spark, SCHEMAS["ratings"], log[:n])) for n in (1, 2))
+    assert store.counts().count() == 4
+
+
+def test_one_users_batch_reads_and_their_erasure_rewrites_one_bucket(spark, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    store.add("all", spark.range(300).selectExpr("id user_id", "id % 3 item_id", "1D rating"))
+    files = list((tmp_path / "ratings").rglob("*.parquet"))
+    others = [file for file in files if 7 not in pq.read_table(file)["user_id"].to_pylist()]
+    assert len(others) == len(files) - 1 >= 15
+    # These files are corrupted on purpose, so that reading any of them would fail.
+    for file in others:
+        file.write_bytes(b"unreadable")
+
+    store.add("one", frame(spark, SCHEMAS["visitor_ratings"], [(7, 9, 1.0)]))
+    assert_rows(store.counts().where("item_a = 9"), [(9, 1, 1), (9, 9, 1)])
+    store.erase(frame(spark, "user_id bigint", [(7,)]))
+    assert_rows(store.counts(), [(0, 0, 100), (1, 1, 99), (2, 2, 100)])
+    assert all(file.read_bytes() == b"unreadable" for file in others)
+
+
+def test_merges_leave_older_parts_alone_and_superseded_folders_can_go(counters, monkeypatch):
+    monkeypatch.setattr(batches, "MERGE_EVERY", 2)
+    for number, change in enumerate([5, 1, 1, 1, -3, -4, 1]):
+        add(counters, str(number), ("a", change))
+    for folder in counters.superseded():
+        shutil.rmtree(folder)
+    left = sorted(folder.name for folder in Path(counters.path, "sums").iterdir())
+    assert left == ["part=00000000-00000003", "part=00000004-00000005", "part=00000006"]
+    assert_rows(counters.read("sums"), [("a", 2)])
+    assert counters.read("log").count() == 7
+
+
+@pytest.fixture(scope="module")
+def growing_shop(tmp_path_factory):
+    """A shop before and after it gained rows that tie with, repeat or fall between earlier ones."""
+    ratings = [(n, n // 2, 7 + n % 2, 1.0, None, day(330 + 10 * n)) for n in range(3)]
+    changes = [(n, "upsert", n, 7, 2.0, day(400)) for n in (1, 9)]
+    more_ratings = [*ratings, ratings[-1], (3, 2, 8, 1.0, None, ratings[-1][-1])]
+    more_changes = [*changes, (5, "upsert", 5, 7, 2.0, day(400))]
+    return [
+        awkward_shop.write(tmp_path_factory.mktemp("shop"), {"ratings": r, "rating_changes": c})
+        for r, c in [(ratings, changes), (more_ratings, more_changes)]
+    ]
+
+
+def rerun_equals_fresh_run(job, stored):
+    @wraps(job)
+    def check(spark, shops):
+        rerun, fresh = new_folder(spark, "rerun"), new_folder(spark, "fresh")
+        for shop, output in [(shops[0], rerun), (shops[1], rerun), (shops[1], fresh)]:
+            job(spark, shop, output)
+        assert_same(stored(spark, rerun), stored(spark, fresh))
+
+    return check
+
+
+STORED_TABLES = {
+    maintenance.merge_rating_changes: lambda *place: CurrentRatings(*place).read(),
+    maintenance.update_model_incrementally: lambda *place: ModelStore(*place).model(),
+    maintenance.erase_shoppers: lambda *place: ModelStore(*place).model(),
+    maintenance.publish_recommendation_changes: lambda *place: ServedLists(*place).read(),
+}
+
+
+@pytest.mark.parametrize("shop", ["growing_shop"])
+@pytest.mark.parametrize("check", [rerun_equals_fresh_run(*job) for job in STORED_TABLES.items()])
+def test_a_rerun_loses_no_new_row(check, shop, outcomes):
+    outcomes[check, shop].result()
