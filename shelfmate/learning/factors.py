@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmate.functions.columns import evaluated_once
 from shelfmate.functions.numeric import clamp, dot
 from shelfmate.learning.biases import PRIOR_RATINGS, fit_biases
-from shelfmate.learning.least_squares import hashed_vector, ridge_fit, total_outer_sum
+from shelfmate.learning.least_squares import (
+    hashed_vector,
+    outer_sum,
+    ridge_fit,
+    ridge_solution,
+    total_outer_sum,
+)
 from shelfmate.operators.joins import Lookup, lookup
 from shelfmate.operators.ratings import HIGHEST_RATING, LOWEST_RATING, tally
 from shelfmate.sources import scratch
@@ -78,29 +85,41 @@ class RatingFactors:
         stars = clamp(estimate, LOWEST_RATING, HIGHEST_RATING).alias("prediction")
         return with_sides(rows, self.users, self.items).select(*rows.columns, stars)
 
-    def fold_in(self, histories: DataFrame, key: str, others: DataFrame) -> DataFrame:
-        """Fit each `key`, user_id or item_id, to all its saved tallies, the `others` held fixed.
+    def evidence(self, tallies: DataFrame, key: str, others: DataFrame) -> DataFrame:
+        """What saved tallies tell about each `key`, user_id or item_id, given the `others`.
 
-        As in training, the offset explains what it can and the factors the rest.
+        `sums` adds up the outer products of (other's factors, unexplained rating, 1). Sums over
+        different ratings can be added, and are all that `fitted_to` needs.
         """
         other_key = "item_id" if key == "user_id" else "user_id"
         unexplained = F.col("rating_sum") / F.col("n_rows") - self.mean - F.zeroifnull("offset")
-        features = F.coalesce("factors", F.array_repeat(F.lit(0.0), self.rank))
-        rows = scratch.save(
-            lookup(histories, others, [other_key], "left").select(
-                key, other_key, "n_rows", unexplained.alias("gap"), features.alias("features")
-            )
-        )
-        offset = F.sum(F.col("n_rows") * F.col("gap")) / (F.sum("n_rows") + PRIOR_RATINGS)
-        penalty = PENALTY_PER_RATING * F.count("*")
+        factors = [F.zeroifnull(F.col("factors")[place]) for place in range(self.rank)]
+        terms = F.array(*(term * F.sqrt("n_rows") for term in [*factors, unexplained, F.lit(1)]))
+        found = lookup(tallies, others, [other_key], "left")
+        rows = found.select(key, evaluated_once(terms).alias("terms"))
+        return rows.groupBy(key).agg(outer_sum("terms", self.rank + 2).alias("sums"))
+
+    def fitted_to(self, evidence: DataFrame) -> DataFrame:
+        """Add n_ratings, offset and factors to rows with `sums`.
+
+        As in training, the offset explains what it can and the factors the rest.
+        """
+        rank, size = self.rank, self.rank + 2
+
+        def cell(row: int, column: int) -> str:
+            return f"sums[{row * size - row * (row + 1) // 2 + column}]"
+
+        def array(cells: Iterable[str]) -> Column:
+            return F.expr(f"array({', '.join(cells)})")
+
+        gap, one = rank, rank + 1
+        count = F.expr(cell(one, one))
+        outer = array(cell(i, j) for i in range(rank) for j in range(i, rank))
+        moments = array(f"{cell(i, gap)} - offset * {cell(i, one)}" for i in range(rank))
         return (
-            lookup(rows, rows.groupBy(key).agg(offset.alias("own_offset")), [key])
-            .groupBy(key)
-            .agg(
-                F.sum("n_rows").alias("n_ratings"),
-                F.max("own_offset").alias("offset"),
-                ridge_fit("features", "gap - own_offset", self.rank, penalty).alias("factors"),
-            )
+            evidence.withColumn("n_ratings", F.round(count).cast("long"))
+            .withColumn("offset", F.expr(cell(gap, one)) / (count + PRIOR_RATINGS))
+            .withColumn("factors", ridge_solution(outer, moments, rank, PENALTY_PER_RATING * count))
         )
 
 

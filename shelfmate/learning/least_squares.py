@@ -37,6 +37,14 @@ def ridge_fit(
 
     `background` is the `outer_sum` of further features, with target 0, that every group shares.
     """
+    sums = outer_sum(features, size), vector_sum(features, size, target)
+    return ridge_solution(*sums, size, penalty, background)
+
+
+def ridge_solution(
+    outer: Column, moment: Column, size: int, penalty: Column, background: np.ndarray | float = 0.0
+) -> Column:
+    """The w of `ridge_fit`, from the features' `outer_sum` and their `vector_sum` by target."""
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def solve(outer_sums: pa.Array, moments: pa.Array, penalties: pa.Array) -> pa.Array:
@@ -48,8 +56,7 @@ def ridge_fit(
         solved = np.linalg.solve(systems, moments.flatten().to_numpy().reshape(-1, size, 1))
         return pa.ListArray.from_arrays(np.arange(0, solved.size + 1, size), solved.ravel())
 
-    moments = vector_sum(features, size, target)
-    return solve(outer_sum(features, size), moments, penalty.cast("double"))
+    return solve(outer, moment, penalty.cast("double"))
 
 
 def hashed_vector(key: str, size: int, scale: float) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmate.functions.dates import microseconds, period_number
 from shelfmate.functions.numeric import whole_quotient
 from shelfmate.operators.ratings import usable
+from shelfmate.sources import folders
 from shelfmate.stores.batches import BatchTables, Table
 from shelfmate.streaming.inbox import first_deliveries
 from shelfmate.streaming.job import StreamingJob
@@ -22,13 +23,18 @@ SCHEMA = (
 
 
 class Conversions(StreamingJob):
-    """Records each rating that followed an impression of the same user and item in time."""
+    """Records each rating that followed an impression of the same user and item in time.
+
+    The impressions of one user, item and week are split over `salts` state keys, and each rating is
+    kept under all of them. A path keeps the number of salts that it was first started with.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, within: timedelta = timedelta(days=7)
+        self, spark: SparkSession, path: str, within: timedelta = timedelta(days=7), salts: int = 4
     ) -> None:
         super().__init__(spark, path)
         self.within = within
+        self.salts = salts
         self._tables = BatchTables(spark, path, {"matches": Table(SCHEMA)})
 
     def start(self, impressions: DataFrame, ratings: DataFrame, **trigger: Any) -> StreamingQuery:
@@ -37,12 +43,14 @@ class Conversions(StreamingJob):
         A match lies in the impression's period or the next. Joining on the period too spreads a
         shared account's rows over many keys, and keeps a new row from scanning all its history.
         """
+        salts = folders.fixed_number(self.spark, f"{self.path}/_salts", self.salts)
         shown_in = period_number("shown_at", self.within)
         shown = (
             impressions.select("impression_id", "user_id", "item_id", "shown_at")
             .dropna()
             .transform(first_deliveries, "impression_id")
             .withColumn("period", F.explode(F.array(shown_in, shown_in + 1)))
+            .withColumn("salt", F.pmod(F.hash("impression_id"), salts))
         )
         rated = (
             usable(ratings)
@@ -50,10 +58,11 @@ class Conversions(StreamingJob):
             .dropna()
             .transform(first_deliveries, "rating_id")
             .withColumn("period", period_number("rated_at", self.within))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         )
         delay = F.unix_micros("rated_at") - F.unix_micros("shown_at")
         matches = (
-            shown.join(rated, ["user_id", "item_id", "period"])
+            shown.join(rated, ["user_id", "item_id", "period", "salt"])
             .where(delay.between(0, microseconds(self.within)))
             .withColumn("delay_seconds", whole_quotient(delay, microseconds(timedelta(seconds=1))))
         )

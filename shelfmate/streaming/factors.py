@@ -9,22 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmate.functions.columns import evaluated_once
 from shelfmate.learning.biases import by_kind
 from shelfmate.learning.factors import MODEL_TABLES, RatingFactors
-from shelfmate.operators.joins import lookup
 from shelfmate.operators.ratings import PAIR, finite, merged_tallies, tally
 from shelfmate.sources import scratch
 from shelfmate.stores.batches import BatchTables, Table, newest
 from shelfmate.streaming.inbox import first_deliveries
 from shelfmate.streaming.job import StreamingJob
 
-# Parameters that rest on this many ratings would hardly move, and wait for the next training.
-SETTLED = 1_000
-
-_PARAMETERS = "n_ratings bigint, offset double, factors array<double>"
+_PARAMETERS = "n_ratings bigint, offset double, factors array<double>, sums array<double>"
 TABLES = {
-    "users": Table(f"user_id bigint, {_PARAMETERS}", newest(["user_id"])),
-    "items": Table(f"item_id bigint, {_PARAMETERS}", newest(["item_id"])),
+    "users": Table(f"user_id bigint, {_PARAMETERS}", newest(["user_id"]), key="user_id"),
+    "items": Table(f"item_id bigint, {_PARAMETERS}", newest(["item_id"]), key="item_id"),
     "tallies": Table(
         "user_id bigint, item_id bigint, n_rows bigint, rating_sum double", merged_tallies
     ),
@@ -32,10 +29,10 @@ TABLES = {
 
 
 class FreshFactors(StreamingJob):
-    """Fits the items and then the users of each batch again, to their whole histories.
+    """Fits the users and items of each batch again, new ones and bestsellers alike.
 
-    New users and items are learned the same way. Settled ones only count the new ratings, so a
-    bestseller's history is not worked through in every batch.
+    Each keeps the sums of its normal equations. A batch adds its own ratings to them and solves
+    again, so no history is read and a rating costs the same however many came before it.
     """
 
     def __init__(self, spark: SparkSession, path: str, trained: RatingFactors) -> None:
@@ -45,8 +42,7 @@ class FreshFactors(StreamingJob):
 
     def start(self, ratings: DataFrame, **trigger: Any) -> StreamingQuery:
         """Follow the ratings that came after the training. Each training needs its own path."""
-        trained = {name: getattr(self.trained, name) for name in MODEL_TABLES}
-        self._tables.apply("trained", lambda: trained)
+        self._tables.apply("trained", self._trained_tables)
         fresh = first_deliveries(finite(ratings).select("rating_id", *PAIR, "rating"), "rating_id")
         return self._run(fresh, "append", trigger)
 
@@ -55,32 +51,34 @@ class FreshFactors(StreamingJob):
 
     def model(self) -> RatingFactors:
         """The model as it stands, ready to predict."""
-        return replace(self.trained, **{name: self._tables.read(name) for name in MODEL_TABLES})
+        tables = {name: self._tables.read(name).drop("sums") for name in MODEL_TABLES}
+        return replace(self.trained, **tables)
 
     def read(self) -> DataFrame:
         """(kind, entity_id, n_ratings, offset, factors)."""
-        return by_kind(self._tables.read("users"), self._tables.read("items"))
+        return by_kind(self._tables.read("users"), self._tables.read("items")).drop("sums")
+
+    def _trained_tables(self) -> dict[str, DataFrame]:
+        model, tallies = self.trained, self.trained.tallies
+        return {
+            "users": model.users.join(model.evidence(tallies, "user_id", model.items), "user_id"),
+            "items": model.items.join(model.evidence(tallies, "item_id", model.users), "item_id"),
+            "tallies": tallies,
+        }
 
     def _changes(self, added: DataFrame) -> dict[str, DataFrame]:
-        settled, histories = self._touched(added, "items", "item_id")
-        raters = self._tables.read("users", only=histories.select("user_id").distinct())
-        items = scratch.save(self.trained.fold_in(histories, "item_id", raters).union(settled))
-
-        settled, histories = self._touched(added, "users", "user_id")
-        stored = self._tables.read("items", only=histories.select("item_id").distinct())
-        rated = stored.join(items, "item_id", "anti").union(items)
-        users = self.trained.fold_in(histories, "user_id", rated).union(settled)
-        return {"users": users, "items": items, "tallies": added}
-
-    def _touched(self, added: DataFrame, table: str, key: str) -> tuple[DataFrame, DataFrame]:
-        """New rows for the batch's settled users or items, and the histories of its others."""
-        counts = added.groupBy(key).agg(F.sum("n_rows").alias("n_added"))
-        stored = self._tables.read(table, only=counts.select(key))
-        touched = scratch.save(counts.join(stored, key, "left"))
-        is_settled = F.zeroifnull("n_ratings") >= SETTLED
-        n_ratings = (F.col("n_ratings") + F.col("n_added")).alias("n_ratings")
-        settled = touched.where(is_settled).select(key, n_ratings, "offset", "factors")
-        unsettled = touched.where(~is_settled).select(key)
-        earlier = self._tables.read("tallies", only=unsettled)
-        both = earlier.unionByName(lookup(added, unsettled, [key], "semi"))
-        return settled, scratch.save(merged_tallies(both))
+        """Items are fitted first, since more of them are known than of the users."""
+        stored = {
+            key: scratch.save(self._tables.read(name, only=added.select(key).distinct()))
+            for name, key in (("users", "user_id"), ("items", "item_id"))
+        }
+
+        def refit(key: str, others: DataFrame) -> DataFrame:
+            earlier = stored[key].select(key, F.col("sums").alias("earlier"))
+            both = self.trained.evidence(added, key, others.drop("sums")).join(earlier, key, "left")
+            sums = F.coalesce(F.zip_with("sums", "earlier", lambda new, old: new + old), "sums")
+            summed = both.select(key, evaluated_once(sums).alias("sums"))
+            return scratch.save(self.trained.fitted_to(summed))
+
+        items = refit("item_id", stored["user_id"])
+        return {"users": refit("user_id", items), "items": items, "tallies": added}

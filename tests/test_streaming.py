@@ -12,6 +12,7 @@ from shelfmate.learning.factors import RatingFactors
 from shelfmate.operators.profiles import item_summary
 from shelfmate.operators.ratings import delivered_once, finite, split_at
 from shelfmate.plans.periods import HOLDOUT_START, MIDYEAR
+from shelfmate.session import configured
 from shelfmate.sources import scratch
 from shelfmate.sources.tables import SCHEMAS, read_table
 from shelfmate.streaming.conversions import Conversions
@@ -148,3 +149,22 @@ def test_fresh_factors_predict_better_than_stale_ones(spark, medium_shop, tmp_pa
     assert error(job.model()) < 0.95 * error(stale)
     n_seen = delivered_once(seen).count()
     assert_rows(job.read().groupBy("kind").sum("n_ratings"), [("item", n_seen), ("user", n_seen)])
+
+
+def test_a_bestseller_moves_when_its_new_ratings_turn_bad(spark, deliver, path):
+    praise = [rating(n, n, 7, 5.0) for n in range(1_200)]
+    trained = RatingFactors.fit(frame(spark, SCHEMAS["ratings"], praise), iterations=0)
+    job = FreshFactors(spark, path, trained)
+    catch_up(job, deliver("ratings", *(rating(n, n, 7, 1.0) for n in range(1_200, 1_800))))
+    item = job.read().where("kind = 'item'").first()
+    assert item.n_ratings == 1_800 and item.offset < trained.items.first().offset - 1
+
+
+def test_one_hot_user_and_item_spread_over_several_state_partitions(spark, deliver, path):
+    job = Conversions(spark, path)
+    shown = deliver("impressions", *((n, n, 1, 7, 1, at(0), None) for n in range(40)))
+    with configured(spark, {"spark.sql.shuffle.partitions": "6"}):
+        catch_up(job, shown, deliver("ratings", *(rating(n, 1, 7) for n in range(3))))
+    state = spark.read.format("statestore").option("joinSide", "left").load(f"{path}/_checkpoint")
+    spread = state.groupBy("value.period").agg(F.count_distinct("partition_id").alias("n"))
+    assert job.read().count() == 120 and all(row.n > 1 for row in spread.collect())
