@@ -21,10 +21,18 @@ MAX_WINDOW_ROWS = 50_000
 def top_k(rows: DataFrame, per: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first k rows of each group, with their `rank` from 1.
 
-    Spark applies the limit before the shuffle too, so a large group sends only k rows per task.
+    Spark applies a small limit before the shuffle too, so a large group sends only k rows per task.
+    A larger limit is applied to salted parts of each group first.
     """
-    rank = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    def first_k(source: DataFrame, group: Order) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return source.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    spark = rows.sparkSession
+    if k <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return first_k(rows, per)
+    return first_k(first_k(rows, [*per, F.xxhash64(*rows.columns) % parallelism(spark)]), per)
 
 
 def positions(rows: DataFrame, blocks: Sequence[str], order: Order) -> DataFrame:
@@ -52,35 +60,53 @@ def numbered(rows: DataFrame, order: Order) -> DataFrame:
 def running_total(
     rows: DataFrame, per: Sequence[str], order: Order, count: Column, name: str
 ) -> DataFrame:
-    """Add the sum of `count` over a group's rows up to and including each one.
+    """A single one of `running_totals`."""
+    return running_totals(rows, per, order, **{name: count})
+
+
+def running_totals(rows: DataFrame, per: Sequence[str], order: Order, **sums: Column) -> DataFrame:
+    """Add the sum of each named column over a group's rows up to and including each one.
 
     Group keys must not be null, and the order must have no ties within a group.
     """
 
-    def so_far(group: Sequence[str]) -> Column:
-        window = Window.partitionBy(*group).orderBy(*order)
-        return F.sum(count).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    def so_far(group: Sequence[str]) -> dict[str, Column]:
+        ordered = Window.partitionBy(*group).orderBy(*order)
+        window = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: F.sum(value).over(window) for name, value in sums.items()}
 
     if _groups_are_small(rows, per):
-        return rows.withColumn(name, so_far(per))
+        return rows.withColumns(so_far(per))
     ranged = _in_ranges(rows, [*per, *order])
     piece = [*per, "_range"]
-    through = F.sum("_subtotal").over(Window.partitionBy(*per).orderBy("_range"))
+    earlier = Window.partitionBy(*per).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only a group that runs on from the range before has an offset: at most one per range.
     offsets = (
         ranged.groupBy(*piece)
-        .agg(F.sum(count).alias("_subtotal"))
-        .select(*piece, (through - F.col("_subtotal")).alias("_offset"))
-        .where(F.col("_offset") != 0)
+        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        .select(*piece, *(F.sum(name).over(earlier).alias(f"_{name}") for name in sums))
+        .dropna("all", subset=[f"_{name}" for name in sums])
     )
+    totals = ((F.col(name) + F.zeroifnull(f"_{name}")).alias(name) for name in sums)
     return (
         _one_task_per_range(ranged)
-        .withColumn(name, so_far(piece))
+        .withColumns(so_far(piece))
         .join(F.broadcast(offsets), piece, "left")
-        .select(*rows.columns, (F.col(name) + F.zeroifnull("_offset")).alias(name))
+        .select(*rows.columns, *totals)
     )
 
 
+def with_total_before(
+    rows: DataFrame, events: DataFrame, per: Sequence[str], amount: str
+) -> DataFrame:
+    """Add to each row the sum of `amount` over its group's events of an earlier `moment`."""
+    asking = rows.select(*per, "moment", F.struct("*").alias("_asker"))
+    timeline = asking.unionByName(events.select(*per, "moment", amount), allowMissingColumns=True)
+    order = ["moment", F.isnull("_asker"), F.xxhash64("_asker")]
+    summed = running_total(timeline, per, order, F.zeroifnull(amount), "_total")
+    return summed.where(F.isnotnull("_asker")).select("_asker.*", F.col("_total").alias(amount))
+
+
 def with_previous(
     rows: DataFrame, per: Sequence[str], order: Sequence[str], column: str, depth: int = 1
 ) -> DataFrame:

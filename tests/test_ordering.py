@@ -1,5 +1,7 @@
 """Range-by-range ordering gives what one window over each whole group gives."""
 
+import math
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -31,6 +33,18 @@ def test_running_total(rows):
     )
 
 
+def test_a_total_before_a_moment_is_not_spoiled_by_a_later_nan(rows):
+    moments = rows.withColumnRenamed("n", "moment")
+    events = moments.withColumn("amount", F.expr("if(moment = 70, double('NaN'), 1D)"))
+    expected = [(key, n, n if n <= 70 else math.nan) for key, n in rows.collect()]
+    assert_rows(ordering.with_total_before(moments, events, ["key"], "amount"), expected)
+
+
+def test_a_limit_too_large_to_push_down_is_applied_in_salted_parts(spark):
+    best = ordering.top_k(spark.range(5_000).withColumn("key", F.lit(0)), ["key"], ["id"], 1_500)
+    assert_rows(best, [(n, 0, n + 1) for n in range(1_500)])
+
+
 @pytest.mark.parametrize("depth", [1, 3, 40])
 def test_with_previous_looks_back_across_ranges(rows, depth):
     expected = [
