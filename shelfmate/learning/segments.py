@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.operators.joins import lookup
 from shelfmate.sources import scratch
 
-# Every department is a dimension of every user's vector.
-MAX_DEPARTMENTS = 10_000
-
 # K-means can settle badly, so the best of a few starts is taken.
 STARTS = 3
-MAX_ITERATIONS = 200
+
+# A centre that moves less than this has only been summed in another order.
+STILL = 1e-12
+
+# The largest value that Spark's limits on vocabulary and iterations take.
+NO_LIMIT = 2**31 - 1
 
 
 def department_profiles(holdings: DataFrame, products: DataFrame) -> DataFrame:
@@ -32,15 +34,15 @@ def department_profiles(holdings: DataFrame, products: DataFrame) -> DataFrame:
 
 def segment(profiles: DataFrame, n_segments: int) -> DataFrame:
     """Add each profile's `segment`, from 0, by k-means run until no centre moves."""
-    listed = profiles.select(F.explode(F.map_keys("shares"))).distinct().take(MAX_DEPARTMENTS + 1)
-    if len(listed) > MAX_DEPARTMENTS:
-        raise ValueError(f"Profiles can have at most {MAX_DEPARTMENTS} departments.")
-    if not listed:
+    if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    departments = F.lit(sorted(name for (name,) in listed))
-    dense = F.transform(departments, lambda name: F.zeroifnull(F.try_element_at("shares", name)))
-    points = scratch.save(profiles.withColumn("features", array_to_vector(dense)))
-    learner = KMeans(k=n_segments, tol=0.0, maxIter=MAX_ITERATIONS, predictionCol="segment")
+    per_item = F.expr("transform_values(shares, (d, s) -> array_repeat(d, int(rint(s * n_items))))")
+    named = profiles.withColumn("names", F.flatten(F.map_values(per_item)))
+    counter = CountVectorizer(inputCol="names", outputCol="counts", vocabSize=NO_LIMIT)
+    to_shares = Normalizer(p=1, inputCol="counts", outputCol="features")
+    sparse = to_shares.transform(counter.fit(named).transform(named))
+    points = scratch.save(sparse.drop("names", "counts"))
+    learner = KMeans(k=n_segments, tol=STILL, maxIter=NO_LIMIT, predictionCol="segment")
     fits = [learner.setSeed(seed).fit(points) for seed in range(STARTS)]
     best = min(fits, key=lambda fitted: fitted.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -7,15 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.operators.gathering import gather
 from shelfmate.operators.joins import key_sizes, lookup, lookup_optional
-from shelfmate.operators.model import cooccurrence
+from shelfmate.operators.model import by_rated_item
 from shelfmate.operators.ordering import numbered, running_total, top_k
-from shelfmate.operators.ratings import counted_once, items_per_user, users_per_item
+from shelfmate.operators.ratings import items_per_user, users_per_item
 from shelfmate.operators.scoring import score_pairs, score_sources, score_tallies
 from shelfmate.sources import scratch
 
 LIST_COLUMNS = ["user_id", "rank", "item_id", "score"]
 
+# A bound that is summed in another order than a score can be off by less than this share.
+ROUNDING = 1e-9
+
 
 def new_candidates(scores: DataFrame) -> DataFrame:
     """The scores that can be recommended: not NaN, and for an item the user has not rated."""
@@ -39,30 +43,58 @@ def strongest_neighbours(model: DataFrame, k: int) -> DataFrame:
     return top_k(others, ["item_b"], [F.desc("weight"), "item_a"], k)
 
 
-def approx_top_unseen(model: DataFrame, tallies: DataFrame, k: int, neighbours: int) -> DataFrame:
-    """Nearly each user's k best unrated items, with exact scores, at a bounded cost per rating.
+def bounded_top_unseen(model: DataFrame, tallies: DataFrame, k: int, neighbours: int) -> DataFrame:
+    """`top_unseen`, scoring only a few nominees for each user where that is provably enough.
 
-    Each rated item nominates only its strongest `neighbours`. Where that leaves nothing out, a
-    user's list is exact. For the other users, the 2k best nominees are scored against the whole
-    model and ranked again.
+    Each rated item nominates its strongest `neighbours`, and the largest weight left out bounds
+    what it could add to any other candidate. A user's list stands if its k-th exact score beats
+    the bounds of all candidates that were not nominated. All other users are scored in full.
     """
-    column_sizes = key_sizes(model, ["item_b"]).withColumnRenamed("item_b", "item_id")
-    cut_items = scratch.save(column_sizes.where(F.col("key_rows") > neighbours + 1))
-    if cut_items.isEmpty():
+    column_sizes = key_sizes(model, ["item_b"])
+    if column_sizes.where(F.col("key_rows") > neighbours + 1).isEmpty():
         return top_unseen(model, tallies, k)
+    bounds = scratch.save(_highest_bounds(model, tallies, 2 * k + 1, neighbours))
+    nominated = F.col("rank") <= 2 * k
+    ceiling = F.max(F.greatest("slack", F.when(~nominated, F.col("score")))).alias("ceiling")
+    hope = F.max(F.when(F.col("rank") == k, F.col("score"))).alias("hope")
+    ceilings = scratch.save(bounds.groupBy("user_id").agg(ceiling, hope).where("hope > ceiling"))
+
+    nominees = bounds.where(nominated).join(ceilings, "user_id", "semi")
+    rescored = score_pairs(model, tallies, nominees)
+    lists = scratch.save(best_per_user(rescored.where(~F.isnan("score")), k))
+    clears = F.col("score") > F.col("ceiling") + ROUNDING * F.abs("ceiling")
+    settled = lists.where(F.col("rank") == k).join(ceilings, "user_id").where(clears)
+    settled = scratch.save(settled.select("user_id"))
+    others = scratch.save(lookup(tallies, settled, ["user_id"], "anti"))
+    return lists.join(settled, "user_id", "semi").unionByName(top_unseen(model, others, k))
+
+
+def _highest_bounds(model: DataFrame, tallies: DataFrame, k: int, neighbours: int) -> DataFrame:
+    """Lists whose `score` is an upper bound, with the `slack` that bounds all unlisted cells."""
+    ranked = scratch.save(strongest_neighbours(model, neighbours + 1))
     own_cells = model.where(F.col("item_a") == F.col("item_b"))
-    nominations = strongest_neighbours(model, neighbours).drop("rank").unionByName(own_cells)
-    nominees = scratch.save(top_unseen(scratch.save(nominations), tallies, 2 * k))
-    on_cut_items = lookup(tallies, cut_items, ["item_id"], "semi")
-    affected = scratch.save(on_cut_items.select("user_id").distinct())
-    exact = nominees.join(affected, "user_id", "anti").where(F.col("rank") <= k)
-    rescored = score_pairs(model, tallies, nominees.join(affected, "user_id", "semi"))
-    return exact.unionByName(best_per_user(rescored.where(~F.isnan("score")), k))
+    kept = ranked.where(F.col("rank") <= neighbours).drop("rank").unionByName(own_cells)
+    cuts = ranked.where(F.col("rank") > neighbours).selectExpr("item_b item_id", "weight cut")
+    at_most = F.zeroifnull("cut") * F.greatest("rating_sum", F.lit(0.0))
+    rated = scratch.save(lookup(tallies, cuts, ["item_id"], "left").withColumn("at_most", at_most))
+    slacks = rated.groupBy("user_id").agg(F.sum("at_most").alias("slack"))
+
+    def bounded(terms: DataFrame) -> DataFrame:
+        known = F.sum(F.col("weight") * F.col("rating_sum") - F.col("at_most"))
+        sums = terms.groupBy("user_id", "candidate_id", "slack").agg(
+            (known + F.col("slack")).alias("score"),
+            F.bool_or(F.col("candidate_id") == F.col("item_id")).alias("rated"),
+        )
+        return sums.withColumnRenamed("candidate_id", "item_id")
+
+    cells = scratch.save(by_rated_item(kept.select("item_a", "item_b", "weight")))
+    left = scratch.save(lookup(rated, slacks, ["user_id"]))
+    return best_per_user(new_candidates(gather(left, cells, ["item_id"], "user_id", bounded)), k)
 
 
 def audiences(model: DataFrame, tallies: DataFrame, k: int) -> DataFrame:
     """Each item's k highest-scoring users who have not rated it, and how many there were."""
-    candidates = new_candidates(score_tallies(model, tallies))
+    candidates = scratch.save(new_candidates(score_tallies(model, tallies)))
     sizes = candidates.groupBy("item_id").agg(F.count("*").alias("n_candidates"))
     best = top_k(candidates, ["item_id"], [F.desc("score"), "user_id"], k)
     return best.join(sizes, "item_id").select("item_id", "rank", "user_id", "score", "n_candidates")
@@ -115,23 +147,6 @@ def storefront(
     )
 
 
-def shortlists(holdings: DataFrame, length: int, at_least: int) -> DataFrame:
-    """(user_id, item_id): up to `length` items that a user lacks, for another model to rank.
-
-    They are the most frequent companions of the user's own items, made up to `at_least` with
-    popular ones.
-    """
-    counts = cooccurrence(counted_once(holdings))
-    own_cell_first = [F.col("item_a") != F.col("item_b"), F.desc("co_count"), "item_a"]
-    companions = top_k(counts, ["item_b"], own_cell_first, length + 1)
-    unweighted = scratch.save(companions.withColumn("row_total", F.lit(1)))
-    votes = holdings.withColumn("rating_sum", F.lit(1.0))
-    personal = scratch.save(top_unseen(unweighted, votes, length).drop("score"))
-    users = holdings.select("user_id").distinct()
-    popular = _popular_fill(users, personal, holdings, users_per_item(holdings), at_least)
-    return personal.unionByName(scratch.save(popular)).select("user_id", "item_id")
-
-
 def _popular_fill(
     served: DataFrame, personal: DataFrame, histories: DataFrame, popularity: DataFrame, k: int
 ) -> DataFrame:

@@ -17,16 +17,19 @@ CROWDED_CATEGORY = 200
 # Subsets are listed only for products with at most this many tags.
 MAX_SUBSET_TAGS = 10
 
+# A cosine that is exactly at the threshold may be computed this far below it.
+ROUNDING = 1e-12
+
 
 def cosine_pairs(tallies: DataFrame, min_cosine: float, tolerance: float) -> DataFrame:
     """(item_a, item_b, cosine) for all pairs whose vectors of mean ratings reach `min_cosine`.
 
-    Ratings must be positive. A cosine may be too low by up to `tolerance`, and pairs that fall
-    short of the threshold by no more than that may be reported as well.
+    Ratings must be positive. The cosines are exact; `tolerance` only shifts the work.
 
     Long baskets cause most of the pairs but say little about a well-rated item. So each item marks
     as `minor` its entries from the longest baskets, up to a squared length of `tolerance`, and two
-    minor entries are never paired. By Cauchy-Schwarz, that loses at most `tolerance`.
+    minor entries are never paired. By Cauchy-Schwarz, that loses at most `tolerance`, which is
+    added back for just the pairs that come so close to the threshold.
     """
     sized = scratch.save(
         lookup(tallies, items_per_user(tallies), ["user_id"]).select(
@@ -53,13 +56,25 @@ def cosine_pairs(tallies: DataFrame, min_cosine: float, tolerance: float) -> Dat
     )
     others = entries.toDF("user_id", "other_id", "other_value", "other_minor")
     ends = F.least("item_id", "other_id"), F.greatest("item_id", "other_id")
-    return (
+    close = scratch.save(
         pair_join(entries.where(~F.col("minor")), others, ["user_id"])
         .where(F.col("other_minor") | (F.col("item_id") < F.col("other_id")))
         .groupBy(*ends)
-        .agg(F.least(F.sum(F.col("value") * F.col("other_value")), F.lit(1.0)))
-        .toDF("item_a", "item_b", "cosine")
-        .where(F.col("cosine") >= min_cosine - tolerance)
+        .agg(F.sum(F.col("value") * F.col("other_value")))
+        .toDF("item_a", "item_b", "part")
+        .where(F.col("part") >= min_cosine - tolerance - ROUNDING)
+    )
+    minor = entries.where("minor").drop("minor")
+    minor_a, minor_b = (minor.toDF("user_id", f"item_{side}", f"value_{side}") for side in "ab")
+    halves = scratch.save(pair_join(close.drop("part"), minor_a, ["item_a"]))
+    left_out = lookup(halves, minor_b, ["user_id", "item_b"]).select(
+        "item_a", "item_b", F.col("value_a") * F.col("value_b")
+    )
+    return (
+        close.union(left_out)
+        .groupBy("item_a", "item_b")
+        .agg(F.least(F.sum("part"), F.lit(1.0)).alias("cosine"))
+        .where(F.col("cosine") >= min_cosine - ROUNDING)
     )
 
 

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from shelfmate.operators.joins import lookup, lookup_both, pair_join, self_join
 from shelfmate.operators.model import mirrored
-from shelfmate.operators.ordering import running_total, top_k, with_previous
+from shelfmate.operators.ordering import running_total, running_totals, top_k, with_previous
 from shelfmate.operators.ratings import items_per_user, users_per_item
 from shelfmate.sources import scratch
 
-# How many MinHash values make up one sort key.
+USER_PAIR = ["user_a", "user_b"]
+
+# The first pass for peers sorts users this often, each time by so many MinHash values, and looks
+# this far to either side. The more it finds, the less is left to the search that follows.
+ORDERINGS = 8
 SIGNATURE_LENGTH = 5
+REACH = 4
 
 
 def lookalikes(holdings: DataFrame, min_items: int, min_jaccard: Fraction) -> DataFrame:
@@ -51,27 +56,75 @@ def lookalikes(holdings: DataFrame, min_items: int, min_jaccard: Fraction) -> Da
     return alike.select("user_a", "user_b", "n_shared", "jaccard")
 
 
-def close_peers(
-    holdings: DataFrame, min_items: int, k: int, orderings: int = 8, reach: int = 4
-) -> DataFrame:
-    """(user_id, peer_id, jaccard, rank): nearly each user's k closest peers, similarities exact.
+def close_peers(holdings: DataFrame, min_items: int, k: int, accuracy: float = 0.9) -> DataFrame:
+    """(user_id, peer_id, jaccard, rank): k close peers for each user, similarities exact.
 
-    Users are sorted several times over by MinHash signatures, which puts similar histories side by
-    side, and each is compared with the `reach` users on either side. The work per user stays the
-    same however many others share their items.
+    At every rank, the peer has at least `accuracy` times the similarity of the truly closest. A
+    quick first pass sets each user's bar, and a search by rare items finds all who could clear it.
     """
+    sizes = scratch.save(items_per_user(holdings).where(F.col("n_items") >= min_items))
+    held = scratch.save(lookup(holdings, sizes, ["user_id"]))
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        sized = lookup_both(scratch.save(pairs), sizes, "user")
+        return _compared(sized, held).select("user_a", "user_b", "jaccard")
+
+    def closest(compared: DataFrame) -> DataFrame:
+        peers = mirrored(compared, "user").toDF("user_id", "peer_id", "jaccard")
+        return top_k(peers, ["user_id"], [F.desc("jaccard"), "peer_id"], k)
+
+    first = scratch.save(compare(_side_by_side(held)))
+    last_places = closest(first).where(F.col("rank") == k)
+    bars = last_places.select("user_id", (F.col("jaccard") / accuracy).alias("bar"))
+    challengers = _challengers(held, scratch.save(bars), k).join(first, USER_PAIR, "anti")
+    return closest(first.union(compare(challengers)))
+
+
+def _challengers(held: DataFrame, bars: DataFrame, k: int) -> DataFrame:
+    """Pairs that give each user their k closest peers, as far as those are above the user's bar.
+
+    Two users share no more than the `rest` of either from their rarest common item on. That bound
+    is tested once per class of equal sizes and rests, so a bestseller's users are not all paired.
+    And of users with the same size and the very same rest, any k are as close as the others.
+    """
+    tails = running_totals(
+        scratch.save(lookup(held, users_per_item(held), ["item_id"])),
+        ["user_id"],
+        [F.desc("n_users"), "item_id"],
+        rest=F.lit(1),
+        tail=F.xxhash64("item_id").cast("decimal(38,0)"),
+    )
+    tails = scratch.save(tails.drop("n_users"))
+    peer_class = ["item_id", "peer_items", "peer_rest"]
+    stand_ins = top_k(tails, ["item_id", "n_items", "tail"], ["user_id"], k + 1)
+    peers = scratch.save(
+        stand_ins.select("item_id", "n_items", "rest", "user_id").toDF(*peer_class, "peer_id")
+    )
+    barred = lookup(tails.drop("tail"), bars, ["user_id"], "left").fillna(0, ["bar"])
+    probes = scratch.save(barred.where(F.col("rest") / F.col("n_items") > F.col("bar")))
+    shared = F.least("rest", "peer_rest")
+    could_clear = shared / (F.col("n_items") + F.col("peer_items") - shared) > F.col("bar")
+    classes = scratch.save(peers.select(*peer_class).distinct())
+    visits = pair_join(probes, classes, ["item_id"]).where(could_clear)
+    met = pair_join(scratch.save(visits.select("user_id", *peer_class)), peers, peer_class)
+    return _distinct_pairs(met.where(F.col("user_id") != F.col("peer_id")), "peer_id")
+
+
+def _distinct_pairs(rows: DataFrame, other: str) -> DataFrame:
+    ends = F.least("user_id", other), F.greatest("user_id", other)
+    return rows.select(*ends).toDF(*USER_PAIR).distinct()
+
+
+def _side_by_side(held: DataFrame) -> DataFrame:
+    """Pairs of users who stand near each other when sorted by MinHash signatures."""
     # Hashing twice keeps the seeds independent of each other.
     minima = [
         F.min(F.xxhash64(F.xxhash64("item_id"), F.lit(seed)))
-        for seed in range(orderings * SIGNATURE_LENGTH)
+        for seed in range(ORDERINGS * SIGNATURE_LENGTH)
     ]
-    users = scratch.save(
-        holdings.groupBy("user_id")
-        .agg(F.count("*").alias("n_items"), F.array(*minima).alias("minima"))
-        .where(F.col("n_items") >= min_items)
-    )
+    users = scratch.save(held.groupBy("user_id").agg(F.array(*minima).alias("minima")))
     signature = F.slice("minima", F.col("ordering") * SIGNATURE_LENGTH + 1, SIGNATURE_LENGTH)
-    keyed = users.withColumn("ordering", F.explode(F.lit(list(range(orderings))))).select(
+    keyed = users.withColumn("ordering", F.explode(F.lit(list(range(ORDERINGS))))).select(
         "user_id",
         "ordering",
         signature[0].alias("common_item"),
@@ -79,13 +132,8 @@ def close_peers(
         F.xxhash64("user_id", "ordering").alias("shuffled"),
     )
     order = ["signature", "shuffled", "user_id"]
-    nearby = with_previous(keyed, ["ordering", "common_item"], order, "user_id", reach)
-    ends = F.least("user_id", "previous"), F.greatest("user_id", "previous")
-    pairs = scratch.save(nearby.select(*ends).toDF("user_a", "user_b").distinct())
-    compared = _compared(lookup_both(pairs, users.drop("minima"), "user"), holdings)
-    peers = mirrored(compared.select("user_a", "user_b", "jaccard"), "user")
-    closest_first = [F.desc("jaccard"), "peer_id"]
-    return top_k(peers.toDF("user_id", "peer_id", "jaccard"), ["user_id"], closest_first, k)
+    nearby = with_previous(keyed, ["ordering", "common_item"], order, "user_id", REACH)
+    return _distinct_pairs(nearby, "previous")
 
 
 def _compared(candidates: DataFrame, holdings: DataFrame) -> DataFrame:

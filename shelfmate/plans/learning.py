@@ -8,20 +8,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.functions.numeric import dot
 from shelfmate.learning import clicks, segments
 from shelfmate.learning.biases import fit_biases
-from shelfmate.learning.factors import RatingFactors, fit_implicit, with_sides
+from shelfmate.learning.factors import RatingFactors, fit_implicit
+from shelfmate.learning.retrieval import best_by_factors
 from shelfmate.learning.vectors import embed_items
-from shelfmate.operators.ranking import best_per_user, shortlists
 from shelfmate.operators.ratings import delivered_once, finite, holdings_of, split_at, tally
 from shelfmate.plans.periods import HOLDOUT_START
 from shelfmate.sources import scratch
 from shelfmate.sources.tables import output_folder, read_table, write_table
 
-# Factors choose each list from this many times as many candidates.
-CANDIDATES_PER_SLOT = 3
-
 
 def rating_bias_model(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Learn each user's and each product's typical rating, the baseline of any prediction."""
@@ -49,19 +45,13 @@ def implicit_factor_recommendations(
     k: int = 10,
     rank: int = 12,
 ) -> DataFrame:
-    """Save factors learned from who rated what, and recommend new products by them.
-
-    Scoring every user against every item would grow with the square of the data, so the factors
-    rank a shortlist of each user's likely items.
-    """
+    """Save factors learned from who rated what, and recommend the best new products by them."""
     folder = output_folder(spark, output, "implicit-factors")
     held = holdings_of(split_at(read_table(spark, data_dir, "ratings"), cutoff)[0])
     with scratch.scope(spark):
         users, items = fit_implicit(held, rank)
         users, items = write_table(users, f"{folder}/users"), write_table(items, f"{folder}/items")
-    candidates = with_sides(shortlists(held, CANDIDATES_PER_SLOT * k, at_least=k), users, items)
-    affinity = dot("user_factors", "item_factors", rank).alias("score")
-    return best_per_user(candidates.select("user_id", "item_id", affinity), k)
+    return best_by_factors(users, items, held, k)
 
 
 def item_vectors(

@@ -6,9 +6,12 @@ from contextlib import contextmanager
 
 import pytest
 
+from shelfmate.learning import retrieval
 from shelfmate.operators import gathering, joins, ordering, similar_items
-from shelfmate.session import build_session
+from shelfmate.plans.core_sql import RATINGS_FROM_ORDERS
+from shelfmate.session import build_session, configured
 from tests import awkward_shop
+from tests.comparing import database
 
 THREADS = 8
 
@@ -30,14 +33,29 @@ def spark():
     return session
 
 
+def supplied_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_shop():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_shop():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def wide_shop(tmp_path_factory, medium_shop):
+    """Ratings made from purchases. Items have hundreds of neighbours, and users no close peer."""
+    folder = tmp_path_factory.mktemp("wide")
+    purchases = f"SELECT * FROM ({RATINGS_FROM_ORDERS}) WHERE user_id < 500 AND item_id < 1200"
+    database(medium_shop).sql(purchases).write_parquet(str(folder / "ratings.parquet"))
+    return str(folder)
 
 
 @pytest.fixture(scope="session")
@@ -57,8 +75,7 @@ def limits_of_a_large_run(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    previous = {key: spark.conf.get(key) for key in settings}
-    with pytest.MonkeyPatch.context() as patch:
+    with pytest.MonkeyPatch.context() as patch, configured(spark, settings):
         patch.setattr(joins, "MAX_SALTED_KEYS", 4)
         patch.setattr(joins, "CROWDED_KEY", 5)
         patch.setattr(joins, "ROWS_PER_SALT", 5)
@@ -69,13 +86,9 @@ def limits_of_a_large_run(spark):
         patch.setattr(gathering, "LARGE_OWNER", 10)
         patch.setattr(similar_items, "CROWDED_CATEGORY", 20)
         patch.setattr(similar_items, "MAX_SUBSET_TAGS", 3)
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in previous.items():
-                spark.conf.set(key, value)
+        patch.setattr(retrieval, "PACKET_ROWS", 8)
+        patch.setattr(retrieval, "THRESHOLD_ITEMS", 30)
+        yield
 
 
 @pytest.fixture

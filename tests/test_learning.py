@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.learning.clicks import click_features
 from shelfmate.learning.least_squares import ridge_fit
+from shelfmate.learning.segments import segment
 from shelfmate.plans import learning
 from shelfmate.plans.core_sql import HELD, USABLE
 from shelfmate.plans.periods import HOLDOUT_START, MIDYEAR
@@ -45,15 +46,20 @@ def implicit_factors(spark, data_dir):
     owned = sets_by_user(data_dir, f"WITH {HOLDOUT} SELECT user_id, item_id FROM used")
     targets = sets_by_user(data_dir, f"WITH {HOLDOUT} SELECT * FROM targets")
     n_users = Counter(item for items in owned.values() for item in items)
-    lists = defaultdict(list)
-    for user, *entry in sorted(learning.implicit_factor_recommendations(spark, data_dir).collect()):
+    lists, output = defaultdict(list), new_folder(spark, "factors")
+    found = learning.implicit_factor_recommendations(spark, data_dir, output)
+    for user, *entry in sorted(found.collect()):
         lists[user].append(entry)
+    user_factors = dict(spark.read.parquet(f"{output}/users").collect())
+    item_factors = pd.DataFrame(dict(spark.read.parquet(f"{output}/items").collect()))
     assert set(lists) <= set(owned)
     for user, own in owned.items():
         ranks, items, scores = zip(*lists[user])
         assert ranks == tuple(range(1, min(10, len(n_users) - len(own)) + 1))
         assert len(set(items) & set(n_users) - own) == len(items)
         assert np.isfinite(scores).all() and list(scores) == sorted(scores, reverse=True)
+        of_all = (user_factors[user] @ item_factors.values)[~item_factors.columns.isin(own)]
+        np.testing.assert_allclose(scores, np.sort(of_all)[::-1][:10], atol=1e-9)
     if len(targets) >= ENOUGH:
         chart = sorted(n_users, key=lambda item: (-n_users[item], item))
         hits = popular_hits = 0
@@ -131,6 +137,13 @@ def test_ridge_fit_solves_the_normal_equations(spark):
     np.testing.assert_allclose(fitted, np.linalg.solve(x.T @ x + shared + np.eye(3) / 2, x.T @ y))
 
 
+def test_any_number_of_departments_can_be_segmented(spark):
+    shares = "map(string(id % 2), 0.9D, 'own ' || id, 0.1D) AS shares"
+    found = segment(spark.range(10_500).selectExpr("id AS user_id", "10L AS n_items", shares), 2)
+    groups = found.groupBy("segment").agg(F.count("*"), F.expr("count(DISTINCT user_id % 2)"))
+    assert [row[1:] for row in groups.collect()] == [(5_250, 1)] * 2
+
+
 def test_click_features_ignore_ratings_that_arrived_later(spark, awkward):
     shown = read_table(spark, awkward, "impressions").where(F.col("shown_at") <= F.lit(MIDYEAR))
     log, products = read_table(spark, awkward, "ratings"), read_table(spark, awkward, "products")
