@@ -58,6 +58,12 @@ def crowded_keys(sizes: DataFrame, above: int) -> DataFrame | None:
     return F.broadcast(sizes.sparkSession.createDataFrame(largest)) if largest.num_rows else None
 
 
+def largest_keys(rows: DataFrame, key: str, size: str) -> DataFrame:
+    """(key, size) of the crowded keys, few enough to broadcast. Nothing is computed until used."""
+    sizes = key_sizes(rows, [key]).where(F.col("key_rows") > CROWDED_KEY)
+    return F.broadcast(_largest(sizes, F.col("key_rows")).toDF(key, size))
+
+
 @dataclass(frozen=True)
 class Salting:
     """How the large keys of a join are cut up.

@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.joins import lookup, pair_join, self_join
+from shelfmate.operators.joins import Lookup, lookup, pair_join, self_join
 from shelfmate.operators.ratings import interactions, tally
+from shelfmate.session import fits_broadcast
 from shelfmate.sources import scratch
 
 MODEL_COLUMNS = ["item_a", "item_b", "co_count", "row_total", "weight"]
@@ -121,18 +122,26 @@ def item_totals(tallies: DataFrame) -> DataFrame:
     )
 
 
-def weigh(counts: DataFrame, totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def weigh(
+    counts: DataFrame, totals: DataFrame, per: Sequence[str] = (), by: Lookup | None = None
+) -> DataFrame:
     """Add to saved counts the candidate's `row_total` and the `weight`, null for a total of 0."""
     weight = F.try_divide("co_count", "row_total").alias("weight")
     # Every count has a total. As a left join, it is dropped from plans that do not use the total.
-    weighed = lookup(counts, totals, [*per, "item_a"], "left")
+    weighed = (by or Lookup.of(counts, [*per, "item_a"])).join(counts, totals, "left")
     return weighed.select(*counts.columns, "row_total", weight)
 
 
 def normalize(counts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Turn counts with one row per pair into a model in which each candidate's weights sum to 1."""
     counts = scratch.save(counts)
-    return weigh(counts, row_totals(counts, per), per)
+    if fits_broadcast(totals := row_totals(counts, per)):
+        return weigh(counts, totals, per)
+    # One pass gives both the totals and the key sizes that their join is salted by.
+    on = [*per, "item_a"]
+    measures = F.sum("co_count").alias("row_total"), F.count("*").alias("key_rows")
+    rows = scratch.save(counts.groupBy(*on).agg(*measures))
+    return weigh(counts, rows.drop("key_rows"), per, Lookup(rows.drop("row_total"), on))
 
 
 def normalize_repeated(counts: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.dates import utc_month
 from shelfmate.functions.numeric import floor_power_of_two, is_finite, wide
-from shelfmate.operators.catalog import with_department
-from shelfmate.operators.joins import Lookup
+from shelfmate.operators.catalog import UNKNOWN
+from shelfmate.operators.joins import Lookup, lookup
 from shelfmate.operators.model import fit
 from shelfmate.operators.ordering import running_total
 from shelfmate.operators.ratings import HIGHEST_RATING, LOWEST_RATING, interactions, usable
@@ -169,21 +169,20 @@ def drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
 def department_reach(ratings: DataFrame, products: DataFrame) -> DataFrame:
     """Rows and estimated users per department and month of arrival; '*' stands for all.
 
-    The ratings are sketched once, per item and month, and everything else merges those sketches.
+    The ratings are sketched once, per department and month, and the totals merge those sketches.
     """
-    merged = F.sum("n_rows").alias("n_rows"), F.hll_union_agg("users").alias("users")
+    rows = usable(ratings).select("user_id", "item_id", "received_at")
+    period = F.date_format(utc_month("received_at"), "yyyy-MM").alias("period")
     return (
-        usable(ratings)
-        .groupBy("item_id", utc_month("received_at").alias("month"))
+        lookup(rows, products.select("item_id", "department"), ["item_id"], "left")
+        .fillna(UNKNOWN, ["department"])
+        .groupBy("department", period)
         .agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg("user_id", DISTINCT_SKETCH_BITS).alias("users"),
         )
-        .transform(with_department, products)
-        .groupBy("department", F.date_format("month", "yyyy-MM").alias("period"))
-        .agg(*merged)
         .cube("department", "period")
-        .agg(*merged)
+        .agg(F.sum("n_rows").alias("n_rows"), F.hll_union_agg("users").alias("users"))
         .fillna(ALL, ["department", "period"])
         .select("department", "period", "n_rows", F.hll_sketch_estimate("users").alias("n_users"))
     )

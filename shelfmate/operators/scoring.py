@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.operators.gathering import gather
-from shelfmate.operators.joins import lookup, pair_join, told_apart
+from shelfmate.operators.joins import Lookup, largest_keys, pair_join
 from shelfmate.operators.model import by_rated_item, fit_for_items, fit_tallies
 from shelfmate.operators.ratings import tally, usable
+from shelfmate.session import fits_broadcast, parallelism
 from shelfmate.sources import scratch
 
 # With fewer ratings to score than this share of the history, only the cells they reach are fitted.
@@ -77,8 +78,9 @@ def score_tallies(
         item = F.col("candidate_id").alias("item_id")
         return sums.select("user_id", item, value, "rated", *per, *carry)
 
-    # Spark can size the cells only without the join that adds their one total each.
-    return gather(rated, cells, on, "user_id", summed, sized_like=cells.drop("row_total"))
+    # Spark can size the cells only without the join that adds their totals, so counts stand in.
+    sized_like = cells.withColumn("row_total", F.col("co_count"))
+    return gather(rated, cells, on, "user_id", summed, sized_like)
 
 
 def score_sources(model: DataFrame, tallies: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -90,7 +92,14 @@ def score_sources(model: DataFrame, tallies: DataFrame, wanted: DataFrame) -> Da
     history = tallies.withColumnRenamed("item_id", "source_id")
     renamed = model.withColumnsRenamed({"item_a": "item_id", "item_b": "source_id"})
     cells = scratch.save(renamed.select("item_id", "source_id", "co_count", "row_total"))
-    return lookup(pair_join(wanted, history, ["user_id"]), cells, ["item_id", "source_id"])
+    # A cell is asked for no more often than either of its items, which spares counting terms.
+    on = ["item_id", "source_id"]
+    sizes = (
+        cells.join(largest_keys(wanted, "item_id", "n_wanted"), "item_id")
+        .join(largest_keys(history, "source_id", "n_held"), "source_id")
+        .select(*on, F.least("n_wanted", "n_held").alias("key_rows"))
+    )
+    return Lookup(sizes, on).join(pair_join(wanted, history, ["user_id"]), cells)
 
 
 def score_pairs(model: DataFrame, tallies: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -106,9 +115,18 @@ def score_pairs(model: DataFrame, tallies: DataFrame, pairs: DataFrame) -> DataF
 
 def contributions(model: DataFrame, ratings: DataFrame) -> DataFrame:
     """(user_id, item_id, contribution): weight times rating for each rating and cell, unsummed."""
-    cells = told_apart(by_rated_item(model).select("item_id", "candidate_id", "weight"))
-    rated = told_apart(usable(ratings).select("user_id", "item_id", "rating"))
-    return pair_join(rated, cells, ["item_id"]).select(
+    weights = by_rated_item(model).groupBy("item_id", "candidate_id", "weight")
+    cells = scratch.save(weights.agg(F.count("*").alias("n_cells")))
+    rated = usable(ratings).select("user_id", "item_id", "rating")
+    if fits_broadcast(cells):
+        rated = rated.withColumn("n_rows", F.lit(1))
+        tasks = parallelism(rated.sparkSession)
+        terms = rated.repartition(tasks).join(F.broadcast(cells), "item_id")
+    else:
+        counted = rated.groupBy(*rated.columns).agg(F.count("*").alias("n_rows"))
+        terms = pair_join(scratch.save(counted), cells, ["item_id"])
+    copies = F.explode(F.sequence(F.lit(1), F.col("n_rows") * F.col("n_cells")))
+    return terms.withColumn("copy", copies).select(
         "user_id",
         F.col("candidate_id").alias("item_id"),
         (F.col("weight") * F.col("rating")).alias("contribution"),

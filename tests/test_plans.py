@@ -3,12 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfmate.operators import joins, scoring
 from shelfmate.operators.model import cooccurrence, fit_tallies
 from shelfmate.operators.ranking import audiences, top_unseen
-from shelfmate.operators.ratings import interactions, split_at, tally
+from shelfmate.operators.ratings import PAIR, interactions, split_at, tally
 from shelfmate.plans.periods import MIDYEAR
+from shelfmate.session import configured, fits_broadcast
+from shelfmate.sources import scratch
 from shelfmate.sources.tables import read_table
+from shelfmate.stores import monthly_models
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -47,3 +52,33 @@ def test_terms_are_unpacked_summed_and_ranked_without_a_shuffle(tallies, plan_of
 def test_a_bestsellers_audience_is_cut_before_it_is_shuffled(tallies, plan_of):
     plan = plan_of(audiences(fit_tallies(tallies), tallies, 3))
     assert re.search(r"WindowGroupLimit \[item_id.*Partial", plan)
+    assert "weighted_sum" not in plan and "partial_sum" not in plan
+
+
+def test_the_terms_of_wanted_scores_are_made_only_once(tallies, monkeypatch):
+    def exploding(*arguments):
+        return joins.pair_join(*arguments).where(F.raise_error(F.col("source_id")).isNull())
+
+    monkeypatch.setattr(scoring, "pair_join", exploding)
+    terms = scoring.score_sources(fit_tallies(tallies), tallies, tallies.select(*PAIR))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        terms.collect()
+
+
+def test_rebuilding_a_month_scans_only_its_time_range(spark, small_shop, plan_of, monkeypatch):
+    def explain_instead(covered, per):
+        raise InterruptedError(plan_of(covered, "formatted"))
+
+    monkeypatch.setattr(monthly_models, "fit", explain_instead)
+    pushed = r"PushedFilters: .*GreaterThanOrEqual\(rated_at.*LessThan\(rated_at"
+    with pytest.raises(InterruptedError, match=pushed):
+        models = monthly_models.MonthlyModels(spark, scratch.new_folder(spark, "months"))
+        models.build(read_table(spark, small_shop, "ratings"), [MIDYEAR.date()])
+
+
+def test_a_table_that_only_packs_well_is_not_broadcast(spark):
+    def table(padding):
+        return scratch.save(spark.range(2_000).select(F.lpad("id", padding, "x").alias("id")))
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "400k"}):
+        assert fits_broadcast(table(100)) and not fits_broadcast(table(2_000))
