@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.operators.joins import Lookup, key_sizes, lookup, lookup_both, repeated_lookup
 from shelfmate.operators.model import common_users, mirrored
-from shelfmate.operators.ratings import items_per_user, users_per_item
+from shelfmate.operators.ratings import PAIR
 from shelfmate.session import fits_broadcast
 from shelfmate.sources import scratch
 
@@ -121,23 +121,21 @@ def _distinct_links(rows: DataFrame, one: str, other: str) -> DataFrame:
 def dense_core(holdings: DataFrame, min_degree: int) -> DataFrame:
     """The largest set of holdings in which every user and every item occurs `min_degree` times.
 
-    Thin users and items are peeled off until none is left, however many passes that takes.
+    Thin users and items are peeled off in turn until none is left, however many passes that takes.
+    The holdings are never rewritten: a pass only lowers the degrees of the peeled ones' partners.
     """
-    by_user, by_item = Lookup.of(holdings, ["user_id"]), Lookup.of(holdings, ["item_id"])
-
-    def peeled(rows: DataFrame, side: Lookup) -> DataFrame:
-        thin = key_sizes(rows, side.on).where(F.col("key_rows") < min_degree)
-        return side.join(rows, thin, "anti")
-
-    state = scratch.LoopState()
-    core, size_before, size = holdings, None, holdings.count()
-    while size != size_before:
-        core = state.save(peeled(peeled(core, by_user), by_item))
-        size_before, size = size, core.count()
-    counted = by_item.join(by_user.join(core, items_per_user(core)), users_per_item(core))
-    return counted.select(
-        "user_id",
-        "item_id",
-        F.col("n_items").alias("user_items"),
-        F.col("n_users").alias("item_users"),
-    )
+    sides = {key: Lookup.of(holdings, [key]) for key in PAIR}
+    states = {key: scratch.LoopState() for key in [*PAIR, "frontier"]}
+    degrees = {key: states[key].save(key_sizes(holdings, [key])) for key in PAIR}
+    thin = F.col("key_rows") < min_degree
+    for turn, (key, other) in enumerate(itertools.cycle([PAIR, PAIR[::-1]])):
+        frontier = states["frontier"].save(degrees[key].where(thin).select(key))
+        if turn and frontier.isEmpty():
+            break
+        lost = sides[key].join(holdings, frontier, "semi").groupBy(other).count()
+        left = (F.col("key_rows") - F.zeroifnull("count")).alias("key_rows")
+        lowered = degrees[other].join(lost, other, "left").select(other, left)
+        degrees = {key: degrees[key].where(~thin), other: states[other].save(lowered)}
+    of_users = sides["user_id"].join(holdings, degrees["user_id"].toDF("user_id", "user_items"))
+    core = sides["item_id"].join(of_users, degrees["item_id"].toDF("item_id", "item_users"))
+    return core.select(*PAIR, "user_items", "item_users")

@@ -2,58 +2,82 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.operators.gathering import gather
-from shelfmate.operators.joins import lookup
+from shelfmate.operators.joins import Lookup, lookup
 from shelfmate.operators.ratings import items_per_user
 from shelfmate.sources import scratch
 
+# The shares of the tolerance that go to walks too long to follow and to stopping the passes early.
+# What remains goes to entries too small to pass on.
+FOR_LONG_WALKS = 0.1
+FOR_STOPPING = 0.4
+
 
-def item_walks(model: DataFrame, restart: float, tolerance: float) -> DataFrame:
-    """(seed_id, item_id, probability): where a walk that restarts at one item spends its steps.
+def item_walks(model: DataFrame, seeds: DataFrame, restart: float, tolerance: float) -> DataFrame:
+    """(seed_id, item_id, probability): where a walk that restarts at a seed spends its steps.
 
     Every probability is too low by less than `tolerance`, and a missing row counts as 0.
 
-    Probability is pushed backwards from each item to the seeds that lead to it (Andersen and
-    others, "Local computation of PageRank contributions", 2007). What is still `pending` at the
-    end can add at most (1 - restart) times its largest entry to any result, so small entries need
-    no push, and the pushes per seed are bounded by the tolerance, not by the catalog.
+    The arrivals from an item are its steps plus the arrivals from where those lead. An entry that
+    is not passed on like this changes any result by at most (1 - restart) times itself (Andersen
+    and others, "Local computation of PageRank contributions", 2007). So a pass keeps only large
+    entries, whose number per item is bounded by the tolerance, for the items that the seeds reach.
     """
     onward = 1 - restart
-    negligible = tolerance / onward
-    steps = model.select(
+    depth = math.ceil(math.log(FOR_LONG_WALKS * tolerance, onward)) - 2
+    steps = _cells_near(model, seeds, depth).select(
         F.col("item_a").alias("seed_id"),
         F.col("item_b").alias("via_id"),
         (F.col("weight") * onward).alias("step"),
     )
-    at_start = (F.col("seed_id") == F.col("via_id")).cast("double")
-    mass = steps.select(
-        "seed_id",
-        F.col("via_id").alias("item_id"),
-        (F.col("step") + at_start).alias("arrived"),
-        F.col("step").alias("pending"),
-    )
-    state = scratch.LoopState()
-    # Pushing somewhat smaller entries than necessary keeps them from piling up for later passes.
-    due = F.col("pending") >= negligible / 2
-    while not mass.where(F.col("pending") >= negligible).isEmpty():
-        pushed = mass.where(due).select(F.col("seed_id").alias("via_id"), "item_id", "pending")
-        received = gather(steps, scratch.save(pushed), ["via_id"], "seed_id", _received)
-        mass = state.save(
-            mass.withColumn("pending", F.when(due, 0.0).otherwise(F.col("pending")))
-            .unionByName(received)
-            .groupBy("seed_id", "item_id")
-            .agg(F.sum("arrived").alias("arrived"), F.sum("pending").alias("pending"))
+    stays = steps.select("via_id", F.col("via_id").alias("item_id")).distinct()
+
+    def arrivals(from_steps: DataFrame, known: DataFrame) -> DataFrame:
+        return gather(from_steps, known.drop("grown"), ["via_id"], "seed_id", _arrived)
+
+    def with_first_visit(large: DataFrame) -> DataFrame:
+        """Visits count the start as well as the arrivals."""
+        rows = large.unionByName(stays.withColumn("visits", F.lit(1.0)), allowMissingColumns=True)
+        return rows.groupBy("via_id", "item_id").agg(
+            F.sum("visits").alias("visits"),
+            (F.sum("visits") - F.zeroifnull(F.sum("before"))).alias("grown"),
         )
-    return mass.select("seed_id", "item_id", (F.col("arrived") * restart).alias("probability"))
+
+    small = (1 - FOR_LONG_WALKS - FOR_STOPPING) * tolerance / onward
+    state, stays = scratch.LoopState(), scratch.save(stays)
+    visits = stays.withColumns({"visits": F.lit(1.0), "grown": F.lit(1.0)})
+    while not visits.where(F.col("grown") >= small + FOR_STOPPING * tolerance / onward).isEmpty():
+        large = arrivals(steps, visits).where(F.col("arrived") >= small)
+        before = visits.select("via_id", "item_id", F.col("visits").alias("before"))
+        both = large.toDF("via_id", "item_id", "visits").unionByName(before, True)
+        visits = state.save(with_first_visit(both))
+    from_seeds = lookup(steps, seeds.toDF("seed_id"), ["seed_id"], "semi")
+    at_start = (F.col("seed_id") == F.col("item_id")).cast("double")
+    probability = ((F.col("arrived") + at_start) * restart).alias("probability")
+    return arrivals(from_seeds, visits).select("seed_id", "item_id", probability)
+
+
+def _cells_near(model: DataFrame, seeds: DataFrame, depth: int) -> DataFrame:
+    """The saved cells that start at most `depth` steps from one of the distinct, saved seeds."""
+    by_start = Lookup.of(model, ["item_a"])
+    reached = frontier = seeds.toDF("item_a")
+    for _ in range(depth):
+        ends = by_start.join(model, frontier, "semi").select(F.col("item_b").alias("item_a"))
+        frontier = scratch.save(ends.distinct().join(reached, "item_a", "anti"))
+        if frontier.isEmpty():
+            break
+        reached = reached.union(frontier)
+    return scratch.save(by_start.join(model.select("item_a", "item_b", "weight"), reached, "semi"))
 
 
-def _received(pushes: DataFrame) -> DataFrame:
-    amount = F.sum(F.col("step") * F.col("pending"))
-    groups = pushes.groupBy("seed_id", "item_id")
-    return groups.agg(amount.alias("arrived"), amount.alias("pending"))
+def _arrived(paths: DataFrame) -> DataFrame:
+    arrived = F.sum(F.col("step") * F.col("visits")).alias("arrived")
+    return paths.groupBy("seed_id", "item_id").agg(arrived)
 
 
 def user_walks(
@@ -76,6 +100,7 @@ def user_walks(
             F.bool_or(F.col("item_id") == F.col("seed_id")).alias("is_seed"),
         )
 
-    walks = item_walks(model, restart, tolerance)
+    distinct_seeds = scratch.save(seeds.select("item_id").distinct())
+    walks = scratch.save(item_walks(model, distinct_seeds, restart, tolerance))
     means = gather(scratch.save(shares), walks, ["seed_id"], "user_id", averaged)
     return means.where(~F.col("is_seed")).drop("is_seed")

@@ -3,10 +3,15 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from shelfmate.operators import graph as algorithms
 from shelfmate.operators.catalog import final_successors
+from shelfmate.operators.walks import item_walks
 from shelfmate.plans import core_sql, graph, learning, serving
+from shelfmate.plans.serving_sql import RANKED
+from shelfmate.sources import scratch
 from tests.comparing import assert_rows, frame, query
 
 
@@ -104,6 +109,16 @@ def restarting_walks(spark, data_dir):
     assert all(exact[pair] >= 0.01 and abs(exact[pair] - p) < 0.005 for pair, p in found.items())
 
 
+def limited_offers(spark, data_dir, per_item=3):
+    sql = f"WITH {core_sql.USED}, {RANKED} SELECT user_id, item_id, score FROM ranked"
+    granted, taken = {}, Counter()
+    for user, item, score in query(data_dir, f"{sql} ORDER BY score DESC, user_id, item_id"):
+        if user not in granted and taken[item] < per_item:
+            granted[user] = user, item, score
+            taken[item] += 1
+    assert_rows(serving.allocate_limited_offers(spark, data_dir, per_item), granted.values())
+
+
 def biases(spark, data_dir):
     sound = f"SELECT DISTINCT * FROM ratings WHERE {core_sql.USABLE} AND isfinite(rating)"
     listed = query(data_dir, f"SELECT user_id, item_id, rating FROM ({sound})")
@@ -122,7 +137,8 @@ def biases(spark, data_dir):
 
 @pytest.mark.parametrize("shop", ["medium_shop", "awkward", "empty_shop"])
 @pytest.mark.parametrize(
-    "check", [pagerank, components, communities, dense_core, restarting_walks, biases]
+    "check",
+    [limited_offers, pagerank, components, communities, dense_core, restarting_walks, biases],
 )
 def test_matches_its_definition(check, shop, outcomes):
     outcomes[check, shop].result()
@@ -133,3 +149,32 @@ def test_a_long_chain_of_replacements_is_followed_to_its_end(spark):
     loop = [(1000 + n, 1000 + (n + 1) % 8) for n in range(8)]
     products = frame(spark, "item_id bigint, replaced_by bigint", chain + loop)
     assert_rows(final_successors(products), [(n, 99) for n in range(99)])
+
+
+@pytest.fixture
+def saved_tables(monkeypatch):
+    """The rows of every intermediate table that gets written."""
+    tables, write = [], scratch._write
+
+    def recording(rows, path):
+        write(rows, path)
+        tables.append(pq.read_table(path.removeprefix("file:")).to_pydict())
+
+    monkeypatch.setattr(scratch, "_write", recording)
+    return tables
+
+
+def test_a_walk_holds_no_rows_for_an_island_without_a_seed(spark, saved_tables):
+    islands = [(a, b, 0.5) for island in ((1, 2), (8, 9)) for a in island for b in island]
+    model = frame(spark, "item_a bigint, item_b bigint, weight double", islands)
+    found = item_walks(model, frame(spark, "item_id bigint", [(1,)]), 0.5, 0.05).sort("item_id")
+    assert [row.probability for row in found.collect()] == pytest.approx([0.75, 0.25], abs=0.05)
+    assert not any({8, 9} & set(column) for table in saved_tables for column in table.values())
+
+
+def test_peeling_a_chain_writes_only_degrees_and_frontiers(spark, saved_tables):
+    square = [(user, item) for user in (0, -1) for item in (0, -1)]
+    chain = [(n, n - step) for n in range(1, 4) for step in (0, 1)]
+    core = algorithms.dense_core(frame(spark, "user_id bigint, item_id bigint", square + chain), 2)
+    assert_rows(core, [(*pair, 2, 2) for pair in square])
+    assert not any({"user_id", "item_id"} <= table.keys() for table in saved_tables)
