@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmate.operators import evaluation, profiles
+from shelfmate.operators import evaluation, profiles, replay
 from shelfmate.operators.model import fit_tallies
 from shelfmate.operators.ranking import top_unseen
 from shelfmate.operators.ratings import delivered_once, finite, split_at, tally
@@ -56,6 +56,12 @@ def click_rate_by_score(
     return evaluation.click_rates(shown, fit_tallies(history), history, SCORE_BAND_EDGES)
 
 
+def replay_live_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest an always current recommender: score each impression by what was known by then."""
+    impressions = read_table(spark, data_dir, "impressions")
+    return replay.scores_when_shown(read_table(spark, data_dir, "ratings"), impressions)
+
+
 def catalog_exposure(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Show how much of each department the lists reach, and how unevenly."""
     history = tally(read_table(spark, data_dir, "ratings"))

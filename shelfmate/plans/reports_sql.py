@@ -128,3 +128,26 @@ SELECT pow(2, floor(log2(size)))::BIGINT AS size_from, count(*) AS n_users,
     n_pairs / sum(n_pairs) OVER () AS pair_share
 FROM sizes GROUP BY size_from
 """
+
+REPLAY_LIVE_MODEL = f"""
+WITH {USED}, shown AS (
+    SELECT DISTINCT impression_id, user_id, item_id, shown_at FROM impressions
+), row_pairs AS (
+    SELECT a.item_id, b.item_id AS item_b, greatest(a.received_at, b.received_at) AS since,
+        count(*) AS n
+    FROM used a JOIN used b USING (user_id) GROUP BY ALL
+), counts AS (
+    SELECT impression_id, item_b, sum(n) AS co_count
+    FROM shown JOIN row_pairs USING (item_id) WHERE since < shown_at GROUP BY ALL
+), totals AS (
+    SELECT impression_id, sum(co_count)::BIGINT AS total FROM counts GROUP BY ALL
+), history AS (
+    SELECT impression_id, used.item_id AS item_b, rating
+    FROM shown JOIN used USING (user_id) WHERE received_at < shown_at
+)
+SELECT impression_id, count(rating) AS n_history, coalesce(max(total), 0) AS row_total,
+    sum(co_count * rating) / max(total) AS score
+FROM shown LEFT JOIN totals USING (impression_id) LEFT JOIN history USING (impression_id)
+LEFT JOIN counts USING (impression_id, item_b)
+GROUP BY impression_id
+"""

@@ -61,6 +61,7 @@ SQL = {
     reports.neighbourhood_size_sweep: reports_sql.NEIGHBOURHOOD_SIZE_SWEEP,
     reports.neighbour_rating_predictions: reports_sql.NEIGHBOUR_RATING_PREDICTIONS,
     reports.click_rate_by_score: reports_sql.CLICK_RATE_BY_SCORE,
+    reports.replay_live_model: reports_sql.REPLAY_LIVE_MODEL,
     reports.catalog_exposure: reports_sql.CATALOG_EXPOSURE,
     reports.model_drift: reports_sql.MODEL_DRIFT,
     reports.item_rating_profile: reports_sql.ITEM_RATING_PROFILE,
