@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.functions.columns import evaluated_once
 from shelfmate.llm.html_outline import Outline, fingerprint
 from shelfmate.llm.tasks import whole_text, with_computed
 from shelfmate.operators.joins import lookup
@@ -128,7 +129,8 @@ def _removals(outlines: DataFrame, importance: DataFrame, threshold: float) -> D
         F.sort_array(F.collect_list(F.struct("place", *fields))).alias("tree")
     )
     judged = with_computed(trees, [F.col("tree")], judge, "removed array<int>")
-    return judged.where(F.size("removed") > 0).select("layout", "removed")
+    removed = evaluated_once(F.col("removed")).alias("removed")
+    return judged.select("layout", removed).where(F.size("removed") > 0)
 
 
 def _removed_places(tree: list[dict], threshold: float) -> list[int]:

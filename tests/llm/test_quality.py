@@ -23,7 +23,8 @@ LABELS = "doc_id bigint, quality int"
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, [prose(n) if n % 3 else junk(n) for n in range(90)])
-    return quality.fit_quality_model(docs, frame(spark, LABELS, [(n, n % 3 and 1) for n in range(90)]))
+    labels = frame(spark, LABELS, [(n, min(n % 3, 1)) for n in range(90)])
+    return quality.fit_quality_model(docs, labels)
 
 
 def test_only_a_pair_term_can_learn_an_interaction():
@@ -33,7 +34,8 @@ def test_only_a_pair_term_can_learn_an_interaction():
     def accuracy(fitted):
         return np.mean((fitted.probability(values[2_000:]) > 0.5) == labels[2_000:])
 
-    without, with_pair = (fit_additive_model(values[:2_000], labels[:2_000], pairs=n) for n in (0, 1))
+    training = values[:2_000], labels[:2_000]
+    without, with_pair = (fit_additive_model(*training, pairs=n) for n in (0, 1))
     assert with_pair.terms[-1].features == (1, 3)
     assert accuracy(without) < 0.6 and accuracy(with_pair) > 0.9
 
