@@ -8,17 +8,17 @@ import corpus_pipeline
 from tests.comparing import frame
 from tests.llm.corpus import DOCUMENTS, junk, no_documents, odd_documents, prose
 
-CLEAN = {n: prose(n, 200) for n in range(80)}
-JUNK = {n: junk(n) for n in range(100, 140)}
-EXACT_COPY, NEAR_COPY = 200, 201
+CLEAN = {n: prose(n, 200) for n in range(200)}
+JUNK = {n: junk(n) for n in range(200, 240)}
+EXACT_COPY, NEAR_COPY = 300, 301
 TEXTS = CLEAN | JUNK | {EXACT_COPY: CLEAN[0], NEAR_COPY: f"{CLEAN[1]} kamito"}
 
 
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
-    """Eight books and the copies of two of them, among much more text from the web."""
+    """24 books and the copies of two of them, among much more text from the web."""
     folder = tmp_path_factory.mktemp("corpus")
-    rows = [(n, text, "aa", "web" if 8 <= n < 200 else "books") for n, text in TEXTS.items()]
+    rows = [(n, text, "aa", "web" if 24 <= n < 300 else "books") for n, text in TEXTS.items()]
     labels = [(n, int(n not in JUNK)) for n in TEXTS]
     frame(spark, DOCUMENTS, rows).write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id bigint, quality int", labels).write.parquet(f"{folder}/labels.parquet")
@@ -27,8 +27,9 @@ def corpus(spark, tmp_path_factory):
 
 def test_every_stage_takes_effect(spark, corpus, expected_ids):
     found = corpus_pipeline.run(spark, corpus).collect()
-    assert {row.doc_id for row in found if row.source == "books"} == {*range(1, 8), EXACT_COPY}
-    assert 48 <= Counter(row.source for row in found)["web"] < 72
+    assert {row.doc_id for row in found if row.source == "books"} == {*range(1, 24), EXACT_COPY}
+    # The web's 44 blocks are damped to 33, and go on only until the books' next block is due.
+    assert 33 * 4 <= Counter(row.source for row in found)["web"] < 40 * 4
     assert not JUNK.keys() & {row.doc_id for row in found}
     assert all(row.lossless and row.token_ids == expected_ids(TEXTS[row.doc_id]) for row in found)
 
