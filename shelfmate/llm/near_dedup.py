@@ -70,7 +70,8 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
 
     def classify() -> DataFrame:
         listed = inventory(docs)
-        rows = with_repeats(lookup(listed, _keepers(docs, listed, likeness), ["digest"]))
+        keepers = scratch.save(_keepers(docs, listed, likeness))
+        rows = with_repeats(lookup(listed, keepers, ["digest"]))
         is_keeper = F.col("keeper") == F.struct(row_id(), "digest")
         return rows.select(
             "doc_id",
