@@ -107,6 +107,7 @@ def schedule(
             "lane": np.arange(len(names)),
             "share": pa.array(shares, mask=shares == 0),
             "first_turn": first_turns,
+            "lane_offset": offsets_of(counts)[:-1],
             "blocks": blocks,
             "blocks_used": _blocks_used(shares, slots, total_blocks),
             "slices": counts * all_slices // max(counts.sum(), 1) + 1,
@@ -158,11 +159,11 @@ def _numbered(laned: DataFrame, seed: int) -> DataFrame:
     sliced = laned.withColumn("draw", F.xxhash64(F.lit(seed), "document.doc_id", "document.text"))
     sliced = sliced.withColumn("slice", F.pmod("draw", "slices"))
     piece = ["lane", "slice"]
-    through = F.sum("count").over(Window.partitionBy("lane").orderBy("slice"))
-    offsets = sliced.groupBy(*piece).count().withColumn("offset", through - F.col("count"))
+    sizes = sliced.groupBy(*piece).count().toArrow().sort_by([(key, "ascending") for key in piece])
+    offsets = sizes.append_column("offset", pa.array(offsets_of(sizes["count"].to_numpy())[:-1]))
     within = F.row_number().over(Window.partitionBy(*piece).orderBy("draw", "document.doc_id"))
-    placed = sliced.join(F.broadcast(offsets), piece)
-    return placed.withColumn("number", F.col("offset") + within - 1)
+    placed = sliced.join(F.broadcast(laned.sparkSession.createDataFrame(offsets)), piece)
+    return placed.withColumn("number", F.col("offset") - F.col("lane_offset") + within - 1)
 
 
 def _slotted(numbered: DataFrame, turns: DataFrame, cycle: int, block_docs: int) -> DataFrame:
