@@ -102,7 +102,8 @@ def _keepers(docs: DataFrame, listed: DataFrame, likeness: Likeness) -> DataFram
         .join(texts, "digest")
         .select("root", "row_id", "digest")
     )
-    led = lookup(linked, linked.groupBy("root").agg(F.min(own).alias("keeper")), ["root"])
+    leaders = scratch.save(linked.groupBy("root").agg(F.min(own).alias("keeper")))
+    led = lookup(linked, leaders, ["root"])
     every_text = texts.join(led.select("digest", "keeper"), "digest", "left")
     return every_text.select("digest", F.coalesce("keeper", own).alias("keeper"))
 
@@ -144,7 +145,7 @@ def _roots(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """(node, root) of the nodes that have a link."""
     banded = nodes.select("node_id", F.explode("buckets").alias("bucket"))
     by_bucket = Lookup.of(banded, ["bucket"])
-    pivots = (
+    pivots = scratch.save(
         banded.groupBy("bucket")
         .agg(F.min("node_id").alias("node_a"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
@@ -165,10 +166,10 @@ def _roots(nodes: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _contested(members: DataFrame, key: str) -> DataFrame:
-    """The keys whose members have several roots, each with the root of the `largest` class."""
+    """The saved keys whose members have several roots, with that of the `largest` class."""
     classes = members.groupBy(key, "root").count().groupBy(key)
     found = classes.agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("classes"))
-    return found.where(F.col("classes") > 1).drop("classes")
+    return scratch.save(found.where(F.col("classes") > 1).drop("classes"))
 
 
 def _pairs_across_classes(nodes: DataFrame, threshold: float) -> DataFrame:
@@ -190,7 +191,7 @@ def _pairs_across_classes(nodes: DataFrame, threshold: float) -> DataFrame:
     entries = scratch.save(prefixes.select("node_id", "root", "total", "shingle", "rest"))
     entries = entries.select("node_id", "root", "total", F.inline(F.arrays_zip("shingle", "rest")))
     by_shingle = Lookup.of(entries, ["shingle"])
-    partners = entries.groupBy("shingle").agg(F.min("total").alias("lightest"))
+    partners = scratch.save(entries.groupBy("shingle").agg(F.min("total").alias("lightest")))
     promising = F.col("rest") >= needed * (F.col("total") + F.col("lightest"))
     hopeful = scratch.save(by_shingle.join(entries, partners).where(promising))
     mixed = scratch.save(by_shingle.join(hopeful, _contested(hopeful, "shingle")))
