@@ -45,7 +45,9 @@ def with_computed(
     names, types = fields.names, to_arrow_schema(fields).types
 
     def as_struct(*values: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(list(map(pa.array, compute(*values), types)), names)
+        columns = list(map(pa.array, compute(*values), types))
+        _release_memory()
+        return pa.StructArray.from_arrays(columns, names)
 
     computed = F.arrow_udf(as_struct, fields)(*inputs)
     return rows.withColumns({name: computed[name] for name in names})
@@ -54,7 +56,12 @@ def with_computed(
 def map_batches(rows: DataFrame, process: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass each partition through `process`."""
     _limit_batches(rows.sparkSession)
-    return rows.mapInArrow(process, schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from process(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(
@@ -99,6 +106,11 @@ def hash_sample(rows: DataFrame, key: str, size: int, count: int) -> DataFrame:
     return rows.where(draw < 2 * size + 30).orderBy(draw, key).limit(size)
 
 
+def _release_memory() -> None:
+    """Idle Python workers stay alive, and Arrow's pool would hold on to their working memory."""
+    pa.default_memory_pool().release_unused()
+
+
 def _limit_batches(spark: SparkSession) -> None:
     """Spark reads this setting when a plan runs, so it has to stay lowered in the session."""
     if spark._jconf.arrowMaxBytesPerBatch() > BATCH_BYTES:
