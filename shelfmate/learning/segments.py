@@ -12,11 +12,12 @@ from shelfmate.sources import scratch
 
 # K-means can settle badly, so the best of a few starts is taken.
 STARTS = 3
+MAX_ITERATIONS = 2_000
 
 # A centre that moves less than this has only been summed in another order.
 STILL = 1e-12
 
-# The largest value that Spark's limits on vocabulary and iterations take.
+# The largest value that Spark's limit on a vocabulary takes.
 NO_LIMIT = 2**31 - 1
 
 
@@ -42,9 +43,12 @@ def segment(profiles: DataFrame, n_segments: int) -> DataFrame:
     to_shares = Normalizer(p=1, inputCol="counts", outputCol="features")
     sparse = to_shares.transform(counter.fit(named).transform(named))
     points = scratch.save(sparse.drop("names", "counts"))
-    learner = KMeans(k=n_segments, tol=STILL, maxIter=NO_LIMIT, predictionCol="segment")
+    learner = KMeans(k=n_segments, tol=STILL, maxIter=MAX_ITERATIONS, predictionCol="segment")
     fits = [learner.setSeed(seed).fit(points) for seed in range(STARTS)]
-    best = min(fits, key=lambda fitted: fitted.summary.trainingCost)
+    settled = [fitted for fitted in fits if fitted.summary.numIter < MAX_ITERATIONS]
+    if not settled:
+        raise RuntimeError(f"The segments still move after {MAX_ITERATIONS} iterations.")
+    best = min(settled, key=lambda fitted: fitted.summary.trainingCost)
     return best.transform(points).drop("features")
 
 
