@@ -31,11 +31,6 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def owners_of(offsets: np.ndarray) -> np.ndarray:
-    """The number of the run that each element lies in."""
-    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-
-
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """The offsets of the runs over which all keys stay the same."""
     starts = np.zeros(len(keys[0]) + 1, bool)

@@ -85,11 +85,12 @@ def fit_language_model(docs: DataFrame, embedded: int = 9_216, epochs: int = 1)
     masses = vocabulary.counts[:embedded] + SMOOTHING
     masses[RARE] = max(smoothed_total - masses.sum() + masses[RARE], SMOOTHING)
     network = LogBilinear(masses / masses.sum())
+    trainable = Vocabulary(vocabulary.tokens[:embedded], vocabulary.counts[:embedded], embedded)
     for epoch in range(epochs):
         draw = F.pmod(F.xxhash64(F.lit(epoch), "text"), 2**20) / 2**20
         for sync, (low, high) in enumerate(pairwise(SYNC_POINTS)):
             share = texts.where((draw >= low) & (draw < high))
-            network = _trained(network, vocabulary, share, [epoch, sync])
+            network = _trained(network, trainable, share, [epoch, sync])
     return LanguageModel(network, vocabulary, counts, train_tokens, smoothed_total)
 
 

@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from shelfmate.llm.arrays import offsets_of, owners_of, run_bounds
+from shelfmate.llm.arrays import offsets_of, run_bounds
 
 # The token that ends a text. It also pads the context at the start of one.
 END = 0
@@ -27,6 +27,9 @@ GROUPS_PER_STEP = 256
 LEARNING_RATE = 0.1
 SCORED_AT_ONCE = 2_048
 
+# Scores within this distance of zero need no shifting for their exponentials to fit 32 bits.
+SAFE_EXPONENT = 80
+
 
 class LogBilinear:
     """A model over the tokens of `unigram`. Consecutive ids share a class.
@@ -40,8 +43,7 @@ class LogBilinear:
         self._size, self._classes = by_class.size, len(by_class)
         self._cumulative = np.append(0, by_class.cumsum())
         class_shares = by_class.sum(axis=1, keepdims=True)
-        with np.errstate(divide="ignore"):
-            self._log_priors = np.log(np.append(by_class / class_shares, class_shares), dtype="f4")
+        self._priors = np.append(by_class / class_shares, class_shares).astype(np.float32)
         self._shapes = [
             (self._size, DIMENSIONS),
             (CONTEXT_TOKENS * DIMENSIONS, DIMENSIONS),
@@ -57,16 +59,17 @@ class LogBilinear:
 
         def log_softmax(predicted: np.ndarray, rows: slice, chosen: np.ndarray) -> np.ndarray:
             scores = outputs[rows] @ predicted.T
-            scores += self._log_priors[rows, None]
-            scores -= scores.max(axis=0)
-            picked = scores[chosen, np.arange(len(predicted))]
-            return picked - np.log(np.exp(scores, out=scores).sum(axis=0))
+            if np.abs(predicted).max() * np.abs(outputs[rows]).sum(axis=1).max() > SAFE_EXPONENT:
+                scores -= scores.max(axis=0)
+            priors, picked = self._priors[rows], scores[chosen, np.arange(len(predicted))]
+            return picked + np.log(priors[chosen]) - np.log(priors @ np.exp(scores, out=scores))
 
         result = np.empty(len(ids))
         for first, end in pairwise(run_bounds(classes[order])):
             for start in range(first, end, SCORED_AT_ONCE):
                 tokens = order[start : min(start + SCORED_AT_ONCE, end)]
-                predicted = inputs.take(contexts[tokens], 0).reshape(len(tokens), -1) @ positions
+                embedded = inputs.take(contexts.take(tokens, 0), 0)
+                predicted = embedded.reshape(len(tokens), -1) @ positions
                 lowest = classes[tokens[0]] * CLASS_SIZE
                 of_class = log_softmax(predicted, slice(self._size, None), classes[tokens])
                 members = slice(lowest, lowest + CLASS_SIZE)
@@ -77,13 +80,15 @@ class LogBilinear:
         self, ids: np.ndarray, offsets: np.ndarray, squares: np.ndarray, random: np.random.Generator
     ) -> None:
         """Learn from every token once by AdaGrad, whose sums of squared gradients are `squares`."""
-        contexts = _contexts(ids, offsets)
+        contexts, spare = _contexts(ids, offsets), np.empty_like(squares)
         groups = _class_groups(ids // CLASS_SIZE, random)
         for start in range(0, len(groups), GROUPS_PER_STEP):
             tokens = groups[start : start + GROUPS_PER_STEP]
-            gradient = self._gradient(contexts[tokens], ids[tokens], tokens >= 0, random)
-            squares += gradient**2
-            self.parameters += LEARNING_RATE * gradient / np.sqrt(squares)
+            gradient = self._gradient(contexts.take(tokens, 0), ids[tokens], tokens >= 0, random)
+            squares += np.square(gradient, out=spare)
+            gradient /= np.sqrt(squares, out=spare)
+            gradient *= LEARNING_RATE
+            self.parameters += gradient
 
     def _gradient(
         self, contexts: np.ndarray, ids: np.ndarray, real: np.ndarray, random: np.random.Generator
@@ -140,15 +145,21 @@ def _chance_of_data(scores: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    cells = rows.reshape(-1, 1) * DIMENSIONS + np.arange(DIMENSIONS)
-    # `add.at` is many times slower on a dtype that went through pickling; the views undo that.
-    np.add.at(table.reshape(-1).view(np.float32), cells.ravel(), values.ravel().view(np.float32))
+    """Scatter-add rows. As complex numbers, two values move at a time.
+
+    The views also keep `add.at` on its fast path, which a dtype that was pickled would leave.
+    """
+    cells = rows.reshape(-1, 1) * (DIMENSIONS // 2) + np.arange(DIMENSIONS // 2)
+    np.add.at(table.ravel().view(np.complex64), cells.ravel(), values.ravel().view(np.complex64))
 
 
 def _contexts(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    places = np.arange(len(ids)) - offsets[owners_of(offsets)]
-    lags = range(1, CONTEXT_TOKENS + 1)
-    return np.column_stack([np.where(places >= lag, np.roll(ids, lag), END) for lag in lags])
+    previous, columns = ids, []
+    for _ in range(CONTEXT_TOKENS):
+        previous = np.roll(previous, 1)
+        previous[offsets[:-1]] = END
+        columns.append(previous)
+    return np.column_stack(columns)
 
 
 def _class_groups(classes: np.ndarray, random: np.random.Generator) -> np.ndarray:
