@@ -26,6 +26,17 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # What the rank files were trained to split at: contractions, words, numbers, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Code points that became letters or digits after Unicode 16. Tiktoken splits them as symbols, and
+# doing the same keeps the ids from changing with the version of `regex`.
+LATER_LETTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD-A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EEE 11B0A 11DB0-11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-3FC3F
+"""
+LATER_LETTER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", LATER_LETTERS) + "]"
+NEVER_ASSIGNED = "\uffff"
+
 # Pieces shorter than one of these widths are merged in step, POSITIONS_AT_ONCE bytes at a time.
 TREE_WIDTHS = (4, 8, 16, 32, 64, 128)
 POSITIONS_AT_ONCE = 1 << 16
@@ -58,7 +69,8 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of each text's ids."""
-        matches = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
+        has_later_letters = pc.match_substring_regex(texts, LATER_LETTER).to_pylist()
+        matches = map(self._split, texts.to_pylist(), has_later_letters)
         split = [pa.array(own, pa.string()) for own in matches]
         pieces = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
         encoded = self._encode_pieces(pieces.dictionary).take(pieces.indices)
@@ -74,6 +86,12 @@ class Tokenizer:
         spoiled = np.diff(np.searchsorted(unknown, offsets)) > 0
         return pc.if_else(spoiled, None, to_binary(data, token_offsets[offsets]))
 
+    def _split(self, text: str, has_later_letters: bool) -> list[str]:
+        if not has_later_letters:
+            return self._pattern.findall(text, concurrent=False)
+        masked = pc.replace_substring_regex(text, LATER_LETTER, NEVER_ASSIGNED).as_py()
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         data, offsets = from_binary(pieces, np.uint8)
         starts, lengths = offsets[:-1], np.diff(offsets)

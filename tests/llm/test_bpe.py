@@ -14,9 +14,8 @@ from tests.llm.corpus import ODD_ROWS, no_documents, odd_documents
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
-ASSIGNED = st.characters(exclude_categories=["Cs", "Cn"])
 TEXTS = st.one_of(
-    st.text(ASSIGNED),
+    st.text(),
     st.text("ab 's\n\t\x1c 9é!", max_size=60),
     st.text("aethn", min_size=100, max_size=400),
 )
@@ -30,6 +29,13 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(tokenizer, expected_ids, tex
     assert tokenizer.decode(ids, offsets).to_pylist() == [text.encode() for text in texts]
 
 
+def test_all_planes_with_letters_are_classed_as_in_tiktoken(tokenizer, expected_ids):
+    # A symbol takes the apostrophe into its piece, and a letter or digit leaves it to the "s".
+    points = [*range(0xD800), *range(0xE000, 0x40000)]
+    text = "".join(f"{chr(point)}'s " for point in points)
+    assert np.array_equal(tokenizer.encode(pa.array([text]))[0], expected_ids(text))
+
+
 @pytest.mark.parametrize("length", [3, 7, 127, 129, 1_001])
 def test_the_leftmost_of_equal_pairs_merges_first(length):
     ids, _ = bpe.Tokenizer(BYTES | {b"aa": 256}).encode(pa.array(["a" * length]))
