@@ -11,6 +11,9 @@ ANNULUS_ROWS = 256
 # The threshold of a query that has fewer than k candidates so far.
 NO_THRESHOLD = np.iinfo(np.int64).min
 
+# Scores beyond 64 bits saturate at this, or at its negative.
+MAX_SCORE = np.iinfo(np.int64).max
+
 # Bounds are raised by this share of the magnitudes involved, far more than rounding can take away.
 ROUNDING_SLACK = 1e-9
 
@@ -37,7 +40,21 @@ def score_bounds(
     gap = np.maximum(0, np.maximum(distance - outer, inner - distance))
     by_triangle = (length**2 + norms**2 - gap**2) / 2
     by_projection = (queries @ pivot)[:, None] + length * outer
-    return np.minimum(by_triangle, by_projection) + ROUNDING_SLACK * (length + norms + outer) ** 2
+    slack = ROUNDING_SLACK * (length + norms + outer) ** 2
+    return np.maximum(np.minimum(by_triangle, by_projection) + slack, -MAX_SCORE)
+
+
+def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The exact score of each query and vector, in the fastest arithmetic that can hold it."""
+    left, right = queries.astype(float), vectors.astype(float)
+    lengths, norms = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
+    if lengths.max() * norms.max() < 2**52:
+        return (left @ right.T).astype(np.int64)
+    scores = queries.astype(np.int64) @ vectors.astype(np.int64).T
+    for row, column in np.argwhere(np.outer(lengths, norms) >= 2**62):
+        unbounded = queries[row].astype(object) @ vectors[column].astype(object)
+        scores[row, column] = max(-MAX_SCORE, min(unbounded, MAX_SCORE))
+    return scores
 
 
 def search_annuli(
@@ -59,9 +76,6 @@ def search_annuli(
     inner, outer = np.minimum.reduceat(distances, starts), np.maximum.reduceat(distances, starts)
     norms = np.maximum.reduceat(np.linalg.norm(vectors, axis=1), starts)
     bounds = score_bounds(queries, pivot, inner, outer, norms)
-    # Floating-point products are much the faster, and exact as long as no sum passes 2^53.
-    exact_type = float if np.linalg.norm(queries, axis=1).max() * norms.max() < 2**52 else np.int64
-    queries, vectors = queries.astype(exact_type), vectors.astype(exact_type)
 
     thresholds = thresholds.copy()
     best = Hits(*np.empty((3, 0), np.int64))
@@ -71,7 +85,7 @@ def search_annuli(
             continue
         ring = slice(starts[annulus], starts[annulus] + ANNULUS_ROWS)
         others = query_ids[active, None] != ids[ring]
-        scores = np.where(others, (queries[active] @ vectors[ring].T).astype("i8"), NO_THRESHOLD)
+        scores = np.where(others, inner_products(queries[active], vectors[ring]), NO_THRESHOLD)
         if scores.shape[1] > k and (thresholds[active] == NO_THRESHOLD).any():
             thresholds[active] = np.maximum(thresholds[active], np.partition(scores, -k)[:, -k])
         rows, columns = np.nonzero(others & (scores >= thresholds[active, None]))

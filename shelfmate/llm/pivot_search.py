@@ -4,18 +4,23 @@ Vectors are keyed by their nearest pivot and their distance from it, and cut int
 that key. A span is what one range holds of one pivot, so a crowded pivot has many. A query first
 searches the spans of its own pivot. Its k-th score there then decides, by the triangle inequality,
 which other spans it has to visit, and which annuli within them.
+
+Vectors are stored and shuffled in the smallest integers that hold those of their batch or block.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.functions.numeric import clamp
 from shelfmate.llm.annuli import NO_THRESHOLD, score_bounds, search_annuli
 from shelfmate.llm.arrays import from_binary, run_bounds, to_binary, unpack
 from shelfmate.llm.tasks import (
@@ -37,23 +42,24 @@ RANGE_BYTES = 16 << 20
 MAX_RANGES = 100_000
 CLUSTERING_PASSES = 5
 
-# Shorter vectors have 32-bit components, and inner products that fit into 64 bits.
-MAX_NORM = 2.0**30
+# The largest double that is also a 64-bit integer.
+MAX_COMPONENT = math.nextafter(2.0**63, 0)
 
 SPAN = ["pivot", "range"]
-QUERY_BLOCK = {"query": "i8", "vec_id": "i8", "threshold": "i8", "vector": "i4"}
+QUERY_BLOCK = {"query": "i8", "vec_id": "i8", "threshold": "i8"}
 
 
 def quantize(embeddings: DataFrame, scale: float) -> DataFrame:
     """(vec_id, vector) with floor(scale * x) for each component x of `embedding`.
 
-    Rows are left out if the id or the vector is null, if a component is null or not finite, or if
-    the scaled vector is longer than `MAX_NORM`.
+    Rows are left out if the id or the vector is null, or if a component is null or not finite.
+    A component beyond 64 bits saturates.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_norm <= MAX_NORM**2))
-    vector = F.transform(scaled, lambda x: F.floor(x).cast("int"))
+    doubles = F.col("embedding").cast("array<double>")
+    finite = F.forall(doubles, lambda x: F.abs(x) < math.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & finite)
+    limits = -MAX_COMPONENT, MAX_COMPONENT
+    vector = F.transform(doubles, lambda x: F.floor(clamp(x * scale, *limits)))
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
@@ -84,7 +90,8 @@ class PivotIndex:
 
         Queries are rows of `quantize`, and rows with a query's own id are not its candidates. Ties
         go to the lower vec_id. A shorter vector counts as padded with zeros. A repeated row is
-        found as often as it was indexed, but asks only once. An empty side gives no rows.
+        found as often as it was indexed, but asks only once. An empty side gives no rows. Scores
+        are exact up to 64 bits, and saturate and tie beyond.
         """
         keyed = _keyed(queries.select("vec_id", "vector").distinct(), self.pivots)
         asking = scratch.save(keyed.withColumn("query", F.monotonically_increasing_id()))
@@ -103,10 +110,10 @@ class PivotIndex:
 
         def search(batches: Batches) -> Batches:
             for pair in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-                numbers, query_ids, thresholds, asked = unpack([pair], **QUERY_BLOCK)
-                ids, vectors = unpack([pair], ids="i8", vectors="i4")
+                numbers, query_ids, thresholds, ids = unpack([pair], **QUERY_BLOCK, ids="i8")
                 pivot = pivots[pair["pivot"][0].as_py()]
-                asked, vectors = asked.reshape(-1, len(pivot)), vectors.reshape(-1, len(pivot))
+                asked = _unpacked(pair["vector"], len(numbers), len(pivot))[0]
+                vectors = _unpacked(pair["vectors"], len(ids), len(pivot))[0]
                 hits = search_annuli(query_ids, asked, thresholds, ids, vectors, pivot, k)
                 columns = [numbers[hits.queries], query_ids[hits.queries], hits.ids, hits.scores]
                 yield pa.record_batch(columns, ["query", "query_id", "vec_id", "score"])
@@ -120,11 +127,27 @@ class PivotIndex:
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     """Lists as rows, padded with zeros. Components beyond the index's would only meet zeros."""
     lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(dimensions, lengths.max(initial=0))), np.int32)
+    matrix = np.zeros((len(vectors), max(dimensions, lengths.max(initial=0))), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix[:, :dimensions]
 
 
+def _narrowed(matrix: np.ndarray) -> np.ndarray:
+    """The same numbers in the smallest signed type that holds them all."""
+    farthest = min(int(matrix.min(initial=0)), -1 - int(matrix.max(initial=0)))
+    return matrix.astype(np.min_scalar_type(farthest))
+
+
+def _unpacked(packed: pa.Array, *shape: int) -> np.ndarray:
+    """An array of this shape from each binary value, whose length tells its type of integer."""
+    sizes = pc.binary_length(packed).to_numpy() // math.prod(shape)
+    arrays = np.empty((len(packed), *shape), f"i{sizes.max()}")
+    for size in np.unique(sizes):
+        values, _ = from_binary(packed.filter(sizes == size), f"i{size}")
+        arrays[sizes == size] = values.reshape(-1, *shape)
+    return arrays
+
+
 def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin((centres**2).sum(axis=1) - 2 * (matrix @ centres.T), axis=1)
 
@@ -140,10 +163,10 @@ def _k_means(sample: np.ndarray, k: int) -> np.ndarray:
 
 
 def _keyed(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """(vec_id, vector, pivot, distance), the vector as packed 32-bit integers."""
+    """(vec_id, vector, pivot, distance), the vector as packed integers."""
 
     def locate(lists: pa.Array) -> list:
-        matrix = _matrix(lists, pivots.shape[1])
+        matrix = _narrowed(_matrix(lists, pivots.shape[1]))
         nearest = _nearest(matrix, pivots)
         packed = to_binary(matrix.ravel(), np.arange(len(matrix) + 1) * pivots.shape[1])
         return [packed, nearest, np.linalg.norm(matrix - pivots[nearest], axis=1)]
@@ -157,7 +180,7 @@ def _blocks(keyed: DataFrame, dimensions: int, ranges: int) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_ROWS):
                 block = batch.slice(start, BLOCK_ROWS)
-                vectors = from_binary(block["vector"], np.int32)[0].reshape(-1, dimensions)
+                vectors = _narrowed(_unpacked(block["vector"], dimensions))
                 row = {
                     "pivot": pivot,
                     "range": block["range"][0].as_py(),
@@ -182,7 +205,7 @@ def _routed(queries: DataFrame, pivots: np.ndarray, spans: pa.Table, at_home: bo
 
     def route_block(block: pa.RecordBatch) -> Batches:
         columns = {name: block[name].to_numpy() for name in ("query", "vec_id", "threshold")}
-        columns["vector"] = from_binary(block["vector"], np.int32)[0].reshape(-1, pivots.shape[1])
+        columns["vector"] = _narrowed(_unpacked(block["vector"], pivots.shape[1]))
         homes = block["pivot"].to_numpy()
         for first, end in pairwise(run_bounds(span_pivots)):
             pivot = span_pivots[first]

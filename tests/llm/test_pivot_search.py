@@ -9,13 +9,16 @@ from shelfmate.llm import annuli, pivot_search, queries, queries_sql
 from shelfmate.llm.pivot_search import PivotIndex, quantize
 from tests.comparing import assert_rows, frame, matches_sql
 
-VECTORS = "vec_id bigint, vector array<int>"
+VECTORS = "vec_id bigint, vector array<bigint>"
 
 
 def best_of_all(rows, asked, k):
+    def score(query, vector):
+        return max(1 - 2**63, min(sum(a * b for a, b in zip(query, vector)), 2**63 - 1))
+
     def ranking(query_id, query):
         others = (row for row in rows if row[0] != query_id)
-        return sorted((-sum(a * b for a, b in zip(query, vector)), own) for own, vector in others)
+        return sorted((-score(query, vector), own) for own, vector in others)
 
     return [
         (query_id, rank, vec_id, -negated)
@@ -57,8 +60,23 @@ def test_few_repeated_uneven_and_huge_vectors(spark):
     assert_rows(PivotIndex.of(vectors).search(vectors, 20), best_of_all(rows, rows[1:], 20))
 
 
+def test_components_of_every_size_take_part(spark, monkeypatch):
+    monkeypatch.setattr(pivot_search, "BLOCK_ROWS", 3)
+    limits = [sign * 2**bits for bits in (7, 15, 31, 62) for sign in (1, -1)]
+    edges = [edge for limit in limits for edge in (limit - 1, limit)]
+    cancelling = [[2**62, 2**62], [2**62 + 1, -(2**62)]]
+    rows = list(enumerate([[1, 0], [-1, 1], *([edge, 1] for edge in edges), *cancelling]))
+    vectors = frame(spark, VECTORS, rows)
+    assert_rows(PivotIndex.of(vectors, 4).search(vectors, 18), best_of_all(rows, rows, 18))
+
+
+def test_quantising_keeps_huge_finite_vectors(spark):
+    embeddings = frame(spark, "vec_id bigint, embedding array<double>", [(1, [2.0**40, -1e308])])
+    assert_rows(quantize(embeddings, 64), [(1, [2**46, 1024 - 2**63])])
+
+
 def test_quantising_rounds_down_and_leaves_unusable_vectors_out(spark):
-    unusable = [None, [1.0, None], [math.nan], [-math.inf], [3e38]]
+    unusable = [None, [1.0, None], [math.nan], [-math.inf]]
     rows = [*enumerate([[0.5, -0.001, 0.0], [], *unusable]), (None, [1.0])]
     embeddings = frame(spark, "vec_id bigint, embedding array<float>", rows)
     assert_rows(quantize(embeddings, 64), [(0, [32, -1, 0]), (1, [])])
