@@ -2,7 +2,8 @@
 
 Containers are the nodes that a style tree merges. One is keyed by the tags, classes and places
 among like siblings on its path, so it has the same key on every page with that layout. Plain
-paragraphs, headings, lists and tables are not nodes but the content of their container.
+paragraphs, headings, lists and tables are not nodes but the content of their container. Menus,
+adverts and the like are nodes too, with a `mark` if the page itself labels them as such.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 # HTML elements by their part in a layout.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-CONTAINERS = set("article aside div footer form header main nav section".split())
+CONTAINERS = set("article aside dialog div footer form header main menu nav section".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = (CONTAINERS | HEADINGS) | set(
     "address blockquote caption center dd details dl dt fieldset figcaption figure hgroup hr li ol"
@@ -25,11 +26,14 @@ BLOCKS = (CONTAINERS | HEADINGS) | set(
 )
 ENDED_BY_SIBLING = set("dd dt li td th tr".split())
 
-# Elements, ARIA roles and words of a class or id by which a page itself says "not the article".
-SIDE_ELEMENTS = set(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object script select"
-    " style svg template textarea title video".split()
+# Elements that hold code, media or controls instead of running text.
+TEXTLESS = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title"
+    " video".split()
 )
+
+# Elements, ARIA roles and words of a class or id by which a page itself says "not the article".
+SIDE_ELEMENTS = set("aside dialog footer menu nav".split())
 SIDE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
@@ -48,6 +52,9 @@ INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Whether the text in an element is shown, only its headings, or none of it.
 SHOWN, HEADINGS_ONLY, LEFT_OUT = range(3)
 
+# How firmly markup calls an element side matter. Forms and named boxes may also wrap a whole page.
+UNMARKED, HINTED, DECLARED = range(3)
+
 
 @dataclass
 class Node:
@@ -56,6 +63,7 @@ class Node:
     key: int
     parent: int
     is_article: bool
+    mark: int = UNMARKED
     has_title: bool = False
     style: list[str] = field(default_factory=list)
 
@@ -79,6 +87,14 @@ def fingerprint(text: str, seed: int = 0) -> int:
     return xxh3_64_intdigest(text, seed) >> 1
 
 
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    words = set()
+    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+        parts = {part.lower() for part in NAME_WORD.findall(name)}
+        words |= set() if parts & WRAPPER_WORDS else parts
+    return words
+
+
 class Outline(HTMLParser):
     """The `nodes`, parents first, and the `blocks` of a page of a site, however broken."""
 
@@ -110,18 +126,21 @@ class Outline(HTMLParser):
         _, node, visibility = self._open[-1]
         attributes = {name: value or "" for name, value in attrs}
         role = attributes.get("role", tag)
+        mark = UNMARKED
         if role == "main":
             visibility = SHOWN
+            self._unmark(node)
         elif visibility != LEFT_OUT:
-            visibility = max(visibility, self._visibility(tag, attributes))
+            own_visibility, mark = self._appraise(tag, attributes)
+            visibility = max(visibility, own_visibility)
         if tag in BLOCKS and visibility != LEFT_OUT:
             names = SERIAL_NUMBER.sub("", attributes.get("class") or attributes.get("id", ""))
-            label = f"{tag} {names}"
+            label = f"{tag} {names} {mark}"
             self.nodes[node].style.append(label)
-            if names or tag in CONTAINERS:
+            if names or mark or tag in CONTAINERS:
                 self._siblings[node, label] += tag in CONTAINERS
                 label = f"{label} {self._siblings[node, label]}"
-                node = self._child(node, label, role in ("article", "main"))
+                node = self._child(node, label, role in ("article", "main"), mark)
             self.nodes[node].has_title |= tag == "h1"
         self._open.append(_Element(tag, node, visibility))
         self._open_tags[tag] += 1
@@ -130,7 +149,7 @@ class Outline(HTMLParser):
         closed = None if self._open_tags[tag] else tag
         while closed != tag:
             if self._open[-1].tag in BLOCKS:
-                if tag not in BLOCKS and tag not in SIDE_ELEMENTS:
+                if tag not in BLOCKS and tag not in TEXTLESS:
                     return
                 self._end_block()
             closed = self._open.pop().tag
@@ -146,24 +165,33 @@ class Outline(HTMLParser):
     def _within(self, *tags: str) -> bool:
         return any(self._open_tags[tag] for tag in tags)
 
-    def _visibility(self, tag: str, attributes: dict[str, str]) -> int:
-        words = set()
-        for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-            parts = {part.lower() for part in NAME_WORD.findall(name)}
-            words |= set() if parts & WRAPPER_WORDS else parts
+    def _appraise(self, tag: str, attributes: dict[str, str]) -> tuple[int, int]:
+        """An element's visibility and mark. Inline side matter has no node and is left out."""
         hidden = "hidden" in attributes or INVISIBLE.search(attributes.get("style", ""))
-        if tag in SIDE_ELEMENTS or hidden or attributes.get("role") in SIDE_ROLES:
-            return LEFT_OUT
-        if words & SIDE_WORDS and tag not in HEADINGS:
-            return LEFT_OUT
-        if tag == "header" or "header" in words and tag not in HEADINGS:
-            return HEADINGS_ONLY if self._within("article", "main") else LEFT_OUT
-        return SHOWN
-
-    def _child(self, parent: int, label: str, is_article: bool) -> int:
+        if tag in TEXTLESS or hidden:
+            return LEFT_OUT, UNMARKED
+        words = set() if tag in HEADINGS else _name_words(attributes)
+        if tag in SIDE_ELEMENTS or attributes.get("role") in SIDE_ROLES:
+            mark = DECLARED
+        elif tag == "form" or words & SIDE_WORDS:
+            mark = HINTED
+        elif tag != "header" and "header" not in words:
+            return SHOWN, UNMARKED
+        elif self._within("article", "main"):
+            return HEADINGS_ONLY, UNMARKED
+        else:
+            mark = DECLARED
+        return SHOWN if tag in BLOCKS else LEFT_OUT, mark
+
+    def _unmark(self, place: int) -> None:
+        while place:
+            self.nodes[place].mark, place = UNMARKED, self.nodes[place].parent
+
+    def _child(self, parent: int, label: str, is_article: bool, mark: int) -> int:
         place = self._places.setdefault((parent, label), len(self.nodes))
         if place == len(self.nodes):
-            self.nodes.append(Node(fingerprint(label, self.nodes[parent].key), parent, is_article))
+            key = fingerprint(label, self.nodes[parent].key)
+            self.nodes.append(Node(key, parent, is_article, mark))
         return place
 
     def _end_block(self) -> None:

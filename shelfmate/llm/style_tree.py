@@ -14,13 +14,14 @@ Entropies are to the base m + 1, so that a few pages are weaker evidence than ma
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.columns import evaluated_once
-from shelfmate.llm.html_outline import Outline, fingerprint
+from shelfmate.llm.html_outline import HINTED, Outline, fingerprint
 from shelfmate.llm.tasks import whole_text, with_computed
 from shelfmate.operators.joins import lookup
 from shelfmate.sources import scratch
@@ -29,12 +30,15 @@ THRESHOLD = 0.35
 ATTENUATION = 0.9
 DIGITS = re.compile("[0-9]+")
 
+# What shows that a node encloses the article, the surer sign first.
+ARTICLE_SIGNS = ("is_article", "has_title")
+
 # The host of a URL, with or without a scheme, user and port.
 HOST_PATTERN = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 OUTLINE_SCHEMA = """
     tree array<struct<
-        node long, parent int, is_article boolean, has_title boolean, has_text boolean
+        node long, parent int, is_article boolean, mark tinyint, has_title boolean, has_text boolean
     >>,
     features array<struct<node long, is_style boolean, feature long, chars long, link_chars long>>,
     blocks array<struct<place int, text string>>
@@ -44,9 +48,10 @@ OUTLINE_SCHEMA = """
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Replace `html` by `text`, the article's blocks joined by blank lines, and add `n_chars`.
 
-    What a page itself marks as navigation, advert, comment or the like is left out at once, since
-    such parts may vary as much as articles. Then the branches go that have at most `threshold`
-    times the importance of the page's weightiest text, and all outside the article around that.
+    Every visible branch is weighed in its host's tree. Those go that have at most `threshold` times
+    the importance of the page's weightiest text, and all outside the article around that. Adverts
+    and comments may vary as much as articles, so a branch that the page labels as side matter has
+    no importance, unless the tree shows that it merely wraps the article.
 
     Null or empty HTML gives an empty text, and broken markup is read as far as it goes. Pages
     without a URL count as one host. A host's only page is judged by its markup and links alone, and
@@ -103,7 +108,7 @@ def _describe(outline: Outline) -> tuple[list, list, list]:
     """A row of `OUTLINE_SCHEMA`. Blocks that differ only in their digits are one feature."""
     with_text = {block.node for block in outline.blocks}
     tree = [
-        (node.key, node.parent, node.is_article, node.has_title, place in with_text)
+        (node.key, node.parent, node.is_article, node.mark, node.has_title, place in with_text)
         for place, node in enumerate(outline.nodes)
     ]
     styles = [(node.key, True, fingerprint(",".join(node.style)), 0, 0) for node in outline.nodes]
@@ -140,28 +145,64 @@ def _removed_places(tree: list[dict], threshold: float) -> list[int]:
         trust = ATTENUATION ** node["styles"]
         return (1 - trust) * node["presentation"] + trust * below
 
-    sizes = [node["chars"] * node["has_text"] for node in tree]
+    side = _side_matter(tree, threshold)
+    sizes = [0 if place in side else _size(node) for place, node in enumerate(tree)]
     weights = [size * node["content"] for size, node in zip(sizes, tree)]
     heart = max(range(len(tree)), key=weights.__getitem__)
     branches = [0.0] * len(tree)
     for place, node in reversed(list(enumerate(tree))):
+        if place in side:
+            continue
         branches[place] = composite(node, weights[place] / (sizes[place] or 1))
         if place:
             sizes[node["parent"]] += sizes[place]
             weights[node["parent"]] += sizes[place] * branches[place]
             tree[node["parent"]]["has_title"] |= node["has_title"]
 
-    trunk = [heart]
-    while trunk[-1]:
-        trunk.append(tree[trunk[-1]]["parent"])
-    marked = [place for mark in ("is_article", "has_title") for place in trunk if tree[place][mark]]
-    standing = set(trunk[: trunk.index(marked[0]) + 1] if marked else trunk)
+    trunk = _way_to_root(tree, heart)
+    tops = [place for sign in ARTICLE_SIGNS for place in trunk if tree[place][sign]]
+    standing = set(trunk[: trunk.index(tops[0]) + 1] if tops else trunk)
     least = threshold * composite(tree[heart], tree[heart]["content"])
     for place, node in enumerate(tree):
-        if node["parent"] in standing and branches[place] > least:
+        if node["parent"] in standing and place not in side and branches[place] > least:
             standing.add(place)
 
     def stays(place: int, node: dict) -> bool:
         return place in standing and composite(node, node["content"]) > least
 
     return [place for place, node in enumerate(tree) if node["has_text"] and not stays(place, node)]
+
+
+def _side_matter(tree: list[dict], threshold: float) -> set[int]:
+    """The places in marked branches.
+
+    Hints around the page's weightiest text are overruled if that text is important, they also
+    enclose a title, and the page shows no article outside them.
+    """
+
+    def marked(overruled: Collection[int]) -> set[int]:
+        places = set()
+        for place, node in enumerate(tree):
+            if node["parent"] in places or node["mark"] and place not in overruled:
+                places.add(place)
+        return places
+
+    side = marked(())
+    others = (node for place, node in enumerate(tree) if place not in side)
+    if any(node[sign] for node in others for sign in ARTICLE_SIGNS):
+        return side
+    heart = max(range(len(tree)), key=lambda place: _size(tree[place]) * tree[place]["content"])
+    rest = marked({place for place in _way_to_root(tree, heart) if tree[place]["mark"] == HINTED})
+    titled = any(tree[place]["has_title"] for place in side - rest)
+    return rest if titled and tree[heart]["content"] > threshold else side
+
+
+def _size(node: dict) -> float:
+    return node["chars"] * node["has_text"]
+
+
+def _way_to_root(tree: list[dict], place: int) -> list[int]:
+    way = [place]
+    while way[-1]:
+        way.append(tree[way[-1]]["parent"])
+    return way

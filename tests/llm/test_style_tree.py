@@ -6,7 +6,6 @@ import re
 import pytest
 
 from shelfmate.llm import queries
-from shelfmate.llm.html_outline import Outline
 from shelfmate.llm.style_tree import extract_main_text
 from tests.comparing import assert_rows, frame, query
 from tests.llm.corpus import prose
@@ -32,25 +31,28 @@ def texts_of(spark, rows):
     return [row.text for row in sorted(found)]
 
 
-@pytest.mark.parametrize(
-    ("markup", "blocks"),
-    [
-        ("<p>a &amp; b&#33; &eacute;&lt;i&gt;</p>", ["a & b! é<i>"]),
-        ("<p> a\n\t b<br>c<b>d</b>e </p><p></p>", ["a b cde"]),
-        ("<p><b>open<br><p>next</i></p></div>rest", ["open", "next", "rest"]),
-        ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", ["a", "b", "c", "d"]),
-        ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- c -->a', ["a"]),
-        ("<nav>n</nav><header>h</header>a<aside>s</aside><form>f</form><footer>f</footer>", ["a"]),
-        ('<p class="cookie-notice">c<p>a<div id="userComments"><article>c</article></div>', ["a"]),
-        ('<p hidden>h</p><p style="display: none">h</p><p role="banner">b</p>', []),
-        ('<div class="has-sidebar reading">a</div>', ["a"]),
-        ("<form><main>a</main><button>b</button></form>", ["a"]),
-        ("<article><header><h1>t</h1><p>by</p></header>a</article>", ["t", "a"]),
-        ("<![broken]><p>a <", ["a <"]),
-    ],
-)
-def test_blocks(markup, blocks):
-    assert [block.text for block in Outline(markup, "site").blocks] == blocks
+BLOCKS_OF_MARKUP = [
+    ("<p>a &amp; b&#33; &eacute;&lt;i&gt;</p>", ["a & b! é<i>"]),
+    ("<p> a\n\t b<br>c<b>d</b>e </p><p></p>", ["a b cde"]),
+    ("<p><b>open<br><p>next</i></p></div>rest", ["open", "next", "rest"]),
+    ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", ["a", "b", "c", "d"]),
+    ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- c -->a', ["a"]),
+    ("<nav>n</nav><header>h</header>a<aside>s</aside><form>f</form><footer>f</footer>", ["a"]),
+    ('<p class="cookie-notice">c<p>a<div id="userComments"><article>c</article></div>', ["a"]),
+    ('<p hidden>h</p><p style="display: none">h</p><p role="banner">b</p>', []),
+    ('<div class="has-sidebar reading">a</div>', ["a"]),
+    ("<form><main>a</main><button>b</button></form>", ["a"]),
+    ("<article><header><h1>t</h1><p>by</p></header>a</article>", ["t", "a"]),
+    ("<![broken]><p>a <", ["a <"]),
+    ('<p>a<span class="ad">b</span></p><menu><li>m</menu><dialog>d</dialog>', ["a"]),
+    ("<header><h1>A long name of a site</h1></header><div>a</div>", ["a"]),
+    ('<div class="promo"><h1>A long offer</h1></div><article></article>', []),
+]
+
+
+def test_blocks(spark):
+    rows = [(n, f"{n}.org", markup) for n, (markup, _) in enumerate(BLOCKS_OF_MARKUP)]
+    assert texts_of(spark, rows) == ["\n\n".join(blocks) for _, blocks in BLOCKS_OF_MARKUP]
 
 
 def test_a_hosts_template_is_learned_from_its_pages(spark, as_if_large):
@@ -68,6 +70,13 @@ def test_text_outside_the_article_goes_even_if_it_varies(spark):
     assert found == [f"T\n\n{prose(2)}", f"T\n\n{prose(3)}"]
 
 
+@pytest.mark.parametrize("wrapper", ["<form>", '<div class="page ad-free">'])
+def test_a_wrapper_that_looks_like_side_matter_keeps_its_article(spark, wrapper):
+    page = '{}<nav>Home</nav><div><h1>{}</h1><p>{}</p><div class="ad">{}</div></div>'
+    rows = [(n, "a.org", page.format(wrapper, prose(n, 3), prose(n), prose(-n, 9))) for n in (1, 2)]
+    assert texts_of(spark, rows) == [f"{prose(n, 3)}\n\n{prose(n)}" for n in (1, 2)]
+
+
 def test_an_article_that_fills_a_whole_host_stays(spark):
     rows = [(n, "a.org", f"<article><h1>T</h1><div>{prose(1)}</div></article>") for n in range(30)]
     assert texts_of(spark, rows) == [f"T\n\n{prose(1)}"] * 30
@@ -88,12 +97,22 @@ def test_no_rows(spark):
     assert texts_of(spark, []) == []
 
 
-def test_all_pages(spark, small_shop):
-    def article(markup):
-        inside = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
-        blocks = (re.sub("<[^>]*>", "", block) for block in re.split("<p>|<h1>", inside))
-        return "\n\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
+def article(markup):
+    inside = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
+    blocks = (re.sub("<[^>]*>", "", block) for block in re.split("<p>|<h1>", inside))
+    return "\n\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
 
+
+def test_all_pages(spark, small_shop):
     pages = query(small_shop, "SELECT page_id, html FROM pages")
     found = queries.page_texts(spark, small_shop).select("page_id", "text")
     assert_rows(found, [(page_id, article(markup)) for page_id, markup in pages])
+
+
+def test_all_pages_without_their_telling_tags_and_classes(spark, small_shop):
+    def unlabelled(markup):
+        return re.sub(r'<(/?)(?:article|nav|footer|div class="ad")>', r"<\1div>", markup)
+
+    pages = query(small_shop, "SELECT page_id, url, html FROM pages ORDER BY page_id")
+    found = texts_of(spark, [(page_id, url, unlabelled(markup)) for page_id, url, markup in pages])
+    assert found == [article(markup) for *_, markup in pages]
