@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.numeric import clamp
-from shelfmate.session import fits_broadcast, parallelism
+from shelfmate.session import fits_broadcast, looks_small, parallelism
 from shelfmate.sources import scratch
 
 # Only the largest keys are salted, which bounds what is collected and broadcast. Any key beyond
@@ -247,7 +247,7 @@ def broadcast_join(
     The left rows are about to multiply, so even a few of them are spread over all cores first.
     """
     spark = left.sparkSession
-    tasks = spark.sparkContext.defaultParallelism if fits_broadcast(left) else parallelism(spark)
+    tasks = spark.sparkContext.defaultParallelism if looks_small(left) else parallelism(spark)
     return left.repartition(tasks, *spread_by).join(F.broadcast(small), list(on))
 
 

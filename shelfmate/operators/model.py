@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from shelfmate.operators.joins import Lookup, lookup, pair_join, self_join
 from shelfmate.operators.ratings import interactions, tally
-from shelfmate.session import fits_broadcast
 from shelfmate.sources import scratch
 
 MODEL_COLUMNS = ["item_a", "item_b", "co_count", "row_total", "weight"]
@@ -135,8 +134,6 @@ def weigh(
 def normalize(counts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Turn counts with one row per pair into a model in which each candidate's weights sum to 1."""
     counts = scratch.save(counts)
-    if fits_broadcast(totals := row_totals(counts, per)):
-        return weigh(counts, totals, per)
     # One pass gives both the totals and the key sizes that their join is salted by.
     on = [*per, "item_a"]
     measures = F.sum("co_count").alias("row_total"), F.count("*").alias("key_rows")

@@ -57,13 +57,18 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(partitions or 0), spark.sparkContext.defaultParallelism)
 
 
+def looks_small(table: DataFrame) -> bool:
+    """Whether Spark's estimate is within the broadcast threshold. This is free, but no bound."""
+    estimate, threshold = _estimate_and_threshold(table)
+    return estimate <= threshold
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's broadcast threshold, and not far over it unpacked.
 
     Spark estimates from compressed bytes. Where those leave a doubt, the rows are measured.
     """
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    estimate, threshold = _estimate_and_threshold(table)
     if estimate > threshold:
         return False
     limit = UNPACKED_ALLOWANCE * threshold
@@ -72,6 +77,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _unpacked_bytes(table) <= limit
 
 
+def _estimate_and_threshold(table: DataFrame) -> tuple[int, int]:
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate, table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _unpacked_bytes(table: DataFrame) -> int:
     varying = (f.name for f in table.schema if not isinstance(f.dataType, FIXED_WIDTH))
     lengths = (F.zeroifnull(F.octet_length(F.col(f"`{name}`").cast("string"))) for name in varying)
