@@ -65,6 +65,7 @@ class Node:
     is_article: bool
     mark: int = UNMARKED
     has_title: bool = False
+    has_titled_prose: bool = False
     style: list[str] = field(default_factory=list)
 
 
@@ -142,6 +143,7 @@ class Outline(HTMLParser):
                 label = f"{label} {self._siblings[node, label]}"
                 node = self._child(node, label, role in ("article", "main"), mark)
             self.nodes[node].has_title |= tag == "h1"
+            self.nodes[node].has_titled_prose |= tag == "p" and self.nodes[node].has_title
         self._open.append(_Element(tag, node, visibility))
         self._open_tags[tag] += 1
 

@@ -33,12 +33,16 @@ DIGITS = re.compile("[0-9]+")
 # What shows that a node encloses the article, the surer sign first.
 ARTICLE_SIGNS = ("is_article", "has_title")
 
+# A few sentences are weak evidence, so paragraphs under a title start this many characters ahead.
+TITLE_HEAD_START = 200
+
 # The host of a URL, with or without a scheme, user and port.
 HOST_PATTERN = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 OUTLINE_SCHEMA = """
     tree array<struct<
-        node long, parent int, is_article boolean, mark tinyint, has_title boolean, has_text boolean
+        node long, parent int, is_article boolean, mark tinyint, has_title boolean,
+        has_titled_prose boolean, has_text boolean
     >>,
     features array<struct<node long, is_style boolean, feature long, chars long, link_chars long>>,
     blocks array<struct<place int, text string>>
@@ -108,8 +112,8 @@ def _describe(outline: Outline) -> tuple[list, list, list]:
     """A row of `OUTLINE_SCHEMA`. Blocks that differ only in their digits are one feature."""
     with_text = {block.node for block in outline.blocks}
     tree = [
-        (node.key, node.parent, node.is_article, node.mark, node.has_title, place in with_text)
-        for place, node in enumerate(outline.nodes)
+        (n.key, n.parent, n.is_article, n.mark, n.has_title, n.has_titled_prose, place in with_text)
+        for place, n in enumerate(outline.nodes)
     ]
     styles = [(node.key, True, fingerprint(",".join(node.style)), 0, 0) for node in outline.nodes]
     texts = {
@@ -148,7 +152,7 @@ def _removed_places(tree: list[dict], threshold: float) -> list[int]:
     side = _side_matter(tree, threshold)
     sizes = [0 if place in side else _size(node) for place, node in enumerate(tree)]
     weights = [size * node["content"] for size, node in zip(sizes, tree)]
-    heart = max(range(len(tree)), key=weights.__getitem__)
+    heart = _heart(tree, sizes, side)
     branches = [0.0] * len(tree)
     for place, node in reversed(list(enumerate(tree))):
         if place in side:
@@ -173,6 +177,17 @@ def _removed_places(tree: list[dict], threshold: float) -> list[int]:
     return [place for place, node in enumerate(tree) if node["has_text"] and not stays(place, node)]
 
 
+def _heart(tree: list[dict], sizes: list[float], side: set[int]) -> int:
+    """The place of the weightiest text. Titles help only where the page names no article."""
+    named = any(node["is_article"] for place, node in enumerate(tree) if place not in side)
+
+    def weight(place: int) -> float:
+        ahead = tree[place]["has_titled_prose"] and sizes[place] > 0 and not named
+        return (sizes[place] + TITLE_HEAD_START * ahead) * tree[place]["content"]
+
+    return max(range(len(tree)), key=weight)
+
+
 def _side_matter(tree: list[dict], threshold: float) -> set[int]:
     """The places in marked branches.
 

@@ -47,6 +47,8 @@ BLOCKS_OF_MARKUP = [
     ('<p>a<span class="ad">b</span></p><menu><li>m</menu><dialog>d</dialog>', ["a"]),
     ("<header><h1>A long name of a site</h1></header><div>a</div>", ["a"]),
     ('<div class="promo"><h1>A long offer</h1></div><article></article>', []),
+    ("<div><h1>Title</h1></div><div>A short text.</div>", ["Title", "A short text."]),
+    ("<div><h1>Site</h1><p>Hi</p></div><article>A short text.</article>", ["A short text."]),
 ]
 
 
