@@ -35,8 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, source, n_tokens, token_ids), and whether the ids decode to the text again."""
-    tokenizer = bpe.Tokenizer.read()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    decoded = bpe.round_trip(docs, bpe.Tokenizer.read())
     lossless = "decoded = CAST(coalesce(text, '') AS BINARY) AS lossless"
     return decoded.selectExpr("doc_id", "source", "n_tokens", "token_ids", lossless)
 

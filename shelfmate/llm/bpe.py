@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -127,17 +128,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, id_bytes: int | None = None) -
     of that size. A null text counts as empty and has no ids. Of pairs of equal rank the leftmost
     merges first. Every row stays, and columns that already have these names are replaced.
     """
-    if id_bytes and tokenizer.size > 256**id_bytes:
-        raise ValueError(f"{tokenizer.size} ids do not fit into {id_bytes} bytes each.")
-
-    def compute(texts: pa.Array) -> list:
-        ids, offsets = tokenizer.encode(texts)
-        if id_bytes:
-            return [to_binary(ids.astype(f"<u{id_bytes}"), offsets), np.diff(offsets)]
-        return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids), np.diff(offsets)]
-
-    schema = f"token_ids {'binary' if id_bytes else 'array<int>'}, n_tokens long"
-    return with_computed(docs, [whole_text()], compute, schema)
+    compute = partial(_encoded, tokenizer, id_bytes)
+    return with_computed(docs, [whole_text()], compute, _encoded_schema(tokenizer, id_bytes))
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, id_bytes: int | None = None) -> DataFrame:
@@ -147,11 +139,41 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, id_bytes: int | None = None) -
     """
 
     def compute(encoded: pa.Array) -> list[pa.Array]:
-        if id_bytes:
-            ids, offsets = from_binary(encoded, f"<u{id_bytes}")
-        else:
-            ids = encoded.flatten().fill_null(-1).to_numpy()
-            offsets = offsets_of(encoded.value_lengths().fill_null(0).to_numpy())
-        return [pc.if_else(encoded.is_valid(), tokenizer.decode(ids, offsets), None)]
+        return [_decoded(tokenizer, id_bytes, encoded)]
 
     return with_computed(rows, [F.col("token_ids")], compute, "decoded binary")
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, id_bytes: int | None = None) -> DataFrame:
+    """The same as `encode` and then `decode`, with one Python worker per task instead of two."""
+
+    def compute(texts: pa.Array) -> list:
+        encoded, n_tokens = _encoded(tokenizer, id_bytes, texts)
+        return [encoded, n_tokens, _decoded(tokenizer, id_bytes, encoded)]
+
+    schema = f"{_encoded_schema(tokenizer, id_bytes)}, decoded binary"
+    return with_computed(docs, [whole_text()], compute, schema)
+
+
+def _encoded_schema(tokenizer: Tokenizer, id_bytes: int | None) -> str:
+    if id_bytes and tokenizer.size > 256**id_bytes:
+        raise ValueError(f"{tokenizer.size} ids do not fit into {id_bytes} bytes each.")
+    return f"token_ids {'binary' if id_bytes else 'array<int>'}, n_tokens long"
+
+
+def _encoded(
+    tokenizer: Tokenizer, id_bytes: int | None, texts: pa.Array
+) -> tuple[pa.Array, np.ndarray]:
+    ids, offsets = tokenizer.encode(texts)
+    if id_bytes:
+        return to_binary(ids.astype(f"<u{id_bytes}"), offsets), np.diff(offsets)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids), np.diff(offsets)
+
+
+def _decoded(tokenizer: Tokenizer, id_bytes: int | None, encoded: pa.Array) -> pa.Array:
+    if id_bytes:
+        ids, offsets = from_binary(encoded, f"<u{id_bytes}")
+    else:
+        ids = encoded.flatten().fill_null(-1).to_numpy()
+        offsets = offsets_of(encoded.value_lengths().fill_null(0).to_numpy())
+    return pc.if_else(encoded.is_valid(), tokenizer.decode(ids, offsets), None)

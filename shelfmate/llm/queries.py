@@ -52,9 +52,8 @@ def token_round_trips(
     spark: SparkSession, data_dir: str, rank_file: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes they decode to."""
-    tokenizer = bpe.Tokenizer.read(rank_file)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer, id_bytes=4)
-    return bpe.decode(encoded, tokenizer, id_bytes=4).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, bpe.Tokenizer.read(rank_file), id_bytes=4).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -58,6 +58,15 @@ def test_odd_rows(spark, tokenizer, expected_ids, id_bytes):
         assert row.decoded == (row.text or "").encode()
 
 
+@pytest.mark.parametrize("id_bytes", [None, 2])
+def test_a_round_trip_equals_its_two_steps_and_enters_python_once(spark, tokenizer, id_bytes):
+    docs = odd_documents(spark)
+    in_two_steps = bpe.decode(bpe.encode(docs, tokenizer, id_bytes), tokenizer, id_bytes)
+    found = bpe.round_trip(docs, tokenizer, id_bytes)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    assert found.schema == in_two_steps.schema and found.collect() == in_two_steps.collect()
+
+
 def test_unknown_and_null_ids_decode_to_null(spark, tokenizer):
     rows = frame(spark, "n int, token_ids array<int>", enumerate([[64], [], None, [None], [10**6]]))
     decoded = bpe.decode(rows, tokenizer).select("n", "decoded")
@@ -66,6 +75,7 @@ def test_unknown_and_null_ids_decode_to_null(spark, tokenizer):
 
 def test_no_rows(spark, tokenizer):
     assert bpe.decode(bpe.encode(no_documents(spark), tokenizer), tokenizer).isEmpty()
+    assert bpe.round_trip(no_documents(spark), tokenizer).isEmpty()
 
 
 def test_ids_must_fit_their_size(spark, tokenizer):
