@@ -8,7 +8,9 @@ takes two small matrix products instead of one over the whole vocabulary.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import pairwise
+from operator import imul
 
 import numpy as np
 
@@ -27,7 +29,7 @@ GROUPS_PER_STEP = 256
 LEARNING_RATE = 0.1
 SCORED_AT_ONCE = 2_048
 
-# Scores within this distance of zero need no shifting for their exponentials to fit 32 bits.
+# The exponentials of scores within this distance of zero fit 32 bits. Others get 64 and a shift.
 SAFE_EXPONENT = 80
 
 
@@ -54,26 +56,19 @@ class LogBilinear:
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """ln P(token | the tokens before it), normalised, for consecutive texts of token ids."""
         inputs, positions, outputs = self._tables(self.parameters)
-        contexts, classes = _contexts(ids, offsets), ids // CLASS_SIZE
-        order = np.argsort(classes.astype(np.uint16), kind="stable")
-
-        def log_softmax(predicted: np.ndarray, rows: slice, chosen: np.ndarray) -> np.ndarray:
-            scores = outputs[rows] @ predicted.T
-            if np.abs(predicted).max() * np.abs(outputs[rows]).sum(axis=1).max() > SAFE_EXPONENT:
-                scores -= scores.max(axis=0)
-            priors, picked = self._priors[rows], scores[chosen, np.arange(len(predicted))]
-            return picked + np.log(priors[chosen]) - np.log(priors @ np.exp(scores, out=scores))
+        terms = inputs @ positions.reshape(CONTEXT_TOKENS, DIMENSIONS, DIMENSIONS)
+        contexts, (classes, places) = _contexts(ids, offsets), np.divmod(ids, CLASS_SIZE)
+        rows = slice(self._size, None)
+        result = _log_softmax(terms, contexts, outputs[rows], self._priors[rows], classes)
 
-        result = np.empty(len(ids))
+        order = np.argsort(classes.astype(np.uint16), kind="stable")
         for first, end in pairwise(run_bounds(classes[order])):
-            for start in range(first, end, SCORED_AT_ONCE):
-                tokens = order[start : min(start + SCORED_AT_ONCE, end)]
-                embedded = inputs.take(contexts.take(tokens, 0), 0)
-                predicted = embedded.reshape(len(tokens), -1) @ positions
-                lowest = classes[tokens[0]] * CLASS_SIZE
-                of_class = log_softmax(predicted, slice(self._size, None), classes[tokens])
-                members = slice(lowest, lowest + CLASS_SIZE)
-                result[tokens] = of_class + log_softmax(predicted, members, ids[tokens] - lowest)
+            tokens = order[first:end]
+            lowest = classes[tokens[0]] * CLASS_SIZE
+            rows = slice(lowest, lowest + CLASS_SIZE)
+            result[tokens] += _log_softmax(
+                terms, contexts.take(tokens, 0), outputs[rows], self._priors[rows], places[tokens]
+            )
         return result
 
     def train(
@@ -139,6 +134,36 @@ class LogBilinear:
         return parameters
 
 
+def _log_softmax(
+    terms: np.ndarray,
+    contexts: np.ndarray,
+    outputs: np.ndarray,
+    priors: np.ndarray,
+    chosen: np.ndarray,
+) -> np.ndarray:
+    """ln P(the chosen one of `outputs` | context), for each context.
+
+    `terms[p, t]` is what token t adds to the predicted vector from position p. The exponential of
+    a score is thus a product of one factor per position, computed once for each distinct token.
+    """
+    scores, rows = [], []
+    for term, column in zip(terms, contexts.T):
+        present = np.bincount(column, minlength=len(term)) > 0
+        scores.append(term[present] @ outputs.T)
+        rows.append(offsets_of(present)[column])
+    if sum(max(own.max(initial=0), -own.min(initial=0)) for own in scores) > SAFE_EXPONENT:
+        scores = [own.astype(float) - own.max(axis=1, keepdims=True) for own in scores]
+    factors = [np.exp(own, out=own) for own in scores]
+
+    result = np.log(priors[chosen]).astype(float)
+    for start in range(0, len(chosen), SCORED_AT_ONCE):
+        part = slice(start, start + SCORED_AT_ONCE)
+        masses = reduce(imul, (factor.take(row[part], 0) for factor, row in zip(factors, rows)))
+        picked = masses[np.arange(len(masses)), chosen[part]]
+        result[part] += np.log(picked) - np.log(masses @ priors)
+    return result
+
+
 def _chance_of_data(scores: np.ndarray) -> np.ndarray:
     """The unigram term of a score cancels against the noise, which is drawn by unigram too."""
     return 0.5 + 0.5 * np.tanh((scores - np.float32(np.log(NOISE_SAMPLES))) / 2)

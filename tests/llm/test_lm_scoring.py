@@ -9,7 +9,7 @@ import pytest
 
 from shelfmate.llm import lm_scoring, queries
 from shelfmate.llm.lm_scoring import fit_language_model, score_texts
-from shelfmate.llm.log_bilinear import LogBilinear
+from shelfmate.llm.log_bilinear import CLASS_SIZE, END, LogBilinear
 from tests.comparing import assert_rows, query
 from tests.llm.corpus import ODD_ROWS, documents, no_documents, odd_documents
 
@@ -56,6 +56,31 @@ def test_probabilities_sum_to_one(counting_model, context):
     assert next_token_chances(counting_model, context).sum() == pytest.approx(1, abs=1e-5)
 
 
+def plain_log_probabilities(network, text):
+    """One softmax over the classes and one within the class, token by token in 64 bits."""
+    inputs, positions, outputs = network._tables(network.parameters.astype(float))
+    priors = network.unigram.reshape(-1, CLASS_SIZE)
+    members = outputs[: priors.size].reshape(*priors.shape, -1)
+    for last, second_last, token in zip([END, *text], [END, END, *text], text):
+        predicted = np.append(inputs[last], inputs[second_last]) @ positions
+        own, place = divmod(token, CLASS_SIZE)
+        across = outputs[priors.size :] @ predicted + np.log(priors.sum(axis=1))
+        within = members[own] @ predicted + np.log(priors[own])
+        normalisers = np.logaddexp.reduce(across) + np.logaddexp.reduce(within)
+        yield across[own] + within[place] - normalisers
+
+
+@pytest.mark.parametrize("spread", [0.3, 1.5], ids=["small scores", "scores beyond 32 bits"])
+def test_log_probabilities_equal_plain_softmaxes(spread):
+    chance = np.random.default_rng(0)
+    network = LogBilinear(chance.dirichlet(np.ones(2 * CLASS_SIZE)))
+    network.parameters[:] = chance.normal(0, spread, len(network.parameters))
+    ids, offsets = chance.integers(2 * CLASS_SIZE, size=5_000), np.array([0, 1, 40, 5_000])
+    texts = np.split(ids, offsets[1:-1])
+    expected = [value for text in texts for value in plain_log_probabilities(network, text)]
+    np.testing.assert_allclose(network.log_probabilities(ids, offsets), expected, atol=1e-3)
+
+
 @pytest.mark.parametrize("token", [10, 96, 240])
 def test_noise_contrastive_training_learns_the_next_token(counting_model, token):
     chances = next_token_chances(counting_model, [token - 2, token - 1])
