@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.gathering import gather
+from shelfmate.operators.gathering import gather, in_blocks, owner_keys
 from shelfmate.operators.joins import Lookup, lookup
 from shelfmate.operators.ratings import items_per_user
 from shelfmate.sources import scratch
@@ -35,31 +35,28 @@ def item_walks(model: DataFrame, seeds: DataFrame, restart: float, tolerance: fl
         F.col("item_b").alias("via_id"),
         (F.col("weight") * onward).alias("step"),
     )
-    stays = steps.select("via_id", F.col("via_id").alias("item_id")).distinct()
+    stays = scratch.save(steps.select("via_id", F.col("via_id").alias("item_id")).distinct())
+    # A step of weight 0 to itself shows each item its own earlier visits, to measure their growth.
+    idle = stays.select(F.col("item_id").alias("seed_id"), "via_id", F.lit(0.0).alias("step"))
+    neighbours = steps.select("seed_id", "via_id").toDF("via_id", "item_id")
+    placed = in_blocks(steps.union(idle), neighbours, ["via_id"], "seed_id")
 
     def arrivals(from_steps: DataFrame, known: DataFrame) -> DataFrame:
-        return gather(from_steps, known.drop("grown"), ["via_id"], "seed_id", _arrived)
-
-    def with_first_visit(large: DataFrame) -> DataFrame:
-        """Visits count the start as well as the arrivals."""
-        rows = large.unionByName(stays.withColumn("visits", F.lit(1.0)), allowMissingColumns=True)
-        return rows.groupBy("via_id", "item_id").agg(
-            F.sum("visits").alias("visits"),
-            (F.sum("visits") - F.zeroifnull(F.sum("before"))).alias("grown"),
-        )
+        return gather(from_steps, known.drop("growing"), ["via_id"], "seed_id", _arrived)
 
     small = (1 - FOR_LONG_WALKS - FOR_STOPPING) * tolerance / onward
-    state, stays = scratch.LoopState(), scratch.save(stays)
-    visits = stays.withColumns({"visits": F.lit(1.0), "grown": F.lit(1.0)})
-    while not visits.where(F.col("grown") >= small + FOR_STOPPING * tolerance / onward).isEmpty():
-        large = arrivals(steps, visits).where(F.col("arrived") >= small)
-        before = visits.select("via_id", "item_id", F.col("visits").alias("before"))
-        both = large.toDF("via_id", "item_id", "visits").unionByName(before, True)
-        visits = state.save(with_first_visit(both))
-    from_seeds = lookup(steps, seeds.toDF("seed_id"), ["seed_id"], "semi")
     at_start = (F.col("seed_id") == F.col("item_id")).cast("double")
+    # Visits count the start as well as the arrivals.
+    kept = F.when(F.col("arrived") >= small, F.col("arrived")).otherwise(0.0) + at_start
+    growing = kept - F.col("before") >= small + FOR_STOPPING * tolerance / onward
+    state = scratch.LoopState()
+    visits = stays.withColumns({"visits": F.lit(1.0), "growing": F.lit(True)})
+    while not visits.where("growing").isEmpty():
+        large = arrivals(placed, visits).where(kept > 0).select("seed_id", "item_id", kept, growing)
+        visits = state.save(large.toDF(*visits.columns))
+    from_seeds = lookup(placed.where("step > 0"), seeds.toDF("seed_id"), ["seed_id"], "semi")
     probability = ((F.col("arrived") + at_start) * restart).alias("probability")
-    return arrivals(from_seeds, visits).select("seed_id", "item_id", probability)
+    return arrivals(scratch.save(from_seeds), visits).select("seed_id", "item_id", probability)
 
 
 def _cells_near(model: DataFrame, seeds: DataFrame, depth: int) -> DataFrame:
@@ -77,7 +74,9 @@ def _cells_near(model: DataFrame, seeds: DataFrame, depth: int) -> DataFrame:
 
 def _arrived(paths: DataFrame) -> DataFrame:
     arrived = F.sum(F.col("step") * F.col("visits")).alias("arrived")
-    return paths.groupBy("seed_id", "item_id").agg(arrived)
+    own = F.when(F.col("via_id") == F.col("seed_id"), F.col("visits")).otherwise(0.0)
+    entries = paths.groupBy(*owner_keys(paths, "seed_id"), "item_id")
+    return entries.agg(arrived, F.max(own).alias("before"))
 
 
 def user_walks(
@@ -95,7 +94,7 @@ def user_walks(
     )
 
     def averaged(terms: DataFrame) -> DataFrame:
-        return terms.groupBy("user_id", "item_id").agg(
+        return terms.groupBy(*owner_keys(terms, "user_id"), "item_id").agg(
             F.sum(F.col("share") * F.col("probability")).alias("probability"),
             F.bool_or(F.col("item_id") == F.col("seed_id")).alias("is_seed"),
         )

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 import pytest
 
 from shelfmate.operators import joins
-from shelfmate.plans import maintenance
+from shelfmate.plans import maintenance, serving
 from shelfmate.session import configured
 from shelfmate.sources.tables import SCHEMAS
 from tests.comparing import frame
@@ -14,6 +14,7 @@ USERS, ITEMS = range(60), range(6)
 
 JOBS = [
     maintenance.publish_recommendation_changes,
+    serving.walk_recommendations,
 ]
 
 
