@@ -53,11 +53,26 @@ def bounded_top_unseen(model: DataFrame, tallies: DataFrame, k: int, neighbours:
 
     Each rated item nominates its strongest `neighbours`, and the largest weight left out bounds
     what it could add to any other candidate. A user's list stands if its k-th exact score beats
-    the bounds of all candidates that were not nominated. All other users are scored in full.
+    the bounds of all candidates that were not nominated. All other users are scored in full,
+    as are those from whose items nothing would be left out.
     """
-    column_sizes = key_sizes(model, ["item_b"])
-    if column_sizes.where(F.col("key_rows") > neighbours + 1).isEmpty():
+    long_columns = key_sizes(model, ["item_b"]).where(F.col("key_rows") > neighbours + 1)
+    cut_items = scratch.save(long_columns.select(F.col("item_b").alias("item_id")))
+    if cut_items.isEmpty():
         return top_unseen(model, tallies, k)
+    raters = lookup(tallies.select("user_id", "item_id"), cut_items, ["item_id"], "semi")
+    users = scratch.save(raters.select("user_id").distinct())
+    histories = scratch.save(lookup(tallies, users, ["user_id"], "semi"))
+    items = scratch.save(histories.select(F.col("item_id").alias("item_b")).distinct())
+    cells = scratch.save(lookup(model, items, ["item_b"], "semi"))
+    lists = scratch.save(_proven_lists(cells, histories, k, neighbours))
+    settled = lists.where(F.col("rank") == k).select("user_id")
+    others = scratch.save(lookup(tallies, settled, ["user_id"], "anti"))
+    return lists.unionByName(top_unseen(model, others, k))
+
+
+def _proven_lists(model: DataFrame, tallies: DataFrame, k: int, neighbours: int) -> DataFrame:
+    """The lists of those users whose k-th best nominee beats the bounds of all other candidates."""
     bounds = scratch.save(_highest_bounds(model, tallies, 2 * k + 1, neighbours))
     nominated = F.col("rank") <= 2 * k
     ceiling = F.max(F.greatest("slack", F.when(~nominated, F.col("score")))).alias("ceiling")
@@ -69,9 +84,7 @@ def bounded_top_unseen(model: DataFrame, tallies: DataFrame, k: int, neighbours:
     lists = scratch.save(best_per_user(rescored.where(~F.isnan("score")), k))
     clears = F.col("score") > F.col("ceiling") + ROUNDING * F.abs("ceiling")
     settled = lists.where(F.col("rank") == k).join(ceilings, "user_id").where(clears)
-    settled = scratch.save(settled.select("user_id"))
-    others = scratch.save(lookup(tallies, settled, ["user_id"], "anti"))
-    return lists.join(settled, "user_id", "semi").unionByName(top_unseen(model, others, k))
+    return lists.join(settled.select("user_id"), "user_id", "semi")
 
 
 def _highest_bounds(model: DataFrame, tallies: DataFrame, k: int, neighbours: int) -> DataFrame:

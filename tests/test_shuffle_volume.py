@@ -15,6 +15,7 @@ USERS, ITEMS = range(60), range(6)
 JOBS = [
     maintenance.publish_recommendation_changes,
     serving.walk_recommendations,
+    serving.approx_top_recommendations,
 ]
 
 
