@@ -14,6 +14,9 @@ from shelfmate.sources import scratch
 # Stands for a null doc_id in `row_id`.
 NO_ID = -(2**63)
 
+# The ids that lose a row are marked in a bitmap of at most this many 64-bit words.
+BITMAP_WORDS = 1 << 18
+
 
 def row_id(column: str = "doc_id") -> Column:
     """An id as a number that is never null."""
@@ -73,8 +76,27 @@ def sharded_texts(docs: DataFrame, shards: int) -> DataFrame:
     return map_batches(rows, collapse, schema).withColumn("shard", (leading % shards).cast("int"))
 
 
-def one_row_each(docs: DataFrame, keepers: DataFrame) -> DataFrame:
-    """One whole row of `docs` for each (row_id, digest) of `keepers`."""
+def one_row_each(docs: DataFrame, listed: DataFrame, keepers: DataFrame) -> DataFrame:
+    """One whole row of `docs` for each (row_id, digest) of `keepers`, given their `inventory`.
+
+    Most ids lose no row, and their texts go from scan to output without a sort or a shuffle. An id
+    that shares its bit with one that does lose a row just takes the longer way too.
+    """
+    copies = listed.groupBy(row_id(), "digest").agg(F.sum("repeats").alias("repeats"))
+    judged = copies.join(keepers.withColumn("staying", F.lit(1)), ["row_id", "digest"], "left")
+    losing = judged.where(F.col("repeats") > F.zeroifnull("staying"))
+    word = F.pmod(F.shiftright(F.xxhash64("row_id"), 6), BITMAP_WORDS)
+    bit = F.expr("shiftleft(1L, int(xxhash64(row_id) & 63))")
+    bitmap = scratch.save(losing.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+
+    wrapped = docs.select(row_id(), F.struct("*").alias("document")).withColumn("word", word)
+    marked = wrapped.join(F.broadcast(bitmap), "word", "left")
+    is_safe = F.zeroifnull("bits").bitwiseAND(bit) == 0
+    contested = marked.where(~is_safe).select("document.*")
+    return marked.where(is_safe).select("document.*").union(_chosen_rows(contested, keepers))
+
+
+def _chosen_rows(docs: DataFrame, keepers: DataFrame) -> DataFrame:
     key = ["row_id", "digest"]
     tie_break = F.xxhash64(F.struct("*").dropFields("text").cast("string")).alias("tie_break")
     keyed = docs.select(row_id(), digest(), tie_break, F.struct("*").alias("document"))

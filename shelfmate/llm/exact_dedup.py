@@ -166,8 +166,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns unchanged."""
-    groups = scratch.save_result(docs.sparkSession, lambda: DigestIndex.of(docs).groups())
-    return one_row_each(docs, groups.select(row_id("keep_id"), "digest"))
+    listed = inventory(docs)
+    index = DigestIndex.of(docs, _shards_for(listed))
+    groups = scratch.save_result(docs.sparkSession, index.groups)
+    return one_row_each(docs, listed, groups.select(row_id("keep_id"), "digest"))
 
 
 def _shards_for(listed: DataFrame) -> int:

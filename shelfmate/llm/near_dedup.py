@@ -84,12 +84,13 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The rows that `near_duplicates` keeps, with all their columns unchanged."""
+    listed = inventory(docs)
 
     def staying() -> DataFrame:
-        keepers = _keepers(docs, inventory(docs), likeness)
+        keepers = _keepers(docs, listed, likeness)
         return keepers.where("keeper.digest = digest").select("keeper.*")
 
-    return one_row_each(docs, scratch.save_result(docs.sparkSession, staying))
+    return one_row_each(docs, listed, scratch.save_result(docs.sparkSession, staying))
 
 
 def _keepers(docs: DataFrame, listed: DataFrame, likeness: Likeness) -> DataFrame:
