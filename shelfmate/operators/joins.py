@@ -87,18 +87,20 @@ class Salting:
         return cls(on, crowded.select(*on, left_parts, F.lit(1).alias("_right_parts")), tasks)
 
     @classmethod
-    def for_pairs(cls, left: DataFrame, right: DataFrame, on: Sequence[str]) -> Salting:
+    def for_pairs(
+        cls, left: DataFrame, right: DataFrame, on: Sequence[str], side: int | None = None
+    ) -> Salting:
         """Measure a many-to-many join by the rows that each key takes in and puts out."""
-        return cls.for_sizes(_side_sizes(left, right, on), on)
+        return cls.for_sizes(_side_sizes(left, right, on), on, side)
 
     @classmethod
-    def for_sizes(cls, sizes: DataFrame, on: Sequence[str]) -> Salting:
-        """Salt a many-to-many join, given each key's `_left_rows` and `_right_rows`."""
-        spark = sizes.sparkSession
+    def for_sizes(cls, sizes: DataFrame, on: Sequence[str], side: int | None = None) -> Salting:
+        """Cut keys of known `_left_rows` and `_right_rows` into tiles of `side` rows each way."""
+        spark, side = sizes.sparkSession, side or TILE_SIDE
         pairs = F.col("_left_rows").cast("double") * F.col("_right_rows")
         rows = F.col("_left_rows") + F.col("_right_rows")
         total = sizes.agg(F.zeroifnull(F.sum(pairs + rows)).alias("_work"))
-        largest = _largest(sizes.where((pairs > TILE_SIDE**2) | (rows > CROWDED_KEY)), pairs + rows)
+        largest = _largest(sizes.where((pairs > side**2) | (rows > CROWDED_KEY)), pairs + rows)
         measured = total.unionByName(largest, allowMissingColumns=True).toArrow()
 
         tasks = _tasks_for(measured["_work"].drop_null()[0].as_py(), parallelism(spark))
@@ -107,8 +109,8 @@ class Salting:
             return cls(on, None, tasks)
         parts = spark.createDataFrame(crowded).select(
             *on,
-            _parts("_left_rows", TILE_SIDE, tasks).alias("_left_parts"),
-            _parts("_right_rows", TILE_SIDE, tasks).alias("_right_parts"),
+            _parts("_left_rows", side, tasks).alias("_left_parts"),
+            _parts("_right_rows", side, tasks).alias("_right_parts"),
         )
         return cls(on, parts, tasks)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfmate.operators.joins import lookup, lookup_both, pair_join, self_join
 from shelfmate.operators.model import mirrored
 from shelfmate.operators.ordering import running_total, running_totals, top_k, with_previous
+from shelfmate.operators.peer_tiles import closest_in_tiles
 from shelfmate.operators.ratings import items_per_user, users_per_item
 from shelfmate.sources import scratch
 
@@ -21,6 +22,9 @@ ORDERINGS = 8
 SIGNATURE_LENGTH = 5
 REACH = 4
 
+# Histories of up to this many items travel as arrays. Longer ones are compared item by item.
+LONG_HISTORY = 1_000
+
 
 def lookalikes(holdings: DataFrame, min_items: int, min_jaccard: Fraction) -> DataFrame:
     """Every pair user_a < user_b of long histories with at least the given Jaccard similarity.
@@ -64,28 +68,53 @@ def close_peers(holdings: DataFrame, min_items: int, k: int, accuracy: float = 0
     """
     sizes = scratch.save(items_per_user(holdings).where(F.col("n_items") >= min_items))
     held = scratch.save(lookup(holdings, sizes, ["user_id"]))
+    is_long = F.col("n_items") > LONG_HISTORY
+    any_long = not sizes.where(is_long).isEmpty()
+    items = F.sort_array(F.collect_list("item_id")).alias("items")
+    histories = scratch.save(held.where(~is_long).groupBy("user_id").agg(items))
 
-    def compare(pairs: DataFrame) -> DataFrame:
-        sized = lookup_both(scratch.save(pairs), sizes, "user")
-        return _compared(sized, held).select("user_a", "user_b", "jaccard")
+    def compare_long(pairs: DataFrame) -> DataFrame:
+        sized = lookup_both(pairs, sizes, "user")
+        with_long = sized.where(F.greatest("n_items_a", "n_items_b") > LONG_HISTORY)
+        return _both_ways(_compared(with_long, held))
 
-    def closest(compared: DataFrame) -> DataFrame:
-        peers = mirrored(compared, "user").toDF("user_id", "peer_id", "jaccard")
+    def closest(peers: DataFrame) -> DataFrame:
         return top_k(peers, ["user_id"], [F.desc("jaccard"), "peer_id"], k)
 
-    first = scratch.save(compare(_side_by_side(held)))
-    last_places = closest(first).where(F.col("rank") == k)
-    bars = last_places.select("user_id", (F.col("jaccard") / accuracy).alias("bar"))
-    challengers = _challengers(held, scratch.save(bars), k).join(first, USER_PAIR, "anti")
-    return closest(first.union(compare(challengers)))
+    def first_pass() -> DataFrame:
+        pairs = scratch.save(_side_by_side(held))
+        shared = F.size(F.array_intersect("items_a", "items_b"))
+        jaccard = shared / (F.size("items_a") + F.size("items_b") - shared)
+        found = _both_ways(lookup_both(pairs, histories, "user").withColumn("jaccard", jaccard))
+        return closest(found.union(compare_long(pairs)) if any_long else found)
+
+    def search(first: DataFrame) -> DataFrame:
+        floors = first.where(F.col("rank") == k).selectExpr("user_id", "jaccard AS floor")
+        bars = floors.select("user_id", (F.col("floor") / accuracy).alias("bar"))
+        probes, peers = _challengers(held, scratch.save(bars), k)
+        users = scratch.save(histories.join(floors, "user_id", "left").fillna(0, ["floor"]))
+        sides = (scratch.save(lookup(side, users, ["user_id"])) for side in (probes, peers))
+        found = first.drop("rank").union(closest_in_tiles(*sides, k))
+        if any_long:
+            from_long = _meetings(probes.where(is_long), peers)
+            to_long = _meetings(probes.where(~is_long), peers.where(is_long))
+            found = found.union(compare_long(scratch.save(from_long.union(to_long).distinct())))
+        return closest(found.distinct())
+
+    first = scratch.save_result(holdings.sparkSession, first_pass)
+    return scratch.save_result(holdings.sparkSession, lambda: search(first))
+
+
+def _both_ways(compared: DataFrame) -> DataFrame:
+    pairs = mirrored(compared.select(*USER_PAIR, "jaccard"), "user")
+    return pairs.toDF("user_id", "peer_id", "jaccard")
 
 
-def _challengers(held: DataFrame, bars: DataFrame, k: int) -> DataFrame:
-    """Pairs that give each user their k closest peers, as far as those are above the user's bar.
+def _challengers(held: DataFrame, bars: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Probes and peers whose meetings give each user their k closest peers above the user's bar.
 
-    Two users share no more than the `rest` of either from their rarest common item on. That bound
-    is tested once per class of equal sizes and rests, so a bestseller's users are not all paired.
-    And of users with the same size and the very same rest, any k are as close as the others.
+    Two users share no more than the `rest` of either from their rarest common item on. And of users
+    with the same size and the very same rest, any k are as close as the others.
     """
     tails = running_totals(
         scratch.save(lookup(held, users_per_item(held), ["item_id"])),
@@ -95,13 +124,19 @@ def _challengers(held: DataFrame, bars: DataFrame, k: int) -> DataFrame:
         tail=F.xxhash64("item_id").cast("decimal(38,0)"),
     )
     tails = scratch.save(tails.drop("n_users"))
-    peer_class = ["item_id", "peer_items", "peer_rest"]
-    stand_ins = top_k(tails, ["item_id", "n_items", "tail"], ["user_id"], k + 1)
-    peers = scratch.save(
-        stand_ins.select("item_id", "n_items", "rest", "user_id").toDF(*peer_class, "peer_id")
-    )
     barred = lookup(tails.drop("tail"), bars, ["user_id"], "left").fillna(0, ["bar"])
-    probes = scratch.save(barred.where(F.col("rest") / F.col("n_items") > F.col("bar")))
+    has_room = F.col("rest") / F.col("n_items") > F.col("bar")
+    probes = scratch.save(barred.where(has_room))
+    lowest_bars = scratch.save(probes.groupBy("item_id").agg(F.min("bar").alias("bar")))
+    wanted = lookup(tails, lowest_bars, ["item_id"]).where(has_room).drop("bar")
+    stand_ins = top_k(wanted, ["item_id", "n_items", "tail"], ["user_id"], k + 1)
+    return probes, scratch.save(stand_ins.select("item_id", "n_items", "rest", "user_id"))
+
+
+def _meetings(probes: DataFrame, peers: DataFrame) -> DataFrame:
+    """The pairs that could clear the probe's bar, tested per class of equal sizes and rests."""
+    peer_class = ["item_id", "peer_items", "peer_rest"]
+    peers = peers.toDF(*peer_class, "peer_id")
     shared = F.least("rest", "peer_rest")
     could_clear = shared / (F.col("n_items") + F.col("peer_items") - shared) > F.col("bar")
     classes = scratch.save(peers.select(*peer_class).distinct())

@@ -1,8 +1,11 @@
 """Costly steps are taken only for the rows that need them."""
 
-from shelfmate.operators import ranking
+import pytest
+
+from shelfmate.operators import ranking, similar_users
 from shelfmate.operators.model import fit_tallies
 from shelfmate.operators.ratings import tally
+from shelfmate.sources import scratch
 from tests.comparing import assert_same, frame
 
 
@@ -20,3 +23,25 @@ def test_only_raters_of_items_with_many_neighbours_get_bounds(spark, monkeypatch
     lists = ranking.bounded_top_unseen(model, tallies, 1, neighbours=2)
     assert_same(lists, ranking.top_unseen(model, tallies, 1))
     assert bounded == {1, 2}
+
+
+@pytest.fixture
+def holdings(spark):
+    rows = spark.range(900).selectExpr("id % 120 AS user_id", "pmod(xxhash64(id), 25) AS item_id")
+    return scratch.save(rows.distinct())
+
+
+def test_peers_with_short_histories_are_not_compared_item_by_item(holdings, monkeypatch):
+    monkeypatch.setattr(similar_users, "_compared", lambda *_: pytest.fail("Items were shuffled."))
+    assert similar_users.close_peers(holdings, 1, 3).count() == 120 * 3
+
+
+def test_peers_are_the_same_in_tiles_as_item_by_item(holdings, monkeypatch):
+    def peers(long_history):
+        monkeypatch.setattr(similar_users, "LONG_HISTORY", long_history)
+        return similar_users.close_peers(holdings, 5, 3)
+
+    monkeypatch.setattr("shelfmate.operators.peer_tiles.TILE_USERS", 40)
+    item_by_item = peers(0)
+    assert_same(peers(6), item_by_item)
+    assert_same(peers(25), item_by_item)
