@@ -8,7 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmate.operators.joins import key_sizes
 from shelfmate.session import parallelism
 from shelfmate.sources import scratch
 
@@ -17,6 +16,9 @@ Order = Sequence[Column | str]
 # Groups of up to this many rows go through a plain window. Larger ones are cut into ranges.
 MAX_WINDOW_ROWS = 50_000
 
+# Groups are counted in this many hash buckets, since there can be nearly as many of them as rows.
+SIZE_BUCKETS = 1 << 16
+
 
 def top_k(rows: DataFrame, per: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first k rows of each group, with their `rank` from 1.
@@ -75,9 +77,9 @@ def running_totals(rows: DataFrame, per: Sequence[str], order: Order, **sums: Co
         window = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return {name: F.sum(value).over(window) for name, value in sums.items()}
 
-    if _groups_are_small(rows, per):
+    if (is_large := _in_large_group(rows, per)) is None:
         return rows.withColumns(so_far(per))
-    ranged = _in_ranges(rows, [*per, *order])
+    ranged = _in_ranges(rows.where(is_large), [*per, *order])
     piece = [*per, "_range"]
     earlier = Window.partitionBy(*per).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only a group that runs on from the range before has an offset: at most one per range.
@@ -93,6 +95,7 @@ def running_totals(rows: DataFrame, per: Sequence[str], order: Order, **sums: Co
         .withColumns(so_far(piece))
         .join(F.broadcast(offsets), piece, "left")
         .select(*rows.columns, *totals)
+        .unionByName(rows.where(~is_large).withColumns(so_far(per)))
     )
 
 
@@ -121,7 +124,7 @@ def with_previous(
         spread = source.withColumn("previous", values).withColumn("previous", F.explode("previous"))
         return spread.dropna(subset="previous")
 
-    if _groups_are_small(rows, per):
+    if _in_large_group(rows, per) is None:
         return paired(rows, per)
     ranged = _in_ranges(rows, [*per, *order]).withColumn("_lent_by", F.lit(0))
     # The last rows of each range are lent to the following ones, to be looked back at.
@@ -143,9 +146,12 @@ def value_ranges(rows: DataFrame, number: Column, count: int) -> list[tuple[int,
     return [(first, min(first + width - 1, highest)) for first in range(lowest, highest + 1, width)]
 
 
-def _groups_are_small(rows: DataFrame, per: Sequence[str]) -> bool:
-    largest = key_sizes(rows, per).agg(F.max("key_rows")).first()[0]
-    return (largest or 0) <= MAX_WINDOW_ROWS
+def _in_large_group(rows: DataFrame, per: Sequence[str]) -> Column | None:
+    """True for all large groups and the few that share their buckets; None if there are none."""
+    bucket = F.pmod(F.xxhash64(*per), SIZE_BUCKETS)
+    sizes = rows.groupBy(bucket).count().where(F.col("count") > MAX_WINDOW_ROWS)
+    large = [number for number, _ in sizes.collect()]
+    return bucket.isin(large) if large else None
 
 
 def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.joins import pair_join
+from shelfmate.operators.joins import lookup, pair_join, self_join
 from shelfmate.operators.model import mirrored
 from shelfmate.operators.ordering import running_totals, with_total_before
 from shelfmate.operators.ratings import PAIR, usable
@@ -17,6 +17,9 @@ from shelfmate.sources import scratch
 
 CELL = ["item_a", "item_b"]
 
+# A user's arrivals are paired directly if there are at most this many per distinct item.
+MAX_ARRIVALS_PER_ITEM = 3
+
 
 def scores_when_shown(ratings: DataFrame, impressions: DataFrame) -> DataFrame:
     """(impression_id, n_history, row_total, score), from what was received before each showing."""
@@ -36,11 +39,7 @@ def scores_when_shown(ratings: DataFrame, impressions: DataFrame) -> DataFrame:
     )
 
     sizes = with_total_before(shown.dropna(subset="user_id"), arrivals, ["user_id"], "n_rows")
-    total_steps = scratch.save(
-        mirrored(steps)
-        .groupBy(F.col("item_a").alias("item_id"), "moment")
-        .agg(F.sum("co_count").alias("row_total"))
-    )
+    total_steps = mirrored(steps).selectExpr("item_a AS item_id", "moment", "co_count AS row_total")
     of_an_item = shown.dropna(subset="item_id")
     totals = with_total_before(of_an_item, total_steps, ["item_id"], "row_total")
     parts = sizes.unionByName(totals, True).unionByName(_terms(shown, arrivals, held, steps), True)
@@ -62,10 +61,24 @@ def _as_cell(rows: DataFrame) -> DataFrame:
 
 
 def _count_increments(arrivals: DataFrame, held: DataFrame) -> DataFrame:
-    """(item_a, item_b, moment, co_count): how much each count grew at each moment.
+    """(item_a, item_b, moment, co_count): what each count grew by. A count and moment may repeat.
 
-    An arrival meets its user's distinct items, not their rows, so a shared account stays linear.
+    Two arrivals of a user add to a count when the later one comes. Users who mostly repeat their
+    items would make too many such pairs, and are followed item by item instead.
     """
+    repeats = F.count("*") > MAX_ARRIVALS_PER_ITEM * F.count_distinct("item_id")
+    users = arrivals.groupBy("user_id").agg(repeats.alias("repeats"))
+    repeaters = scratch.save(users.where("repeats").select("user_id"))
+    plain = lookup(arrivals, repeaters, ["user_id"], "anti")
+    one_half = F.col("item_a") <= F.col("item_b")
+    pairs = self_join(plain, ["user_id"], one_half, item="item_id", n="n_rows", at="moment")
+    steps = pairs.selectExpr(*CELL, "greatest(at_a, at_b) AS moment", "n_a * n_b AS co_count")
+    theirs = (scratch.save(lookup(t, repeaters, ["user_id"], "semi")) for t in (arrivals, held))
+    return steps.unionByName(_timeline_increments(*theirs))
+
+
+def _timeline_increments(arrivals: DataFrame, held: DataFrame) -> DataFrame:
+    """An arrival meets its user's distinct items, not their rows, so a shared account is linear."""
     added_a, added_b = (F.expr(f"sum(if(item_id = {side}, n_rows, 0))") for side in CELL)
     timelines = scratch.save(
         _as_cell(pair_join(arrivals.drop("rating_sum"), held, ["user_id"]))

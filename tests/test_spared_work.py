@@ -1,12 +1,13 @@
 """Costly steps are taken only for the rows that need them."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfmate.operators import ranking, similar_users
+from shelfmate.operators import ordering, ranking, similar_users
 from shelfmate.operators.model import fit_tallies
 from shelfmate.operators.ratings import tally
 from shelfmate.sources import scratch
-from tests.comparing import assert_same, frame
+from tests.comparing import assert_rows, assert_same, frame
 
 
 def test_only_raters_of_items_with_many_neighbours_get_bounds(spark, monkeypatch):
@@ -45,3 +46,19 @@ def test_peers_are_the_same_in_tiles_as_item_by_item(holdings, monkeypatch):
     item_by_item = peers(0)
     assert_same(peers(6), item_by_item)
     assert_same(peers(25), item_by_item)
+
+
+def test_one_large_group_does_not_send_the_small_ones_through_ranges(spark, monkeypatch):
+    ranged = []
+
+    def counting(rows, order, in_ranges=ordering._in_ranges):
+        ranged.append(rows.count())
+        return in_ranges(rows, order)
+
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 5)
+    monkeypatch.setattr(ordering, "_in_ranges", counting)
+    rows = [(key, n) for key in range(10) for n in range(2 if key else 20)]
+    numbers = frame(spark, "key int, n int", rows)
+    totals = ordering.running_total(numbers, ["key"], ["n"], F.lit(1), "total")
+    assert_rows(totals, [(key, n, n + 1) for key, n in rows])
+    assert ranged == [20]
