@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from shelfmate.operators import ordering, ranking, similar_users
 from shelfmate.operators.model import fit_tallies
 from shelfmate.operators.ratings import tally
+from shelfmate.plans.core import export_ordered_scores
+from shelfmate.session import configured
 from shelfmate.sources import scratch
 from tests.comparing import assert_rows, assert_same, frame
 
@@ -62,3 +64,13 @@ def test_one_large_group_does_not_send_the_small_ones_through_ranges(spark, monk
     totals = ordering.running_total(numbers, ["key"], ["n"], F.lit(1), "total")
     assert_rows(totals, [(key, n, n + 1) for key, n in rows])
     assert ranged == [20]
+
+
+def test_exported_lines_are_numbered_without_a_shuffle(spark, holdings, tmp_path, capsys):
+    holdings.withColumn("rating", F.lit(4.0)).write.parquet(f"{tmp_path}/ratings.parquet")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        lines = export_ordered_scores(spark, str(tmp_path))
+        lines.explain()
+        in_key_order = [row.position for row in sorted(lines.collect())]
+    assert in_key_order == list(range(1, 120 * 25 + 1))
+    assert "hashpartitioning" not in capsys.readouterr().out
