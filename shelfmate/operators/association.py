@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmate.functions.numeric import clamp, wide
-from shelfmate.operators.joins import lookup, lookup_both, self_join
+from shelfmate.operators.joins import lookup, lookup_both, self_join, shuffles_sized_for
 from shelfmate.operators.model import common_users, mirrored
 from shelfmate.operators.ordering import top_k
 from shelfmate.operators.ratings import count_users, items_per_user, users_per_item
@@ -21,7 +21,9 @@ CORRELATION_NOISE = 1e-9
 def most_confident(holdings: DataFrame, k: int) -> DataFrame:
     """Each item's k most frequent companions, with the share of its users who have them too."""
     pairs = mirrored(common_users(holdings)).toDF("item_id", "neighbour_id", "n_both")
-    best = top_k(pairs, ["item_id"], [F.desc("n_both"), "neighbour_id"], k)
+    n_pairs = items_per_user(holdings).agg(F.sum(F.pow("n_items", 2))).first()[0]
+    with shuffles_sized_for(holdings.sparkSession, n_pairs or 0):
+        best = scratch.save(top_k(pairs, ["item_id"], [F.desc("n_both"), "neighbour_id"], k))
     confidence = (F.col("n_both") / F.col("n_users")).alias("confidence")
     return best.join(users_per_item(holdings), "item_id").select(
         "item_id", "rank", "neighbour_id", "n_both", confidence

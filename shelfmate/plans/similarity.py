@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmate.operators import association, itemsets, similar_items, similar_users
+from shelfmate.operators.joins import shuffles_sized_for
 from shelfmate.operators.ratings import finite, holdings_of, tally
 from shelfmate.sources import scratch
 from shelfmate.sources.tables import read_table
@@ -19,7 +20,8 @@ ONE_IN_A_THOUSAND = 10.83
 def bought_together_parts(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """List the parts most often bought with each part, taking orders as baskets."""
     lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")
-    baskets = scratch.save(lines.toDF("user_id", "item_id").dropna().distinct())
+    with shuffles_sized_for(spark, lines.count()):
+        baskets = scratch.save(lines.toDF("user_id", "item_id").dropna().distinct())
     return association.most_confident(baskets, k).withColumnRenamed("n_both", "n_orders")
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmate.operators import ordering, ranking, similar_users
+from shelfmate.operators import association, joins, ordering, ranking, similar_users
 from shelfmate.operators.model import fit_tallies
 from shelfmate.operators.ratings import tally
 from shelfmate.plans.core import export_ordered_scores
@@ -74,3 +74,17 @@ def test_exported_lines_are_numbered_without_a_shuffle(spark, holdings, tmp_path
         in_key_order = [row.position for row in sorted(lines.collect())]
     assert in_key_order == list(range(1, 120 * 25 + 1))
     assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_more_pairs_are_counted_in_more_tasks(spark, holdings, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(joins, "LEAST_ROWS_PER_TASK", 500)
+    partitions, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+
+    def recording(rows, path, write=scratch._write):
+        partitions.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        write(rows, path)
+
+    monkeypatch.setattr(scratch, "_write", recording)
+    assert scratch.save(association.most_confident(holdings, 2)).count() == 25 * 2
+    assert max(partitions) >= 9 and spark.conf.get("spark.sql.shuffle.partitions") == before
