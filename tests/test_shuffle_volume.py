@@ -16,6 +16,7 @@ JOBS = [
     maintenance.publish_recommendation_changes,
     serving.walk_recommendations,
     serving.approx_top_recommendations,
+    serving.allocate_limited_offers,
 ]
 
 
