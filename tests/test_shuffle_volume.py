@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 import pytest
 
 from shelfmate.operators import joins
-from shelfmate.plans import maintenance, serving
+from shelfmate.plans import core, maintenance, serving
 from shelfmate.session import configured
 from shelfmate.sources.tables import SCHEMAS
 from tests.comparing import frame
@@ -19,6 +19,7 @@ JOBS = [
     serving.allocate_limited_offers,
     serving.explain_recommendations,
     serving.market_recommendations,
+    core.recommend_all_users,
 ]
 
 
