@@ -20,6 +20,7 @@ JOBS = [
     serving.explain_recommendations,
     serving.market_recommendations,
     core.recommend_all_users,
+    serving.item_audiences,
 ]
 
 
