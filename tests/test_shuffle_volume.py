@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 import pytest
 
 from shelfmate.operators import joins
-from shelfmate.plans import core, maintenance, serving, variants
+from shelfmate.plans import core, maintenance, reports, serving, variants
 from shelfmate.session import configured
 from shelfmate.sources.tables import SCHEMAS
 from tests.comparing import frame
@@ -23,6 +23,7 @@ JOBS = [
     serving.item_audiences,
     serving.diversified_recommendations,
     variants.time_decayed_scores,
+    reports.approx_score_quantiles,
 ]
 
 
