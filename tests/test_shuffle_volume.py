@@ -33,10 +33,10 @@ JOBS = [
 @pytest.fixture(scope="module")
 def crowded_shop(spark, tmp_path_factory):
     """A shop made up for the test, in which many users rate the same few items."""
-    day = datetime(2024, 3, 1, tzinfo=UTC)
+    days = [datetime(2024, month, 15, tzinfo=UTC) for month in (3, 12)]
     pairs = [(user, (user + step) % len(ITEMS)) for user in USERS for step in range(2)]
     tables = {
-        "ratings": [(n, *pair, 4.0, day, day) for n, pair in enumerate(pairs)],
+        "ratings": [(n, *pair, 4.0, days[n % 2], days[n % 2]) for n, pair in enumerate(pairs)],
         "visitor_ratings": [(*pair, 4.0) for pair in pairs],
         "products": [(item, "toys", item % 2, [], True, None) for item in ITEMS],
         "shoppers": [(user, "north", None) for user in USERS],
