@@ -94,9 +94,12 @@ class RatingFactors:
         other_key = "item_id" if key == "user_id" else "user_id"
         unexplained = F.col("rating_sum") / F.col("n_rows") - self.mean - F.zeroifnull("offset")
         factors = [F.zeroifnull(F.col("factors")[place]) for place in range(self.rank)]
-        terms = F.array(*(term * F.sqrt("n_rows") for term in [*factors, unexplained, F.lit(1)]))
-        found = lookup(tallies, others, [other_key], "left")
-        rows = found.select(key, evaluated_once(terms).alias("terms"))
+        terms = F.array(*(term * F.sqrt("n_rows") for term in [*factors, F.col("gap"), F.lit(1)]))
+        found = lookup(tallies, others, [other_key], "left").select(
+            key, other_key, "n_rows", "factors", unexplained.alias("gap")
+        )
+        gathered = _gathered(found, Lookup.of(tallies, [key]), other_key)
+        rows = gathered.select(key, evaluated_once(terms).alias("terms"))
         return rows.groupBy(key).agg(outer_sum("terms", self.rank + 2).alias("sums"))
 
     def fitted_to(self, evidence: DataFrame) -> DataFrame:
@@ -154,6 +157,11 @@ def with_sides(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame
     return found
 
 
+def _gathered(rows: DataFrame, side: Lookup, other_key: str) -> DataFrame:
+    """Bring each key's rows together. Most keys have few, which are far smaller than their sums."""
+    return side.salting.spread(side.salting.left(rows, by=[other_key]).drop(other_key))
+
+
 def _alternate(
     rows: DataFrame, rank: int, iterations: int, fitted: Callable[[DataFrame], Column]
 ) -> tuple[DataFrame, DataFrame]:
@@ -161,8 +169,7 @@ def _alternate(
     by_user, by_item = Lookup.of(rows, ["user_id"]), Lookup.of(rows, ["item_id"])
 
     def refit(side: Lookup, other: Lookup, other_factors: DataFrame) -> DataFrame:
-        # Most keys have few rows, which are far smaller than their sums: gather them first.
-        gathered = side.salting.spread(side.salting.left(other.join(rows, other_factors)))
+        gathered = _gathered(other.join(rows, other_factors), side, *other.on)
         return gathered.groupBy(*side.on).agg(fitted(other_factors).alias("factors"))
 
     user_state, item_state = scratch.LoopState(), scratch.LoopState()

@@ -41,6 +41,9 @@ ROWS_PER_TASK = 1_000_000
 LEAST_ROWS_PER_TASK = 100_000
 MAX_WAVES = 64
 
+# A sieve hashes keys into this many slots, which bounds what it broadcasts.
+SIEVE_SLOTS = 1 << 21
+
 
 def told_apart(rows: DataFrame) -> DataFrame:
     """Save rows with a unique `_row`. Salts follow content, so exact copies need one to spread."""
@@ -150,6 +153,31 @@ class Salting:
         )
 
 
+@dataclass(frozen=True)
+class KeySieve:
+    """Picks rows by a set of keys of any size, without shuffling the rows.
+
+    Every row with one of the keys passes, and so do those whose key shares a slot with one.
+    """
+
+    slot: Column
+    slots: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Column | str) -> KeySieve:
+        """A sieve for these rows' keys. The rows to be sieved need a key of the same type."""
+        slot = F.pmod(F.xxhash64(key), SIEVE_SLOTS)
+        return cls(slot, rows.select(slot.alias("_slot")).distinct())
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have one of the keys."""
+        return rows.join(F.broadcast(self.slots), self.slot == F.col("_slot"), "semi")
+
+    def held_back(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
+        return rows.join(F.broadcast(self.slots), self.slot == F.col("_slot"), "anti")
+
+
 class Lookup:
     """Joins rows to tables that have few rows per key. The rows' keys must not be null.
 

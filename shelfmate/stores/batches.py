@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmate.operators.joins import Lookup, lookup
+from shelfmate.operators.joins import KeySieve, Lookup
 from shelfmate.operators.ordering import top_k
-from shelfmate.session import parallelism
+from shelfmate.session import fits_broadcast, parallelism
 from shelfmate.sources import folders, scratch
 
 # This many parts of equal length are merged into one. So the parts to read, and the times that a
@@ -67,7 +67,7 @@ def newest(keys: Sequence[str], version: Sequence[str] = ("batch",)) -> Merge:
         keys,
         [F.desc_nulls_last(name) for name in version],
         1,
-    ).select("row.*")
+    ).select(*(name if name in keys else f"row.{name}" for name in rows.columns))
 
 
 class BatchTables:
@@ -110,7 +110,7 @@ class BatchTables:
             if len(few) <= MAX_PUSHED_KEYS:
                 rows = rows.where(F.col(table.key).isin([key for key, _ in few]))
             else:
-                rows = lookup(rows, keys.drop("bucket"), [table.key], "semi")
+                rows = _with_keys(rows, keys.drop("bucket"), table.key)
         merged = table.merge(rows) if table.merge else rows
         return merged.where(table.live).select(*self._fields(name).names)
 
@@ -249,5 +249,13 @@ class BatchTables:
         writer.parquet(self._folder(name, part), "overwrite")
 
 
+def _with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows with one of the saved keys. Most others are dropped before the join's shuffle."""
+    by_key = Lookup.of(rows, [key])
+    if not fits_broadcast(keys):
+        rows = KeySieve.of(keys, F.col(key).cast(rows.schema[key].dataType)).passed(rows)
+    return by_key.join(rows, keys, "semi")
+
+
 def _distinct(rows: DataFrame, column: Column | str) -> list:
     return [value for (value,) in rows.select(column).distinct().collect()]

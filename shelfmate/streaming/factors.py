@@ -68,17 +68,17 @@ class FreshFactors(StreamingJob):
 
     def _changes(self, added: DataFrame) -> dict[str, DataFrame]:
         """Items are fitted first, since more of them are known than of the users."""
-        stored = {
-            key: scratch.save(self._tables.read(name, only=added.select(key).distinct()))
-            for name, key in (("users", "user_id"), ("items", "item_id"))
-        }
 
-        def refit(key: str, others: DataFrame) -> DataFrame:
-            earlier = stored[key].select(key, F.col("sums").alias("earlier"))
+        def stored(name: str, key: str) -> DataFrame:
+            return self._tables.read(name, only=added.select(key).distinct())
+
+        def refit(key: str, known: DataFrame, others: DataFrame) -> DataFrame:
+            earlier = known.select(key, F.col("sums").alias("earlier"))
             both = self.trained.evidence(added, key, others.drop("sums")).join(earlier, key, "left")
             sums = F.coalesce(F.zip_with("sums", "earlier", lambda new, old: new + old), "sums")
             summed = both.select(key, evaluated_once(sums).alias("sums"))
-            return scratch.save(self.trained.fitted_to(summed))
+            return self.trained.fitted_to(summed)
 
-        items = refit("item_id", stored["user_id"])
-        return {"users": refit("user_id", items), "items": items, "tallies": added}
+        users = scratch.save(stored("users", "user_id"))
+        items = scratch.save(refit("item_id", stored("items", "item_id"), users))
+        return {"users": refit("user_id", users, items), "items": items, "tallies": added}

@@ -168,3 +168,12 @@ def test_one_hot_user_and_item_spread_over_several_state_partitions(spark, deliv
     state = spark.read.format("statestore").option("joinSide", "left").load(f"{path}/_checkpoint")
     spread = state.groupBy("value.period").agg(F.count_distinct("partition_id").alias("n"))
     assert job.read().count() == 120 and all(row.n > 1 for row in spread.collect())
+
+
+def test_ratings_are_gathered_before_their_larger_sums_are_taken(spark, capsys):
+    ratings = frame(spark, SCHEMAS["ratings"], [rating(n, n % 4, n % 3) for n in range(12)])
+    trained = RatingFactors.fit(ratings, rank=2, iterations=0)
+    evidence = trained.evidence(trained.tallies, "user_id", trained.items)
+    evidence.explain()
+    assert "partial_sum" in capsys.readouterr().out.split("Exchange")[0]
+    assert_rows(evidence.selectExpr("user_id", "sums[9]"), [(user, 3.0) for user in range(4)])
