@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmate.operators import association, joins, ordering, ranking, similar_users
+from shelfmate.operators import allocation, association, joins, ordering, ranking, similar_users
 from shelfmate.operators.model import fit_tallies
 from shelfmate.operators.ratings import tally
 from shelfmate.plans.core import export_ordered_scores
@@ -88,3 +88,33 @@ def test_more_pairs_are_counted_in_more_tasks(spark, holdings, monkeypatch):
     monkeypatch.setattr(scratch, "_write", recording)
     assert scratch.save(association.most_confident(holdings, 2)).count() == 25 * 2
     assert max(partitions) >= 9 and spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+@pytest.fixture
+def saved_sizes(spark, monkeypatch):
+    sizes = []
+
+    def recording(rows, path, write=scratch._write):
+        write(rows, path)
+        sizes.append(spark.read.schema(rows.schema).parquet(path).count())
+
+    monkeypatch.setattr(scratch, "_write", recording)
+    return sizes
+
+
+@pytest.fixture
+def rivals(spark):
+    """Eight users who all rank forty items alike."""
+    return spark.range(320).selectExpr("id % 8 user_id", "id div 8 item_id", "40D - id div 8 score")
+
+
+def test_candidates_for_offers_are_written_once(rivals, saved_sizes):
+    assert_rows(allocation.allocate(rivals, 3), [(n, n // 3, 40.0 - n // 3) for n in range(8)])
+    assert [size for size in saved_sizes if size > 8] == [320]
+
+
+def test_offers_are_exact_with_shared_slots_and_many_seats(rivals, monkeypatch, as_if_large):
+    monkeypatch.setattr(joins, "SIEVE_SLOTS", 2)
+    monkeypatch.setattr(allocation, "MAX_BROADCAST_SEATS", 0)
+    monkeypatch.setattr(allocation, "TIDY_EVERY", 2)
+    assert_rows(allocation.allocate(rivals, 3), [(n, n // 3, 40.0 - n // 3) for n in range(8)])
