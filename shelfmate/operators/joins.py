@@ -61,12 +61,6 @@ def crowded_keys(sizes: DataFrame, above: int) -> DataFrame | None:
     return F.broadcast(sizes.sparkSession.createDataFrame(largest)) if largest.num_rows else None
 
 
-def largest_keys(rows: DataFrame, key: str, size: str) -> DataFrame:
-    """(key, size) of the crowded keys, few enough to broadcast. Nothing is computed until used."""
-    sizes = key_sizes(rows, [key]).where(F.col("key_rows") > CROWDED_KEY)
-    return F.broadcast(_largest(sizes, F.col("key_rows")).toDF(key, size))
-
-
 @dataclass(frozen=True)
 class Salting:
     """How the large keys of a join are cut up.
@@ -213,6 +207,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return Lookup.of(rows, on).join(rows, table, how)
 
 
+def grouped_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], groups: Lookup, by: str, block: str
+) -> DataFrame:
+    """Inner lookup that is partitioned by only some of its keys, those of `groups`.
+
+    Rows that agree in those and in `by` end up in one task. Unless the table is broadcast, that
+    task's number is added as `block`, and grouping by it spares an aggregate its shuffle.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on))
+    salting = groups.salting
+    tasks = max(salting.tasks, _tasks_for(table.count(), salting.tasks))
+    number = F.pmod(F.hash(*(F.col(key).cast("string") for key in salting.keys)), tasks)
+    left, right = (
+        side.withColumn(block, number).repartitionById(tasks, block)
+        for side in (salting.left(rows, [by]), salting.right(table))
+    )
+    keys = list(dict.fromkeys([*on, *salting.keys, block]))
+    return left.join(right.hint("merge"), keys).drop("_salt")
+
+
 def lookup_optional(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left lookup for keys that may be null. Such rows pass the join by instead of crowding it."""
     keyed = reduce(Column.__and__, map(F.isnotnull, on))

@@ -123,12 +123,11 @@ def with_reasons(lists: DataFrame, model: DataFrame, tallies: DataFrame) -> Data
     lists = scratch.save(lists)
     part = F.col("co_count") * F.col("rating_sum") / F.col("row_total")
     largest_first = F.struct((-part).alias("negated"), "source_id", part.alias("part"))
-    reasons = (
-        score_sources(model, tallies, lists.select("user_id", "item_id"))
-        .groupBy("user_id", "item_id")
-        .agg(F.min(largest_first).alias("largest"), F.count("*").alias("n_sources"))
+    terms = score_sources(model, tallies, lists)
+    reasons = terms.groupBy(*owner_keys(terms, "user_id"), *lists.drop("user_id").columns).agg(
+        F.min(largest_first).alias("largest"), F.count("*").alias("n_sources")
     )
-    return lists.join(reasons, ["user_id", "item_id"]).select(
+    return reasons.select(
         *lists.columns,
         F.col("largest.source_id").alias("because_item_id"),
         F.col("largest.part").alias("contribution"),

@@ -14,8 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.operators.gathering import gather, owner_keys
-from shelfmate.operators.joins import Lookup, largest_keys, pair_join
+from shelfmate.operators.gathering import BLOCK, gather, owner_keys
+from shelfmate.operators.joins import Lookup, grouped_lookup, pair_join
 from shelfmate.operators.model import by_rated_item, fit_for_items, fit_tallies
 from shelfmate.operators.ratings import tally, usable
 from shelfmate.session import fits_broadcast, parallelism
@@ -93,19 +93,15 @@ def score_sources(model: DataFrame, tallies: DataFrame, wanted: DataFrame) -> Da
     """The terms behind the scores of saved, distinct (user_id, item_id) rows.
 
     Each wanted row comes back once for every item of its user that co-occurs with it, as
-    `source_id`, along with that item's tally and the cell's co_count and row_total.
+    `source_id`, along with that item's tally and the cell's co_count and row_total. A wanted
+    row's terms lie together, so grouping by `owner_keys` and the item does not shuffle them again.
     """
     history = tallies.withColumnRenamed("item_id", "source_id")
     renamed = model.withColumnsRenamed({"item_a": "item_id", "item_b": "source_id"})
     cells = scratch.save(renamed.select("item_id", "source_id", "co_count", "row_total"))
-    # A cell is asked for no more often than either of its items, which spares counting terms.
-    on = ["item_id", "source_id"]
-    sizes = (
-        cells.join(largest_keys(wanted, "item_id", "n_wanted"), "item_id")
-        .join(largest_keys(history, "source_id", "n_held"), "source_id")
-        .select(*on, F.least("n_wanted", "n_held").alias("key_rows"))
-    )
-    return Lookup(sizes, on).join(pair_join(wanted, history, ["user_id"]), cells)
+    # Terms are skewed by item as the wanted rows are, which spares counting them.
+    terms, by_item = pair_join(wanted, history, ["user_id"]), Lookup.of(wanted, ["item_id"])
+    return grouped_lookup(terms, cells, ["item_id", "source_id"], by_item, "user_id", BLOCK)
 
 
 def score_pairs(model: DataFrame, tallies: DataFrame, pairs: DataFrame) -> DataFrame:

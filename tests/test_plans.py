@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.operators import joins, scoring
 from shelfmate.operators.model import cooccurrence, fit_tallies
-from shelfmate.operators.ranking import audiences, top_unseen
+from shelfmate.operators.ranking import audiences, top_unseen, with_reasons
 from shelfmate.operators.ratings import PAIR, interactions, split_at, tally
 from shelfmate.plans.periods import MIDYEAR
 from shelfmate.session import configured, fits_broadcast
@@ -82,3 +82,9 @@ def test_a_table_that_only_packs_well_is_not_broadcast(spark):
 
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "400k"}):
         assert fits_broadcast(table(100)) and not fits_broadcast(table(2_000))
+
+
+def test_reasons_are_picked_in_the_task_that_finds_their_cells(tallies, plan_of):
+    explained = with_reasons(tallies.select(*PAIR), fit_tallies(tallies), tallies)
+    last_stage = plan_of(explained).split("Exchange")[0]
+    assert re.search(r"partial_min.*SortMergeJoin [^\n]*source_id", last_stage, re.DOTALL)
