@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmate.functions.numeric import whole_quotient
@@ -118,23 +118,33 @@ def _join_in_packets(
     keys = _key_profiles(left, right, on)
     salting = Salting.for_sizes(keys, on)
     placed = left if BLOCK in left.columns else _placed(left, keys, salting, owner)
+    asked_by, fields = left.drop(*on, BLOCK).columns, right.drop(*on).columns
     askers = (
         salting.spread(salting.left(placed, by=[BLOCK]))
         .groupBy(*salting.keys, BLOCK)
-        .agg(F.collect_list(F.struct(*left.drop(*on, BLOCK).columns)).alias("_askers"))
+        .agg(_packed(asked_by).alias("_askers"))
     )
-    fields = right.drop(*on).columns
     place = F.row_number().over(Window.partitionBy(*salting.keys).orderBy(*fields))
     packets = (
         salting.spread(salting.right(right))
         .withColumn("_number", whole_quotient(place - 1, ROWS_PER_PACKET))
         .groupBy(*salting.keys, "_number")
-        .agg(F.collect_list(F.struct(*fields)).alias("_packet"))
+        .agg(_packed(fields).alias("_packet"))
     )
     return (
         salting.join(askers, packets)
         .repartitionById(salting.tasks, BLOCK)
-        .select(*on, BLOCK, "_packet", F.inline("_askers"))
+        .select(*on, BLOCK, "_packet", _unpacked("_askers", asked_by))
         .sortWithinPartitions(*order, owner)
-        .select(*placed.columns, F.inline("_packet"))
+        .select(*placed.columns, _unpacked("_packet", fields))
     )
+
+
+def _packed(fields: Sequence[str]) -> Column:
+    """Aggregate: a group's rows as one array per field, which is smaller than one array of rows."""
+    rows = F.collect_list(F.struct(*fields))
+    return F.struct(*(rows[name].alias(name) for name in fields))
+
+
+def _unpacked(packed: str, fields: Sequence[str]) -> Column:
+    return F.inline(F.arrays_zip(*(F.col(packed)[name].alias(name) for name in fields)))

@@ -138,7 +138,9 @@ def normalize(counts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     on = [*per, "item_a"]
     measures = F.sum("co_count").alias("row_total"), F.count("*").alias("key_rows")
     rows = scratch.save(counts.groupBy(*on).agg(*measures))
-    return weigh(counts, rows.drop("key_rows"), per, Lookup(rows.drop("row_total"), on))
+    # Grouping tells Spark that the keys are unique, without which it cannot drop the join.
+    totals = rows.groupBy(*on).agg(F.max("row_total").alias("row_total"))
+    return weigh(counts, totals, per, Lookup(rows.drop("row_total"), on))
 
 
 def normalize_repeated(counts: DataFrame) -> DataFrame:

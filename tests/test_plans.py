@@ -88,3 +88,9 @@ def test_reasons_are_picked_in_the_task_that_finds_their_cells(tallies, plan_of)
     explained = with_reasons(tallies.select(*PAIR), fit_tallies(tallies), tallies)
     last_stage = plan_of(explained).split("Exchange")[0]
     assert re.search(r"partial_min.*SortMergeJoin [^\n]*source_id", last_stage, re.DOTALL)
+
+
+def test_totals_are_joined_only_where_they_are_used(tallies, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "CROWDED_KEY", 100)
+    model = fit_tallies(tallies.withColumn("market", F.col("user_id") % 2), per=["market"])
+    assert "Join" in plan_of(model) and "Join" not in plan_of(model.select("item_a", "item_b"))

@@ -61,3 +61,22 @@ def test_an_items_cells_are_not_sent_once_per_user(spark, crowded_shop, monkeypa
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert job(spark, crowded_shop).collect()
     assert max(packets_sent) == len(ITEMS)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        serving.market_recommendations,
+    ],
+)
+def test_cells_travel_as_one_array_per_column(spark, crowded_shop, monkeypatch, job):
+    def stopping(*arguments, join=joins.Salting.join):
+        joined = join(*arguments)
+        if "_packet" in joined.columns:
+            raise InterruptedError(dict(joined.dtypes)["_packet"])
+        return joined
+
+    monkeypatch.setattr(joins.Salting, "join", stopping)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with pytest.raises(InterruptedError, match="^struct<candidate_id:array<bigint>"):
+            job(spark, crowded_shop)
