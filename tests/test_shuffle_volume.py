@@ -80,3 +80,8 @@ def test_cells_travel_as_one_array_per_column(spark, crowded_shop, monkeypatch,
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         with pytest.raises(InterruptedError, match="^struct<candidate_id:array<bigint>"):
             job(spark, crowded_shop)
+
+
+def test_the_table_of_all_scores_is_packed_with_zstd(spark, crowded_shop):
+    files = core.recommend_all_users(spark, crowded_shop).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
