@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmate.operators.gathering import gather, owner_keys
+from shelfmate.operators.gathering import BLOCK, gather, owner_keys
 from shelfmate.operators.joins import key_sizes, lookup, lookup_optional
 from shelfmate.operators.model import by_rated_item
 from shelfmate.operators.ordering import numbered, running_total, top_k
@@ -112,9 +112,24 @@ def _highest_bounds(model: DataFrame, tallies: DataFrame, k: int, neighbours: in
 
 def audiences(model: DataFrame, tallies: DataFrame, k: int) -> DataFrame:
     """Each item's k highest-scoring users who have not rated it, and how many there were."""
-    candidates = scratch.save(new_candidates(score_tallies(model, tallies)))
-    sizes = candidates.groupBy("item_id").agg(F.count("*").alias("n_candidates"))
-    best = top_k(candidates, ["item_id"], [F.desc("score"), "user_id"], k)
+    order = [F.desc("score"), "user_id"]
+
+    def best_of_block(scores: DataFrame) -> DataFrame:
+        """Keep a block's k best users for each item. The first carries the count of them all."""
+        new = new_candidates(scores)
+        if BLOCK not in new.columns:
+            return new.withColumn("n", F.lit(1).cast("long"))
+        in_block = Window.partitionBy("item_id", BLOCK).orderBy(*order)
+        whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return (
+            new.withColumns({"rank": F.row_number().over(in_block), "n": F.count("*").over(whole)})
+            .where(F.col("rank") <= k)
+            .select(*new.columns, F.when(F.col("rank") == 1, F.col("n")).otherwise(0).alias("n"))
+        )
+
+    candidates = scratch.save(score_tallies(model, tallies, choose=best_of_block))
+    sizes = scratch.save(candidates.groupBy("item_id").agg(F.sum("n").alias("n_candidates")))
+    best = top_k(candidates, ["item_id"], order, k)
     return best.join(sizes, "item_id").select("item_id", "rank", "user_id", "score", "n_candidates")
 
 

@@ -118,3 +118,12 @@ def test_offers_are_exact_with_shared_slots_and_many_seats(rivals, monkeypatch,
     monkeypatch.setattr(allocation, "MAX_BROADCAST_SEATS", 0)
     monkeypatch.setattr(allocation, "TIDY_EVERY", 2)
     assert_rows(allocation.allocate(rivals, 3), [(n, n // 3, 40.0 - n // 3) for n in range(8)])
+
+
+def test_only_each_blocks_best_users_are_saved_for_audiences(spark, saved_sizes):
+    rows = [(0, item, 1.0) for item in range(6)] + [(user, 0, float(user)) for user in range(1, 51)]
+    tallies = tally(frame(spark, "user_id bigint, item_id bigint, rating double", rows))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = ranking.audiences(fit_tallies(tallies), tallies, 1)
+        assert_rows(found, [(item, 1, 50, 50 / 6, 50) for item in range(1, 6)])
+    assert max(saved_sizes) == len(rows)
