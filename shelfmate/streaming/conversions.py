@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 from typing import Any
 
@@ -25,8 +26,9 @@ SCHEMA = (
 class Conversions(StreamingJob):
     """Records each rating that followed an impression of the same user and item in time.
 
-    The impressions of one user, item and week are split over `salts` state keys, and each rating is
-    kept under all of them. A path keeps the number of salts that it was first started with.
+    The pairs of one user, item and week are split over a grid of `salts` state keys. An impression
+    is kept along one row of it and a rating along one column, so each pair meets once. A path keeps
+    the grid that it was first started with.
     """
 
     def __init__(
@@ -43,14 +45,17 @@ class Conversions(StreamingJob):
         A match lies in the impression's period or the next. Joining on the period too spreads a
         shared account's rows over many keys, and keeps a new row from scanning all its history.
         """
-        salts = folders.fixed_number(self.spark, f"{self.path}/_salts", self.salts)
+        rows, columns = self._grid()
+        row_start = F.pmod(F.hash("impression_id"), rows) * columns
+        column = F.pmod(F.hash("rating_id"), columns)
+        column_end = column + (rows - 1) * columns
         shown_in = period_number("shown_at", self.within)
         shown = (
             impressions.select("impression_id", "user_id", "item_id", "shown_at")
             .dropna()
             .transform(first_deliveries, "impression_id")
             .withColumn("period", F.explode(F.array(shown_in, shown_in + 1)))
-            .withColumn("salt", F.pmod(F.hash("impression_id"), salts))
+            .withColumn("salt", F.explode(F.sequence(row_start, row_start + columns - 1)))
         )
         rated = (
             usable(ratings)
@@ -58,7 +63,7 @@ class Conversions(StreamingJob):
             .dropna()
             .transform(first_deliveries, "rating_id")
             .withColumn("period", period_number("rated_at", self.within))
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+            .withColumn("salt", F.explode(F.sequence(column, column_end, F.lit(columns))))
         )
         delay = F.unix_micros("rated_at") - F.unix_micros("shown_at")
         matches = (
@@ -74,3 +79,11 @@ class Conversions(StreamingJob):
     def read(self) -> DataFrame:
         """(impression_id, rating_id, user_id, item_id, delay_seconds)."""
         return self._tables.read("matches")
+
+    def _grid(self) -> tuple[int, int]:
+        """The squarest grid, or a single column for a path that has recorded only its salts."""
+        squarest = max(n for n in range(1, math.isqrt(self.salts) + 1) if self.salts % n == 0)
+        proposed = 1 if folders.exists(self.spark, f"{self.path}/_salts") else squarest
+        columns = folders.fixed_number(self.spark, f"{self.path}/_salt_columns", proposed)
+        salts = folders.fixed_number(self.spark, f"{self.path}/_salts", self.salts)
+        return math.ceil(salts / columns), columns

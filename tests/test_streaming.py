@@ -13,7 +13,7 @@ from shelfmate.operators.profiles import item_summary
 from shelfmate.operators.ratings import delivered_once, finite, split_at
 from shelfmate.plans.periods import HOLDOUT_START, MIDYEAR
 from shelfmate.session import configured
-from shelfmate.sources import scratch
+from shelfmate.sources import folders, scratch
 from shelfmate.sources.tables import SCHEMAS, read_table
 from shelfmate.streaming.conversions import Conversions
 from shelfmate.streaming.factors import FreshFactors
@@ -177,3 +177,15 @@ def test_ratings_are_gathered_before_their_larger_sums_are_taken(spark, capsys):
     evidence.explain()
     assert "partial_sum" in capsys.readouterr().out.split("Exchange")[0]
     assert_rows(evidence.selectExpr("user_id", "sums[9]"), [(user, 3.0) for user in range(4)])
+
+
+@pytest.mark.parametrize("only_salts_recorded, copies", [(False, 2), (True, 4)])
+def test_a_rating_is_kept_along_one_column(spark, deliver, path, only_salts_recorded, copies):
+    if only_salts_recorded:
+        folders.fixed_number(spark, f"{path}/_salts", 4)
+    job = Conversions(spark, path)
+    shown = deliver("impressions", *((n, n, 1, 7, 1, at(0), None) for n in range(8)))
+    catch_up(job, shown, deliver("ratings", *(rating(n, 1, 7) for n in range(8))))
+    assert_rows(job.read(), [(a, b, 1, 7, 0) for a in range(8) for b in range(8)])
+    state = spark.read.format("statestore").option("joinSide", "right").load(f"{path}/_checkpoint")
+    assert state.count() == 8 * copies
