@@ -1,36 +1,39 @@
 """Each user's best new items by the product of their factors: exact, without trying every pair.
 
-Items are clustered into blocks, whose bounding boxes every task knows. A user's scores for the
-items with the longest vectors give a threshold that their list is sure to reach, and the user
-then visits only the blocks whose box could hold such a score.
+Items are cut into blocks by the length of their vectors. A user's scores for the longest give a
+threshold that their list is sure to reach, and the user then visits only the blocks that could hold
+such a score. There the same bound is applied again, to small packets of similar items.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmate.functions.numeric import dot
+from shelfmate.functions.numeric import dot, whole_quotient
+from shelfmate.operators.ordering import numbered
 from shelfmate.operators.ranking import best_per_user
 from shelfmate.operators.ratings import PAIR, items_per_user
-from shelfmate.session import parallelism
 from shelfmate.sources import scratch
 
 Batches = Iterator[pa.RecordBatch]
 
-# These two bound what tasks carry. They decide how much is skipped, never what is found.
+# This bounds what every task carries. It decides how much is skipped, never what is found.
 THRESHOLD_ITEMS = 2_048
-MAX_BLOCKS = 2_048
 
-# Users and items meet in packets of about this many each, as a matrix product.
-PACKET_ROWS = 512
+# A packet holds up to this many items, and a block this many packets.
+PACKET_ROWS = 256
+
+# A block's visitors are spread over lanes of about this many, and searched this many at a time.
+LANE_USERS = 65_536
+USERS_AT_ONCE = 4_096
+
+# A search cuts its hits down to each user's best whenever it has gathered this many more.
+MAX_HITS = 1_000_000
 
 # Scores of the same pair can differ by rounding between two matrix products.
 SLACK = 1e-9
@@ -41,46 +44,34 @@ def best_by_factors(users: DataFrame, items: DataFrame, holdings: DataFrame, k:
     if not (first := items.first()):
         return best_per_user(holdings.limit(0).withColumn("score", F.lit(0.0)), k)
     rank = len(first.factors)
-    items = _in_blocks(items).withColumn("length", F.sqrt(dot("factors", "factors", rank)))
+    measured = items.withColumn("length", F.sqrt(dot("factors", "factors", rank)))
+    block = whole_quotient(F.col("position") - 1, PACKET_ROWS**2)
+    items = numbered(measured, [F.desc("length"), "item_id"]).withColumn("block", block)
     corners = (F.array(*(end(F.col("factors")[i]) for i in range(rank))) for end in (F.min, F.max))
-    extents = items.groupBy("block").agg(*corners, F.max("length"), F.count("*"))
-    boxes = scratch.save(extents.toDF("block", "low", "high", "longest", "n_items"))
+    boxes = items.groupBy("block").agg(*corners, F.max("length")).toArrow()
 
     # Among a user's best `depth` items, k are sure to be new.
     depths = items_per_user(holdings).select("user_id", (F.col("n_items") + k).alias("depth"))
-    longest = items.orderBy(F.desc("length")).limit(THRESHOLD_ITEMS).toArrow()["factors"]
-    visits = _visits(users.join(depths, "user_id"), np.array(longest.to_pylist()), boxes.toArrow())
-
-    # Nearly everyone visits the bestsellers' block, so visitors are spread over lanes.
-    tasks = parallelism(users.sparkSession)
-    lanes = math.isqrt(tasks) + 1
-    packet = F.pmod(F.xxhash64("item_id"), F.ceil(F.col("n_items") / PACKET_ROWS))
-    packets = (
-        items.join(F.broadcast(boxes.select("block", "n_items")), "block")
-        .groupBy("block", packet)
-        .agg(F.collect_list(F.struct("item_id", "factors")).alias("items"))
-        .select("block", "items", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
+    longest = items.where(F.col("position") <= THRESHOLD_ITEMS).toArrow()["factors"]
+    visits = _visits(users.join(depths, "user_id"), np.array(longest.to_pylist()), boxes)
+
+    n_lanes = F.ceil(F.count("*") / LANE_USERS).alias("lanes")
+    lanes = F.broadcast(scratch.save(visits.groupBy("block").agg(n_lanes)))
+    own_lane, every_lane = F.pmod(F.xxhash64("user_id"), "lanes") + 1, F.sequence(F.lit(1), "lanes")
+    visitors = visits.join(lanes, "block").withColumn("lane", own_lane)
+    visited = items.join(lanes, "block").select(
+        F.col("block").alias("visited"), F.explode(every_lane).alias("lane"), "item_id", "factors"
     )
-    laned = visits.withColumn("lane", F.pmod(F.hash(F.col("users")[0]["user_id"]), lanes))
-    meeting = ["block", "lane"]
-    met = laned.repartition(tasks, *meeting).join(packets.hint("merge"), meeting)
-    return best_per_user(_scored(met, holdings, rank).join(holdings, PAIR, "anti"), k)
-
-
-def _in_blocks(items: DataFrame) -> DataFrame:
-    n_blocks = min(items.count() // PACKET_ROWS, MAX_BLOCKS)
-    if n_blocks < 2:
-        return items.withColumn("block", F.lit(0))
-    points = items.withColumn("features", array_to_vector("factors"))
-    clusters = KMeans(k=n_blocks, maxIter=3, seed=0, predictionCol="block").fit(points)
-    return scratch.save(clusters.transform(points).drop("features"))
+    met = visitors.groupBy("block", "lane").cogroup(visited.groupBy("visited", "lane"))
+    schema = holdings.select(*PAIR, F.lit(0.0).alias("score")).schema.simpleString()
+    return best_per_user(met.applyInArrow(_search(rank), schema).join(holdings, PAIR, "anti"), k)
 
 
 def _visits(users: DataFrame, longest: np.ndarray, boxes: pa.Table) -> DataFrame:
-    """(block, users): packets of the users who have to visit a block, each with a `threshold`."""
-    blocks, low, high, lengths, _ = (np.array(column.to_pylist()) for column in boxes.columns)
+    """Each user with a `threshold`, once for every `block` that they have to visit."""
+    blocks, low, high, lengths = (np.array(column.to_pylist()) for column in boxes.columns)
 
-    def route(packet: pa.RecordBatch) -> Batches:
+    def route(packet: pa.RecordBatch) -> pa.RecordBatch:
         factors = packet["factors"].flatten().to_numpy().reshape(packet.num_rows, -1)
         depths = packet["depth"].to_numpy()
         scores = np.sort(factors @ longest.T)
@@ -88,41 +79,70 @@ def _visits(users: DataFrame, longest: np.ndarray, boxes: pa.Table) -> DataFrame
         thresholds = np.where(depths <= len(longest), reached - SLACK, -np.inf)
         by_box = factors.clip(min=0) @ high.T + factors.clip(max=0) @ low.T
         bounds = np.minimum(by_box, np.outer(np.linalg.norm(factors, axis=1), lengths))
-        rows = packet.append_column("threshold", pa.array(thresholds)).to_struct_array()
-        for block, going in zip(blocks, bounds.T >= thresholds):
-            if going.any():
-                visitors = pa.ListArray.from_arrays([0, going.sum()], rows.filter(going))
-                yield pa.record_batch({"block": [block], "users": visitors})
+        rows, going = np.nonzero(bounds >= thresholds[:, None])
+        starts = np.searchsorted(rows, np.arange(len(depths) + 1))
+        routed = packet.append_column("threshold", pa.array(thresholds))
+        return routed.append_column("blocks", pa.ListArray.from_arrays(starts, blocks[going]))
 
     def route_all(batches: Batches, size: int = PACKET_ROWS) -> Batches:
         for batch in batches:
             for start in range(0, batch.num_rows, size):
-                yield from route(batch.slice(start, size))
-
-    users = scratch.save(users)
-    visitor = users.withColumn("threshold", F.lit(0.0)).schema.simpleString()
-    return users.mapInArrow(route_all, f"block long, users array<{visitor}>")
-
-
-def _scored(met: DataFrame, holdings: DataFrame, rank: int) -> DataFrame:
-    """(user_id, item_id, score): of each packet, a user's `depth` best that reach the threshold."""
-
-    def score(users: pa.StructArray, items: pa.StructArray) -> pa.RecordBatch:
-        items = items.sort(by="item_id")
-        left, right = (side.field("factors").flatten().to_numpy() for side in (users, items))
-        scores = left.reshape(-1, rank) @ right.reshape(-1, rank).T
-        rows, columns = np.nonzero(scores >= users.field("threshold").to_numpy()[:, None])
-        columns = columns[np.lexsort((-scores[rows, columns], rows))]
-        places = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        best = places < users.field("depth").to_numpy()[rows]
-        rows, columns = rows[best], columns[best]
-        ids = users.field("user_id").take(rows), items.field("item_id").take(columns)
-        return pa.record_batch([*ids, scores[rows, columns]], ["user_id", "item_id", "score"])
-
-    def score_all(batches: Batches) -> Batches:
-        for batch in batches:
-            for users, items in zip(batch["users"], batch["items"]):
-                yield score(users.values, items.values)
-
-    schema = holdings.select(*PAIR, F.lit(0.0).alias("score")).schema.simpleString()
-    return met.select("users", "items").mapInArrow(score_all, schema)
+                yield route(batch.slice(start, size))
+
+    schema = users.selectExpr("*", "0D AS threshold", "array(0L) AS blocks").schema.simpleString()
+    routes = scratch.save(users.mapInArrow(route_all, schema))
+    return routes.withColumn("block", F.explode("blocks")).drop("blocks")
+
+
+def _search(rank: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The search of one block: each visitor's `depth` best items that reach their threshold."""
+
+    def vectors(rows: pa.Table) -> np.ndarray:
+        return rows["factors"].combine_chunks().flatten().to_numpy().reshape(-1, rank)
+
+    def packets_of(points: np.ndarray) -> Iterator[np.ndarray]:
+        """Halve the points along their widest axis until the parts are small enough."""
+        waiting = [np.arange(len(points))]
+        while waiting:
+            if len(members := waiting.pop()) <= PACKET_ROWS:
+                yield members
+            else:
+                axis = points[members].var(axis=0).argmax()
+                waiting += np.array_split(members[np.argsort(points[members, axis])], 2)
+
+    def best(hits: list[tuple], depths: np.ndarray) -> tuple:
+        rows, columns, scores = map(np.concatenate, zip(*hits))
+        order = np.lexsort((columns, -scores, rows))
+        owners = rows[order]
+        kept = order[np.arange(len(owners)) - np.searchsorted(owners, owners) < depths[owners]]
+        return rows[kept], columns[kept], scores[kept]
+
+    def search(users: pa.Table, items: pa.Table) -> pa.Table:
+        items = items.sort_by("item_id")
+        points = vectors(items)
+        members = list(packets_of(points))
+        packets = [points[columns] for columns in members]
+        low, high = (np.array([end(p, axis=0) for p in packets]) for end in (np.min, np.max))
+        lengths = np.array([np.linalg.norm(packet, axis=1).max() for packet in packets])
+
+        def lists(some: pa.Table) -> pa.Table:
+            factors = vectors(some)
+            depths, thresholds = some["depth"].to_numpy(), some["threshold"].to_numpy()
+            by_box = high @ factors.clip(min=0).T + low @ factors.clip(max=0).T
+            bounds = np.minimum(by_box, np.outer(lengths, np.linalg.norm(factors, axis=1)))
+            hits, n_hits = [], 0
+            for columns, packet, bound in zip(members, packets, bounds):
+                rows = np.flatnonzero(bound >= thresholds)
+                scores = factors[rows] @ packet.T
+                row, column = divmod(np.flatnonzero(scores >= thresholds[rows, None]), len(packet))
+                hits.append((rows[row], columns[column], scores[row, column]))
+                if (n_hits := n_hits + len(row)) > MAX_HITS:
+                    hits, n_hits = [best(hits, depths)], 0
+            rows, columns, scores = best(hits, depths)
+            ids = some["user_id"].take(rows), items["item_id"].take(columns)
+            return pa.table([*ids, scores], ["user_id", "item_id", "score"])
+
+        starts = range(0, max(users.num_rows, 1), USERS_AT_ONCE)
+        return pa.concat_tables(lists(users.slice(start, USERS_AT_ONCE)) for start in starts)
+
+    return search

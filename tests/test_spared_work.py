@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmate.learning import retrieval
 from shelfmate.operators import allocation, association, joins, ordering, ranking, similar_users
 from shelfmate.operators.model import fit_tallies
 from shelfmate.operators.ratings import tally
@@ -127,3 +128,26 @@ def test_only_each_blocks_best_users_are_saved_for_audiences(spark, saved_sizes)
         found = ranking.audiences(fit_tallies(tallies), tallies, 1)
         assert_rows(found, [(item, 1, 50, 50 / 6, 50) for item in range(1, 6)])
     assert max(saved_sizes) == len(rows)
+
+
+def test_users_visit_only_the_block_of_the_longest_factors(spark, monkeypatch):
+    def around(n, key, length):
+        factors = f"array({length} * cos(id + {n / 7}), {length} * sin(id + {n / 7})) AS factors"
+        return scratch.save(spark.range(n).selectExpr(f"id AS {key}", factors))
+
+    def recording(*arguments, route=retrieval._visits):
+        visits = route(*arguments)
+        visited.update(row.block for row in visits.collect())
+        return visits
+
+    visited = set()
+    monkeypatch.setattr(retrieval, "PACKET_ROWS", 8)
+    monkeypatch.setattr(retrieval, "_visits", recording)
+    for limit in ("LANE_USERS", "USERS_AT_ONCE", "MAX_HITS"):
+        monkeypatch.setattr(retrieval, limit, 7)
+    users, items = around(20, "user_id", "1"), around(200, "item_id", "if(id < 64, 9, 1)")
+    held = users.selectExpr("user_id", "user_id AS item_id")
+    pairs = users.toDF("user_id", "u").crossJoin(items).join(held, held.columns, "anti")
+    scores = pairs.selectExpr(*held.columns, "u[0] * factors[0] + u[1] * factors[1] AS score")
+    assert_same(retrieval.best_by_factors(users, items, held, 2), ranking.best_per_user(scores, 2))
+    assert len(visited) == 1
