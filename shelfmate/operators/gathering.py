@@ -52,18 +52,21 @@ def gather(
 
     Grouping by `owner_keys` spares `aggregate` a shuffle. The first column of `right` outside `on`
     should name the result's columns: owners count as related if they reach the same values of it.
-    `sized_like` stands in for `right` in the broadcast check, if Spark cannot estimate that well.
+    `sized_like` is measured in place of a `right` that is costly to read, and has all of its keys.
     A block's terms are made owner by owner, or else in the `order` of some left columns.
     """
-    if fits_broadcast(right if sized_like is None else sized_like):
+    outline = right if sized_like is None else sized_like
+    if fits_broadcast(outline):
         return aggregate(broadcast_join(left.drop(BLOCK), right, on, [owner]))
-    right = narrowed(right, left, on)
     large = crowded_keys(key_sizes(left, [owner]), LARGE_OWNER)
+    usual = left if large is None else left.join(large, owner, "anti")
+    keys = _key_profiles(usual, narrowed(outline, left, on), on)
+    terms = _join_in_packets(usual, narrowed(right, left, on), keys, on, owner, order)
+    gathered = aggregate(terms).drop(BLOCK)
     if large is None:
-        return aggregate(_join_in_packets(left, right, on, owner, order)).drop(BLOCK)
-    gathered = _join_in_packets(left.join(large, owner, "anti"), right, on, owner, order)
-    scattered = pair_join(right, scratch.save(left.drop(BLOCK).join(large, owner, "semi")), on)
-    return aggregate(gathered).drop(BLOCK).unionByName(aggregate(scattered))
+        return gathered
+    scattered = scratch.save(left.drop(BLOCK).join(large, owner, "semi"))
+    return gathered.unionByName(aggregate(pair_join(narrowed(right, scattered, on), scattered, on)))
 
 
 def owner_keys(rows: DataFrame, owner: str) -> list[str]:
@@ -109,13 +112,17 @@ def _placed(left: DataFrame, keys: DataFrame, salting: Salting, owner: str) -> D
 
 
 def _join_in_packets(
-    left: DataFrame, right: DataFrame, on: Sequence[str], owner: str, order: Sequence[str]
+    left: DataFrame,
+    right: DataFrame,
+    keys: DataFrame,
+    on: Sequence[str],
+    owner: str,
+    order: Sequence[str],
 ) -> DataFrame:
     """Send the right rows to each block packed into arrays, and unpack them there.
 
     Taking one owner at a time keeps the running sums in the processor's cache.
     """
-    keys = _key_profiles(left, right, on)
     salting = Salting.for_sizes(keys, on)
     placed = left if BLOCK in left.columns else _placed(left, keys, salting, owner)
     asked_by, fields = left.drop(*on, BLOCK).columns, right.drop(*on).columns

@@ -159,13 +159,13 @@ def diversified(
     so two rankings replace the loop.
     """
     categories = products.select(F.col("item_id").alias("item_a"), "category_id")
-    shelved = scratch.save(lookup(model.drop("weight"), categories, ["item_a"], "left"))
+    shelved = lookup(model.drop("weight"), categories, ["item_a"], "left")
 
     def best(scores: DataFrame) -> DataFrame:
         allowed = best_per_user(new_candidates(scores), per_category, per=["category_id"])
         return best_per_user(allowed.drop("rank"), k)
 
-    return score_tallies(shelved, tallies, carry=["category_id"], choose=best)
+    return score_tallies(shelved, tallies, carry=["category_id"], choose=best, source=model)
 
 
 def storefront(

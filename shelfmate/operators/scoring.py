@@ -62,6 +62,7 @@ def score_tallies(
     per: Sequence[str] = (),
     carry: Sequence[str] = (),
     choose: Callable[[DataFrame], DataFrame] = lambda scores: scores,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """(user_id, item_id, score, rated) from a model and saved tallies.
 
@@ -69,6 +70,7 @@ def score_tallies(
     means the user has rated it, which saves a join. `per` matches users with their own model, and
     `carry` names model columns that describe the candidate and are kept in the result. `choose`
     picks among each user's scores in the task that sums them, so that the rest are never shuffled.
+    A model that was joined or filtered needs no saving if its `source` model is given to size it.
     """
     on = [*per, "item_id"]
     cells = by_rated_item(model).select(*on, "candidate_id", "co_count", "row_total", *carry)
@@ -85,7 +87,9 @@ def score_tallies(
         return choose(sums.select(*user, item, value, "rated", *per, *carry))
 
     # Spark can size the cells only without the join that adds their totals, so counts stand in.
-    sized_like = cells.withColumn("row_total", F.col("co_count"))
+    stand_ins = (F.col("co_count").alias(name) for name in ["co_count", "row_total", *carry])
+    plain = cells if source is None else by_rated_item(source)
+    sized_like = plain.select(*on, "candidate_id", *stand_ins)
     return gather(rated, cells, on, "user_id", summed, sized_like)
 
 
