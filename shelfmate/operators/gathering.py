@@ -58,10 +58,15 @@ def gather(
     outline = right if sized_like is None else sized_like
     if fits_broadcast(outline):
         return aggregate(broadcast_join(left.drop(BLOCK), right, on, [owner]))
-    large = crowded_keys(key_sizes(left, [owner]), LARGE_OWNER)
+    owners = key_sizes(left, [owner]) if BLOCK in left.columns else _leads(left, [owner], on)
+    large = crowded_keys(owners.select(owner, "key_rows"), LARGE_OWNER)
     usual = left if large is None else left.join(large, owner, "anti")
     keys = _key_profiles(usual, narrowed(outline, left, on), on)
-    terms = _join_in_packets(usual, narrowed(right, left, on), keys, on, owner, order)
+    salting = Salting.for_sizes(keys, on)
+    if BLOCK not in left.columns:
+        others = owners if large is None else owners.join(large, owner, "anti")
+        usual = _placed(usual, _anchored(others, keys, on), [owner], salting.tasks)
+    terms = _join_in_packets(usual, narrowed(right, left, on), salting, owner, order)
     gathered = aggregate(terms).drop(BLOCK)
     if large is None:
         return gathered
@@ -77,7 +82,11 @@ def owner_keys(rows: DataFrame, owner: str) -> list[str]:
 def in_blocks(left: DataFrame, right: DataFrame, on: Sequence[str], owner: str) -> DataFrame:
     """The left rows with their blocks chosen once, to `gather` several tables like `right`."""
     keys = _key_profiles(left, right, on)
-    return _placed(left, keys, Salting.for_sizes(keys, on), owner)
+    by_key = Lookup(keys.select(*on, F.col("_left_rows").alias("key_rows")), on)
+    with_partners = keys.where(F.col("_right_rows") > 0).select(*on)
+    matched = by_key.join(left.dropna(subset=on), with_partners, "semi").select(*left.columns)
+    owners = _anchored(_leads(left, [owner], on), keys, on)
+    return scratch.save(_placed(matched, owners, [owner], Salting.for_sizes(keys, on).tasks))
 
 
 def _key_profiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -92,40 +101,55 @@ def _key_profiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     return scratch.save(profiles.dropna(subset=on).where(F.col("_left_rows") > 0))
 
 
-def _placed(left: DataFrame, keys: DataFrame, salting: Salting, owner: str) -> DataFrame:
-    """Add each owner's block. It follows from their lowest anchor; a heavy anchor gets several."""
-    on, blocks = salting.on, salting.tasks
-    by_key = Lookup(keys.select(*on, F.col("_left_rows").alias("key_rows")), on)
-    found = by_key.join(left.dropna(subset=on), keys.drop("_left_rows")).repartition(blocks, owner)
-    lowest = F.min("_anchor").over(Window.partitionBy(owner))
-    anchored = scratch.save(found.withColumn("_anchor", lowest).where(F.col("_right_rows") > 0))
+def _leads(rows: DataFrame, owner: Sequence[str], on: Sequence[str]) -> DataFrame:
+    """Saved sizes of the owners, with a MinHash of each one's keys as `_lead`."""
+    measures = F.count("*").alias("key_rows"), F.min(F.hash(*on)).alias("_lead")
+    return scratch.save(rows.groupBy(*owner).agg(*measures))
 
-    terms = keys.agg(F.sum(F.col("_left_rows").cast("double") * F.col("_right_rows"))).first()[0]
-    piece = int(LARGEST_SHARE * (terms or 0) / blocks) + 1
-    loads = anchored.groupBy("_anchor").agg(F.sum("_right_rows").alias("key_rows"))
+
+def _anchored(owners: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Saved owners with their lead's `_anchor`, and an estimate of their terms as `_load`."""
+    terms = F.sum(F.col("_left_rows").cast("double") * F.col("_right_rows"))
+    mean_terms = keys.agg(F.try_divide(terms, F.sum("_left_rows"))).first()[0] or 0.0
+    # Keys can share a hash, and an owner must get only one anchor.
+    leads = keys.groupBy(F.hash(*on).alias("_lead")).agg(
+        F.min("_anchor").alias("_anchor"),
+        F.max("_right_rows").alias("_load"),
+        F.sum("_left_rows").alias("key_rows"),
+    )
+    by_lead = Lookup(leads.select("_lead", "key_rows"), ["_lead"])
+    estimates = {
+        "_anchor": F.coalesce("_anchor", "_lead"),
+        "_load": F.col("key_rows") * F.greatest("_load", F.lit(mean_terms)),
+    }
+    found = by_lead.join(owners, leads.drop("key_rows"), "left")
+    return scratch.save(found.withColumns(estimates).drop("_lead", "key_rows"))
+
+
+def _placed(rows: DataFrame, owners: DataFrame, owner: Sequence[str], blocks: int) -> DataFrame:
+    """Add each owner's block. It follows from their anchor; a heavy anchor gets several."""
+    piece = int(LARGEST_SHARE * (owners.agg(F.sum("_load")).first()[0] or 0) / blocks) + 1
+    loads = owners.groupBy("_anchor").agg(F.sum("_load").alias("key_rows"))
     block = F.pmod(F.xxhash64("_anchor"), blocks)
     if (heavy := crowded_keys(loads, piece)) is not None:
-        anchored = anchored.join(heavy, "_anchor", "left")
+        owners = owners.join(heavy, "_anchor", "left")
         pieces = F.coalesce(F.ceil(F.col("key_rows") / piece), F.lit(1))
-        block = (block + F.pmod(F.xxhash64(owner), F.least(pieces, F.lit(blocks)))) % blocks
-    return anchored.select(*left.columns, block.cast("int").alias(BLOCK))
+        block = (block + F.pmod(F.xxhash64(*owner), F.least(pieces, F.lit(blocks)))) % blocks
+    chosen = owners.select(*owner, block.cast("int").alias(BLOCK))
+    # The rows of a null owner find no match, and stay together in the first block.
+    found = rows.join(chosen.hint("merge"), list(owner), "left")
+    return found.select(*rows.columns, F.zeroifnull(BLOCK).alias(BLOCK))
 
 
 def _join_in_packets(
-    left: DataFrame,
-    right: DataFrame,
-    keys: DataFrame,
-    on: Sequence[str],
-    owner: str,
-    order: Sequence[str],
+    placed: DataFrame, right: DataFrame, salting: Salting, owner: str, order: Sequence[str]
 ) -> DataFrame:
     """Send the right rows to each block packed into arrays, and unpack them there.
 
     Taking one owner at a time keeps the running sums in the processor's cache.
     """
-    salting = Salting.for_sizes(keys, on)
-    placed = left if BLOCK in left.columns else _placed(left, keys, salting, owner)
-    asked_by, fields = left.drop(*on, BLOCK).columns, right.drop(*on).columns
+    on = salting.on
+    asked_by, fields = placed.drop(*on, BLOCK).columns, right.drop(*on).columns
     askers = (
         salting.spread(salting.left(placed, by=[BLOCK]))
         .groupBy(*salting.keys, BLOCK)

@@ -3,10 +3,13 @@
 import pytest
 
 from shelfmate.operators import joins, ranking
+from shelfmate.operators.gathering import gather
 from shelfmate.operators.model import fit_tallies
 from shelfmate.operators.ratings import tally
+from shelfmate.operators.scoring import score_tallies
 from shelfmate.session import configured
 from shelfmate.sources import scratch
+from tests.comparing import assert_same, frame
 
 # Each user rates two of the three items on one shelf.
 SHELVES, USERS = 40, 600
@@ -48,3 +51,19 @@ def test_categories_are_added_without_a_copy_of_the_model(spark, tallies, saved_
     found = sorted((row.user_id, row.category_id, row.score) for row in lists)
     assert found == [(user, user % SHELVES, 2.0) for user in range(USERS)]
     assert saved_sizes.count(CELLS) == 1
+
+
+def test_users_are_placed_without_a_copy_of_their_ratings(tallies, saved_sizes):
+    scores = score_tallies(fit_tallies(tallies), tallies).collect()
+    assert sorted(row.score for row in scores) == [2.0] * USERS + [3.0] * 2 * USERS
+    assert max(saved_sizes) == USERS
+
+
+def test_null_owners_and_keys_without_partners_are_placed_too(spark):
+    rows = [(owner, key) for owner in (None, 1, 2) for key in (None, *range(9))]
+    left, right = frame(spark, "owner int, key int", rows), frame(spark, "key int, x int", [(4, 7)])
+
+    def counted(terms):
+        return terms.groupBy("owner", "x").count()
+
+    assert_same(gather(left, right, ["key"], "owner", counted), counted(left.join(right, "key")))
