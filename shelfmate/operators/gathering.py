@@ -23,6 +23,8 @@ from shelfmate.operators.joins import (
     key_sizes,
     narrowed,
     pair_join,
+    pair_sides,
+    tiled_join,
 )
 from shelfmate.session import fits_broadcast
 from shelfmate.sources import scratch
@@ -74,6 +76,41 @@ def gather(
     return gathered.unionByName(aggregate(pair_join(narrowed(right, scattered, on), scattered, on)))
 
 
+def pair_sums(
+    rows: DataFrame,
+    owner: Sequence[str],
+    member: str,
+    summed: Callable[[DataFrame], DataFrame],
+    by: Sequence[str],
+    **stems: str,
+) -> DataFrame:
+    """The same as `summed(self_join(rows, owner, **stems))`, for one that gives sums `by` keys.
+
+    Owners with the same `member` values tend to share a block. `summed` should group by
+    `owner_keys`, so that the pairs they have in common leave the block as one row.
+    """
+    left, right = pair_sides(rows, owner, **stems)
+    if fits_broadcast(right):
+        return summed(broadcast_join(left, right, owner, left.columns))
+    owners, size = _leads(rows.dropna(subset=owner), owner, [member]), F.col("key_rows")
+    sizes = owners.select(*owner, size.alias("_left_rows"), size.alias("_right_rows"))
+    salting = Salting.for_sizes(sizes, owner)
+    large = None if salting.parts is None else F.broadcast(salting.parts)
+
+    def usual(table: DataFrame) -> DataFrame:
+        return table if large is None else table.join(large, list(owner), "anti")
+
+    loads = owners.select(*owner, F.col("_lead").alias("_anchor"), (size**2).alias("_load"))
+    placed = _placed(usual(rows), usual(loads), owner, salting.tasks)
+    one, other = pair_sides(placed.repartitionById(salting.tasks, BLOCK), [*owner, BLOCK], **stems)
+    parts = summed(one.join(other.hint("merge"), [*owner, BLOCK])).drop(BLOCK)
+    if large is not None:
+        scattered = (side.join(large, list(owner), "semi") for side in (left, right))
+        parts = parts.unionByName(summed(tiled_join(salting, *scattered)))
+    totals = (F.sum(name).alias(name) for name in parts.drop(*by).columns)
+    return parts.groupBy(*by).agg(*totals)
+
+
 def owner_keys(rows: DataFrame, owner: str) -> list[str]:
     """The owner with its block, if it has one. That tells Spark that its rows lie together."""
     return [owner, BLOCK] if BLOCK in rows.columns else [owner]

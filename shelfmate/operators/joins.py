@@ -269,7 +269,7 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     if fits_broadcast(right):
         return broadcast_join(left, right, on, left.columns)
     right = narrowed(right, left, on)
-    return _tiled_join(Salting.for_pairs(left, right, on), left, right)
+    return tiled_join(Salting.for_pairs(left, right, on), left, right)
 
 
 def self_join(
@@ -279,17 +279,22 @@ def self_join(
 
     Each keyword names two output columns: `item="item_id"` gives `item_a` and `item_b`.
     """
-    left, right = (
-        rows.select(*on, *(F.col(name).alias(f"{stem}_{side}") for stem, name in stems.items()))
-        for side in "ab"
-    )
+    left, right = pair_sides(rows, on, **stems)
     if fits_broadcast(right):
         pairs = broadcast_join(left, right, on, left.columns)
     else:
-        pairs = _tiled_join(Salting.for_pairs(rows, rows, on), left, right)
+        pairs = tiled_join(Salting.for_pairs(rows, rows, on), left, right)
     return pairs if keep is None else pairs.where(keep)
 
 
+def pair_sides(rows: DataFrame, on: Sequence[str], **stems: str) -> list[DataFrame]:
+    """The two sides of a `self_join`."""
+    return [
+        rows.select(*on, *(F.col(name).alias(f"{stem}_{side}") for stem, name in stems.items()))
+        for side in "ab"
+    ]
+
+
 def lookup_both(pairs: DataFrame, table: DataFrame, stem: str) -> DataFrame:
     """Look `<stem>_a` and `<stem>_b` up in a table keyed by `<stem>_id`, suffixing its columns."""
     found = pairs
@@ -319,7 +324,8 @@ def narrowed(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(other.select(*on).distinct()), list(on), "semi")
 
 
-def _tiled_join(salting: Salting, left: DataFrame, right: DataFrame) -> DataFrame:
+def tiled_join(salting: Salting, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join two sides in the tiles and tasks that were measured for them."""
     return salting.join(salting.spread(salting.left(left)), salting.spread(salting.right(right)))
 
 

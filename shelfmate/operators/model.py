@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmate.operators.gathering import owner_keys, pair_sums
 from shelfmate.operators.joins import Lookup, lookup, pair_join, self_join
 from shelfmate.operators.ratings import interactions, tally
 from shelfmate.sources import scratch
@@ -67,13 +68,16 @@ def cooccurrence_with_users(tallies: DataFrame, per: Sequence[str] = ()) -> Data
 
     The matrix is symmetric, so only one half is summed and shuffled.
     """
-    one_half = F.col("item_a") <= F.col("item_b")
-    half = (
-        self_join(tallies, [*per, "user_id"], one_half, item="item_id", n="n_rows")
-        .groupBy(*per, "item_a", "item_b")
-        .agg(F.sum(_pairs_of_rows()).alias("co_count"), F.count("*").alias("n_users"))
-    )
-    return mirrored(half)
+
+    def summed(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.where(F.col("item_a") <= F.col("item_b"))
+            .groupBy(*per, "item_a", *owner_keys(pairs, "item_b"))
+            .agg(F.sum(_pairs_of_rows()).alias("co_count"), F.count("*").alias("n_users"))
+        )
+
+    user, cell = [*per, "user_id"], [*per, "item_a", "item_b"]
+    return mirrored(pair_sums(tallies, user, "item_id", summed, cell, item="item_id", n="n_rows"))
 
 
 def common_users(holdings: DataFrame) -> DataFrame:

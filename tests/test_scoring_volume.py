@@ -1,10 +1,12 @@
 """Fitting and scoring write and shuffle no more rows than they need."""
 
+import re
+
 import pytest
 
 from shelfmate.operators import joins, ranking
 from shelfmate.operators.gathering import gather
-from shelfmate.operators.model import fit_tallies
+from shelfmate.operators.model import cooccurrence, fit_tallies
 from shelfmate.operators.ratings import tally
 from shelfmate.operators.scoring import score_tallies
 from shelfmate.session import configured
@@ -45,6 +47,17 @@ def saved_sizes(spark, monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def shuffle_sizes(capsys):
+    def shuffle_sizes(collected):
+        """The rows in each shuffle of a collected DataFrame, the last shuffle first."""
+        collected.explain("formatted")
+        counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+        return [float(count) for count in counts]
+
+    return shuffle_sizes
+
+
 def test_categories_are_added_without_a_copy_of_the_model(spark, tallies, saved_sizes):
     products = spark.range(ITEMS).selectExpr("id AS item_id", "id div 3 AS category_id")
     lists = ranking.diversified(fit_tallies(tallies), tallies, products, 10, 3).collect()
@@ -67,3 +80,11 @@ def test_null_owners_and_keys_without_partners_are_placed_too(spark):
         return terms.groupBy("owner", "x").count()
 
     assert_same(gather(left, right, ["key"], "owner", counted), counted(left.join(right, "key")))
+
+
+def test_users_with_the_same_items_are_paired_in_one_task(spark, tallies, shuffle_sizes):
+    with configured(spark, {"spark.sql.shuffle.partitions": "6"}):
+        counts = cooccurrence(tallies)
+        assert sorted(row.co_count for row in counts.collect()) == [5] * 2 * ITEMS + [10] * ITEMS
+    different_baskets = 3 * SHELVES
+    assert shuffle_sizes(counts)[0] <= different_baskets * 2**2
