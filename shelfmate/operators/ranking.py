@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmate.operators.gathering import BLOCK, gather, owner_keys
-from shelfmate.operators.joins import key_sizes, lookup, lookup_optional
+from shelfmate.operators.joins import KeySieve, key_sizes, lookup, lookup_optional
 from shelfmate.operators.model import by_rated_item
 from shelfmate.operators.ordering import numbered, running_total, top_k
-from shelfmate.operators.ratings import items_per_user, users_per_item
+from shelfmate.operators.ratings import PAIR, items_per_user, users_per_item
 from shelfmate.operators.scoring import score_pairs, score_sources, score_tallies
 from shelfmate.sources import scratch
 
@@ -33,13 +33,22 @@ def best_per_user(candidates: DataFrame, k: int, per: Sequence[str] = ()) -> Dat
     return ranked.select(*LIST_COLUMNS, *ranked.drop(*LIST_COLUMNS).columns)
 
 
-def top_unseen(model: DataFrame, tallies: DataFrame, k: int, per: Sequence[str] = ()) -> DataFrame:
-    """Each user's k best items among those they have not rated. `per` names their own model."""
+def top_unseen(
+    model: DataFrame,
+    tallies: DataFrame,
+    k: int,
+    per: Sequence[str] = (),
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Each user's k best items among those they have not rated. `per` names their own model.
+
+    `source` is the model that this one was filtered from, as in `score_tallies`.
+    """
 
     def best(scores: DataFrame) -> DataFrame:
         return best_per_user(new_candidates(scores), k)
 
-    return score_tallies(model, tallies, per, choose=best)
+    return score_tallies(model, tallies, per, choose=best, source=source)
 
 
 def strongest_neighbours(model: DataFrame, k: int) -> DataFrame:
@@ -174,7 +183,7 @@ def storefront(
     """k `sellable` items for every `served` user: personal picks first, then popular ones."""
     sellable_cells = lookup(model, sellable.toDF("item_a"), ["item_a"], "semi")
     histories = scratch.save(lookup(tallies, served, ["user_id"], "semi"))
-    personal = scratch.save(top_unseen(scratch.save(sellable_cells), histories, k))
+    personal = scratch.save(top_unseen(sellable_cells, histories, k, source=model))
     popularity = users_per_item(tallies).join(sellable, "item_id", "semi")
     popular = _popular_fill(served, personal, histories, popularity, k)
     return personal.withColumn("source", F.lit("personal")).unionByName(
@@ -192,16 +201,18 @@ def _popular_fill(
     """
     chart = numbered(popularity, [F.desc("n_users"), "item_id"]).select("position", "item_id")
     n_personal = personal.groupBy("user_id").agg(F.max("rank").alias("n_personal"))
-    short = (
+    short = scratch.save(
         served.join(n_personal, "user_id", "left")
         .join(items_per_user(histories), "user_id", "left")
         .fillna(0, ["n_personal", "n_items"])
         .where(F.col("n_personal") < k)
     )
     reach = F.explode(F.sequence(F.lit(1).cast("long"), F.col("n_items") + k)).alias("position")
-    wanted = scratch.save(short).select("user_id", "n_personal", reach)
+    wanted = short.select("user_id", "n_personal", reach)
     taken = personal.select("user_id", "item_id").union(histories.select("user_id", "item_id"))
-    offers = lookup(wanted, chart, ["position"]).join(taken, ["user_id", "item_id"], "anti")
+    # Only users with both a short list and a history have anything to skip.
+    skipping = KeySieve.of(short.where(F.col("n_items") > 0), F.col("user_id").cast("string"))
+    offers = lookup(wanted, chart, ["position"]).join(skipping.passed(taken), PAIR, "anti")
     return (
         top_k(offers, ["user_id"], ["position"], k)
         .select("user_id", (F.col("rank") + F.col("n_personal")).alias("rank"), "item_id")

@@ -88,3 +88,11 @@ def test_users_with_the_same_items_are_paired_in_one_task(spark, tallies, shuffl
         assert sorted(row.co_count for row in counts.collect()) == [5] * 2 * ITEMS + [10] * ITEMS
     different_baskets = 3 * SHELVES
     assert shuffle_sizes(counts)[0] <= different_baskets * 2**2
+
+
+def test_full_storefront_lists_are_not_shuffled_again(spark, tallies, saved_sizes, shuffle_sizes):
+    sellable, served = spark.range(ITEMS).toDF("item_id"), spark.range(USERS + 1).toDF("user_id")
+    lists = ranking.storefront(fit_tallies(tallies), tallies, sellable, served, 1)
+    assert sorted(row.source for row in lists.collect()) == ["personal"] * USERS + ["popular"]
+    assert max(shuffle_sizes(lists)) < USERS
+    assert saved_sizes.count(CELLS) == 1
