@@ -87,7 +87,8 @@ def pair_sums(
     """The same as `summed(self_join(rows, owner, **stems))`, for one that gives sums `by` keys.
 
     Owners with the same `member` values tend to share a block. `summed` should group by
-    `owner_keys`, so that the pairs they have in common leave the block as one row.
+    `owner_keys`, so that the pairs they have in common leave the block as one row. The blocks'
+    sums are added up in ranges of `by`, which keeps like keys together and cuts up a large one.
     """
     left, right = pair_sides(rows, owner, **stems)
     if fits_broadcast(right):
@@ -108,7 +109,7 @@ def pair_sums(
         scattered = (side.join(large, list(owner), "semi") for side in (left, right))
         parts = parts.unionByName(summed(tiled_join(salting, *scattered)))
     totals = (F.sum(name).alias(name) for name in parts.drop(*by).columns)
-    return parts.groupBy(*by).agg(*totals)
+    return parts.repartitionByRange(salting.tasks, *by).groupBy(*by).agg(*totals)
 
 
 def owner_keys(rows: DataFrame, owner: str) -> list[str]:

@@ -66,18 +66,19 @@ def cooccurrence(tallies: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 def cooccurrence_with_users(tallies: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Co-occurrence counts with `n_users`, the number of users behind each.
 
-    The matrix is symmetric, so only one half is summed and shuffled.
+    The matrix is symmetric, so only one half of the pairs is summed. Those sums are mirrored before
+    they are shuffled, so that a candidate's counts arrive together.
     """
 
     def summed(pairs: DataFrame) -> DataFrame:
-        return (
+        return mirrored(
             pairs.where(F.col("item_a") <= F.col("item_b"))
             .groupBy(*per, "item_a", *owner_keys(pairs, "item_b"))
             .agg(F.sum(_pairs_of_rows()).alias("co_count"), F.count("*").alias("n_users"))
         )
 
     user, cell = [*per, "user_id"], [*per, "item_a", "item_b"]
-    return mirrored(pair_sums(tallies, user, "item_id", summed, cell, item="item_id", n="n_rows"))
+    return pair_sums(tallies, user, "item_id", summed, cell, item="item_id", n="n_rows")
 
 
 def common_users(holdings: DataFrame) -> DataFrame:
@@ -137,7 +138,7 @@ def weigh(
 
 def normalize(counts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Turn counts with one row per pair into a model in which each candidate's weights sum to 1."""
-    counts = scratch.save(counts)
+    counts = scratch.save(counts.sortWithinPartitions(*per, "item_a", "item_b"))
     # One pass gives both the totals and the key sizes that their join is salted by.
     on = [*per, "item_a"]
     measures = F.sum("co_count").alias("row_total"), F.count("*").alias("key_rows")

@@ -1,6 +1,7 @@
 """Fitting and scoring write and shuffle no more rows than they need."""
 
 import re
+from itertools import groupby
 
 import pytest
 
@@ -96,3 +97,10 @@ def test_full_storefront_lists_are_not_shuffled_again(spark, tallies, saved_size
     assert sorted(row.source for row in lists.collect()) == ["personal"] * USERS + ["popular"]
     assert max(shuffle_sizes(lists)) < USERS
     assert saved_sizes.count(CELLS) == 1
+
+
+def test_a_candidates_counts_are_saved_side_by_side(spark, tallies):
+    files = fit_tallies(tallies).select("item_a", "item_b").inputFiles()
+    stored = [row.item_a for row in spark.read.parquet(*files).collect()]
+    assert len(stored) == CELLS
+    assert len(list(groupby(stored))) < ITEMS + len(files)
