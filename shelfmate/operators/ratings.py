@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfmate.functions.numeric import is_finite
 from shelfmate.operators.joins import lookup, told_apart
+from shelfmate.session import looks_small
 from shelfmate.sources import scratch
 from shelfmate.sources.rating_files import BadRatingPolicy
 
@@ -75,12 +76,14 @@ def tally(ratings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Collapse ratings to saved tallies, separately for each value of the `per` columns.
 
     A shared account with a billion rows on forty items shrinks to forty rows here, before any
-    join can multiply them.
+    join can multiply them. Large tallies are saved user by user, so that later sums per user
+    shuffle one row each, however many files there are.
     """
-    groups = usable(ratings).groupBy(*per, "user_id", "item_id")
-    return scratch.save(
-        groups.agg(F.count("*").alias("n_rows"), F.sum("rating").alias("rating_sum"))
-    )
+    groups = usable(ratings).groupBy(*per, *PAIR)
+    tallies = groups.agg(F.count("*").alias("n_rows"), F.sum("rating").alias("rating_sum"))
+    if not looks_small(ratings):
+        tallies = tallies.hint("rebalance", F.col("user_id")).sortWithinPartitions(*per, *PAIR)
+    return scratch.save(tallies)
 
 
 def merged_tallies(tallies: DataFrame) -> DataFrame:

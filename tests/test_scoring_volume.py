@@ -104,3 +104,8 @@ def test_a_candidates_counts_are_saved_side_by_side(spark, tallies):
     stored = [row.item_a for row in spark.read.parquet(*files).collect()]
     assert len(stored) == CELLS
     assert len(list(groupby(stored))) < ITEMS + len(files)
+
+
+def test_a_users_tallies_are_saved_side_by_side(tallies):
+    runs = [len(list(rows)) for _, rows in groupby(row.user_id for row in tallies.collect())]
+    assert runs == [2] * USERS
